@@ -25,13 +25,17 @@ def queries() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
+def with_definitions(statement: str) -> str:
+    """A statement over the input tables, with the definitions that the specifications share in front of it."""
+    shared = (files("ringtally") / "sql" / "shared_definitions.sql").read_text("utf-8")
+    return f"{shared}SELECT * FROM (\n{statement})"
+
+
 def reference_sql() -> dict[str, str]:
-    """Each specification as one statement over the input tables, with the shared definitions in front."""
-    root = files("ringtally")
-    shared = (root / "sql" / "shared_definitions.sql").read_text("utf-8")
-    folders = (root / package / "sql" for package in PACKAGES)
+    """The specification of every query that has one, each as a complete statement."""
+    folders = (files("ringtally") / package / "sql" for package in PACKAGES)
     return {
-        path.name.removesuffix(".sql"): f"{shared}SELECT * FROM (\n{path.read_text('utf-8')})"
+        path.name.removesuffix(".sql"): with_definitions(path.read_text("utf-8"))
         for folder in folders
         if folder.is_dir()
         for path in sorted(folder.iterdir(), key=str)

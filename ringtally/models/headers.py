@@ -15,27 +15,37 @@ from ringtally.sources.tables import read_scraped
 EVIDENCE_WEIGHTS = {"name_score": 0.35, "place_score": 0.25, "value_score": 0.40}
 LEAST_CONFIDENCE = 0.3
 
-# Levels are means of log(1 + value). Even a steady column is allowed to vary by this much.
-_LEAST_LEVEL_SPREAD = 0.4
+_SCORE_WITHOUT_VALUES = 0.25
+# Two measures of the size of a column's numbers: the mean of log(1 + value), and how far that lies
+# below the run's largest column, which a quiet day doesn't change. Each with the least spread that
+# even a steady column is allowed.
+_SIZES = {"level": 0.4, "below_largest": 0.2}
 
 
 def _column_profiles(runs: DataFrame, rows: DataFrame) -> DataFrame:
-    """One row per run and column: the known `field` it holds if any, its values' profile, and what the run is `missing`."""
-    number = parse_metric(F.col("cell"))
+    """One row per run and column, with the known `field` it holds, its values and the run's `missing` fields.
+
+    `place` counts only columns of the same type, so that a new text column doesn't move the numeric ones.
+    """
+    number = parse_metric(F.col("cell")).cast("double")
     values = (
         rows.select("report_id", F.posexplode("cells").alias("position", "cell"))
         .groupBy("report_id", "position")
-        .agg((F.count(number) / F.count("*")).alias("numeric"), F.avg(F.log1p(F.abs(number.cast("double")))).alias("level"))
+        .agg((F.count(number) / F.count("*")).alias("numeric"), F.avg(F.log1p(F.abs(number))).alias("level"))
     )
     usual = scorecard_headers()
-    field = F.coalesce(*(F.when(F.col("header") == header, name) for name, header in usual.items()))
+    expected = by_layout(lambda layout: F.lit(list(layout.fields)))
     absent = F.array(*(F.when(~has_header(header), name) for name, header in usual.items()))
+    shown = F.posexplode_outer(F.transform("headers", as_text)).alias("position", "header")
+    is_numeric, run = F.col("numeric") >= 0.5, Window.partitionBy("report_id")
     return (
         runs.where(is_known_kind())
-        .withColumn("missing", F.array_intersect(by_layout(lambda layout: F.lit(list(layout.fields))), absent))
-        .select("report_id", *DASHBOARD, "missing", F.posexplode_outer(F.transform("headers", as_text)).alias("position", "header"))
-        .withColumn("field", field)
+        .withColumn("missing", F.array_intersect(expected, absent))
+        .select("report_id", *DASHBOARD, "missing", shown)
+        .withColumn("field", F.coalesce(*(F.when(F.col("header") == text, name) for name, text in usual.items())))
         .join(values, ["report_id", "position"], "left")
+        .withColumn("below_largest", F.max(F.when(is_numeric, F.col("level"))).over(run) - F.col("level"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("report_id", is_numeric).orderBy("position")))
     )
 
 
@@ -50,52 +60,61 @@ def _name_score() -> Column:
         edits = 1 - F.levenshtein(one, other) / F.greatest(F.length(one), F.length(other))
         return F.greatest(edits, F.when(one.contains(other), 0.8))
 
-    texts = [*scorecard_headers().items(), *(("fresh_bookings", F.lit(layout.bookings_header)) for layout in LAYOUTS)]
-    return F.greatest(likeness(F.col("field")), *(F.when(F.col("field") == name, likeness(text)) for name, text in texts))
+    texts = [*scorecard_headers().items(), *(("fresh_bookings", layout.bookings_header) for layout in LAYOUTS)]
+    known_as = F.array("field", *(F.when(F.col("field") == name, text) for name, text in texts))
+    return F.array_max(F.transform(F.array_compact(known_as), likeness))
 
 
 def _with_habits(candidates: DataFrame, known: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Add a struct with the field's usual values within `keys`, and the share of runs that had it at this place."""
+    """Add a struct with the field's usual values within `keys`, and the share of runs that had it `here`."""
     field = [*keys, "field"]
-    values = known.groupBy(*field).agg(
-        F.count("*").alias("runs"),
-        F.struct(F.avg("numeric").alias("numeric"), F.avg("level").alias("level"), F.stddev_pop("level").alias("spread")).alias(name),
+    usual = F.struct(
+        *(F.avg(measure).alias(measure) for measure in ("numeric", *_SIZES)),
+        *(F.stddev_pop(size).alias(f"{size}_spread") for size in _SIZES),
     )
     return (
-        candidates.join(values, field, "left")
-        .join(known.groupBy(*field, "position").count(), [*field, "position"], "left")
+        candidates.join(known.groupBy(*field).agg(F.count("*").alias("runs"), usual.alias(name)), field, "left")
+        .join(known.groupBy(*field, "place").count(), [*field, "place"], "left")
         .withColumn(name, F.col(name).withField("here", F.coalesce("count", F.lit(0)) / F.col("runs")))
         .drop("runs", "count")
     )
 
 
-def _scored_candidates(columns: DataFrame) -> DataFrame:
-    """Each unknown column of a run as a candidate for each of the run's missing fields, of which there are six at most."""
-    unknown, known = columns.where(F.col("field").isNull()), having(columns, "field")
+def _candidates(columns: DataFrame) -> DataFrame:
+    """Each unknown column of a run, once for each of the up to six fields that the run is missing.
+
+    A header that the dashboard has ever shown beside a field is a column in its own right, not its new name.
+    """
+    header, unknown = [*DASHBOARD, "header"], columns.where(F.col("field").isNull())
     candidates = unknown.withColumn("field", F.explode("missing"))
-    # A header that is usually shown beside the field is a column in its own right, not its new name.
-    header = [*DASHBOARD, "header"]
     stand_ins = (
         candidates.groupBy(*header, "field")
         .agg(F.count("*").alias("instead"))
         .join(unknown.groupBy(*header).count(), header)
         .where(F.col("instead") == F.col("count"))
     )
-    candidates = candidates.join(stand_ins, [*header, "field"], "semi")
-    candidates = _with_habits(_with_habits(candidates, known, DASHBOARD, "own"), known, ["kind"], "network")
+    return candidates.join(stand_ins, [*header, "field"], "semi")
+
+
+def _scored_candidates(columns: DataFrame) -> DataFrame:
+    known = having(columns, "field")
+    candidates = _with_habits(_with_habits(_candidates(columns), known, DASHBOARD, "own"), known, ["kind"], "network")
     habits = F.coalesce("own", "network")
     same_type = 1 - F.abs(F.col("numeric") - habits["numeric"])
-    distance = (F.col("level") - habits["level"]) / F.greatest(habits["spread"], F.lit(_LEAST_LEVEL_SPREAD))
-    same_level = F.when(F.col("field") == "agent", 1.0).otherwise(F.coalesce(F.exp(-(distance**2) / 4), F.lit(0.0)))
+    distance = sum(
+        ((F.col(size) - habits[size]) / F.greatest(habits[f"{size}_spread"], F.lit(least))) ** 2
+        for size, least in _SIZES.items()
+    )
+    same_size = F.when(F.col("field") == "agent", 1.0).otherwise(F.coalesce(F.exp(-distance / 8), F.lit(0.0)))
     scores = {
         "name_score": _name_score(),
         "place_score": F.coalesce(habits["here"], F.lit(0.0)),
-        "value_score": F.coalesce(same_type * same_level, F.lit(0.25)),
+        "value_score": F.coalesce(same_type * same_size, F.lit(_SCORE_WITHOUT_VALUES)),
     }
     confidence = sum(F.col(name) * weight for name, weight in EVIDENCE_WEIGHTS.items())
     return (
-        candidates.where(same_type.isNull() | (same_type >= 0.5) | (scores["name_score"] == 1))
-        .withColumns({name: F.round(score, 4) for name, score in scores.items()})
+        candidates.withColumns({name: F.round(score, 4) for name, score in scores.items()})
+        .where(same_type.isNull() | (same_type >= 0.5) | (F.col("name_score") == 1))
         .withColumn("confidence", F.round(confidence, 4))
     )
 

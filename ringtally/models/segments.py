@@ -48,7 +48,7 @@ def agent_segments(calls: DataFrame, segments: int = 4, starts: int = 2) -> Data
     points = habits.withColumn("features", array_to_vector(F.array(*standardised)))
     laid_out = points.repartition(agents // _AGENTS_PER_TASK + 4, *AGENT).sortWithinPartitions(*AGENT).persist()
     try:
-        fits = [KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3).fit(laid_out) for seed in range(starts)]
+        fits = [KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, solver="row").fit(laid_out) for seed in range(starts)]
     finally:
         laid_out.unpersist()
     model = min(fits, key=lambda fit: fit.summary.trainingCost)

@@ -15,6 +15,7 @@ _TOKEN = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # Python also counts four control characters as white space, which Unicode does not.
 _WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 
@@ -33,6 +34,11 @@ _PARENTS = {"td": (_SECTIONS, ("tr",)), "th": (_SECTIONS, ("tr",)), "tr": (_SECT
 _PARENTS |= dict.fromkeys((*_SECTIONS, "caption", "colgroup"), ())
 
 
+def _decode(text: str) -> str:
+    # Python refuses to convert thousands of digits; eight already lie beyond the last code point.
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 @dataclass(eq=False, slots=True)
 class Element:
     """An element, as the stretch of the page's elements and texts that lies within it."""
@@ -55,13 +61,13 @@ class PageOutline:
         self._depths: dict[str, list[int]] = defaultdict(lambda: [-1])
         for text, raw, content, slash, tag, attributes, complete in _TOKEN.findall(html):
             if text:
-                self._texts.append(unescape(text))
+                self._texts.append(_decode(text))
             elif complete and slash:
                 self._end(tag.lower())
             elif complete:
                 self._start(tag.lower(), attributes)
             elif raw.lower() in ("title", "textarea"):
-                self._texts.append(unescape(content))
+                self._texts.append(_decode(content))
 
     def within(self, parent: Element, *path: str) -> list[Element]:
         """The descendants that a path of tags leads to, each step at any depth, in document order."""
@@ -90,7 +96,7 @@ class PageOutline:
         element = self._push(tag)
         for name, *values in _ATTRIBUTE.findall(attributes) if attributes else ():
             if name.lower() == "id":
-                self.by_id.setdefault(unescape("".join(values)), element)
+                self.by_id.setdefault(_decode("".join(values)), element)
                 break
         if tag in _VOID:
             self._close_from(len(self._open) - 1)
