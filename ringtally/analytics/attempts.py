@@ -19,6 +19,8 @@ LEAD_DAY = [*LEAD, "call_date"]
 
 # The most attempt numbers that one row is expanded to at a time.
 _ATTEMPTS_PER_ROW = 10_000
+# More seconds than the calendar has, so that a count and a moment order as one number.
+_ALL_MOMENTS = 10**12
 
 
 def lead_calls(calls: DataFrame) -> DataFrame:
@@ -65,12 +67,13 @@ def _lead_progress(calls: DataFrame) -> DataFrame:
 def lead_attempt_history(calls: DataFrame) -> DataFrame:
     """Every called lead's attempts, agents and first contact, and the calls it took to get there."""
     agents = lead_calls(calls).groupBy(*LEAD).agg(F.count_distinct("agent_key").alias("agents"))
+    milestones = ("first_attempt", "last_attempt", "first_contact")
     return (
         _lead_progress(calls)
         .join(agents, LEAD)
         .select(
             *(*LEAD, F.col("calls").alias("attempts"), "contacts", "agents"),
-            *(wall_time(F.col(name)).alias(f"{name}_at") for name in ("first_attempt", "last_attempt", "first_contact")),
+            *(wall_time(F.col(name)).alias(f"{name}_at") for name in milestones),
             F.when(F.col("contacts") > 0, F.col("earlier_misses")).alias("attempts_before_contact"),
             "last_code",
         )
@@ -94,11 +97,12 @@ def contact_rate_by_attempt(calls: DataFrame) -> DataFrame:
         .withColumn("first", F.lag("last", default=0).over(upwards) + 1)
         .withColumn("reach_before", F.lag("reach", default=0.0).over(upwards))
     )
+    stretches = stops.withColumn("start", F.explode(F.sequence("first", "last", F.lit(_ATTEMPTS_PER_ROW))))
     stretch_end = F.least(F.col("start") + _ATTEMPTS_PER_ROW - 1, F.col("last"))
     is_stop = F.col("attempt") == F.col("last")
     first_contacts = F.when(is_stop, F.col("reached")).otherwise(0)
     return (
-        spread(stops.withColumn("start", F.explode(F.sequence("first", "last", F.lit(_ATTEMPTS_PER_ROW)))), "client", "start")
+        spread(stretches, "client", "start")
         .withColumn("attempt", F.explode(F.sequence("start", stretch_end)))
         .select(
             *("client", "attempt", "leads_tried"),
@@ -131,7 +135,7 @@ def repeat_call_bursts(calls: DataFrame, limit: int = 5) -> DataFrame:
             F.count_if(excess).alias("excess_rings"),
             wall_time(F.min(F.when(excess, moment))).alias("first_excess_at"),
             F.max("load").alias("peak_load"),
-            wall_time(F.min_by(moment, F.struct(-F.col("load"), moment))).alias("peak_at"),
+            wall_time(F.max_by(moment, F.col("load") * _ALL_MOMENTS - moment)).alias("peak_at"),
         )
         .where(F.col("excess_rings") > 0)
     )
@@ -139,7 +143,8 @@ def repeat_call_bursts(calls: DataFrame, limit: int = 5) -> DataFrame:
 
 def coded_steps(timed: DataFrame) -> DataFrame:
     """Calls reduced to one row per lead, moment and outcome code, with their number of `calls`."""
-    return having(timed, "disposition_id").groupBy(*LEAD_DAY, "moment", "disposition_id").agg(F.count("*").alias("calls"))
+    coded = having(timed, "disposition_id")
+    return coded.groupBy(*LEAD_DAY, "moment", "disposition_id").agg(F.count("*").alias("calls"))
 
 
 def code_transitions(steps: DataFrame, *columns: str) -> DataFrame:

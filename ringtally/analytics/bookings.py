@@ -67,7 +67,11 @@ def leaderboard_streaks(runs: DataFrame, rows: DataFrame, least_reports: int = 3
         .withColumn("board", F.when(F.col("top"), "top").otherwise("bottom"))
         .withColumn("streak", F.col("run_no") - F.row_number().over(Window.partitionBy(*holder).orderBy("run_no")))
         .groupBy(*holder, "streak")
-        .agg(F.min("report_date").alias("first_date"), F.max("report_date").alias("last_date"), F.count("*").alias("reports"))
+        .agg(
+            F.min("report_date").alias("first_date"),
+            F.max("report_date").alias("last_date"),
+            F.count("*").alias("reports"),
+        )
         .where(F.col("reports") >= least_reports)
         .drop("streak")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ringtally.functions.clock import month_start, week_start
 from ringtally.functions.numbers import sums
 from ringtally.operators.calls import AGENT_DAY, CLIENT_DAY, LEAD, dated_calls, having, timed_calls
+from ringtally.operators.joins import join_splittable
 from ringtally.scratch import materialize, new_folder
 from ringtally.sources.stored import StoredTable
 from ringtally.sources.tables import read_calls
@@ -55,7 +56,8 @@ def approx_weekly_lead_overlap(calls: DataFrame) -> DataFrame:
         .agg(F.theta_sketch_agg("interaction_id", SKETCH_BITS).alias("sketch"))
         .withColumn("leads", F.theta_sketch_estimate("sketch"))
     )
-    earlier, later = (weeks.toDF("client", *(f"{side}_{name}" for name in weeks.columns[1:])) for side in ("earlier", "later"))
+    earlier = weeks.toDF("client", "earlier_week", "earlier_sketch", "earlier_leads")
+    later = weeks.toDF("client", "later_week", "later_sketch", "later_leads")
     shared = F.theta_sketch_estimate(F.theta_intersection("earlier_sketch", "later_sketch"))
     return (
         earlier.join(later, "client")
@@ -90,10 +92,11 @@ def overdialled_leads(calls: DataFrame, one_in: int = 200) -> DataFrame:
     Counting exactly takes one narrow shuffle, which the heavy leads reach already summed. A sketch
     would need a pass through Python, so `estimated_calls` is in fact exact.
     """
-    leads = having(calls, *LEAD).groupBy(*LEAD).agg(F.count("*").alias("estimated_calls"))
-    totals = leads.groupBy("client").agg(F.sum("estimated_calls").alias("client_calls"))
+    dialled = having(calls, "interaction_id")
+    totals = materialize(dialled.groupBy("client").agg(F.count("*").alias("client_calls")))
+    leads = dialled.groupBy(*LEAD).agg(F.count("*").alias("estimated_calls"))
     return (
-        leads.join(totals, "client")
+        join_splittable(leads, totals, ["client"])
         .where(F.col("estimated_calls") * one_in >= F.col("client_calls"))
         .select(*LEAD, "client_calls", "estimated_calls")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ringtally.functions.clock import week_start
 from ringtally.functions.numbers import sums
 from ringtally.operators.calls import LEAD, dated_calls, having, keyed_calls
+from ringtally.operators.joins import join_splittable
 from ringtally.scratch import alternating_folders, materialize
 from ringtally.sources.tables import read_table, read_tables
 
@@ -52,10 +53,14 @@ def lead_backlog_daily(interactions: DataFrame, calls: DataFrame) -> DataFrame:
     start = F.col("assigned_at").cast("date")
     closed = F.least(F.date_add("due_date", 1), F.col("contacted_on"))
 
-    def change(day: Column, opened: int, untouched: int) -> Column:
-        return F.struct(day.alias("report_date"), F.lit(opened).alias("open_leads"), F.lit(untouched).alias("untouched_leads"))
+    def change(day: Column, **steps: int) -> Column:
+        return F.struct(day.alias("report_date"), *(F.lit(step).alias(name) for name, step in steps.items()))
 
-    spans = F.array(change(start, 1, 1), change(closed, -1, 0), change(F.least(closed, F.col("called_on")), 0, -1))
+    spans = F.array(
+        change(start, open_leads=1, untouched_leads=1),
+        change(closed, open_leads=-1, untouched_leads=0),
+        change(F.least(closed, F.col("called_on")), open_leads=0, untouched_leads=-1),
+    )
     changes = (
         having(interactions, "assigned_at")
         .join(firsts, LEAD, "left")
@@ -129,8 +134,7 @@ def lead_reassignment_chains(interactions: DataFrame) -> DataFrame:
     family_size = (F.coalesce("descendants", F.lit(0)) + 1).alias("family_size")
     loops = links.where(F.col("status").isNull()).select("interaction_id", F.lit("loop").alias("status"))
     return (
-        rooted.unionByName(originals.select(*rooted.columns))
-        .join(descendants, ["client", "root_id"], "left")
+        join_splittable(rooted.union(originals.select(*rooted.columns)), descendants, ["client", "root_id"], "left")
         .select("interaction_id", "root_id", F.col("depth").cast("int"), family_size, "status")
         .unionByName(loops, allowMissingColumns=True)
     )

@@ -126,8 +126,9 @@ def model_match_suggestions(calls: DataFrame, brand_model: DataFrame, most_edits
         .withColumn("piece", _piece(F.col("suggestion"), pieces))
     )
     own_length = F.length("model_key")
+    near_lengths = F.explode(F.sequence(own_length - most_edits, own_length + most_edits))
     probes = (
-        missed.select("model_key", F.explode(F.sequence(own_length - most_edits, own_length + most_edits)).alias("length"))
+        missed.select("model_key", near_lengths.alias("length"))
         .withColumn("shift", F.explode(F.sequence(F.lit(-most_edits), F.lit(most_edits))))
         .where(F.abs("shift") + F.abs(own_length - F.col("length") - F.col("shift")) <= most_edits)
         .withColumn("piece_no", piece_numbers)
@@ -137,8 +138,9 @@ def model_match_suggestions(calls: DataFrame, brand_model: DataFrame, most_edits
         probes.join(index, ["length", "piece_no", "piece"])
         .select("model_key", "suggestion", "brand")
         .distinct()
+        .withColumn("distance", F.levenshtein("model_key", "suggestion"))
         .groupBy("model_key")
-        .agg(F.min(F.struct(F.levenshtein("model_key", "suggestion").alias("distance"), "suggestion", "brand")).alias("best"))
+        .agg(F.min(F.struct("distance", "suggestion", "brand")).alias("best"))
         .where(F.col("best.distance") <= most_edits)
     )
     matched = missed.join(nearest, "model_key", "left")

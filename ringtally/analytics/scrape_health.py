@@ -8,7 +8,8 @@ from ringtally.functions.numbers import complete_sum, divide_whole
 from ringtally.functions.text import as_text, fingerprint
 from ringtally.layouts import INSURANCE
 from ringtally.operators.calls import CLIENT_DAY, filter_report_date, having
-from ringtally.operators.scraped import DASHBOARD, REPORT, type_rows, typed_scorecard
+from ringtally.operators.joins import with_group_aggregates
+from ringtally.operators.scraped import DASHBOARD, REPORT, type_rows, typed_scorecard, with_runs
 from ringtally.operators.sequences import number_rows, with_neighbours
 from ringtally.scratch import materialize
 from ringtally.sources.tables import read_calls, read_scraped, read_table, read_tables
@@ -22,6 +23,7 @@ def header_drift(runs: DataFrame) -> DataFrame:
     cleaned = runs.select(*DASHBOARD, *_CAPTURE_ORDER, F.transform("headers", as_text).alias("headers"))
     now, before = F.col("headers"), F.col("previous.headers")
     gained, lost = F.size("added") > 0, F.size("removed") > 0
+    drift = F.when(gained & lost, "replaced").when(gained, "added").when(lost, "removed").otherwise("rearranged")
     return (
         with_neighbours(cleaned, DASHBOARD, F.col("captured_at").cast("date"), _CAPTURE_ORDER, ["report_id", "headers"])
         .where(now != before)
@@ -31,7 +33,7 @@ def header_drift(runs: DataFrame) -> DataFrame:
             F.sort_array(F.array_except(now, before)).alias("added"),
             F.sort_array(F.array_except(before, now)).alias("removed"),
         )
-        .withColumn("drift", F.when(gained & lost, "replaced").when(gained, "added").when(lost, "removed").otherwise("rearranged"))
+        .withColumn("drift", drift)
     )
 
 
@@ -69,9 +71,10 @@ def rerun_deltas(runs: DataFrame, rows: DataFrame) -> DataFrame:
         return F.struct(F.col(earlier).alias("previous_id"), F.col(later).alias("later_id"))
 
     # A run takes part in up to two comparisons, so its rows are read once for both.
+    comparisons = F.array(comparison("before", "report_id"), comparison("report_id", "after"))
     compared = (
         runs.withColumns({"before": F.lag("report_id").over(in_order), "after": F.lead("report_id").over(in_order)})
-        .select("report_id", "kind", "headers", F.inline(F.array(comparison("before", "report_id"), comparison("report_id", "after"))))
+        .select("report_id", "kind", "headers", F.inline(comparisons))
         .transform(having, "previous_id", "later_id")
     )
 
@@ -81,7 +84,7 @@ def rerun_deltas(runs: DataFrame, rows: DataFrame) -> DataFrame:
     before, after = F.col("calls_before"), F.col("calls_after")
     movement = F.when(before.isNull(), "appeared").when(after.isNull(), "vanished").when(after > before, "rose")
     return (
-        having(type_rows(rows.join(compared, "report_id")), "agent_key", "calls")
+        having(type_rows(with_runs(rows, compared)), "agent_key", "calls")
         .groupBy("later_id", "agent_key", "previous_id")
         .agg(calls_in("previous_id").alias("calls_before"), calls_in("later_id").alias("calls_after"))
         .where(~before.eqNullSafe(after))
@@ -98,7 +101,7 @@ def stale_reports(runs: DataFrame, rows: DataFrame) -> DataFrame:
     """
     halves = {"digest_high": 1, "digest_low": 2}
     cells = (F.col("cells"), F.transform("cells", lambda cell: cell.isNull()))
-    hashed = rows.select("report_id", "row_pos", *(fingerprint(*cells, seed=seed).alias(half) for half, seed in halves.items()))
+    hashed = rows.withColumns({half: fingerprint(*cells, seed=seed) for half, seed in halves.items()})
     block = divide_whole(F.col("row_pos"), _ROWS_PER_BLOCK)
     digests = (
         number_rows(hashed, ["report_id"], block, ["row_pos"], "place")
@@ -107,9 +110,8 @@ def stale_reports(runs: DataFrame, rows: DataFrame) -> DataFrame:
     )
     tables = materialize(runs.join(digests, "report_id"))
     same_table = [*halves, "row_count", *DASHBOARD, "headers"]
-    originals = tables.groupBy(*same_table).agg(F.min(F.struct("report_date", *_CAPTURE_ORDER)).alias("original"))
     return (
-        tables.join(originals, same_table)
+        with_group_aggregates(tables, same_table, F.min(F.struct("report_date", *_CAPTURE_ORDER)).alias("original"))
         .withColumn("age_days", F.datediff("report_date", "original.report_date"))
         .where(F.col("age_days") > 0)
         .select("report_id", *REPORT, F.col("original.report_id").alias("original_id"), "age_days", "row_count")
@@ -136,7 +138,8 @@ def _calls_as_of_capture(runs: DataFrame, calls: DataFrame) -> DataFrame:
         F.count("*").over(Window.partitionBy(*day)).cast("int").alias("last_run_no"),
         F.lag("captured_at").over(in_order).alias("since"),
     )
-    spans = numbered.withColumn("slot", F.explode(F.sequence(_hour_slot(F.col("since")), _hour_slot(F.col("captured_at")))))
+    slots = F.sequence(_hour_slot(F.col("since")), _hour_slot(F.col("captured_at")))
+    spans = numbered.withColumn("slot", F.explode(slots))
     recorded = F.col("recorded_at")
     agent_runs = Window.partitionBy(*day, "agent_key").orderBy("run_no")
     unchanged_until = F.coalesce(F.lead("run_no").over(agent_runs) - 1, "last_run_no")

@@ -116,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     database.add_argument("--options-file", type=Path, help="a JSON object of JDBC options, such as user and password")
     database.add_argument("--calls-table", default="calls", help="a table, or '(SELECT ...) alias'")
     database.add_argument("--lookup-table", default="brand_model")
-    database.add_argument("--split-by", default="call_id", help="an integer column that divides the calls among readers")
+    database.add_argument("--split-by", default="call_id", help="an integer column to divide the reading by")
     database.add_argument("--connections", type=int, default=8)
 
     merge = command("merge-changes", _merge_changes)

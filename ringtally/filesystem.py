@@ -1,5 +1,7 @@
 """Listings and small control files, on whichever file system the Spark session can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -36,10 +38,10 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that goes away when the application exits. An existing path is refused."""
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder of a new name within `parent`. It alone goes away when the application exits."""
+    path = f"{parent}/ringtally-work-{uuid.uuid4().hex}"
     filesystem, location = _resolve(spark, path)
-    if filesystem.exists(location):
-        raise FileExistsError(path)
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
+    return path

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ringtally.functions.numbers import sums
 from ringtally.models.solving import TASK_LIMIT, solve_each, steps
 from ringtally.operators.calls import AGENT, calls_and_contacts, having, timed_calls
-from ringtally.operators.joins import join_null_safe
+from ringtally.operators.joins import join_null_safe, join_splittable
 from ringtally.scratch import alternating_folders, materialize
 from ringtally.sources.tables import read_calls
 
@@ -59,9 +59,9 @@ def _with_probe_image(state: DataFrame, cells: DataFrame, penalty: float) -> Dat
     state = state.withColumn("probe", F.col("residual") / (F.col("calls") + penalty))
     for factor in _FACTORS:
         probes = having(state, factor).select("client", factor, F.col("probe").alias(f"{factor}_probe"))
-        cells = cells.join(probes, ["client", factor])
+        cells = join_splittable(cells, probes, ["client", factor])
     fitted = cells.withColumn("fitted", F.col("calls") * sum(F.col(f"{factor}_probe") for factor in _FACTORS))
-    joined = join_null_safe(state, _per_term(fitted, *sums("fitted")), [*reversed(_FACTORS), "client"], "inner")
+    joined = join_null_safe(state, _per_term(fitted, *sums("fitted")), [*reversed(_FACTORS), "client"])
     return joined.withColumn("probe_image", F.col("fitted") + penalty * F.col("probe")).drop("fitted")
 
 
@@ -69,7 +69,7 @@ def _fit_by_joins(cells: DataFrame, penalty: float, tolerance: float = 1e-4) ->
     """The variant of Chronopoulos and Gear, in which one aggregation per step gives both step sizes."""
     shares = cells.groupBy("client").agg((F.sum("contacts") / F.sum("calls")).alias("share"))
     zeros = dict.fromkeys(("effect", "direction", "image", "energy", "length"), F.lit(0.0))
-    state = _per_term(cells, *sums("calls", "contacts")).join(shares, "client")
+    state = join_splittable(_per_term(cells, *sums("calls", "contacts")), shares, ["client"])
     state = state.withColumns({"residual": F.col("contacts") - F.col("share") * F.col("calls"), **zeros})
     energy = F.sum(F.col("residual") * F.col("probe"))
     carry = F.coalesce(F.try_divide(energy, F.max("energy")), F.lit(0.0))
@@ -77,17 +77,16 @@ def _fit_by_joins(cells: DataFrame, penalty: float, tolerance: float = 1e-4) ->
     length = F.try_divide(energy, F.sum(F.col("probe") * F.col("probe_image")) - overlap)
     unsettled = F.sum(F.col("residual") ** 2) > (penalty * tolerance) ** 2
     sizes = {"energy": energy, "carry": carry, "length": length}
+    until_settled = [F.when(unsettled, size).otherwise(0.0).alias(name) for name, size in sizes.items()]
     state_folders, size_folders = (alternating_folders(cells.sparkSession) for _ in range(2))
     for _ in steps("the adjusted contact rates"):
         state = materialize(_with_probe_image(state, cells, penalty), next(state_folders))
-        step = state.groupBy("client").agg(*(F.when(unsettled, size).otherwise(0.0).alias(name) for name, size in sizes.items()))
-        step = materialize(step, next(size_folders))
+        step = materialize(state.groupBy("client").agg(*until_settled), next(size_folders))
         if step.where(F.col("energy") > 0).isEmpty():
             rate = (F.col("share") + F.col("effect")).alias("adjusted_rate")
             return having(state, "agent_key").select(*AGENT, "calls", "contacts", rate)
         state = (
-            state.drop(*sizes)
-            .join(step, "client")
+            join_splittable(state.drop(*sizes), step, ["client"])
             .withColumn("direction", F.col("probe") + F.col("carry") * F.col("direction"))
             .withColumn("image", F.col("probe_image") + F.col("carry") * F.col("image"))
             .withColumn("effect", F.col("effect") + F.col("length") * F.col("direction"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringtally.operators.calls import having
+from ringtally.operators.joins import join_splittable
 
 # Sums of doubles depend on their order in the last digits. Rounding lets reruns agree exactly.
 _DIGITS = 8
@@ -22,13 +23,13 @@ class Level:
     """One table of effects: its name, the columns that identify a group, and the weight of the prior."""
 
     name: str
-    keys: tuple[str, ...]
+    keys: Sequence[str]
     prior: float
 
 
 def _add_effects(rows: DataFrame, level: Level, effects: DataFrame) -> DataFrame:
     if level.keys:
-        rows = rows.join(effects, list(level.keys), "left")
+        rows = join_splittable(rows, effects, level.keys, "left")
     else:
         rows = rows.withColumn("effect", F.lit(effects.first()["effect"]))
     return rows.withColumn("score", F.col("score") + F.coalesce("effect", F.lit(0.0))).drop("effect")

@@ -8,6 +8,7 @@ from ringtally.functions.text import as_text
 from ringtally.layouts import INSURANCE, LAYOUTS, by_layout, is_known_kind, scorecard_headers
 from ringtally.operators.calls import having
 from ringtally.operators.dashboard import KPI_LABELS, kpi_dashboard
+from ringtally.operators.joins import join_splittable
 from ringtally.operators.scraped import DASHBOARD, has_header, typed_scorecard
 from ringtally.scratch import materialize
 from ringtally.sources.tables import read_scraped
@@ -16,6 +17,8 @@ EVIDENCE_WEIGHTS = {"name_score": 0.35, "place_score": 0.25, "value_score": 0.40
 LEAST_CONFIDENCE = 0.3
 
 _SCORE_WITHOUT_VALUES = 0.25
+# The shares of a column's cells that are integers, and that hold a letter.
+_TYPES = ("numeric", "worded")
 # Two measures of the size of a column's numbers: the mean of log(1 + value), and how far that lies
 # below the run's largest column, which a quiet day doesn't change. Each with the least spread that
 # even a steady column is allowed.
@@ -31,7 +34,11 @@ def _column_profiles(runs: DataFrame, rows: DataFrame) -> DataFrame:
     values = (
         rows.select("report_id", F.posexplode("cells").alias("position", "cell"))
         .groupBy("report_id", "position")
-        .agg((F.count(number) / F.count("*")).alias("numeric"), F.avg(F.log1p(F.abs(number))).alias("level"))
+        .agg(
+            (F.count(number) / F.count("*")).alias("numeric"),
+            (F.count_if(F.col("cell").rlike(r"\p{L}")) / F.count("*")).alias("worded"),
+            F.avg(F.log1p(F.abs(number))).alias("level"),
+        )
     )
     usual = scorecard_headers()
     expected = by_layout(lambda layout: F.lit(list(layout.fields)))
@@ -69,12 +76,13 @@ def _with_habits(candidates: DataFrame, known: DataFrame, keys: list[str], name:
     """Add a struct with the field's usual values within `keys`, and the share of runs that had it `here`."""
     field = [*keys, "field"]
     usual = F.struct(
-        *(F.avg(measure).alias(measure) for measure in ("numeric", *_SIZES)),
+        *(F.avg(measure).alias(measure) for measure in (*_TYPES, *_SIZES)),
         *(F.stddev_pop(size).alias(f"{size}_spread") for size in _SIZES),
     )
+    habits = known.groupBy(*field).agg(F.count("*").alias("runs"), usual.alias(name))
+    candidates = join_splittable(candidates, habits, field, "left")
     return (
-        candidates.join(known.groupBy(*field).agg(F.count("*").alias("runs"), usual.alias(name)), field, "left")
-        .join(known.groupBy(*field, "place").count(), [*field, "place"], "left")
+        join_splittable(candidates, known.groupBy(*field, "place").count(), [*field, "place"], "left")
         .withColumn(name, F.col(name).withField("here", F.coalesce("count", F.lit(0)) / F.col("runs")))
         .drop("runs", "count")
     )
@@ -93,14 +101,14 @@ def _candidates(columns: DataFrame) -> DataFrame:
         .join(unknown.groupBy(*header).count(), header)
         .where(F.col("instead") == F.col("count"))
     )
-    return candidates.join(stand_ins, [*header, "field"], "semi")
+    return join_splittable(candidates, stand_ins, [*header, "field"], "semi")
 
 
 def _scored_candidates(columns: DataFrame) -> DataFrame:
     known = having(columns, "field")
     candidates = _with_habits(_with_habits(_candidates(columns), known, DASHBOARD, "own"), known, ["kind"], "network")
     habits = F.coalesce("own", "network")
-    same_type = 1 - F.abs(F.col("numeric") - habits["numeric"])
+    same_type = 1 - F.greatest(*(F.abs(F.col(share) - habits[share]) for share in _TYPES))
     distance = sum(
         ((F.col(size) - habits[size]) / F.greatest(habits[f"{size}_spread"], F.lit(least))) ** 2
         for size, least in _SIZES.items()
@@ -139,11 +147,12 @@ def renamed_header_mapping(runs: DataFrame, rows: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(match), asc=False).alias("shortlist"))
     )
 
-    def take_if_free(taken: Column, offer: Column) -> Column:
-        clash = F.exists(taken, lambda made: (made["field"] == offer["field"]) | (made["position"] == offer["position"]))
-        return F.when(clash, taken).otherwise(F.concat(taken, F.array(offer)))
+    def take_if_free(made: Column, offer: Column) -> Column:
+        clash = F.array_contains(made["field"], offer["field"]) | F.array_contains(made["position"], offer["position"])
+        return F.when(clash, made).otherwise(F.concat(made, F.array(offer)))
 
-    matches = shortlists.select("report_id", F.inline(F.aggregate("shortlist", F.slice("shortlist", 1, 0), take_if_free)))
+    none_yet = F.slice("shortlist", 1, 0)
+    matches = shortlists.select("report_id", F.inline(F.aggregate("shortlist", none_yet, take_if_free)))
     wanted = columns.select("report_id", *DASHBOARD, F.explode("missing").alias("field")).distinct()
     status = F.when(F.col("position").isNull(), "dropped").otherwise("renamed").alias("status")
     return wanted.join(matches, ["report_id", "field"], "left").select(

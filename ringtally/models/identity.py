@@ -1,11 +1,14 @@
 """Who is who: the spellings and logins that stand for one agent."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtally.functions.numbers import sums
 from ringtally.models.linking import NAME, links_within, misspelling_links, with_groups
 from ringtally.operators.calls import LEAD, having
+from ringtally.operators.joins import join_splittable, with_group_aggregates
 from ringtally.operators.scraped import typed_scorecard
 from ringtally.scratch import materialize
 from ringtally.sources.tables import read_calls, read_tables
@@ -16,6 +19,7 @@ SHARED_LOGIN = r"(?iU)[0-9&/]|\b(?:desk|diall?er|queue|team|reception)\b"
 OWNED_SHARE, LEAST_OWNED = 0.8, 5
 
 _GROUP = ["client", "group"]
+_SPELLING = ["client", "agent"]
 _SOURCES = ("call_rows", "assigned_leads", "dashboard_rows")
 _ACCENTED, _UNACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ", "aaaaaaceeeeiiiinoooooouuuuyy"
 
@@ -29,12 +33,13 @@ def agent_name_clusters(calls: DataFrame) -> DataFrame:
     spellings = calls.groupBy("client", "agent").agg(F.count("*").alias("calls")).withColumn("name", plain)
     spellings = materialize(spellings).where(F.col("name") != "")
     grouped = with_groups(spellings, misspelling_links(spellings.select(*NAME).distinct()))
-    clusters = grouped.groupBy(*_GROUP).agg(
+    return with_group_aggregates(
+        grouped,
+        _GROUP,
         F.min(F.struct(-F.col("calls"), "agent"))["agent"].alias("canonical_agent"),
         F.count("*").alias("spellings"),
         F.sum("calls").alias("cluster_calls"),
-    )
-    return grouped.join(clusters, _GROUP).select("client", "agent", "calls", *clusters.drop(*_GROUP).columns)
+    ).drop("name", "group")
 
 
 def _bare_name(agent: Column) -> Column:
@@ -49,16 +54,15 @@ def _words(name: str) -> Column:
 
 def _spellings(calls: DataFrame, interactions: DataFrame, listings: DataFrame) -> DataFrame:
     """Every exact spelling with its rows in each source, its bare `name` and the `form` of that name."""
-    tables = (calls, interactions, listings)
-    first, second, third = (rows.select("client", "agent", F.lit(name).alias("source")) for name, rows in zip(_SOURCES, tables))
+    tables = zip(_SOURCES, (calls, interactions, listings))
+    mentions = (rows.select("client", "agent", F.lit(name).alias("source")) for name, rows in tables)
     form = (
         F.when(F.col("agent").rlike(SHARED_LOGIN), "shared")
         .when(F.col("name").rlike(r"\A(?:\p{L} \S{2,}|\S{2,} \p{L})\z"), "initial")
         .otherwise("full")
     )
     counted = (
-        first.union(second)
-        .union(third)
+        reduce(DataFrame.union, mentions)
         .groupBy("client", "agent")
         .agg(F.count("*").alias("uses"), *(F.count_if(F.col("source") == name).alias(name) for name in _SOURCES))
     )
@@ -71,16 +75,17 @@ def _people(spellings: DataFrame, listings: DataFrame) -> DataFrame:
     full = spellings.where(F.col("form") == "full")
     names = full.select(*NAME).distinct()
     slips = materialize(misspelling_links(names).distinct())
-    listed = listings.join(full, ["client", "agent"]).select("report_id", *NAME).distinct()
-    side_by_side = slips.join(listed, NAME).join(listed.withColumnRenamed("name", "linked"), ["report_id", "client", "linked"], "semi")
+    listed = listings.join(full, _SPELLING).select("report_id", *NAME).distinct()
+    neighbours = listed.withColumnRenamed("name", "linked")
+    side_by_side = slips.join(listed, NAME).join(neighbours, neighbours.columns, "semi")
     reordered = links_within(names.withColumn("bucket", _words("name")))
     grouped = with_groups(full, slips.join(side_by_side, slips.columns, "anti").unionByName(reordered))
     usual = F.min(F.struct((-F.col("uses")).alias("rarity"), "agent", "name")).alias("person")
-    return materialize(grouped.join(grouped.groupBy(*_GROUP).agg(usual), _GROUP).select("client", "agent", "name", "person"))
+    return materialize(with_group_aggregates(grouped, _GROUP, usual).select(*_SPELLING, "name", "person"))
 
 
 def _by_initial(people: DataFrame) -> DataFrame:
-    """Names like 'f urbamev' that fit exactly one of the client's people, each with that person as `by_initial`."""
+    """Names like 'f urban' that fit exactly one of the client's people, each with that person as `by_initial`."""
     words = F.split("name", " ")
     first, last = F.element_at(words, 1), F.element_at(words, -1)
     pairs = [(F.left(short, F.lit(1)), kept) for short, kept in ((first, last), (last, first))]
@@ -95,14 +100,15 @@ def _by_initial(people: DataFrame) -> DataFrame:
 
 def _by_leads(logins: DataFrame, people: DataFrame, calls: DataFrame, interactions: DataFrame) -> DataFrame:
     """The logins that ring almost only one person's leads, each with that person as `by_leads`."""
-    rung = calls.join(logins, ["client", "agent"]).select("name", *LEAD).distinct()
-    owners = rung.join(interactions, LEAD).groupBy(*NAME, "agent").count().join(people.drop("name"), ["client", "agent"], "left")
-    most = F.max("count")
+    rung = join_splittable(having(calls, "interaction_id"), logins, _SPELLING).select("name", *LEAD).distinct()
+    owners = rung.join(interactions, LEAD).groupBy(*NAME, "agent").count()
+    is_clear = F.max("count") >= F.greatest(OWNED_SHARE * F.sum("count"), F.lit(LEAST_OWNED))
     return (
-        owners.groupBy(*NAME, "person")
+        owners.join(people.drop("name"), _SPELLING, "left")
+        .groupBy(*NAME, "person")
         .agg(*sums("count"))
         .groupBy(*NAME)
-        .agg(F.when((most >= LEAST_OWNED) & (most >= OWNED_SHARE * F.sum("count")), F.max_by("person", "count")).alias("by_leads"))
+        .agg(F.when(is_clear, F.max_by("person", "count")).alias("by_leads"))
     )
 
 
@@ -134,7 +140,7 @@ def agent_identity_resolution(calls: DataFrame, interactions: DataFrame, runs: D
     )
     person = F.coalesce("person", by_initial, "by_leads")
     return (
-        spellings.join(people.drop("name"), ["client", "agent"], "left")
+        spellings.join(people.drop("name"), _SPELLING, "left")
         .join(_by_initial(people), NAME, "left")
         .join(_by_leads(spellings.where(F.col("form") != "full"), people, calls, interactions), NAME, "left")
         .select(

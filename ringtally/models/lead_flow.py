@@ -7,6 +7,7 @@ from ringtally.analytics.attempts import LEAD_DAY, code_transitions, coded_steps
 from ringtally.functions.numbers import sum_if, sums
 from ringtally.models.solving import TASK_LIMIT, solve_flows
 from ringtally.operators.calls import LEAD, having
+from ringtally.operators.joins import join_splittable, with_group_aggregates
 from ringtally.operators.sequences import with_neighbours
 from ringtally.scratch import materialize
 from ringtally.sources.tables import read_calls
@@ -22,22 +23,21 @@ def agent_handoff_rank(calls: DataFrame, damping: float = 0.85, task_limit: int
     touches = lead_calls(having(calls, "agent")).select(*LEAD_DAY, *order).distinct()
     successions = materialize(
         with_neighbours(touches, LEAD, F.col("call_date"), order, ["agent_key"])
-        .groupBy("client", F.col("agent_key").alias("source"), F.coalesce("next.agent_key", "agent_key").alias("target"))
-        .agg(F.count_if(F.col("next.agent_key") != F.col("agent_key")).alias("handoffs"))
+        .withColumns({"source": F.col("agent_key"), "target": F.coalesce("next.agent_key", "agent_key")})
+        .groupBy("client", "source", "target")
+        .agg(F.count_if(F.col("source") != F.col("target")).alias("handoffs"))
     )
     out = F.struct(F.col("source").alias("node"), F.col("handoffs").alias("given"), F.lit(0).alias("received"))
     into = F.struct(F.col("target").alias("node"), F.lit(0).alias("given"), F.col("handoffs").alias("received"))
     ends = successions.select("client", F.inline(F.array(out, into)))
     agents = ends.groupBy("client", "node").agg(*sums("given", "received"))
-    shares = (
-        successions.where(F.col("handoffs") > 0)
-        .join(agents.withColumnRenamed("node", "source"), ["client", "source"])
-        .withColumn("share", damping * F.col("handoffs") / F.col("given"))
-    )
+    givers = agents.withColumnRenamed("node", "source")
+    handoffs = join_splittable(successions.where(F.col("handoffs") > 0), givers, ["client", "source"])
+    shares = handoffs.withColumn("share", damping * F.col("handoffs") / F.col("given"))
     values = materialize(solve_flows(agents.withColumn("base", F.lit(1.0)), shares, task_limit))
     return (
-        agents.join(values, ["client", "node"])
-        .join(values.groupBy("client").agg(F.sum("value").alias("total")), "client")
+        with_group_aggregates(values, ["client"], F.sum("value").alias("total"))
+        .join(agents, ["client", "node"])
         .withColumns({"agent_key": F.col("node"), "score": F.col("value") / F.col("total")})
         .select("client", "agent_key", "given", "received", "score")
     )
@@ -80,7 +80,8 @@ def eventual_contact_probability(calls: DataFrame, task_limit: int = TASK_LIMIT)
     shares = (
         having(moves, "to_code")
         .join(codes, ["client", "node"])
-        .withColumns({"source": F.col("to_code"), "target": F.col("node"), "share": F.col("transitions") / F.col("misses")})
+        .withColumnsRenamed({"to_code": "source", "node": "target"})
+        .withColumn("share", F.col("transitions") / F.col("misses"))
     )
     return codes.join(solve_flows(codes, shares, task_limit), ["client", "node"]).select(
         "client",

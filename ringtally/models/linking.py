@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringtally.models.solving import steps
+from ringtally.operators.joins import join_splittable, with_group_aggregates
 from ringtally.scratch import alternating_folders, materialize
 
 NAME = ["client", "name"]
@@ -18,8 +19,8 @@ SHORTEST_MISSPELT = 8
 def links_within(members: DataFrame) -> DataFrame:
     """Links that connect all names sharing a `bucket`: each to the smallest, rather than each to each."""
     hubs = members.groupBy("bucket", "client").agg(F.min("name").alias("linked"), F.max("name").alias("last"))
-    shared = hubs.where(F.col("linked") < F.col("last"))
-    return members.join(shared, ["bucket", "client"]).where(F.col("name") > F.col("linked")).select(*NAME, "linked")
+    linked = join_splittable(members, hubs.where(F.col("linked") < F.col("last")), ["bucket", "client"])
+    return linked.where(F.col("name") > F.col("linked")).select(*NAME, "linked")
 
 
 def misspelling_links(names: DataFrame) -> DataFrame:
@@ -41,17 +42,14 @@ def misspelling_links(names: DataFrame) -> DataFrame:
     return links_within(eligible.select(*NAME, F.explode(F.concat(cut(0), cut(1))).alias("bucket")))
 
 
-def _smallest_links(links: DataFrame) -> DataFrame:
-    return links.groupBy(*NAME).agg(F.min("linked").alias("smallest"))
-
-
 def _contract(links: DataFrame) -> DataFrame:
     """One large-star and one small-star step (Kiveris et al., 2014). Neither adds to the number of links."""
-    onward = _smallest_links(links).withColumnRenamed("name", "linked")
-    lifted = links.join(onward, ["client", "linked"], "left").select(*NAME, F.coalesce("smallest", "linked").alias("linked"))
+    smallest = F.min("linked").alias("smallest")
+    onward = links.groupBy(*NAME).agg(smallest).withColumnRenamed("name", "linked")
+    lifted = join_splittable(links, onward, ["client", "linked"], "left")
+    lifted = lifted.select(*NAME, F.coalesce("smallest", "linked").alias("linked"))
     moved = F.when(F.col("linked") == F.col("smallest"), F.col("name")).otherwise(F.col("linked"))
-    joined = lifted.join(_smallest_links(lifted), NAME)
-    return joined.select("client", moved.alias("name"), F.col("smallest").alias("linked"))
+    return with_group_aggregates(lifted, NAME, smallest).select("client", moved, "smallest").toDF(*NAME, "linked")
 
 
 def _are_stars(links: DataFrame) -> bool:

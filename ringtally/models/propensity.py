@@ -1,8 +1,9 @@
-"""The chance that a call gets through, and the best time and agent for the next call.
+"""The chance that a call gets through.
 
 The log-odds of a contact are the sum of effects of the hour, the client, the agent and the lead.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,65 +11,65 @@ from pyspark.sql import functions as F
 
 from ringtally.functions.clock import weekday_of
 from ringtally.functions.numbers import logistic
-from ringtally.functions.outcomes import is_contact
-from ringtally.models.effects import Level, apply_effects, fit_effects, saved_effects
-from ringtally.operators.calls import AGENT, LEAD, calls_and_contacts, having, timed_calls
+from ringtally.models.effects import Level, apply_effects, fit_effects
+from ringtally.operators.calls import AGENT, LEAD, calls_and_contacts, timed_calls
 from ringtally.scratch import materialize, new_folder
-from ringtally.sources.tables import read_calls, read_tables
+from ringtally.sources.tables import read_calls
 
 # Each prior is a number of imagined calls that went just as the coarser levels predict.
-OVERALL = Level("overall", (), 1)
+OVERALL = Level("overall", [], 1)
 SLOT_LEVELS = (
     OVERALL,
-    Level("hour", ("call_hour",), 50),
-    Level("client", ("client",), 200),
-    Level("agent", (*AGENT,), 25),
-    Level("client_hour", ("client", "call_hour"), 500),
+    Level("hour", ["call_hour"], 50),
+    Level("client", ["client"], 200),
+    Level("agent", AGENT, 25),
+    Level("client_hour", ["client", "call_hour"], 500),
 )
-WEEKDAY_LEVEL = Level("client_weekday", ("client", "weekday"), 2_000)
-LEAD_LEVEL = Level("lead", (*LEAD,), 7)
-LEAD_HOUR_LEVEL = Level("lead_hour", (*LEAD, "call_hour"), 30)
+LEAD_LEVEL = Level("lead", LEAD, 7)
 
-_SLOT = [*AGENT, "weekday", "call_hour"]
 _MOST_LOG_ODDS = 12.0
 
 
-def _chance(score: Column) -> Column:
+def chance(score: Column) -> Column:
+    """The probability that a score stands for, which is never quite 0 or 1."""
     return logistic(F.greatest(F.least(score, F.lit(_MOST_LOG_ODDS)), F.lit(-_MOST_LOG_ODDS)))
 
 
-def _log_odds_effect(prior: float) -> Column:
-    predicted = F.sum(F.col("calls") * _chance(F.col("score"))) / F.sum("calls")
-    observed = (F.sum("contacts") + prior * predicted) / (F.sum("calls") + prior)
-    return F.log(observed / (1 - observed) * (1 - predicted) / predicted)
+def fit_log_odds(rows: DataFrame, levels: Sequence[Level], model_dir: str) -> None:
+    """Fit and save levels of the model on rows with numbers of `calls` and `contacts`."""
 
+    def effect(prior: float) -> Column:
+        predicted = F.sum(F.col("calls") * chance(F.col("score"))) / F.sum("calls")
+        observed = (F.sum("contacts") + prior * predicted) / (F.sum("calls") + prior)
+        return F.log(observed / (1 - observed) * (1 - predicted) / predicted)
 
-def _call_cells(calls: DataFrame) -> DataFrame:
-    return timed_calls(calls).groupBy(*AGENT, "interaction_id", "call_date", "call_hour").agg(*calls_and_contacts())
+    fit_effects(rows, levels, effect, model_dir)
 
 
-def _fit_leads(calls: DataFrame, known: tuple[Level, ...], levels: list[Level], model_dir: str) -> None:
-    outcomes = {"weekday": weekday_of(F.col("call_date")), "calls": F.lit(1), "contacts": is_contact().cast("int")}
-    timed = timed_calls(having(calls, "interaction_id")).withColumns(outcomes)
-    fit_effects(apply_effects(timed, known, model_dir), levels, _log_odds_effect, model_dir)
+def training_calls(calls: DataFrame) -> DataFrame:
+    """The timed calls with their `weekday`, each as one of `calls` and as one or none of `contacts`."""
+    return timed_calls(calls).withColumns(
+        {"weekday": weekday_of(F.col("call_date")), "calls": F.lit(1), "contacts": F.col("is_contact").cast("int")}
+    )
 
 
-def _slots(calls: DataFrame) -> DataFrame:
-    timed = timed_calls(calls).withColumn("weekday", weekday_of(F.col("call_date")))
-    return materialize(timed.groupBy(*_SLOT).agg(*calls_and_contacts(), F.max("call_date").alias("last_worked")))
+def weekly_slots(calls: DataFrame) -> DataFrame:
+    """Each agent's totals per hour of the week. All levels but those of leads are fitted on these few rows."""
+    slots = training_calls(calls).groupBy(*AGENT, "weekday", "call_hour")
+    return materialize(slots.agg(*calls_and_contacts(), F.max("call_date").alias("last_worked")))
 
 
 def train_contact_model(calls: DataFrame, model_dir: str) -> None:
-    """Fit the model on all timed calls and save it. Only the leads' effects need more than hourly totals."""
-    fit_effects(_slots(calls), SLOT_LEVELS, _log_odds_effect, model_dir)
-    _fit_leads(calls, SLOT_LEVELS, [LEAD_LEVEL], model_dir)
+    """Fit the model on all timed calls, and save it."""
+    fit_log_odds(weekly_slots(calls), SLOT_LEVELS, model_dir)
+    fit_log_odds(apply_effects(training_calls(calls), SLOT_LEVELS, model_dir), [LEAD_LEVEL], model_dir)
 
 
 def score_calls(calls: DataFrame, model_dir: str) -> DataFrame:
     """The `probability` of a contact under a saved model, per agent, lead, date and hour of the calls."""
-    scored = apply_effects(_call_cells(calls), [*SLOT_LEVELS, LEAD_LEVEL], model_dir)
-    keys = [*AGENT, "interaction_id", "call_date", "call_hour"]
-    return scored.select(*keys, "calls", "contacts", _chance(F.col("score")).alias("probability"))
+    cells = timed_calls(calls).groupBy(*AGENT, "interaction_id", "call_date", "call_hour").agg(*calls_and_contacts())
+    scored = apply_effects(cells, [*SLOT_LEVELS, LEAD_LEVEL], model_dir)
+    return scored.select(*cells.columns, chance(F.col("score")).alias("probability"))
 
 
 def contact_propensity(calls: DataFrame, cutoff: date, output_dir: str) -> DataFrame:
@@ -80,82 +81,21 @@ def contact_propensity(calls: DataFrame, cutoff: date, output_dir: str) -> DataF
     train_contact_model(calls.where(F.col("call_date") < cutoff), model_dir)
     scored = materialize(score_calls(calls.where(F.col("call_date") >= cutoff), model_dir))
 
-    def log_loss(chance: Column) -> Column:
+    def log_loss(predicted: Column) -> Column:
         misses = F.col("calls") - F.col("contacts")
-        return -F.sum(F.col("contacts") * F.log(chance) + misses * F.log(1 - chance)) / F.sum("calls")
+        return -F.sum(F.col("contacts") * F.log(predicted) + misses * F.log(1 - predicted)) / F.sum("calls")
 
     metrics = apply_effects(scored, [OVERALL], model_dir).agg(
         F.sum("calls").alias("calls"),
         log_loss(F.col("probability")).alias("log_loss"),
-        log_loss(_chance(F.col("score"))).alias("baseline_log_loss"),
+        log_loss(chance(F.col("score"))).alias("baseline_log_loss"),
     )
     metrics.write.mode("overwrite").json(f"{output_dir}/metrics")
     return scored
 
 
-def _staffed_slots(slots: DataFrame, recent_days: int) -> DataFrame:
-    """The named agents' hours of the week that they worked within their client's last `recent_days`."""
-    named = slots.where(F.trim("agent_key") != "")
-    latest = named.groupBy("client").agg(F.max("last_worked").alias("latest"))
-    return named.join(latest, "client").where(F.datediff("latest", "last_worked") < recent_days)
-
-
-def _best_per_hour(slots: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Per key, an array with the best slot of each hour of the day, so of 24 at most."""
-    best = F.max(F.struct("score", "calls", "agent_key", "weekday", "call_hour")).alias("best")
-    return slots.groupBy(*keys, "call_hour").agg(best).groupBy(*keys).agg(F.collect_list("best").alias(name))
-
-
-def next_call_slot(calls: DataFrame, interactions: DataFrame, model_dir: str, recent_days: int = 14) -> DataFrame:
-    """For every lead that was never reached, the agent, weekday and hour with the best chance of a contact.
-
-    Only hours that the agent has lately worked are offered. The best slot of the lead's own agent
-    stands beside it, to show whether a handover is worth it. A lead's own history bears only on the
-    hour, so the best slot of each hour is an exact shortlist. Without any slot, the columns are null.
-    """
-    levels, slots = (*SLOT_LEVELS, WEEKDAY_LEVEL), _slots(calls)
-    fit_effects(slots, levels, _log_odds_effect, model_dir)
-    reached = materialize(having(calls, "interaction_id").where(is_contact()).select(*LEAD).distinct())
-    _fit_leads(calls.join(reached, LEAD, "anti"), levels, [LEAD_LEVEL, LEAD_HOUR_LEVEL], model_dir)
-
-    offered = materialize(apply_effects(_staffed_slots(slots, recent_days), levels, model_dir))
-    by_hour = F.map_from_entries(F.collect_list(F.struct("call_hour", "effect"))).alias("by_hour")
-    hour_effects = saved_effects(timed_calls(calls), LEAD_HOUR_LEVEL, model_dir).groupBy(*LEAD).agg(by_hour)
-
-    def best_of(shortlist: str) -> Column:
-        def for_lead(slot: Column) -> Column:
-            own_hour = F.coalesce(F.try_element_at("by_hour", slot["call_hour"]), F.lit(0.0))
-            return slot.withField("score", slot["score"] + F.col("score") + own_hour)
-
-        return F.array_max(F.transform(shortlist, for_lead))
-
-    def described(slot: str, prefix: str) -> list[Column]:
-        chance = F.when(F.col(slot).isNotNull(), _chance(F.col(f"{slot}.score"))).alias(f"{prefix}probability")
-        return [*(F.col(f"{slot}.{name}").alias(f"{prefix}{name}") for name in ("weekday", "call_hour")), chance]
-
-    waiting = interactions.join(reached, LEAD, "anti").withColumn("agent_key", F.lower("agent"))
-    return (
-        apply_effects(waiting, [LEAD_LEVEL], model_dir)
-        .join(hour_effects, LEAD, "left")
-        .join(_best_per_hour(offered, AGENT, "own"), AGENT, "left")
-        .withColumn("own", best_of("own"))
-        .join(_best_per_hour(offered, ["client"], "team"), "client", "left")
-        .withColumn("team", best_of("team"))
-        .select(
-            *(*LEAD, "due_date", "team.agent_key", *described("team", "")),
-            *(F.col("agent_key").alias("owner_key"), *described("own", "owner_")),
-        )
-    )
-
-
 def run_contact_propensity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = date(2024, 2, 5)
 ) -> DataFrame:
     """Learn the chance of a contact from the calls before a cut-off, and score the calls from it on."""
     return contact_propensity(read_calls(spark, data_dir), cutoff, output_dir or new_folder(spark, "propensity"))
-
-
-def run_next_call_slot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The weekday, hour and agent most likely to reach every lead that is still waiting."""
-    calls, interactions = read_tables(spark, data_dir, "calls", "interactions")
-    return next_call_slot(calls, interactions, f"{output_dir or new_folder(spark, 'next-call')}/model")

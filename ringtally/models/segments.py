@@ -47,8 +47,10 @@ def agent_segments(calls: DataFrame, segments: int = 4, starts: int = 2) -> Data
     standardised = ((F.col(feature) - mean) / (spread or 1.0) for feature, (mean, spread) in zip(FEATURES, scales))
     points = habits.withColumn("features", array_to_vector(F.array(*standardised)))
     laid_out = points.repartition(agents // _AGENTS_PER_TASK + 4, *AGENT).sortWithinPartitions(*AGENT).persist()
+    # The default block solver fails when there are fewer different points than segments.
+    k_means = KMeans(k=segments, maxIter=50, tol=1e-3, solver="row")
     try:
-        fits = [KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, solver="row").fit(laid_out) for seed in range(starts)]
+        fits = [k_means.setSeed(seed).fit(laid_out) for seed in range(starts)]
     finally:
         laid_out.unpersist()
     model = min(fits, key=lambda fit: fit.summary.trainingCost)

@@ -54,7 +54,8 @@ def solve_each(
 def _flows_in_task(flows: pd.DataFrame) -> pd.DataFrame:
     flows = flows.sort_values(["target", "source", "is_base"])
     target, nodes = pd.factorize(flows["target"])
-    source, amount, is_base = nodes.get_indexer(flows["source"]), flows["amount"].to_numpy(), flows["is_base"].to_numpy()
+    source = nodes.get_indexer(flows["source"])
+    amount, is_base = flows["amount"].to_numpy(), flows["is_base"].to_numpy()
     base, share = np.bincount(target, amount * is_base), amount * ~is_base
     if len(nodes) <= _DENSE_UNKNOWNS:
         system = np.identity(len(nodes))
@@ -94,9 +95,8 @@ def solve_flows(bases: DataFrame, shares: DataFrame, task_limit: int = TASK_LIMI
     `bases` holds `client`, `node` and `base` for every node, and `shares` holds `client`, `source`,
     `target` and `share`. Neither is negative, and what goes round a cycle must come back smaller.
     """
-    node = F.col("node")
-    flows = shares.select("client", "source", "target", F.col("share").alias("amount"), F.lit(False).alias("is_base")).union(
-        bases.select("client", node, node, "base", F.lit(True))
-    )
+    passed_on = shares.select("client", "source", "target", "share", F.lit(False))
+    own = bases.select("client", "node", "node", "base", F.lit(True))
+    flows = passed_on.union(own).toDF("client", "source", "target", "amount", "is_base")
     schema = f"client string, node {bases.schema['node'].dataType.simpleString()}, value double"
     return solve_each(materialize(flows), ["client"], _flows_in_task, _flows_by_joins, schema, task_limit)

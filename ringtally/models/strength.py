@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ringtally.analytics.bookings import booked_rows
 from ringtally.functions.numbers import logistic
 from ringtally.models.solving import TASK_LIMIT, solve_each, steps
+from ringtally.operators.joins import with_group_aggregates
 from ringtally.operators.ranking import value_ranks
 from ringtally.operators.scraped import DASHBOARD
 from ringtally.scratch import alternating_folders, materialize
@@ -67,10 +68,10 @@ def _rate_in_task(entries: pd.DataFrame, *, tolerance: float = 1e-7) -> pd.DataF
 def _expected_scores(entries: DataFrame, players: DataFrame, times: np.ndarray) -> DataFrame:
     rated = entries.join(players.select(*_PLAYER, F.exp("rating").alias("strength")), _PLAYER)
     rates = [F.col("strength") * float(time) for time in times]
-    fields = rated.groupBy("report_id").agg(F.array(*(F.sum(F.exp(-rate)) for rate in rates)).alias("field"))
+    curves = F.array(*(F.sum(F.exp(-rate)) for rate in rates)).alias("field")
     terms = F.zip_with(F.array(*rates), "field", lambda rate, field: rate * F.exp(-rate) * field)
     against_field = _LOG_STEP * F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) - 0.5
-    scores = rated.join(fields, "report_id").groupBy(*_PLAYER)
+    scores = with_group_aggregates(rated, ["report_id"], curves).groupBy(*_PLAYER)
     return scores.agg(F.sum(F.col("weight") * against_field).alias("expected"))
 
 
@@ -91,7 +92,7 @@ def _rate_by_joins(entries: DataFrame, tolerance: float = 5e-4) -> DataFrame:
         scored = players.join(_expected_scores(entries, players, _times(lowest, highest)), _PLAYER)
         stepped = materialize(scored.withColumn("moved", moved).drop("expected"), next(folders))
         players = (
-            stepped.join(stepped.groupBy(*DASHBOARD).agg(shift.alias("shift")), DASHBOARD)
+            with_group_aggregates(stepped, DASHBOARD, shift.alias("shift"))
             .withColumns({"change": F.abs(rating - F.col("rating")) * played, "rating": rating})
             .drop("shift")
         )

@@ -15,8 +15,8 @@ from ringtally.scratch import materialize, new_folder
 from ringtally.sources.tables import read_scraped
 
 # Each prior is a number of imagined bookings that came just as the coarser levels predict.
-OVERALL = Level("overall", (), 1e-9)
-LEVELS = (OVERALL, Level("dashboard", (*DASHBOARD,), 20), Level("agent", (*DASHBOARD, "agent_key"), 5))
+OVERALL = Level("overall", [], 1e-9)
+LEVELS = (OVERALL, Level("dashboard", DASHBOARD, 20), Level("agent", [*DASHBOARD, "agent_key"], 5))
 
 
 def _expected() -> Column:

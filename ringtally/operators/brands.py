@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ringtally.functions.clock import format_clock_12h, parse_clock_time
 from ringtally.functions.outcomes import is_contact, is_initiated, is_reached
 from ringtally.operators.calls import having
+from ringtally.operators.joins import join_splittable
 
 
 def join_brand(calls: DataFrame, brand_model: DataFrame) -> DataFrame:
@@ -28,12 +29,9 @@ def listed_models(brand_model: DataFrame) -> DataFrame:
 
 
 def attach_brand(calls: DataFrame, brand_model: DataFrame) -> DataFrame:
-    """Each call once, with its smallest `brand` and a `weight`: the rows that `join_brand` would make of it."""
-    return (
-        calls.join(listed_models(brand_model), F.lower("model") == F.col("model_key"), "left")
-        .withColumn("weight", F.coalesce("lookup_rows", F.lit(1)))
-        .drop("model_key", "lookup_rows")
-    )
+    """Each call once, with its model's smallest `brand` and number of `lookup_rows`, both null if it isn't listed."""
+    keyed = calls.withColumn("model_key", F.lower("model"))
+    return join_splittable(keyed, listed_models(brand_model), ["model_key"], "left")
 
 
 def enriched_calls(calls: DataFrame, brand_model: DataFrame) -> DataFrame:

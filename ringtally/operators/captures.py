@@ -15,6 +15,11 @@ def page_cell(column: str, cells: Column) -> Column:
     return cell_under(scorecard_headers(column)[column], F.col("headers"), cells)
 
 
+def page_metric(column: str, cells: Column) -> Column:
+    """The integer that one row of the page shows for a scorecard column; null if it shows none."""
+    return parse_metric(page_cell(column, cells))
+
+
 def page_status(*metrics: str) -> Column:
     """Whether a page can serve a report that needs these metrics: 'ok', or else its first fault.
 
@@ -24,7 +29,7 @@ def page_status(*metrics: str) -> Column:
     """
 
     def unreadable(cells: Column) -> Column:
-        return F.exists(F.array(*(page_cell(metric, cells) for metric in metrics)), lambda cell: parse_metric(cell).isNull())
+        return F.exists(F.array(*(page_metric(metric, cells) for metric in metrics)), lambda number: number.isNull())
 
     longest_row = F.array_max(F.transform("table_rows", lambda cells: F.size(cells)))
     return (
@@ -39,8 +44,9 @@ def page_board(board: str, size: int = BOARD_SIZE) -> Column:
     """The `row_pos` of the rows on a sound page's 'top' or 'bottom' board; ties keep their page order."""
 
     def standing(cells: Column, row_pos: Column) -> Column:
-        bookings = parse_metric(page_cell("fresh_bookings", cells))
+        bookings = page_metric("fresh_bookings", cells)
         # Flipping the bits reverses the order and, unlike negation, cannot overflow.
-        return F.struct((F.bitwise_not(bookings) if board == "top" else bookings).alias("key"), row_pos.alias("row_pos"))
+        key = F.bitwise_not(bookings) if board == "top" else bookings
+        return F.struct(key.alias("key"), row_pos.alias("row_pos"))
 
     return F.slice(F.sort_array(F.transform("table_rows", standing)), 1, size)["row_pos"]

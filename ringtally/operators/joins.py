@@ -1,13 +1,28 @@
-"""Joins on keys in which null is a value like any other, such as the unnamed agent or the missing date."""
+"""Joins on keys that may be null, or that may hold a large share of all rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti equi-join in which null keys match each other."""
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti equi-join in which null keys, such as the unnamed agent, match each other."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def join_splittable(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join that never leaves a hot key of `left` to one task. Null keys match each other.
+
+    Spark broadcasts `right` if it measures below the session's threshold. Otherwise adaptive execution
+    splits the hot partitions, but only if the join shares no shuffle with an aggregation before or
+    after it. A null-safe join partitions by derived keys, so it never does.
+    """
+    return join_null_safe(left, right, keys, how)
+
+
+def with_group_aggregates(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Every row with aggregates of its group, like a window over `keys` but without gathering any group."""
+    return join_splittable(rows, rows.groupBy(*keys).agg(*aggregates), keys)

@@ -46,9 +46,10 @@ def call_figures(calls: DataFrame, brand_model: DataFrame) -> DataFrame:
     A call counts once per lookup row of its model. It carries that number as a weight instead of
     being multiplied, so a model that is listed many times costs nothing.
     """
+    weight = F.coalesce("lookup_rows", F.lit(1))
 
     def counted(condition: Column) -> Column:
-        return F.when(condition, F.col("weight")).otherwise(0)
+        return F.when(condition, weight).otherwise(0)
 
     return (
         attach_brand(dated_calls(calls), brand_model)
@@ -57,7 +58,7 @@ def call_figures(calls: DataFrame, brand_model: DataFrame) -> DataFrame:
             *(*AGENT_DAY, "contacted_lead", "agent", "brand", "first_second"),
             F.col("first_second").alias("last_second"),
             F.col("call_time").alias("least_time_text"),
-            F.col("weight").alias("total_calls"),
+            weight.alias("total_calls"),
             counted(is_initiated()).alias("initiated_calls"),
             counted(F.col("is_contact")).alias("contacts"),
             counted(is_reached()).alias("reached_calls"),
@@ -76,11 +77,13 @@ def agent_days(figures: DataFrame) -> DataFrame:
     """The figures of each agent's day, with `unique_contacts` and the numeric `contact_pct`.
 
     The distinct count shuffles by agent and lead first, which spreads even an auto dialler's calls.
+    Minima of text make Spark aggregate by sorting, which is quicker with a hash as the first key.
     """
     return (
-        figures.groupBy(*AGENT_DAY)
+        figures.groupBy(F.xxhash64(*AGENT_DAY).alias("key_hash"), *AGENT_DAY)
         .agg(*merged_figures(), F.count_distinct("contacted_lead").alias("unique_contacts"))
         .withColumn("contact_pct", percent_half_up(F.col("reached_calls"), F.col("identified_calls")))
+        .drop("key_hash")
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ringtally.functions.cells import cell_under
 from ringtally.functions.numbers import parse_metric
 from ringtally.layouts import METRICS, is_known_kind, scorecard_headers
+from ringtally.operators.joins import join_splittable
 
 DASHBOARD = ["client", "kind"]
 REPORT = ["client", "kind", "report_date"]
@@ -56,6 +57,11 @@ def type_rows(rows: DataFrame) -> DataFrame:
     return typed.withColumn("agent_key", F.nullif(F.lower("agent"), F.lit("")))
 
 
+def with_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each displayed row with the columns of its run; rows without one are left out."""
+    return join_splittable(rows, runs, ["report_id"])
+
+
 def typed_scorecard(runs: DataFrame, rows: DataFrame) -> DataFrame:
     """The typed rows of all runs of a known kind, each with the columns of its run and its `cells`."""
-    return type_rows(rows.join(runs.where(is_known_kind()), "report_id"))
+    return type_rows(with_runs(rows, runs.where(is_known_kind())))

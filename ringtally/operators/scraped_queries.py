@@ -11,7 +11,7 @@ from ringtally.operators.dashboard import KPI_LABELS, attach_kpi_tile, kpi_dashb
 from ringtally.operators.ranking import BOARDS, bottom_k, leaderboards, top_k
 from ringtally.operators.render import compose_report, gather_rows, render_html_table, shown_cells, shown_headers
 from ringtally.operators.reports import board_heading, report_title
-from ringtally.operators.scraped import bind_columns, cast_metrics, typed_scorecard
+from ringtally.operators.scraped import bind_columns, cast_metrics, typed_scorecard, with_runs
 from ringtally.sources.tables import read_scraped, read_table
 
 _ROW = ("report_id", "row_pos")
@@ -24,7 +24,7 @@ def _known_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bound_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = read_table(spark, data_dir, "scraped_rows").join(_known_runs(spark, data_dir), "report_id")
+    rows = with_runs(read_table(spark, data_dir, "scraped_rows"), _known_runs(spark, data_dir))
     return bind_columns(rows, scorecard_headers())
 
 
@@ -36,7 +36,7 @@ def run_strip_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headers and cells of every scraped row, without white space around them."""
     runs, rows = read_scraped(spark, data_dir)
     stripped = (F.transform(column, strip_text).alias(column) for column in ("headers", "cells"))
-    return rows.join(runs, "report_id").select(*_ROW, *stripped)
+    return with_runs(rows, runs).select(*_ROW, *stripped)
 
 
 def run_bind_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Complete scorecards as CSV files, for readers who work in a spreadsheet."""
+"""Complete scorecards as one file each, for readers who work in a spreadsheet or a notebook."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ringtally.functions.text import file_name
 from ringtally.operators.render import project_labels
@@ -14,10 +15,11 @@ from ringtally.sources.exports import EXPORT_KEYS, export_report, export_tables,
 from ringtally.sources.tables import read_scraped, read_tables
 
 
-def export_call_scorecards(scorecard: DataFrame, path: str) -> DataFrame:
+def export_call_scorecards(scorecard: DataFrame, path: str, file_format: str = "csv") -> DataFrame:
     """Write one file per client and date under the display labels, and return which file is whose."""
     named = scorecard.withColumn("export_name", file_name("client", "report_date"))
-    export_report(project_labels(named, SCORECARD_LABELS, keep=[*EXPORT_KEYS, "position"]), path, "position")
+    labelled = project_labels(named, SCORECARD_LABELS, keep=[*EXPORT_KEYS, "position"])
+    export_report(labelled, path, "position", file_format=file_format)
     return named.select("client", *EXPORT_KEYS).distinct()
 
 
@@ -36,6 +38,16 @@ def export_scraped_scorecards(runs: DataFrame, rows: DataFrame, path: str) -> Da
     return tables.select(*REPORT, "export_name")
 
 
+def run_export_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export every client's daily scorecard as Parquet, which keeps its types, and return what the files hold."""
+    path = f"{output_dir or new_folder(spark, 'exports')}/typed_call_scorecards"
+    scorecard = materialize(agent_daily_scorecard(*read_tables(spark, data_dir, "calls", "brand_model")))
+    files = export_call_scorecards(scorecard, path, "parquet")
+    schema = StructType([*project_labels(scorecard, SCORECARD_LABELS).schema, *files.select(*EXPORT_KEYS).schema])
+    stored = spark.read.schema(schema).parquet(path).join(files, list(EXPORT_KEYS))
+    return stored.select("client", "report_date", *SCORECARD_LABELS.values())
+
+
 def run_export_call_scorecards(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, again: date = date(2024, 1, 15)
 ) -> DataFrame:

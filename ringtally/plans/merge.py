@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ringtally.functions.clock import week_start
 from ringtally.operators.changes import CALL, apply_changes, deciding_changes, rejection_reason
+from ringtally.operators.joins import join_splittable
 from ringtally.scratch import materialize, new_folder
 from ringtally.sources.stored import StoredTable
 from ringtally.sources.tables import SCHEMAS, read_tables
@@ -45,9 +46,10 @@ def merge_call_changes(changes: DataFrame, output_dir: str) -> None:
     rejected_changes_table(spark, output_dir).upsert(checked.where(F.col("reason").isNotNull()), keys)
     log.upsert(accepted, keys)
 
-    deciding = materialize(deciding_changes(log.read().join(accepted.select(*CALL).distinct(), CALL, "semi")))
+    history = join_splittable(log.read(), accepted.select(*CALL).distinct(), CALL, "semi")
+    deciding = materialize(deciding_changes(history))
     calls.recover()
-    left = calls.read().join(deciding, CALL, "semi").select("call_date")
+    left = join_splittable(calls.read(), deciding, CALL, "semi").select("call_date")
     entered = deciding.where(F.lower("op") != "delete").select("call_date")
     calls.rewrite(calls.partitions_of(left.union(entered)), lambda stored: apply_changes(stored, deciding))
 

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringtally.functions.numbers import parse_metric
 from ringtally.layouts import is_known_kind
-from ringtally.operators.captures import page_cell, page_status
+from ringtally.operators.captures import page_cell, page_metric, page_status
 from ringtally.operators.scraped import REPORT, latest_runs
 from ringtally.scratch import materialize, new_folder
+from ringtally.sources.deliveries import by_arrival
 from ringtally.sources.pages import parse_pages
 from ringtally.sources.stored import StoredTable
 from ringtally.sources.tables import RUN, read_pages
@@ -35,7 +35,7 @@ def keep_latest(table: StoredTable, captures: DataFrame) -> None:
 
 
 def _typed_row(cells: Column, row_pos: Column) -> Column:
-    metrics = (parse_metric(page_cell(metric, cells)).alias(metric) for metric in ("calls", "fresh_bookings"))
+    metrics = (page_metric(metric, cells).alias(metric) for metric in ("calls", "fresh_bookings"))
     return F.struct(row_pos.alias("row_pos"), page_cell("agent", cells).alias("agent"), *metrics, cells.alias("cells"))
 
 
@@ -59,8 +59,11 @@ def scorecard_history(spark: SparkSession, output_dir: str) -> DataFrame:
     return rows.select(*REPORT, "row_pos", "report_id", "agent", "calls", "fresh_bookings", "headers", "cells")
 
 
-def run_ingest_report_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the captured pages into the history, and return the history."""
+def run_ingest_report_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2
+) -> DataFrame:
+    """Merge the captured pages into the history in successive loads, and return the history."""
     output_dir = output_dir or new_folder(spark, "page-history")
-    ingest_report_pages(read_pages(spark, data_dir), output_dir)
+    for pages in by_arrival(read_pages(spark, data_dir), "report_pages", loads):
+        ingest_report_pages(pages, output_dir)
     return scorecard_history(spark, output_dir)

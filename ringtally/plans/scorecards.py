@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ringtally.functions.numbers import sums
 from ringtally.operators.calls import CLIENT_DAY, filter_report_date
-from ringtally.operators.joins import join_null_safe
+from ringtally.operators.joins import join_null_safe, join_splittable
 from ringtally.operators.scorecard import SCORECARD_SCHEMA, agent_daily_scorecard
 from ringtally.scratch import materialize, new_folder
 from ringtally.sources.stored import StoredTable
@@ -54,16 +54,25 @@ def backfill_scorecard(
     Dates are recorded as finished only after their rows are in place. Whatever a stopped attempt
     left of an unrecorded date is overwritten, and with nothing left to do nothing is written.
     """
-    record = backfill_record(calls.sparkSession, output_dir)
+    spark = calls.sparkSession
+    record = backfill_record(spark, output_dir)
     finished = dict(record.read().collect())
     attempt = max(finished.values(), default=0) + 1
-    pending = [day for day in _call_dates(filter_report_date(calls, end=stop_after)) if day not in finished]
-    for step, first in enumerate(range(0, len(pending), dates_per_step)):
-        days = pending[first : first + dates_per_step]
-        publish_scorecard(calls.where(F.col("call_date").isin(days)), brand_model, output_dir)
-        done = calls.sparkSession.range(1).select(F.explode(F.lit(days)).alias("report_date"))
+    pending = [day for day in _call_dates(calls) if day not in finished]
+    due = [day for day in pending if stop_after is None or day <= stop_after]
+
+    def note(days: list[date | None], step: int) -> None:
+        done = spark.range(1).select(F.explode(F.lit(days).cast("array<date>")).alias("report_date"))
         record.add_batch(done.withColumn("attempt", F.lit(attempt)), step)
-    return pending
+
+    for step, first in enumerate(range(0, len(due), dates_per_step)):
+        days = due[first : first + dates_per_step]
+        publish_scorecard(calls.where(F.col("call_date").isin(days)), brand_model, output_dir)
+        note(days, step)
+    if pending and not due:
+        # An attempt that is stopped before its first date has still been made.
+        note([None], 0)
+    return due
 
 
 def refresh_scorecard(calls: DataFrame, brand_model: DataFrame, output_dir: str, since: datetime) -> DataFrame:
@@ -73,7 +82,7 @@ def refresh_scorecard(calls: DataFrame, brand_model: DataFrame, output_dir: str,
     """
     late = filter_report_date(calls.where(~_recorded_before(since)))
     days = materialize(late.select(*CLIENT_DAY).distinct())
-    affected = calls.where(F.col("call_date").isin(_call_dates(days))).join(days, CLIENT_DAY, "semi")
+    affected = join_splittable(calls.where(F.col("call_date").isin(_call_dates(days))), days, CLIENT_DAY, "semi")
     redone = days.withColumnRenamed("call_date", "report_date")
     table = scorecard_table(calls.sparkSession, output_dir)
     table.upsert(agent_daily_scorecard(affected, brand_model), redone.columns, scope=redone)

@@ -30,9 +30,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def temporary_folder(spark: SparkSession) -> str:
     """A new folder in the shared folder that lasts until the application exits."""
-    folder = new_folder(spark, "work")
-    filesystem.make_temporary_folder(spark, folder)
-    return folder
+    return filesystem.make_temporary_folder(spark, shared_root(spark))
 
 
 def alternating_folders(spark: SparkSession) -> Iterator[str]:

@@ -8,7 +8,8 @@ from html import unescape
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 _TOKEN = re.compile(
     rf"""(?P<text>[^<]++|<(?![a-z!?/])|</\Z)
-      | <(?P<raw>script|style|title|textarea)(?=[\s/>]){_ATTRIBUTES}>?(?P<content>.*?)(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z)
+      | <(?P<raw>script|style|title|textarea)(?=[\s/>]){_ATTRIBUTES}>?
+        (?P<content>.*?)(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z)
       | <(?P<slash>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})(?P<complete>>?)
       | <!--(?:-?>|.*?(?:--!?>|\Z))
       | <[!?/][^>]*+>?""",

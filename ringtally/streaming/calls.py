@@ -6,9 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ringtally.operators.calls import AGENT_DAY, calls_and_contacts, dated_calls, having
 from ringtally.operators.changes import CALL, apply_changes, deciding_changes, rejection_reason
-from ringtally.operators.joins import join_null_safe
+from ringtally.operators.joins import join_null_safe, join_splittable
 from ringtally.scratch import materialize, new_folder
-from ringtally.sources.stored import StoredTable
 from ringtally.sources.tables import CALL_DETAILS, CALL_RECORD, SCHEMAS, read_calls
 from ringtally.streaming.live import LiveTable
 from ringtally.streaming.replay import replay
@@ -25,7 +24,7 @@ class LiveCallLanding(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", f"{SCHEMAS['calls']}, batch_id bigint", "batch_id")
+        self.quarantine = self.side_table("quarantine", SCHEMAS["calls"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.replace(batch.where(F.col("call_date").isNull()).withColumn("batch_id", F.lit(batch_id)))
@@ -40,7 +39,8 @@ class LiveCallLanding(LiveTable):
 
 def daily_totals(dated: DataFrame) -> DataFrame:
     """The calls, contacts and different contacted leads of each agent day among the dated calls."""
-    return dated.groupBy(*AGENT_DAY).agg(*calls_and_contacts(), F.count_distinct("contacted_lead").alias("unique_contacts"))
+    unique_contacts = F.count_distinct("contacted_lead").alias("unique_contacts")
+    return dated.groupBy(*AGENT_DAY).agg(*calls_and_contacts(), unique_contacts)
 
 
 class LiveCorrectedTotals(LiveTable):
@@ -57,7 +57,7 @@ class LiveCorrectedTotals(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, base: DataFrame):
         super().__init__(spark, folder)
         self.base = base
-        self.accepted = StoredTable(spark, f"{folder}/changes", f"{SCHEMAS['call_changes']}, batch_id bigint", "batch_id")
+        self.accepted = self.side_table("changes", SCHEMAS["call_changes"])
 
     def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
         if not self.accepted.partitions():
@@ -73,11 +73,13 @@ class LiveCorrectedTotals(LiveTable):
         changed_calls = self.accepted.read([str(batch_id)]).select(*CALL).distinct()
         where = ["call_id", *AGENT_DAY]
         versions = dated_calls(self.base).select(*where).union(dated_calls(changes).select(*where))
-        touched = materialize(versions.join(changed_calls, CALL, "semi").select(*AGENT_DAY).distinct(), self.workspace)
+        touched = join_splittable(versions, changed_calls, CALL, "semi").select(*AGENT_DAY).distinct()
+        touched = materialize(touched, self.workspace)
         dates = self.table.partitions_of(touched)
         nearby = self.base.where(F.col("call_date").isin(*(F.lit(day).cast("date") for day in dates)))
         corrected = dated_calls(apply_changes(nearby, deciding_changes(changes)))
-        self.table.upsert(daily_totals(join_null_safe(corrected, touched, AGENT_DAY, "semi")), AGENT_DAY, touched, dates)
+        totals = daily_totals(join_null_safe(corrected, touched, AGENT_DAY, "semi"))
+        self.table.upsert(totals, AGENT_DAY, touched, dates)
 
 
 def run_stream_call_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

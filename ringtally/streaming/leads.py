@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ringtally.analytics.attempts import LEAD_DAY, lead_calls
 from ringtally.functions.clock import DAY, seconds_between, wall_time
+from ringtally.functions.numbers import sums
 from ringtally.operators.calls import LEAD, having
 from ringtally.scratch import new_folder
 from ringtally.streaming.live import LedgerTable
@@ -14,7 +15,8 @@ from ringtally.streaming.replay import replay
 class LiveRetryQueue(LedgerTable):
     """The leads that were rung in vain since their last contact. A late contact shortens or ends that run.
 
-    A lead has no date to be filed under, so ledger and queue are divided into a fixed number of buckets.
+    A lead has no date to be filed under, so ledger and queue are divided into `buckets`, whose number
+    must stay the same for a folder. A batch reads and rewrites only the buckets of its own leads.
     """
 
     schema = (
@@ -22,9 +24,13 @@ class LiveRetryQueue(LedgerTable):
         "last_miss_at timestamp_ntz, last_contact_at timestamp_ntz, status string, bucket int"
     )
     partition = "bucket"
+    shows_partition = False
     keys = (*LEAD, "bucket")
-    buckets = 8
-    exhausted_from = 5
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8, exhausted_from: int = 5):
+        super().__init__(spark, folder)
+        self.buckets = buckets
+        self.exhausted_from = exhausted_from
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         return (
@@ -37,24 +43,25 @@ class LiveRetryQueue(LedgerTable):
     def summarise(self, entries: DataFrame) -> DataFrame:
         # Each day of a lead is settled by itself first, which bounds the groups of a catch-all lead.
         rung_at, contact = F.col("rung_at"), F.col("last_contact_at")
+        contacted_at = F.when(F.col("is_contact"), rung_at)
         missed_at = F.when(contact.isNull() | (rung_at > contact), rung_at)
         days = (
-            entries.withColumn("last_contact_at", F.max(F.when(F.col("is_contact"), rung_at)).over(Window.partitionBy(*LEAD_DAY)))
+            entries.withColumn("last_contact_at", F.max(contacted_at).over(Window.partitionBy(*LEAD_DAY)))
             .groupBy(*LEAD_DAY, "bucket", "last_contact_at")
-            .agg(F.count_distinct(missed_at).alias("misses"), F.min(missed_at).alias("first"), F.max(missed_at).alias("last"))
+            .agg(
+                F.count_distinct(missed_at).alias("misses"),
+                F.min(missed_at).alias("first"),
+                F.max(missed_at).alias("last"),
+            )
         )
-        still_open = contact.isNull() | (F.col("first") > contact)
         return (
             days.withColumn("last_contact_at", F.max(contact).over(Window.partitionBy(*LEAD)))
-            .where(still_open)
+            .where(contact.isNull() | (F.col("first") > contact))
             .groupBy(*self.keys, "last_contact_at")
-            .agg(F.sum("misses").alias("misses"), F.min("first").alias("first_miss_at"), F.max("last").alias("last_miss_at"))
+            .agg(*sums("misses"), F.min("first").alias("first_miss_at"), F.max("last").alias("last_miss_at"))
             .withColumn("status", F.when(F.col("misses") >= self.exhausted_from, "exhausted").otherwise("retry"))
         )
 
-    def result(self) -> DataFrame:
-        return self.table.read().drop(self.partition)
-
 
 class LiveAssignmentResponse(LedgerTable):
     """Every assigned lead with its first call within 24 hours. Calls may arrive before their assignment.
@@ -69,6 +76,7 @@ class LiveAssignmentResponse(LedgerTable):
         "wait_seconds bigint, status string, assigned_on date"
     )
     partition = "assigned_on"
+    shows_partition = False
     keys = (*LEAD, "assigned_on")
 
     def prepare(self, interactions: DataFrame, calls: DataFrame) -> DataFrame:
@@ -93,9 +101,6 @@ class LiveAssignmentResponse(LedgerTable):
             .withColumn("status", F.when(F.col("first_call_at").isNull(), "not_called").otherwise("called"))
         )
 
-    def result(self) -> DataFrame:
-        return self.table.read().drop(self.partition)
-
 
 def run_stream_lead_retry_queue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the call log as a stream into the queue of leads to ring again."""

@@ -3,20 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringtally.functions.numbers import parse_metric
 from ringtally.layouts import is_known_kind
-from ringtally.operators.captures import page_board, page_cell, page_status
+from ringtally.operators.captures import page_board, page_cell, page_metric, page_status
 from ringtally.operators.ranking import BOARDS
 from ringtally.operators.scraped import REPORT
 from ringtally.plans.page_history import keep_latest
 from ringtally.scratch import materialize, new_folder
 from ringtally.session import occupy_cores
 from ringtally.sources.pages import parse_pages
-from ringtally.sources.stored import StoredTable
 from ringtally.sources.tables import RUN
 from ringtally.streaming.live import LiveTable
 from ringtally.streaming.replay import replay
 
+_PLACE = "board string, position int, row_pos int, agent string, fresh_bookings bigint"
+
 
 def _places(board: str) -> Column:
     def place(row_pos: Column, index: Column) -> Column:
@@ -26,7 +26,7 @@ def _places(board: str) -> Column:
             (index + 1).alias("position"),
             row_pos.alias("row_pos"),
             page_cell("agent", cells).alias("agent"),
-            parse_metric(page_cell("fresh_bookings", cells)).alias("fresh_bookings"),
+            page_metric("fresh_bookings", cells).alias("fresh_bookings"),
         )
 
     return F.transform(page_board(board), place)
@@ -39,12 +39,12 @@ class LiveLeaderboards(LiveTable):
     """
 
     sources = ("report_pages",)
-    schema = f"{RUN}, places array<struct<board string, position int, row_pos int, agent string, fresh_bookings bigint>>"
+    schema = f"{RUN}, places array<struct<{_PLACE}>>"
     partition = "report_date"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", f"{RUN}, reason string, batch_id bigint", "batch_id")
+        self.quarantine = self.side_table("quarantine", f"{RUN}, reason string")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_known_kind())

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ringtally.models import forecast, propensity, segments, targets
+from ringtally.models import forecast, next_call, propensity, segments, targets
 from ringtally.operators.calls import timed_calls
 from ringtally.sources.tables import read_calls, read_scraped, read_tables
 from tests.support.tables import assert_same_rows, frame, records, sql_rows, tuples
@@ -67,7 +67,7 @@ def test_next_call_slot_finds_the_planted_best_slot(spark, output_dir):
     ]
     calls += [{"agent": "Ana", "call_date": tuesday, "call_time": "9:0:0", "interaction_id": 2}] * 6
     leads = [{"interaction_id": lead, "agent": "ANA"} for lead in (1, 2, 9)] + [{"interaction_id": 3, "client": "New"}]
-    slots = propensity.next_call_slot(frame(spark, "calls", calls), frame(spark, "interactions", leads), output_dir)
+    slots = next_call.next_call_slot(frame(spark, "calls", calls), frame(spark, "interactions", leads), output_dir)
     fresh, tried, unstaffed = records(slots.orderBy("interaction_id"))
     assert [fresh[name] for name in ("agent_key", "weekday", "call_hour", "owner_call_hour")] == ["bo", 2, 17, 17]
     assert fresh["probability"] > fresh["owner_probability"]
@@ -77,13 +77,13 @@ def test_next_call_slot_finds_the_planted_best_slot(spark, output_dir):
 
 def test_next_call_slot_covers_exactly_the_leads_never_reached(spark, awkward_dir):
     waiting = "SELECT client, interaction_id FROM interactions ANTI JOIN (FROM keyed WHERE is_contact) USING (client, interaction_id)"
-    slots = propensity.run_next_call_slot(spark, awkward_dir)
+    slots = next_call.run_next_call_slot(spark, awkward_dir)
     assert_same_rows(slots.dropna(subset="probability").select("client", "interaction_id"), sql_rows(awkward_dir, waiting))
 
 
 def test_recommended_agents_and_hours_do_better_in_the_following_week(spark, sample_dir, output_dir):
     calls, interactions = read_tables(spark, sample_dir, "calls", "interactions")
-    slots = propensity.next_call_slot(calls.where(F.col("call_date") < CUTOFF), interactions, output_dir)
+    slots = next_call.next_call_slot(calls.where(F.col("call_date") < CUTOFF), interactions, output_dir)
     later = timed_calls(calls.where(F.col("call_date") >= CUTOFF))
     share = F.avg(F.col("is_contact").cast("int"))
     followed = later.join(slots, ["client", "agent_key", "call_hour"], "semi")
