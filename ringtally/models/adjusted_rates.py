@@ -6,6 +6,7 @@ conjugate gradients with a diagonal preconditioner, which never forms a matrix.
 below the penalty, so a residual of `penalty * tolerance` proves every effect right to `tolerance`.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -16,11 +17,12 @@ from pyspark.sql import functions as F
 from ringtally.functions.numbers import sums
 from ringtally.models.solving import TASK_LIMIT, solve_each, steps
 from ringtally.operators.calls import AGENT, calls_and_contacts, having, timed_calls
-from ringtally.operators.joins import join_null_safe, join_splittable
-from ringtally.scratch import alternating_folders, materialize
+from ringtally.operators.joins import join_null_safe, join_splittable, with_group_aggregates
+from ringtally.scratch import materialize, temporary_folder
 from ringtally.sources.tables import read_calls
 
-_FACTORS = ["agent_key", "call_hour", "interaction_id"]
+_TERMS = ["agent_key", "call_hour"]
+_FACTORS = [*_TERMS, "interaction_id"]
 _RESULT = "client string, agent_key string, calls bigint, contacts bigint, adjusted_rate double"
 
 
@@ -49,44 +51,75 @@ def _fit_in_task(cells: pd.DataFrame, penalty: float, tolerance: float = 1e-9) -
     return agents.assign(adjusted_rate=share + effect[: len(agents)])
 
 
-def _per_term(cells: DataFrame, *measures: Column) -> DataFrame:
-    """One row per agent, per hour and per lead; the other two factors are null."""
-    return cells.groupingSets([["client", factor] for factor in _FACTORS], "client", *_FACTORS).agg(*measures)
+def _per_term(cells: DataFrame, *measures: Column, also: Sequence[str] = ()) -> DataFrame:
+    """One row per agent and one per hour, each with the other null, and divided further by `also`."""
+    return cells.groupingSets([["client", term, *also] for term in _TERMS], "client", *_TERMS, *also).agg(*measures)
+
+
+def _beyond_leads(cells: DataFrame, amount: Column, penalty: float, name: str) -> DataFrame:
+    """Per agent and per hour, what is left of the cells' `amount` once every lead's effect has taken its part."""
+    lead_effect = (F.sum("amount") / (F.sum("calls") + penalty)).alias("lead_effect")
+    explained = with_group_aggregates(cells.withColumn("amount", amount), ["interaction_id", "client"], lead_effect)
+    return _per_term(explained, F.sum(F.col("amount") - F.col("calls") * F.col("lead_effect")).alias(name))
+
+
+def _first_state(cells: DataFrame, penalty: float) -> DataFrame:
+    """One row per agent and per hour, with the reduced system's `diagonal` and its right side as `residual`."""
+    cells = with_group_aggregates(cells, ["client"], (F.sum("contacts") / F.sum("calls")).alias("share"))
+    residuals = _beyond_leads(cells, F.col("contacts") - F.col("share") * F.col("calls"), penalty, "residual")
+    cells = with_group_aggregates(cells, ["interaction_id", "client"], F.sum("calls").alias("lead_calls"))
+    on_leads = _per_term(cells, *sums("calls", "contacts"), also=["share", "interaction_id", "lead_calls"])
+    diagonal = F.sum(F.col("calls") - F.col("calls") ** 2 / (F.col("lead_calls") + penalty)) + penalty
+    terms = on_leads.groupBy("client", *_TERMS, "share").agg(*sums("calls", "contacts"), diagonal.alias("diagonal"))
+    zeros = dict.fromkeys(("effect", "direction", "image", "energy", "length", "tilt"), F.lit(0.0))
+    side = F.when(F.col("agent_key").isNull(), -1).otherwise(1)
+    return join_null_safe(terms, residuals, ["client", *_TERMS]).withColumns({"side": side, **zeros})
 
 
 def _with_probe_image(state: DataFrame, cells: DataFrame, penalty: float) -> DataFrame:
-    """Add `probe`, the preconditioned residual, and `probe_image`, the system's matrix times it."""
-    state = state.withColumn("probe", F.col("residual") / (F.col("calls") + penalty))
-    for factor in _FACTORS:
-        probes = having(state, factor).select("client", factor, F.col("probe").alias(f"{factor}_probe"))
-        cells = join_splittable(cells, probes, ["client", factor])
-    fitted = cells.withColumn("fitted", F.col("calls") * sum(F.col(f"{factor}_probe") for factor in _FACTORS))
-    joined = join_null_safe(state, _per_term(fitted, *sums("fitted")), [*reversed(_FACTORS), "client"])
+    """Add `probe_image`: the reduced system's matrix times the column `probe`."""
+    for term in _TERMS:
+        probes = having(state, term).select("client", term, F.col("probe").alias(f"{term}_probe"))
+        cells = join_splittable(cells, probes, ["client", term])
+    fitted = _beyond_leads(cells, F.col("calls") * sum(F.col(f"{term}_probe") for term in _TERMS), penalty, "fitted")
+    joined = join_null_safe(state, fitted, ["client", *_TERMS])
     return joined.withColumn("probe_image", F.col("fitted") + penalty * F.col("probe")).drop("fitted")
 
 
-def _fit_by_joins(cells: DataFrame, penalty: float, tolerance: float = 1e-4) -> DataFrame:
-    """The variant of Chronopoulos and Gear, in which one aggregation per step gives both step sizes."""
-    shares = cells.groupBy("client").agg((F.sum("contacts") / F.sum("calls")).alias("share"))
-    zeros = dict.fromkeys(("effect", "direction", "image", "energy", "length"), F.lit(0.0))
-    state = join_splittable(_per_term(cells, *sums("calls", "contacts")), shares, ["client"])
-    state = state.withColumns({"residual": F.col("contacts") - F.col("share") * F.col("calls"), **zeros})
+def _step_sizes(state: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+    """Per client, the scalars of the next step, which are all 0 once its residual is small enough."""
     energy = F.sum(F.col("residual") * F.col("probe"))
     carry = F.coalesce(F.try_divide(energy, F.max("energy")), F.lit(0.0))
     overlap = F.coalesce(F.try_divide(carry * energy, F.max("length")), F.lit(0.0))
     length = F.try_divide(energy, F.sum(F.col("probe") * F.col("probe_image")) - overlap)
+    residual, probe_image, image = (F.avg(F.col("side") * F.col(name)) for name in ("residual", "probe_image", "image"))
+    tilt = (residual - length * (probe_image + carry * image)) / penalty
     unsettled = F.sum(F.col("residual") ** 2) > (penalty * tolerance) ** 2
-    sizes = {"energy": energy, "carry": carry, "length": length}
-    until_settled = [F.when(unsettled, size).otherwise(0.0).alias(name) for name, size in sizes.items()]
-    state_folders, size_folders = (alternating_folders(cells.sparkSession) for _ in range(2))
+    sizes = {"energy": energy, "carry": carry, "length": length, "tilt": tilt}
+    until_settled = (F.when(unsettled, size).otherwise(0.0).alias(name) for name, size in sizes.items())
+    return state.groupBy("client").agg(*until_settled)
+
+
+def _fit_by_joins(cells: DataFrame, penalty: float, tolerance: float = 1e-4) -> DataFrame:
+    """The same fit in about a dozen passes over the cells, however many there are.
+
+    Given the other effects, a lead's is known in closed form, so only agents and hours are unknowns.
+    Raising all agents and lowering all hours changes no call, which makes that direction slow, so
+    the preconditioner solves it exactly as `tilt`. The recurrences are those of Chronopoulos and Gear,
+    in which one aggregation gives all scalars of a step.
+    """
+    probe = F.col("residual") / F.col("diagonal") + F.col("side") * F.col("tilt")
+    probed_folder, state_folder, size_folder = (temporary_folder(cells.sparkSession) for _ in range(3))
+    state = _first_state(cells, penalty)
     for _ in steps("the adjusted contact rates"):
-        state = materialize(_with_probe_image(state, cells, penalty), next(state_folders))
-        step = materialize(state.groupBy("client").agg(*until_settled), next(size_folders))
-        if step.where(F.col("energy") > 0).isEmpty():
+        probed = materialize(state.withColumn("probe", probe), probed_folder)
+        state = materialize(_with_probe_image(probed, cells, penalty), state_folder)
+        sizes = materialize(_step_sizes(state, penalty, tolerance), size_folder)
+        if sizes.where(F.col("energy") > 0).isEmpty():
             rate = (F.col("share") + F.col("effect")).alias("adjusted_rate")
             return having(state, "agent_key").select(*AGENT, "calls", "contacts", rate)
         state = (
-            join_splittable(state.drop(*sizes), step, ["client"])
+            join_splittable(state.drop(*sizes.drop("client").columns), sizes, ["client"])
             .withColumn("direction", F.col("probe") + F.col("carry") * F.col("direction"))
             .withColumn("image", F.col("probe_image") + F.col("carry") * F.col("image"))
             .withColumn("effect", F.col("effect") + F.col("length") * F.col("direction"))

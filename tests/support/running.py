@@ -9,14 +9,15 @@ from ringtally import catalog
 
 @contextmanager
 def started_queries(request, spark, data_dir: str) -> Iterator[dict[str, Future]]:
-    """Start the query of every selected test of the requesting module. Each gives its schema and rows."""
+    """Start the query of every selected test of the requesting module. Each gives its result and its rows."""
     queries = catalog.queries()
 
     def run(name: str):
         result = queries[name](spark, data_dir)
-        return result.schema, result.toArrow()
+        return result, result.toArrow()
 
     selected = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
     with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(run, name) for name in dict.fromkeys(item.callspec.params["name"] for item in selected)}
+        yield {name: pool.submit(run, name) for name in names}
         pool.shutdown(cancel_futures=True)

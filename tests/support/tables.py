@@ -98,6 +98,11 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected)
 
 
+def plan(rows: DataFrame) -> str:
+    """The physical plan, as `explain` would print it."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def data_files(folder) -> dict[str, int]:
     """Every data file under a folder with its modification time, to show what a job touched."""
     files = (path for path in Path(folder).rglob("part-*") if "_journal" not in path.parts)

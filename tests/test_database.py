@@ -8,7 +8,7 @@ import pytest
 from ringtally.plans import landing
 from ringtally.sources.database import scan_jdbc
 from ringtally.sources.tables import read_tables
-from tests.support.tables import assert_same_rows, data_files, frame, tuples
+from tests.support.tables import assert_same_rows, data_files, frame, plan, tuples
 
 
 def database(**tables) -> str:
@@ -61,4 +61,4 @@ def test_a_query_is_read_in_parallel_with_filters_pushed_down(spark):
     rows = scan_jdbc(spark, url, "(SELECT id FROM numbers WHERE id >= 10) later", split_by="id", connections=4)
     assert rows.rdd.getNumPartitions() == 4
     assert rows.count() == 90
-    assert "*LessThan(ID,20)" in rows.where("id < 20")._jdf.queryExecution().executedPlan().toString()
+    assert "*LessThan(ID,20)" in plan(rows.where("id < 20"))

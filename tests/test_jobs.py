@@ -57,6 +57,13 @@ def test_a_backfill_resumes_after_a_stop_between_writing_and_recording(spark, in
     assert data_files(output_dir) == complete
 
 
+def test_an_attempt_stopped_before_its_first_date_still_counts(spark, output_dir):
+    inputs = (frame(spark, "calls", [{"call_date": NEXT_DAY}]), frame(spark, "brand_model", []))
+    assert scorecards.backfill_scorecard(*inputs, output_dir, stop_after=DAY) == []
+    assert scorecards.backfill_scorecard(*inputs, output_dir) == [NEXT_DAY]
+    assert (NEXT_DAY, 2) in tuples(scorecards.backfill_record(spark, output_dir).read(), "report_date", "attempt")
+
+
 def test_a_refresh_gives_a_full_run_even_if_stopped_or_repeated(inputs, output_dir, full_scorecard):
     calls, lookup = inputs
     table = scorecards.publish_scorecard(calls.where("recorded_at < '2024-02-06'"), lookup, output_dir)

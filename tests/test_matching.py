@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ringtally.analytics.quality import model_match_suggestions
 from ringtally.models import headers, identity
+from ringtally.models.cleaned_scorecard import cleaned_agent_scorecard
 from ringtally.models.linking import with_groups
 from ringtally.operators.scraped_queries import run_kpi_dashboard
 from ringtally.sources.tables import read_scraped
@@ -110,6 +111,17 @@ def test_linked_spellings_ring_the_leads_of_their_person(spark, sample_dir):
     assert sum(checked) >= 0.9 * len(checked)
 
 
+def test_the_cleaned_scorecard_counts_each_call_once_under_one_name(spark):
+    logins = {1: "Fiona Urban", 2: "Fiona Urban", 3: "Fiona Urbn", 4: "Maria Keller", 5: None}
+    calls = [{"call_id": call_id, "agent": agent, "model": "Alto"} for call_id, agent in logins.items()]
+    scorecard = cleaned_agent_scorecard(
+        frame(spark, "calls", calls * 2),
+        frame(spark, "call_changes", [{"change_id": 1, "op": "delete", "call_id": 4}]),
+        frame(spark, "brand_model", [{"model": "Alto", "brand": "Suzu"}, {"model": "ALTO", "brand": "Maru"}]),
+    )
+    assert tuples(scorecard, "agent", "brand", "total_calls") == [(None, "Maru", 1), ("Fiona Urban", "Maru", 3)]
+
+
 def test_renamed_columns_are_told_from_dropped_ones_and_from_regular_extras(spark):
     usual = ["creName", "Due <7d", "Calls", "Contacts", "FreshBookings"]
     tables = [

@@ -1,11 +1,13 @@
 """Every query that has a specification in SQL returns exactly what DuckDB makes of it."""
 
+import re
+
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ringtally import catalog
 from tests.support.running import started_queries
-from tests.support.tables import assert_same_rows, sql_result
+from tests.support.tables import assert_same_rows, plan, sql_result
 
 SPECIFICATIONS = catalog.reference_sql()
 
@@ -18,7 +20,9 @@ def results(request, spark, data_dir):
 
 @pytest.mark.parametrize("name", SPECIFICATIONS)
 def test_query_matches_its_specification(results, data_dir, name):
-    (schema, rows), expected = results[name].result(), sql_result(data_dir, SPECIFICATIONS[name])
-    assert schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
+    (result, rows), expected = results[name].result(), sql_result(data_dir, SPECIFICATIONS[name])
+    expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
+    assert result.schema.simpleString() == expected_schema.simpleString()
     assert expected.num_rows > 0
     assert_same_rows(rows, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan(result))
