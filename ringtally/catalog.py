@@ -31,7 +31,7 @@ def with_definitions(statement: str) -> str:
     return f"{shared}SELECT * FROM (\n{statement})"
 
 
-def reference_sql() -> dict[str, str]:
+def specifications() -> dict[str, str]:
     """The specification of every query that has one, each as a complete statement."""
     folders = (files("ringtally") / package / "sql" for package in PACKAGES)
     return {

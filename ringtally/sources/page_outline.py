@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass
 from html import unescape
 
@@ -16,7 +17,7 @@ _TOKEN = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
-_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_LONG_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # Python also counts four control characters as white space, which Unicode does not.
 _WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 
@@ -37,7 +38,12 @@ _PARENTS |= dict.fromkeys((*_SECTIONS, "caption", "colgroup"), ())
 
 def _decode(text: str) -> str:
     # Python refuses to convert thousands of digits; eight already lie beyond the last code point.
-    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+    return unescape(_LONG_ENTITY.sub(r"&#\1", text)) if "&" in text else text
+
+
+def _id_among(attributes: str) -> str | None:
+    ids = ("".join(values) for name, *values in _ATTRIBUTE.findall(attributes) if name.lower() == "id")
+    return next(map(_decode, ids), None)
 
 
 @dataclass(eq=False, slots=True)
@@ -52,19 +58,26 @@ class Element:
 
 
 class PageOutline:
-    """The elements of a page in document order. Any text is accepted, in time linear in its length."""
+    """The elements of a page in document order. Any text is accepted, in time linear in its length.
+
+    `by_id` holds the first element with each of the wanted `ids`. Reading ends once they are all complete.
+    """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, ids: Collection[str]):
         self.by_id: dict[str, Element] = {}
+        self._unseen = set(ids)
         self._elements: list[Element] = []
         self._texts: list[str] = []
         self._open: list[Element] = []
         self._depths: dict[str, list[int]] = defaultdict(lambda: [-1])
-        for text, raw, content, slash, tag, attributes, complete in _TOKEN.findall(html):
+        for token in _TOKEN.finditer(html):
+            text, raw, content, slash, tag, attributes, complete = token.groups("")
             if text:
                 self._texts.append(_decode(text))
             elif complete and slash:
                 self._end(tag.lower())
+                if not self._unseen and all(element.end_element for element in self.by_id.values()):
+                    break
             elif complete:
                 self._start(tag.lower(), attributes)
             elif raw.lower() in ("title", "textarea"):
@@ -95,10 +108,9 @@ class PageOutline:
                 if self._innermost(*ended) > self._innermost("table", *shields):
                     self._close_from(self._innermost(*ended))
         element = self._push(tag)
-        for name, *values in _ATTRIBUTE.findall(attributes) if attributes else ():
-            if name.lower() == "id":
-                self.by_id.setdefault(_decode("".join(values)), element)
-                break
+        if attributes and self._unseen and (element_id := _id_among(attributes)) in self._unseen:
+            self._unseen.remove(element_id)
+            self.by_id[element_id] = element
         if tag in _VOID:
             self._close_from(len(self._open) - 1)
 

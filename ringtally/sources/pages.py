@@ -29,7 +29,7 @@ _EXTRACTED = pa.schema(
 
 def read_page(html: str | None, table_id: str | None, tile_id: str | None) -> dict:
     """What `parse_pages` adds for one page; absent parts are left out."""
-    page = PageOutline(html or "")
+    page = PageOutline(html or "", {table_id, tile_id} - {None})
     table, tile = page.by_id.get(table_id), page.by_id.get(tile_id)
     found = {"header_status": "no_table"}
     if tile:
@@ -51,7 +51,9 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays(kept.columns + extracted.columns, kept.schema.names + _EXTRACTED.names)
 
 
-def parse_pages(pages: DataFrame, table_id: str | None = None, tile_id: str | None = None) -> DataFrame:
+def parse_pages(
+    pages: DataFrame, table_id: str | None = None, tile_id: str | None = None, tile_only: bool = False
+) -> DataFrame:
     """Replace each page's `html` by what it shows. The element ids default to those of its `kind`.
 
     - `header_status`: 'no_table', 'no_header_div' (a header cell holds no label) or 'ok'.
@@ -64,6 +66,8 @@ def parse_pages(pages: DataFrame, table_id: str | None = None, tile_id: str | No
         "table_id": F.lit(table_id) if table_id else by_layout(lambda layout: layout.table_id),
         "tile_id": F.lit(tile_id) if tile_id else by_layout(lambda layout: layout.tile_id),
     }
+    if tile_only:
+        ids["table_id"] = F.lit(None).cast("string")
     return pages.withColumns(ids).mapInArrow(_parse_batches, schema)
 
 
@@ -85,7 +89,8 @@ def extract_table_rows(pages: DataFrame, table_id: str | None = None) -> DataFra
 
 def extract_kpi_tile(pages: DataFrame, tile_id: str | None = None) -> DataFrame:
     """The text of every page's tile of leads available to call."""
-    return parse_pages(pages.select("report_id", "kind", "html"), tile_id=tile_id).select("report_id", "data_avail")
+    captures = parse_pages(pages.select("report_id", "kind", "html"), tile_id=tile_id, tile_only=True)
+    return captures.select("report_id", "data_avail")
 
 
 def run_extract_table_headers(spark: SparkSession, data_dir: str) -> DataFrame:

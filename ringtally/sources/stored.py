@@ -39,7 +39,7 @@ class StoredTable:
         return {folder.removesuffix(suffix).rpartition("=")[2] for folder in folders}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that `rows` belong to."""
+        """The partitions that `rows` belong to. Only their names are collected: dates, or a few numbers."""
         names = rows.select(F.coalesce(F.col(self.partition).cast("string"), F.lit(NULL_PARTITION)))
         return {name for (name,) in names.distinct().collect()}
 

@@ -16,7 +16,10 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(folder),
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            # The tests run thousands of tiny jobs, on which the optimising compiler never pays off.
+            "spark.driver.extraJavaOptions": (
+                f"-Dderby.system.home={folder} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.ui.showConsoleProgress": "false",
             # A zone whose clocks skip an hour within the test data, which must not affect any result.
             "spark.sql.session.timeZone": "America/New_York",

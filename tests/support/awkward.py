@@ -24,10 +24,15 @@ TIMES = [
     *("00:00:00", "02:30:00", "8:15:00", "9:5:3", "09:00:00", "09:30:00", "10:00:01", "11:00:01", "12:00:02"),
     *("12:00:02", "23:59:59"),
 ]
-BAD_TIMES = [None, "", "24:00:00", "09:60:00", "09:05", " 09:05:03", "09:05:03\n", "09:05:03.5", "٩:٥:٣", "99999999999:1:1"]
+BAD_TIMES = [
+    *(None, "", "24:00:00", "09:60:00", "09:05", " 09:05:03", "09:05:03\n", "09:05:03.5"),
+    *("٩:٥:٣", "99999999999:1:1"),
+]
+BAD_DATES = ["2023-02-29", "0000-01-01", "2024-1-15", "2024-01-15 ", "", "2024-13-01"]
 MODELS = [None, "", "Alto", "ALTO", "Alto ", "Altos", "Verna", "verna", "Vrena", "Créta", "Creta", "i1", "x" * 300]
 NUMBERS = ["0", "0", "1", "1", "2", "3", "5", "8", "23", "40", " 12 ", "+3", "007", "-1"]
 BAD_NUMBERS = [None, "", "1,234", "3.0", "1_000", "4\n", "\t4", "٤", "- 1", "9223372036854775808"]
+CELL_MARKUP = ["{}", "{}", "<b>{}</b>", "<a title='a > b'>{}</a>", "{}<!-- <td>1 -->", "&nbsp;{}<br>"]
 NOTES = ["", None, "a &amp; b", '<td>"x", y</td>', " padded ", "line\r\nbreak", "long " * 500]
 
 
@@ -91,10 +96,12 @@ def _changes(random: Random) -> list[dict]:
 
 
 def _dump(random: Random) -> list[dict]:
+    def number() -> str:
+        return _pick(random, ["7", "+7", "-007", r"\N"], ["", " 7", "2147483648", "9" * 19], 0.1)
+
     def line() -> str:
-        call_id, lead, code = (_pick(random, ["7", "+7", "-007", r"\N"], ["", " 7", "2147483648", "9" * 19], 0.1) for _ in "123")
-        bad_days = ["2023-02-29", "0000-01-01", "2024-1-15", "2024-01-15 ", "", "2024-13-01"]
-        day = _pick(random, ["2024-01-15", "2024-02-29", "0001-01-01", "1582-10-10", "9999-12-31", r"\N"], bad_days, 0.2)
+        call_id, lead, code = number(), number(), number()
+        day = _pick(random, ["2024-02-29", "0001-01-01", "1582-10-10", "9999-12-31", r"\N"], BAD_DATES, 0.2)
         fields = [call_id, random.choice(['"Ana', "", r"\N", r"\N "]), day, "junk", "", "Contacts", lead, code, ""]
         return "\t".join((fields + ["extra"])[: _pick(random, [9], [1, 8, 10], 0.1)])
 
@@ -135,8 +142,7 @@ def _page(random: Random, kind: str, tile: str | None, headers: list, rows: list
         return f"<{random.choice([name, name.upper()])}>{content}" + (f"</{name}>" if closes else "")
 
     def text(value: str | None) -> str:
-        wrapper = random.choice(["{}", "{}", "<b>{}</b>", "<a title='a > b'>{}</a>", "{}<!-- <td>1 -->", "&nbsp;{}<br>"])
-        return wrapper.format(escape(value or ""))
+        return random.choice(CELL_MARKUP).format(escape(value or ""))
 
     label = _pick(random, ["<span><div>{}</div></span><div>sort</div>"], ["{}"], 0.05)
     head = tag("thead", tag("tr", "".join(tag("th", label.format(text(header))) for header in headers)))
@@ -159,11 +165,13 @@ def _dashboards(random: Random) -> dict[str, list[dict]]:
         if (client, kind) not in tables or random.random() < 0.7:
             tables[client, kind] = _scraped_table(random, kind)
         headers, rows = tables[client, kind]
-        run = {"report_id": report_id, "client": client, "kind": kind, "report_date": day, "captured_at": _near(random, day)}
+        run = {"report_id": report_id, "client": client, "kind": kind, "report_date": day}
+        run["captured_at"] = _near(random, day)
         runs.append(run | {"data_avail": tile, "headers": headers})
         pages.append(run | {"html": _page(random, kind, tile, headers, rows)})
         stride = random.choice([1, 1, 3, 2_000])
-        shown += [{"report_id": report_id, "row_pos": place * stride, "cells": cells} for place, cells in enumerate(rows)]
+        for place, cells in enumerate(rows):
+            shown.append({"report_id": report_id, "row_pos": place * stride, "cells": cells})
     return {"scraped_reports": runs, "scraped_rows": random.sample(shown, len(shown)), "report_pages": pages}
 
 

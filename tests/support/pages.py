@@ -71,7 +71,8 @@ class Page(dict):
             labels = [header.all("div") for head in table.all("thead") for header in head.all("th")]
             self.status = "ok" if all(labels) else "no_header_div"
             self.headers = [divs[0].text() for divs in labels] if all(labels) else None
-            self.rows = [[cell.text() for cell in row.all("td")] for body in table.all("tbody") for row in body.all("tr")]
+            rows = [row for body in table.all("tbody") for row in body.all("tr")]
+            self.rows = [[cell.text() for cell in row.all("td")] for row in rows]
 
     def column(self, header: str) -> list[str | None]:
         place = self.headers.index(header) if header in self.headers else None
@@ -93,7 +94,8 @@ class Page(dict):
         return sorted(range(len(self.rows)), key=bookings.__getitem__, reverse=name == "top")[:10]
 
     def padded(self, positions) -> list[list[str]]:
-        return [self.headers, *((self.rows[place] + [""] * len(self.headers))[: len(self.headers)] for place in positions)]
+        width = len(self.headers)
+        return [self.headers, *((self.rows[place] + [""] * width)[:width] for place in positions)]
 
     def day(self) -> dict:
         return {name: self[name] for name in ("client", "kind", "report_date")}

@@ -55,7 +55,8 @@ def test_unique_contacts(spark, data_dir):
 
 
 def test_weekly_overlap(spark, data_dir):
-    weeks = "SELECT client, week_start, list(DISTINCT interaction_id) AS leads FROM dated WHERE interaction_id NOT NULL GROUP BY ALL"
+    weeks = """SELECT client, week_start, list(DISTINCT interaction_id) AS leads
+               FROM dated WHERE interaction_id NOT NULL GROUP BY ALL"""
     weeks = sql_rows(data_dir, weeks)
     exact = [
         {"client": one["client"], "earlier_week": one["week_start"], "later_week": other["week_start"]}
@@ -68,16 +69,19 @@ def test_weekly_overlap(spark, data_dir):
     for found, true in paired(result, exact, "client", "earlier_week", "later_week"):
         assert found["earlier_leads"] == pytest.approx(len(true["earlier"]), rel=0.03)
         assert found["later_leads"] == pytest.approx(len(true["later"]), rel=0.03)
-        assert abs(found["shared_leads"] - len(true["earlier"] & true["later"])) <= 0.02 * len(true["earlier"] | true["later"])
+        shared, either = true["earlier"] & true["later"], true["earlier"] | true["later"]
+        assert found["shared_leads"] == pytest.approx(len(shared), abs=0.02 * len(either))
 
 
 def test_gap_quantiles(spark, data_dir):
     exact = """
         SELECT client, list(gap ORDER BY gap) AS gaps
-        FROM (SELECT client, call_second - lag(call_second) OVER (PARTITION BY client, agent_key, call_date ORDER BY call_second) AS gap
-              FROM timed WHERE agent NOT NULL)
+        FROM (SELECT client, call_second - lag(call_second) OVER shift AS gap
+              FROM timed WHERE agent NOT NULL
+              WINDOW shift AS (PARTITION BY client, agent_key, call_date ORDER BY call_second))
         WHERE gap > 0 GROUP BY ROLLUP (client)"""
-    for found, true in paired(estimates.run_approx_call_gap_quantiles(spark, data_dir), sql_rows(data_dir, exact), "client"):
+    result = estimates.run_approx_call_gap_quantiles(spark, data_dir)
+    for found, true in paired(result, sql_rows(data_dir, exact), "client"):
         gaps, n = true["gaps"], len(true["gaps"])
         assert (found["gaps"], found["longest"]) == (n, gaps[-1])
         for percent in (50, 90, 99):
@@ -90,13 +94,13 @@ def test_audit_sample_is_complete_fair_and_repeatable(request, spark, tables):
     folder, group = request.getfixturevalue(tables), ("client", "agent_key", "week_start")
     eligible = """SELECT DISTINCT client, agent_key, week_start, call_id FROM dated
                   WHERE is_contact AND agent NOT NULL AND call_id NOT NULL ORDER BY call_id"""
-    populations = {key: [row["call_id"] for row in rows] for key, rows in grouped(sql_rows(folder, eligible), *group).items()}
+    populations = grouped(sql_rows(folder, eligible), *group)
     calls = read_calls(spark, folder)
     sample = records(call_audit_sample(calls))
     assert grouped(sample, *group).keys() == populations.keys()
     places = []
     for key, picks in grouped(sample, *group).items():
-        ids = populations[key]
+        ids = [row["call_id"] for row in populations[key]]
         assert sorted(pick["pick"] for pick in picks) == list(range(1, min(len(ids), 5) + 1))
         assert len({pick["call_id"] for pick in picks} & set(ids)) == len(picks)
         assert {pick["population"] for pick in picks} == {len(ids)}

@@ -68,7 +68,8 @@ def test_strip_text_removes_all_kinds_of_outer_white_space(spark):
 
 def test_a_cell_lies_under_the_first_exact_header(spark):
     headers, cells = F.lit([None, "Calls", "calls", "Calls", "Cancel"]), F.lit(["0", "1", "2", "3"])
-    assert_maps(spark, lambda name: cell_under(name, headers, cells), {"Calls": "1", "calls": "2", "Cancel": None, "x": None})
+    cases = {"Calls": "1", "calls": "2", "Cancel": None, "Absent": None}
+    assert_maps(spark, lambda name: cell_under(name, headers, cells), cases)
 
 
 def test_markup_in_cells_is_neither_kept_nor_styled(spark):

@@ -17,7 +17,7 @@ from ringtally.sources.stored import StoredTable
 from ringtally.sources.tables import read_table, read_tables
 from tests.support.faults import Stopped, stopping_while_swapping
 from tests.support.pages import dashboard_page, latest_pages, read_pages
-from tests.support.tables import DAY, assert_same_rows, data_files, frame, sql_result, tuples
+from tests.support.tables import DAY, assert_same_rows, data_files, frame, grouped, sql_result, tuples
 
 NEXT_DAY = date(2024, 1, 16)
 
@@ -29,7 +29,7 @@ def inputs(spark, awkward_dir):
 
 @pytest.fixture
 def full_scorecard(awkward_dir):
-    return sql_result(awkward_dir, catalog.reference_sql()["agent_daily_scorecard"])
+    return sql_result(awkward_dir, catalog.specifications()["agent_daily_scorecard"])
 
 
 def test_a_rerun_of_the_scorecard_replaces_only_the_dates_it_covers(inputs, output_dir):
@@ -88,7 +88,7 @@ def test_exported_scorecards_open_in_a_standard_csv_reader(inputs, output_dir, f
     files = exports.export_call_scorecards(agent_daily_scorecard(*inputs, DAY, DAY), output_dir).collect()
     assert len(data_files(output_dir)) == len(files) > 1
     for client, day, name in files:
-        rows = (row for row in full_scorecard.sort_by("position").to_pylist() if (row["client"], row["report_date"]) == (client, day))
+        rows = grouped(full_scorecard.sort_by("position"), "client", "report_date")[client, day]
         expected = [["" if row[column] is None else str(row[column]) for column in SCORECARD_LABELS] for row in rows]
         (path,) = Path(output_dir, f"report_date={day}", f"export_name={name}").glob("*.csv")
         with path.open(newline="", encoding="utf-8") as lines:
@@ -103,7 +103,8 @@ def test_a_report_can_be_exported_as_parquet(spark, output_dir):
 
 def test_a_new_scraped_export_replaces_its_earlier_copy_and_no_other_file(spark, output_dir):
     def export(*runs):
-        exports.export_scraped_scorecards(frame(spark, "scraped_reports", runs), frame(spark, "scraped_rows", []), output_dir)
+        no_rows = frame(spark, "scraped_rows", [])
+        exports.export_scraped_scorecards(frame(spark, "scraped_reports", runs), no_rows, output_dir)
 
     export({"report_id": 1, "headers": ["old"]}, {"report_id": 2, "headers": ["other", "client"], "client": "South"})
     export({"report_id": 3, "headers": ["new"]})
@@ -114,16 +115,18 @@ def test_overlapping_loads_of_a_dump_store_each_line_once(spark, awkward_dir, ou
     lines = read_table(spark, awkward_dir, "call_dump")
     for part in ("line_id < 100", "line_id >= 50", "line_id >= 50"):
         dumps.ingest_call_dump(lines.where(part), output_dir)
-    parsed = f"({catalog.reference_sql()['ingest_call_dump']})"
+    parsed = f"({catalog.specifications()['ingest_call_dump']})"
     calls = f"SELECT * EXCLUDE status FROM {parsed} WHERE status = 'ok'"
     faulty = f"""SELECT call_dump.*, status FROM call_dump JOIN {parsed} USING (line_id)
                  WHERE status IN ('field_count', 'bad_number', 'bad_date')"""
     assert_same_rows(dumps.dumped_calls_table(spark, output_dir).read(), sql_result(awkward_dir, calls))
-    assert_same_rows(dumps.rejected_lines_table(spark, output_dir).read().drop("bucket"), sql_result(awkward_dir, faulty))
+    quarantined = dumps.rejected_lines_table(spark, output_dir).read()
+    assert_same_rows(quarantined.drop("bucket"), sql_result(awkward_dir, faulty))
 
 
 def test_page_history_holds_the_latest_good_capture(spark, data_dir):
-    good = [page for page in read_pages(data_dir) if page.layout and not page.fault("Calls", page.layout.bookings_header)]
+    pages = read_pages(data_dir)
+    good = [page for page in pages if page.layout and not page.fault("Calls", page.layout.bookings_header)]
     expected = [
         page.day()
         | {"report_id": page["report_id"], "headers": page.headers, "row_pos": place, "cells": cells}
@@ -137,12 +140,14 @@ def test_page_history_holds_the_latest_good_capture(spark, data_dir):
 
 @pytest.mark.parametrize("order", list(permutations(range(3)))[::2])
 def test_an_empty_capture_replaces_older_rows_in_any_load_order(spark, output_dir, order):
-    pages = [dashboard_page(rows, report_id=number) for number, rows in enumerate([[["Ana", 1, 1]], [], [["Ana", "x", 1]]])]
+    good, empty, bad = [["Ana", 1, 1]], [], [["Ana", "x", 1]]
+    pages = [dashboard_page(rows, report_id=number) for number, rows in enumerate([good, empty, bad])]
     for number in (*order, order[0]):
         page_history.ingest_report_pages(frame(spark, "report_pages", [pages[number]]), output_dir)
     assert tuples(page_history.capture_table(spark, output_dir).read(), "report_id") == [(1,)]
     assert page_history.scorecard_history(spark, output_dir).isEmpty()
-    assert tuples(page_history.rejected_pages_table(spark, output_dir).read(), "report_id", "reason") == [(2, "bad_metric")]
+    quarantined = page_history.rejected_pages_table(spark, output_dir).read()
+    assert tuples(quarantined, "report_id", "reason") == [(2, "bad_metric")]
 
 
 def test_merges_may_come_out_of_order_be_stopped_and_be_repeated(spark, awkward_dir, output_dir):
@@ -153,7 +158,7 @@ def test_merges_may_come_out_of_order_be_stopped_and_be_repeated(spark, awkward_
         merge.merge_call_changes(changes.where("change_id >= 100"), output_dir)
     for part in ("change_id >= 100", "change_id < 150"):
         merge.merge_call_changes(changes.where(part), output_dir)
-    assert_same_rows(table.read(), sql_result(awkward_dir, catalog.reference_sql()["merge_call_changes"]))
+    assert_same_rows(table.read(), sql_result(awkward_dir, catalog.specifications()["merge_call_changes"]))
     rejected = """SELECT DISTINCT change_id, if(call_id IS NULL, 'no_call_id', 'unknown_op') AS reason FROM call_changes
                   WHERE call_id IS NULL OR coalesce(lower(op), '') NOT IN ('insert', 'update', 'delete')"""
     stored = merge.rejected_changes_table(spark, output_dir).read()

@@ -58,7 +58,8 @@ def test_contact_propensity_stays_uncertain_on_a_degenerate_history(spark, outpu
 
 def test_next_call_slot_finds_the_planted_best_slot(spark, output_dir):
     tuesday, long_ago = date(2024, 2, 6), date(2024, 1, 2)
-    rates = {("Ana", tuesday, 9): 2, ("Ana", tuesday, 17): 4, ("Bo", tuesday, 9): 4, ("Bo", tuesday, 17): 7, ("Left", long_ago, 17): 10}
+    rates = {("Ana", tuesday, 9): 2, ("Ana", tuesday, 17): 4, ("Bo", tuesday, 9): 4, ("Bo", tuesday, 17): 7}
+    rates["Has Left", long_ago, 17] = 10
     calls = [
         {"agent": agent, "call_date": day, "call_time": f"{hour}:0:0", "interaction_id": 9}
         | {"primary_disposition": "Contacts" if attempt % 10 < tenths else "NonContacts"}
@@ -76,9 +77,10 @@ def test_next_call_slot_finds_the_planted_best_slot(spark, output_dir):
 
 
 def test_next_call_slot_covers_exactly_the_leads_never_reached(spark, awkward_dir):
-    waiting = "SELECT client, interaction_id FROM interactions ANTI JOIN (FROM keyed WHERE is_contact) USING (client, interaction_id)"
-    slots = next_call.run_next_call_slot(spark, awkward_dir)
-    assert_same_rows(slots.dropna(subset="probability").select("client", "interaction_id"), sql_rows(awkward_dir, waiting))
+    waiting = """SELECT client, interaction_id FROM interactions
+                 ANTI JOIN (FROM keyed WHERE is_contact) USING (client, interaction_id)"""
+    slots = next_call.run_next_call_slot(spark, awkward_dir).dropna(subset="probability")
+    assert_same_rows(slots.select("client", "interaction_id"), sql_rows(awkward_dir, waiting))
 
 
 def test_recommended_agents_and_hours_do_better_in_the_following_week(spark, sample_dir, output_dir):
@@ -92,7 +94,8 @@ def test_recommended_agents_and_hours_do_better_in_the_following_week(spark, sam
 
 def test_forecast_beats_repeating_last_week(spark, sample_dir, output_dir):
     result = forecast.run_call_volume_forecast(spark, sample_dir, output_dir).toPandas()
-    errors = (result[["forecast_calls", "naive_calls"]].sub(result.actual_calls, axis=0) ** 2).groupby(result.client).sum()
+    misses = result[["forecast_calls", "naive_calls"]].sub(result.actual_calls, axis=0)
+    errors = (misses**2).groupby(result.client).sum()
     ratios = errors.forecast_calls / errors.naive_calls
     assert statistics.median(ratios) < 0.8
     assert {row["client"]: row["error_ratio"] for row in metrics(output_dir)} == pytest.approx(ratios.to_dict())
@@ -114,8 +117,8 @@ def test_forecast_fills_the_week_and_ignores_its_calls(spark, awkward_dir):
 
 
 def test_a_client_younger_than_a_week_is_forecast_by_its_mean_day(spark):
-    calls = frame(spark, "calls", [{"call_date": CUTOFF - timedelta(days), "call_time": "9:0:0"} for days in (1, 2, 2, 2)])
-    nine_o_clock = forecast.call_volume_forecast(calls, CUTOFF).where("call_hour = 9")
+    calls = [{"call_date": CUTOFF - timedelta(days), "call_time": "9:0:0"} for days in (1, 2, 2, 2)]
+    nine_o_clock = forecast.call_volume_forecast(frame(spark, "calls", calls), CUTOFF).where("call_hour = 9")
     assert [calls for _, calls in tuples(nine_o_clock, "forecast_date", "forecast_calls")] == [2, 2, 2, 2, 2, 3, 1]
 
 
@@ -128,7 +131,8 @@ def test_expected_bookings_beat_one_rate_for_all(spark, sample_dir, output_dir):
     )
     (recorded,) = metrics(output_dir)
     assert recorded["squared_error"] == pytest.approx(((scored.expected_bookings - scored.bookings) ** 2).sum())
-    assert recorded["baseline_squared_error"] == pytest.approx(((scored.contacts * training["rate"] - scored.bookings) ** 2).sum())
+    baseline = scored.contacts * training["rate"]
+    assert recorded["baseline_squared_error"] == pytest.approx(((baseline - scored.bookings) ** 2).sum())
     assert recorded["squared_error"] < 0.6 * recorded["baseline_squared_error"]
 
 
@@ -169,5 +173,6 @@ def test_working_habits(spark, awkward_dir):
 
 @pytest.mark.parametrize("agents", ["a", "abc"])
 def test_agents_who_work_alike_share_one_segment(spark, agents):
-    calls = [{"agent": agent, "call_date": date(2024, 1, day), "call_time": "9:0:0"} for agent in agents for day in range(1, 6)]
+    week = [date(2024, 1, day) for day in range(1, 6)]
+    calls = [{"agent": agent, "call_date": day, "call_time": "9:0:0"} for agent in agents for day in week]
     assert tuples(segments.agent_segments(frame(spark, "calls", calls)), "segment") == [(0,)] * len(agents)

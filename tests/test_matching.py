@@ -1,5 +1,6 @@
 """Matching misspelt models, agents and headers. All names are made up for the tests."""
 
+from collections import Counter
 from datetime import date
 from itertools import combinations
 from random import Random
@@ -27,27 +28,27 @@ def edit_distance(one: str, other: str) -> int:
 def test_model_suggestions_equal_a_comparison_of_all_pairs(spark):
     random = Random(5)
     words = ["".join(random.choices("abB é😀", k=random.randrange(9))) for _ in range(700)]
-    lookup = [{"model": model, "brand": random.choice(["X", "Y", None])} for model in [*words[:60], None]]
-    calls = [{"model": model} for model in [*words, None]]
-    brands = {model: rows for (model,), rows in grouped([row | {"key": row["model"].lower()} for row in lookup[:-1]], "key").items()}
+    lookup = [{"model": model, "brand": random.choice(["X", "Y", None])} for model in words[:60]]
+    listed = {row["model"].lower() for row in lookup}
     expected = []
-    for (model,), rows in grouped([{"key": word.lower()} for word in words], "key").items():
-        distance, suggestion = min((edit_distance(model, listed), listed) for listed in brands)
-        brand = min((row["brand"] for row in brands[suggestion] if row["brand"]), default=None)
-        match = {"suggestion": suggestion, "distance": distance, "brand": brand}
-        if distance:
-            expected.append({"model_key": model, "calls": len(rows), **(match if distance <= 2 else dict.fromkeys(match))})
-    assert_same_rows(model_match_suggestions(frame(spark, "calls", calls), frame(spark, "brand_model", lookup)), expected)
+    for model, calls in Counter(word.lower() for word in words if word.lower() not in listed).items():
+        distance, suggestion = min((edit_distance(model, other), other) for other in listed)
+        brands = [row["brand"] for row in lookup if row["brand"] and row["model"].lower() == suggestion]
+        match = {"suggestion": suggestion, "distance": distance, "brand": min(brands, default=None)}
+        expected.append({"model_key": model, "calls": calls, **(match if distance <= 2 else dict.fromkeys(match))})
+    calls = frame(spark, "calls", [{"model": model} for model in [*words, None]])
+    assert_same_rows(model_match_suggestions(calls, frame(spark, "brand_model", [*lookup, {"brand": "Z"}])), expected)
 
 
 def test_name_clusters_equal_a_comparison_of_all_pairs(spark, data_dir):
     def plain(row):
         return " ".join(filter(None, row["agent"].lower().split(" ")))
 
-    expected, spellings = [], sql_rows(data_dir, "SELECT client, agent, count(*) AS calls FROM calls WHERE agent NOT NULL GROUP BY ALL")
-    for rows in grouped(list(filter(plain, spellings)), "client").values():
+    expected, spellings = [], "SELECT client, agent, count(*) AS calls FROM calls WHERE agent NOT NULL GROUP BY ALL"
+    for rows in grouped(list(filter(plain, sql_rows(data_dir, spellings))), "client").values():
         cluster = {plain(row): {plain(row)} for row in rows}
-        for one, other in combinations((name for name in cluster if len(name) >= 8 and not set(name) & set("0123456789")), 2):
+        linkable = [name for name in cluster if len(name) >= 8 and not set(name) & set("0123456789")]
+        for one, other in combinations(linkable, 2):
             if edit_distance(one, other) == 1:
                 cluster |= dict.fromkeys(cluster[one] | cluster[other], cluster[one] | cluster[other])
         for row in rows:
@@ -62,7 +63,8 @@ def test_a_long_chain_of_links_becomes_one_group(spark):
     links = [("North", max(pair), min(pair)) for pair in zip(chain, chain[1:])]
     names = spark.createDataFrame([("North", name) for name in chain] + [("South", 5)], "client string, name int")
     groups = with_groups(names, spark.createDataFrame(links, "client string, name int, linked int"))
-    assert tuples(groups.groupBy("client", "group").count(), "client", "group", "count") == [("North", 0, 100), ("South", 5, 1)]
+    sizes = groups.groupBy("client", "group").count()
+    assert tuples(sizes, "client", "group", "count") == [("North", 0, 100), ("South", 5, 1)]
 
 
 def test_identities_across_the_three_sources(spark):
@@ -83,13 +85,15 @@ def test_identities_across_the_three_sources(spark):
     }
     owners = ["Maria Keller"] * 5 + ["Marta Keller"] * 5 + ["Fiona Urban"] * 5
     rung = {"Desk 1": range(5), "M. Keller": range(5, 10), "Desk 2": range(15)}
-    calls = [{"agent": agent, "interaction_id": lead} for agent in [*expected, "", None] for lead in rung.get(agent, [None])]
+    logins = [*expected, "", None]
+    calls = [{"agent": agent, "interaction_id": lead} for agent in logins for lead in rung.get(agent, [None])]
     listed = [["Maria Keller", "1"], ["Marta Keller", "2"], ["Nothing to show yet"]]
+    rows = [{"report_id": 1, "row_pos": place, "cells": cells} for place, cells in enumerate(listed)]
     people = identity.agent_identity_resolution(
         frame(spark, "calls", [*calls, {"client": "South", "agent": "Fiona Urban"}]),
         frame(spark, "interactions", [{"interaction_id": lead, "agent": agent} for lead, agent in enumerate(owners)]),
         frame(spark, "scraped_reports", [{"report_id": 1, "headers": ["creName", "Calls"]}]),
-        frame(spark, "scraped_rows", [{"report_id": 1, "row_pos": place, "cells": cells} for place, cells in enumerate(listed)]),
+        frame(spark, "scraped_rows", rows),
     )
     people = records(people)
     assert {row["agent"]: (row["person_name"], row["link"]) for row in people if row["client"] == "North"} == expected
@@ -98,7 +102,8 @@ def test_identities_across_the_three_sources(spark):
 
 def test_linked_spellings_ring_the_leads_of_their_person(spark, sample_dir):
     """Links by name never look at leads, so whose leads a spelling rings is an independent check of them."""
-    people = {(row["client"], row["agent"]): row for row in records(identity.run_agent_identity_resolution(spark, sample_dir))}
+    resolved = identity.run_agent_identity_resolution(spark, sample_dir)
+    people = {(row["client"], row["agent"]): row for row in records(resolved)}
     usual_owners = """SELECT client, c.agent, mode(i.agent) AS owner
                       FROM calls c JOIN interactions i USING (client, interaction_id) WHERE trim(c.agent) <> ''
                       GROUP BY ALL HAVING count(i.agent) >= 5"""
@@ -135,7 +140,8 @@ def test_renamed_columns_are_told_from_dropped_ones_and_from_regular_extras(spar
         for number, (shown, _) in enumerate(tables)
     ]
     runs = frame(spark, "scraped_reports", runs)
-    rows = frame(spark, "scraped_rows", [{"report_id": number, "row_pos": 0, "cells": cells} for number, (_, cells) in enumerate(tables)])
+    rows = [{"report_id": number, "row_pos": 0, "cells": cells} for number, (_, cells) in enumerate(tables)]
+    rows = frame(spark, "scraped_rows", rows)
     mapping = headers.renamed_header_mapping(runs, rows)
     assert tuples(mapping, "report_id", "field", "status", "header") == [
         (3, "calls", "renamed", "CALLS"),
@@ -155,7 +161,8 @@ def test_hidden_headers_are_recovered_from_place_and_values(spark, sample_dir):
     disguised = runs.withColumns({"truth": F.col("headers"), "headers": hidden})
     restored = headers.restore_headers(disguised, headers.renamed_header_mapping(disguised, rows)).where(held_out)
     known = {"creName", "Calls", "Contacts", "Fresh Appt", "FreshBookings", "Cancel", "Re-Appt"}
-    guesses = [guess == truth for run in records(restored) for guess, truth in zip(run["headers"], run["truth"]) if truth in known]
+    columns = [column for run in records(restored) for column in zip(run["headers"], run["truth"])]
+    guesses = [guess == truth for guess, truth in columns if truth in known]
     assert len(guesses) > 100
     assert sum(guesses) >= 0.95 * len(guesses)
 

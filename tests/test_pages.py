@@ -11,6 +11,8 @@ from ringtally.sources.pages import read_page
 from tests.support.pages import read_pages
 from tests.support.tables import assert_same_rows, frame, tuples
 
+FRAGMENTS = '<table id=t>|</table>|<tr>|<td>|</td>|<th>|<thead>|<div id=k>|</div>|<|>|"|<!--|<a b=|&#|x'
+
 
 def test_a_typical_page():
     html = """<html><body><script>var decoy = "<table id=t><td>9</td>";</script>
@@ -83,7 +85,7 @@ def test_a_header_without_a_label_spoils_the_headers_but_not_the_rows():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("<table id=t>|</table>|<tr>|<td>|</td>|<th>|<thead>|<div id=k>|</div>|<|>|\"|<!--|<a b=|&#|x".split("|"))))
+@given(st.lists(st.sampled_from(FRAGMENTS.split("|"))))
 def test_no_markup_fails(pieces):
     assert read_page("".join(pieces), "t", "k")["header_status"] in ("ok", "no_table", "no_header_div")
 

@@ -45,7 +45,8 @@ def expected_report(page) -> dict:
             calls, contacts, *rest = (sum(page.numbers(header)) for header in METRIC_HEADERS)
             agents = sum(name is not None for name in page.column("creName"))
             per_agent = round(calls / agents) if agents else None
-            report |= zip(KPI_LABELS, [agents, page.tile, calls, per_agent, contacts, round(contacts / calls * 100), *rest])
+            percent = round(contacts / calls * 100)
+            report |= zip(KPI_LABELS, [agents, page.tile, calls, per_agent, contacts, percent, *rest])
     boards = {f"{board}_rows": page.board(board) if published else None for board in ("top", "bottom")}
     return {"report_id": page["report_id"], **report, **boards}
 
@@ -64,7 +65,8 @@ def check_page_reports(spark, data_dir, output_dir, kind, run):
             boards = [pages[report["report_id"]].padded(report[rows]) for rows in ("top_rows", "bottom_rows")]
             assert shown_tables(report["html"]) == ([dashboard_table(report)] if kind == "insurance" else []) + boards
 
-    manifest, documents = reports.manifest_table(spark, output_dir).read(), reports.document_table(spark, output_dir).read()
+    manifest = reports.manifest_table(spark, output_dir).read()
+    documents = reports.document_table(spark, output_dir).read()
     assert tuples(manifest, "report_id", "status") == tuples(result, "report_id", "status")
     assert tuples(documents, "report_id", "html") == tuples(result.dropna(subset="html"), "report_id", "html")
     assert len(data_files(f"{output_dir}/exports")) == documents.count() > 0
@@ -83,7 +85,7 @@ def test_booking_report(spark, data_dir, output_dir):
 
 def scorecard_tables(data_dir) -> dict[tuple, list[list[str]]]:
     tables = defaultdict(list)
-    for record in records(sql_result(data_dir, catalog.reference_sql()["export_call_scorecards"]).sort_by("record_no")):
+    for record in records(sql_result(data_dir, catalog.specifications()["export_call_scorecards"]).sort_by("record_no")):
         tables[record["client"], record["report_date"]].append(record["fields"])
     return tables
 
@@ -139,7 +141,7 @@ def test_another_daily_run_replaces_its_own_date_and_withdraws_what_now_fails(sp
 
 def test_documents_of_scraped_runs_show_their_leaderboards(spark, awkward_dir):
     boards = defaultdict(list)
-    for row in records(sql_result(awkward_dir, catalog.reference_sql()["leaderboards"]).sort_by("position")):
+    for row in records(sql_result(awkward_dir, catalog.specifications()["leaderboards"]).sort_by("position")):
         boards[row["report_id"], row["board"]].append("".join(cell or "" for cell in row["cells"]))
     for report in records(scraped_queries.run_compose_report(spark, awkward_dir)):
         shown = [["".join(cells) for cells in table[1:]] for table in shown_tables(report["html"])]
@@ -147,7 +149,8 @@ def test_documents_of_scraped_runs_show_their_leaderboards(spark, awkward_dir):
 
 
 def test_styled_dashboards_show_their_kpis(spark, awkward_dir):
-    kpis = records(sql_result(awkward_dir, catalog.reference_sql()["kpi_dashboard"]))
+    kpis = records(sql_result(awkward_dir, catalog.specifications()["kpi_dashboard"]))
     styled = dict(scraped_queries.run_style_html(spark, awkward_dir).collect())
-    assert {key: shown_tables(html) for key, html in styled.items()} == {row["report_id"]: [dashboard_table(row)] for row in kpis}
+    expected = {row["report_id"]: [dashboard_table(row)] for row in kpis}
+    assert {key: shown_tables(html) for key, html in styled.items()} == expected
     assert not any("<td>" in html or "<th>" in html for html in styled.values())

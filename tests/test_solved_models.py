@@ -18,7 +18,8 @@ from tests.support.tables import assert_same_rows, grouped, sql_rows, write_tabl
 
 
 def handoff_ranks(data_dir):
-    touches = "SELECT DISTINCT client, interaction_id, moment, agent_key FROM lead_calls WHERE agent NOT NULL ORDER BY ALL"
+    touches = """SELECT DISTINCT client, interaction_id, moment, agent_key
+                 FROM lead_calls WHERE agent NOT NULL ORDER BY ALL"""
     for (client,), rows in grouped(sql_rows(data_dir, touches), "client").items():
         agents = sorted({row["agent_key"] for row in rows})
         handoffs, n = np.zeros((len(agents), len(agents)), int), len(agents)
@@ -42,7 +43,8 @@ def eventual_contacts(data_dir):
         shares = np.array([[moves[code, then] / counts[code] for then in [*counts, "success"]] for code in counts])
         chances = np.linalg.solve(np.identity(len(counts)) - shares[:, :-1], shares[:, -1])
         for code, direct, chance in zip(counts, shares[:, -1], chances):
-            yield {"client": client, "disposition_id": code, "misses": counts[code], "direct_share": direct, "probability": chance}
+            figures = {"misses": counts[code], "direct_share": direct, "probability": chance}
+            yield {"client": client, "disposition_id": code, **figures}
 
 
 def adjusted_rates(data_dir):
@@ -58,7 +60,8 @@ def adjusted_rates(data_dir):
         effects = np.linalg.solve(system, target)
         for (agent,), calls in grouped(rows, "agent_key").items():
             counts = {"calls": len(calls), "contacts": sum(call["is_contact"] for call in calls)}
-            yield {"client": client, "agent_key": agent, **counts, "adjusted_rate": share + effects[place["agent_key", agent]]}
+            rate = share + effects[place["agent_key", agent]]
+            yield {"client": client, "agent_key": agent, **counts, "adjusted_rate": rate}
 
 
 def strengths(data_dir):
@@ -100,16 +103,19 @@ def uneven_dir(tmp_path_factory):
     random, clients = Random(3), ["Large"] * 60 + ["Medium"] * 40 + ["Small"] * 3
     calls = [
         {"client": client, "agent": random.choice("abcd"), "interaction_id": random.randrange(14)}
-        | {"call_time": f"{random.randrange(9, 12)}:{random.randrange(60)}:0", "disposition_id": random.randrange(6, 10)}
+        | {"call_time": f"{random.randrange(9, 12)}:{random.randrange(60)}:0"}
+        | {"disposition_id": random.randrange(6, 10)}
         | {"primary_disposition": random.choice(["Contacts", "", "", "", ""])}
         for client in clients
     ]
     runs = [
-        {"report_id": number, "client": client, "report_date": date(2024, 1, number + 1), "headers": ["creName", "Fresh Appt"]}
+        {"report_id": number, "client": client, "report_date": date(2024, 1, number + 1)}
+        | {"headers": ["creName", "Fresh Appt"]}
         for number, client in enumerate(clients[::10])
     ]
+    skills = dict(zip("abcde", range(2, 7)))
     rows = [
-        {"report_id": run["report_id"], "row_pos": place, "cells": [agent, str(random.randrange(2 + "abcde".index(agent)))]}
+        {"report_id": run["report_id"], "row_pos": place, "cells": [agent, str(random.randrange(skills[agent]))]}
         for run in runs
         for place, agent in enumerate(random.sample("abcde", random.choice([1, 3, 4, 5])))
     ]
@@ -126,8 +132,9 @@ def test_solution_by_joins_for_systems_beyond_the_task_limit(spark, uneven_dir,
 
 def test_a_flow_with_many_nodes_is_solved_without_a_matrix(spark):
     ring = spark.range(1_500).selectExpr("'North' AS client", "id AS node", "id AS source", "(id + 1) % 1500 AS target")
-    values = solving.solve_flows(ring.selectExpr("*", "double(node = 0) AS base"), ring.selectExpr("*", "0.5D AS share"))
-    assert_same_rows(values.where("node < 20"), [{"client": "North", "node": node, "value": 0.5**node} for node in range(20)])
+    bases, shares = ring.selectExpr("*", "double(node = 0) AS base"), ring.selectExpr("*", "0.5D AS share")
+    values = solving.solve_flows(bases, shares).where("node < 20")
+    assert_same_rows(values, [{"client": "North", "node": node, "value": 0.5**node} for node in range(20)])
 
 
 def test_an_iteration_that_does_not_converge_fails():

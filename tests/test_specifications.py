@@ -9,7 +9,7 @@ from ringtally import catalog
 from tests.support.running import started_queries
 from tests.support.tables import assert_same_rows, plan, sql_result
 
-SPECIFICATIONS = catalog.reference_sql()
+SPECIFICATIONS = catalog.specifications()
 
 
 @pytest.fixture(scope="module")

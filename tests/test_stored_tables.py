@@ -56,8 +56,9 @@ def test_a_stop_while_partitions_are_swapped_loses_nothing(table, rows):
 
 
 def test_a_failed_computation_changes_nothing(table):
+    failure = F.raise_error("made to fail").cast("int")
     with pytest.raises(Exception, match="made to fail"):
-        table.rewrite([str(MONDAY)], lambda stored: stored.withColumn("value", F.raise_error("made to fail").cast("int")))
+        table.rewrite([str(MONDAY)], lambda stored: stored.withColumn("value", failure))
     table.recover()
     assert values(table.read()) == [0, 1, 2, 3]
 

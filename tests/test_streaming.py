@@ -65,18 +65,18 @@ def feed_roughly(live, data_dir):
 
 @pytest.fixture(scope="module")
 def roughly_fed(spark, awkward_dir, tmp_path_factory):
+    def fed(name):
+        table, fixed = LIVE_TABLES[name]
+        return feed_roughly(table(spark, str(folder / name), *read_tables(spark, awkward_dir, *fixed)), awkward_dir)
+
+    folder = tmp_path_factory.mktemp("live")
     with ThreadPoolExecutor(4) as pool:
-        yield {
-            name: pool.submit(
-                feed_roughly, table(spark, str(tmp_path_factory.mktemp(name)), *read_tables(spark, awkward_dir, *fixed)), awkward_dir
-            )
-            for name, (table, fixed) in LIVE_TABLES.items()
-        }
+        yield {name: pool.submit(fed, name) for name in LIVE_TABLES}
 
 
 @pytest.mark.parametrize("table", SPECIFIED_BY)
 def test_order_and_restarts_do_not_change_the_result(roughly_fed, awkward_dir, table):
-    expected = sql_result(awkward_dir, catalog.reference_sql()[SPECIFIED_BY[table]])
+    expected = sql_result(awkward_dir, catalog.specifications()[SPECIFIED_BY[table]])
     assert_same_rows(roughly_fed[table].result().result(), expected)
 
 
