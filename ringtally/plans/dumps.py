@@ -31,10 +31,10 @@ def ingest_call_dump(lines: DataFrame, output_dir: str) -> DataFrame:
     """
     spark = lines.sparkSession
     parsed = materialize(parse_call_dump(lines))
-    dumped_calls_table(spark, output_dir).upsert(parsed.where(F.col("status") == "ok"), ["call_date", "line_id"])
+    dumped_calls_table(spark, output_dir).insert_new(parsed.where(F.col("status") == "ok"), ["call_date", "line_id"])
     faulty = parsed.where(~F.col("status").isin("ok", "header", "blank"))
     bucket = F.pmod(F.hash("file_name"), F.lit(QUARANTINE_BUCKETS))
-    rejected_lines_table(spark, output_dir).upsert(faulty.withColumn("bucket", bucket), ["bucket", "line_id"])
+    rejected_lines_table(spark, output_dir).insert_new(faulty.withColumn("bucket", bucket), ["bucket", "line_id"])
     return parsed
 
 

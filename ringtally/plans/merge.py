@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtally.functions.clock import week_start
-from ringtally.operators.changes import CALL, apply_changes, deciding_changes, rejection_reason
-from ringtally.operators.joins import join_splittable
+from ringtally.operators.changes import apply_changes, deciding_changes, rejection_reason, rows_of_calls
 from ringtally.scratch import materialize, new_folder
 from ringtally.sources.stored import StoredTable
 from ringtally.sources.tables import SCHEMAS, read_tables
@@ -43,13 +42,12 @@ def merge_call_changes(changes: DataFrame, output_dir: str) -> None:
     filed = {"reason": rejection_reason(), "week": week_start(F.col("changed_at").cast("date"))}
     checked = materialize(changes.distinct().withColumns(filed))
     accepted, keys = checked.where(F.col("reason").isNull()), ["week", "change_id"]
-    rejected_changes_table(spark, output_dir).upsert(checked.where(F.col("reason").isNotNull()), keys)
-    log.upsert(accepted, keys)
+    rejected_changes_table(spark, output_dir).insert_new(checked.where(F.col("reason").isNotNull()), keys)
+    log.insert_new(accepted, keys)
 
-    history = join_splittable(log.read(), accepted.select(*CALL).distinct(), CALL, "semi")
-    deciding = materialize(deciding_changes(history))
+    deciding = materialize(deciding_changes(rows_of_calls(log.read(), accepted)))
     calls.recover()
-    left = join_splittable(calls.read(), deciding, CALL, "semi").select("call_date")
+    left = rows_of_calls(calls.read(), deciding).select("call_date")
     entered = deciding.where(F.lower("op") != "delete").select("call_date")
     calls.rewrite(calls.partitions_of(left.union(entered)), lambda stored: apply_changes(stored, deciding))
 

@@ -48,7 +48,8 @@ def ingest_report_pages(pages: DataFrame, output_dir: str) -> None:
     spark = pages.sparkSession
     parsed = parse_pages(pages.where(is_known_kind()))
     checked = materialize(parsed.withColumn("reason", page_status("calls", "fresh_bookings")))
-    rejected_pages_table(spark, output_dir).upsert(checked.where(F.col("reason") != "ok"), ["report_date", "report_id"])
+    bad = checked.where(F.col("reason") != "ok")
+    rejected_pages_table(spark, output_dir).insert_new(bad, ["report_date", "report_id"])
     good = checked.where(F.col("reason") == "ok").withColumn("scorecard", F.transform("table_rows", _typed_row))
     keep_latest(capture_table(spark, output_dir), good)
 

@@ -93,6 +93,7 @@ def publish_daily_reports(
 
     Of several captures of a dashboard only the latest counts, even if it is faulty. Outputs are named
     by client, kind and date alone, so another run replaces them and withdraws a document that now fails.
+    Its earlier export stays in place, but the manifest no longer calls it published.
     """
     captures = materialize(latest_runs(parse_pages(pages.where(F.col("report_date") == report_date))))
     reports = [

@@ -18,8 +18,8 @@ _END_OF_LIST = "end"
 class StoredTable:
     """A plain Parquet table, partitioned by one date or integer column, with one writer at a time.
 
-    Partitions are named by their value as text. Every write goes through Spark's partition
-    overwrite, so it can be repeated and leaves the other partitions alone.
+    Partitions are named by their value as text. Every write can be repeated after a stop, and
+    leaves alone the partitions that it has nothing to do with.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType, partition: str):
@@ -59,9 +59,16 @@ class StoredTable:
         self.recover()
         self._overwrite(rows, set(covering))
 
+    def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Append the rows whose keys, which include the partition, are not stored yet. Nothing is rewritten."""
+        self.recover()
+        if self.partitions():
+            rows = join_null_safe(rows, self.read(self.partitions_of(rows)).select(*keys), keys, "anti")
+        self._write(rows, mode="append")
+
     def add_batch(self, rows: DataFrame, batch: int) -> None:
         """Append rows under a batch number. Adding that batch again replaces it."""
-        self._write(rows.select(*self.schema.names, F.lit(batch).alias("batch")), "batch")
+        self._write(rows, batch=batch)
 
     def rewrite(self, partitions: Iterable[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace some partitions by a function of their own rows, which must stay within them.
@@ -105,14 +112,16 @@ class StoredTable:
         return f"{self.path}/{self.partition}={partition}"
 
     def _overwrite(self, rows: DataFrame, covering: set[str]) -> None:
-        rows = rows.select(*self.schema.names)
         replaced = covering & self.partitions()
         emptied = replaced - self.partitions_of(rows) if replaced else ()
         self._write(rows)
         for partition in sorted(emptied):
-            rows.drop(self.partition).limit(0).write.mode("overwrite").parquet(self._folder(partition))
+            self.read([]).drop(self.partition).write.mode("overwrite").parquet(self._folder(partition))
 
-    def _write(self, rows: DataFrame, *subfolders: str) -> None:
+    def _write(self, rows: DataFrame, mode: str = "overwrite", batch: int | None = None) -> None:
+        rows, folders = rows.select(*self.schema.names), [self.partition]
+        if batch is not None:
+            rows, folders = rows.withColumn("batch", F.lit(batch)), [*folders, "batch"]
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-        writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition, *subfolders)
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+        writer = rows.hint("rebalance", self.partition).write.partitionBy(*folders)
+        writer.option("partitionOverwriteMode", "dynamic").mode(mode).parquet(self.path)

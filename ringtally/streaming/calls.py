@@ -5,18 +5,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ringtally.operators.calls import AGENT_DAY, calls_and_contacts, dated_calls, having
-from ringtally.operators.changes import CALL, apply_changes, deciding_changes, rejection_reason
-from ringtally.operators.joins import join_null_safe, join_splittable
+from ringtally.operators.changes import CALL, apply_changes, deciding_changes, rejection_reason, rows_of_calls
+from ringtally.operators.joins import join_null_safe
 from ringtally.scratch import materialize, new_folder
 from ringtally.sources.tables import CALL_DETAILS, CALL_RECORD, SCHEMAS, read_calls
 from ringtally.streaming.live import LiveTable
 from ringtally.streaming.replay import replay
 
+_RECORD = [*CALL, *CALL_DETAILS]
+
 
 class LiveCallLanding(LiveTable):
     """Every different call record once, with its first arrival. Undated rows go to `<folder>/quarantine`.
 
     The landed dates are themselves the memory of what was seen, so a redelivery is recognised at any distance.
+    New records are appended; a date is rewritten only when an earlier delivery of a landed record turns up.
     """
 
     schema = f"{CALL_RECORD}, first_recorded_at timestamp_ntz"
@@ -28,13 +31,17 @@ class LiveCallLanding(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.replace(batch.where(F.col("call_date").isNull()).withColumn("batch_id", F.lit(batch_id)))
-        dated = having(batch, "call_date").withColumnRenamed("recorded_at", "first_recorded_at")
-
-        def landed(stored: DataFrame) -> DataFrame:
-            records = stored.unionByName(dated).groupBy(*CALL, *CALL_DETAILS)
-            return records.agg(F.min("first_recorded_at").alias("first_recorded_at"))
-
-        self.table.rewrite(self.table.partitions_of(dated), landed)
+        records = having(batch, "call_date").groupBy(*_RECORD).agg(F.min("recorded_at").alias("first_recorded_at"))
+        records = materialize(records, self.workspace)
+        self.table.recover()
+        # Only a row that was landed out of order can lose its place as the first, and the scan skips all others.
+        (earliest,) = records.agg(F.min("first_recorded_at").cast("string")).first()
+        landed = self.table.read(self.table.partitions_of(records)).withColumnRenamed("first_recorded_at", "landed_at")
+        later = landed.where(F.col("landed_at") > F.lit(earliest).cast("timestamp_ntz"))
+        overtaken = join_null_safe(records, later, _RECORD).where(F.col("first_recorded_at") < F.col("landed_at"))
+        if dates := self.table.partitions_of(overtaken):
+            self.table.upsert(overtaken, _RECORD, partitions=dates)
+        self.table.insert_new(records, _RECORD)
 
 
 def daily_totals(dated: DataFrame) -> DataFrame:
@@ -70,10 +77,9 @@ class LiveCorrectedTotals(LiveTable):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.accepted.replace(batch.withColumn("batch_id", F.lit(batch_id)))
         changes = self.accepted.read()
-        changed_calls = self.accepted.read([str(batch_id)]).select(*CALL).distinct()
         where = ["call_id", *AGENT_DAY]
         versions = dated_calls(self.base).select(*where).union(dated_calls(changes).select(*where))
-        touched = join_splittable(versions, changed_calls, CALL, "semi").select(*AGENT_DAY).distinct()
+        touched = rows_of_calls(versions, self.accepted.read([str(batch_id)])).select(*AGENT_DAY).distinct()
         touched = materialize(touched, self.workspace)
         dates = self.table.partitions_of(touched)
         nearby = self.base.where(F.col("call_date").isin(*(F.lit(day).cast("date") for day in dates)))

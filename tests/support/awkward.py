@@ -131,6 +131,8 @@ def _scraped_table(random: Random, kind: str) -> tuple[list, list[list]]:
             rows.append([name if header == "creName" else number for header in headers])
     if random.random() < 0.08:
         rows = [["0" for _ in cells] for cells in rows]
+    if len(rows) == 3:
+        headers = ["Contacts made" if header == "Contacts" else header for header in headers]
     return headers, rows
 
 

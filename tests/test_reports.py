@@ -84,8 +84,8 @@ def test_booking_report(spark, data_dir, output_dir):
 
 
 def scorecard_tables(data_dir) -> dict[tuple, list[list[str]]]:
-    tables = defaultdict(list)
-    for record in records(sql_result(data_dir, catalog.specifications()["export_call_scorecards"]).sort_by("record_no")):
+    tables, specification = defaultdict(list), catalog.specifications()["export_call_scorecards"]
+    for record in records(sql_result(data_dir, specification).sort_by("record_no")):
         tables[record["client"], record["report_date"]].append(record["fields"])
     return tables
 

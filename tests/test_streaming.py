@@ -1,6 +1,7 @@
 """Live tables end up the same whatever the order of arrival, and whenever they are stopped."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 from random import Random
 
@@ -12,13 +13,13 @@ from ringtally import catalog
 from ringtally.cli import LIVE_TABLES
 from ringtally.sources.tables import read_tables
 from ringtally.streaming.agents import LiveIdleGaps
-from ringtally.streaming.calls import LiveCorrectedTotals
+from ringtally.streaming.calls import LiveCallLanding, LiveCorrectedTotals
 from ringtally.streaming.leads import LiveRetryQueue
 from ringtally.streaming.pages import run_stream_page_leaderboards
 from ringtally.streaming.replay import replay
 from tests.support.faults import Stopped, stopping_while_swapping
 from tests.support.pages import latest_pages, read_pages
-from tests.support.tables import arrow_table, assert_same_rows, frame, sql_result, tuples, write_tables
+from tests.support.tables import arrow_table, assert_same_rows, data_files, frame, sql_result, tuples, write_tables
 
 SPECIFIED_BY = {
     "scorecard": "stream_agent_scorecard",
@@ -134,6 +135,21 @@ def test_a_late_contact_takes_a_lead_off_the_queue_even_across_a_stop(spark, out
     assert tuples(live.result(), "interaction_id", "misses", "status") == [(2, 2, "retry"), (3, 5, "exhausted")]
 
 
+def test_landing_appends_unless_an_earlier_delivery_turns_up(spark, output_dir):
+    def land(*deliveries):
+        rows = [{"call_id": call_id, "recorded_at": datetime(2024, 1, 15, hour)} for call_id, hour in deliveries]
+        deliver(live, "calls", arrow_table("calls", rows))
+        catch_up(live)
+        return [(call_id, at.hour) for call_id, at in tuples(live.result(), "call_id", "first_recorded_at")]
+
+    live = LiveCallLanding(spark, output_dir)
+    assert land((1, 10)) == [(1, 10)]
+    before = data_files(live.table.path)
+    assert land((1, 11), (2, 11)) == [(1, 10), (2, 11)]
+    assert before.items() < data_files(live.table.path).items()
+    assert land((1, 9)) == [(1, 9), (2, 11)]
+
+
 def test_an_older_change_does_not_bring_back_a_deleted_call(spark, output_dir):
     live = LiveCorrectedTotals(spark, output_dir, frame(spark, "calls", [{"call_id": 1, "agent": "Ana"}]))
     for change_id, op, agents in [(1, "update", [("bo",)]), (3, "delete", []), (2, "update", [])]:
