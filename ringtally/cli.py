@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
@@ -137,4 +138,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in sorted(catalog.queries().items()):
             print(f"{name:30}{query.__doc__}")
     else:
+        logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+        logging.getLogger("ringtally").setLevel(logging.INFO)
         args.action(build_session(), args)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtally.functions.numbers import sums
-from ringtally.models.solving import TASK_LIMIT, solve_each, steps
+from ringtally.models.solving import TASK_LIMIT, passes, solve_each, steps
 from ringtally.operators.calls import AGENT, calls_and_contacts, having, timed_calls
 from ringtally.operators.joins import join_null_safe, join_splittable, with_group_aggregates
 from ringtally.scratch import materialize, temporary_folder
@@ -111,7 +111,7 @@ def _fit_by_joins(cells: DataFrame, penalty: float, tolerance: float = 1e-4) ->
     probe = F.col("residual") / F.col("diagonal") + F.col("side") * F.col("tilt")
     probed_folder, state_folder, size_folder = (temporary_folder(cells.sparkSession) for _ in range(3))
     state = _first_state(cells, penalty)
-    for _ in steps("the adjusted contact rates"):
+    for _ in passes("the adjusted contact rates"):
         probed = materialize(state.withColumn("probe", probe), probed_folder)
         state = materialize(_with_probe_image(probed, cells, penalty), state_folder)
         sizes = materialize(_step_sizes(state, penalty, tolerance), size_folder)

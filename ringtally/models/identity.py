@@ -123,6 +123,7 @@ def agent_identity_resolution(calls: DataFrame, interactions: DataFrame, runs: D
     - 'initial': it is shortened to an initial, and fits nobody else at the client;
     - 'lead_owner': it is a desk login or an unclear initial that rings almost only that person's leads;
     - 'shared_login' or 'unresolved': it is such a login, and no single person stands behind it.
+      Its spellings still share their `bare_name`.
     """
     shown = typed_scorecard(runs, rows).where(F.coalesce("calls", "fresh_bookings").isNotNull())
     listings = materialize(shown.select("report_id", "client", "agent"))
@@ -144,7 +145,7 @@ def agent_identity_resolution(calls: DataFrame, interactions: DataFrame, runs: D
         .join(_by_initial(people), NAME, "left")
         .join(_by_leads(spellings.where(F.col("form") != "full"), people, calls, interactions), NAME, "left")
         .select(
-            *("client", "agent", *_SOURCES),
+            *(*_SPELLING, F.col("name").alias("bare_name"), *_SOURCES),
             F.md5(F.concat("client", F.lit("\t"), person["name"])).alias("person_id"),
             person["agent"].alias("person_name"),
             link.alias("link"),

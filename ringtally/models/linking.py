@@ -6,7 +6,7 @@ A set of links has the columns `client`, `name` and `linked`, where `linked` is
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringtally.models.solving import steps
+from ringtally.models.solving import passes
 from ringtally.operators.joins import join_splittable, with_group_aggregates
 from ringtally.scratch import alternating_folders, materialize
 
@@ -61,7 +61,7 @@ def _are_stars(links: DataFrame) -> bool:
 def with_groups(names: DataFrame, links: DataFrame) -> DataFrame:
     """Add `group`: the smallest name that any chain of links leads to, or the name itself."""
     folders = alternating_folders(names.sparkSession)
-    for _ in steps("linking names"):
+    for _ in passes("linking names"):
         links = materialize(links.distinct(), next(folders))
         if _are_stars(links):
             return names.join(links, NAME, "left").withColumn("group", F.coalesce("linked", "name")).drop("linked")

@@ -4,6 +4,7 @@ Nearly all are small, and solving each inside one task costs a single shuffle. A
 counted rows pass `TASK_LIMIT` never goes to one task: it is solved by repeated joins instead.
 """
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from ringtally.scratch import alternating_folders, materialize
 from ringtally.session import spread
 
+log = logging.getLogger(__name__)
+
 TASK_LIMIT = 1_000_000
-MOST_STEPS = 5_000
 
 _DENSE_UNKNOWNS = 1_000
 _HOPS_PER_STEP = 4
@@ -25,10 +27,17 @@ class NotConverged(RuntimeError):
     """An iteration did not reach its tolerance. No approximate result is passed off in its place."""
 
 
-def steps(problem: str) -> Iterator[int]:
+def steps(problem: str, most: int = 100_000) -> Iterator[int]:
     """Step numbers for a loop that returns when it has converged, and fails if it never does."""
-    yield from range(MOST_STEPS)
-    raise NotConverged(f"{problem} did not converge in {MOST_STEPS} steps")
+    yield from range(most)
+    raise NotConverged(f"{problem} did not converge in {most} steps")
+
+
+def passes(problem: str) -> Iterator[int]:
+    """Like `steps`, for a loop in which every step is a pass over a table."""
+    for number in steps(problem, most=2_000):
+        log.info("%s: pass %d", problem, number + 1)
+        yield number
 
 
 def solve_each(
@@ -79,7 +88,7 @@ def _flows_by_joins(flows: DataFrame, tolerance: float = 1e-9) -> DataFrame:
 
     folders = alternating_folders(flows.sparkSession)
     values = flows.where("is_base").select("client", F.col("target").alias("node"), F.col("amount").alias("value"))
-    for _ in steps("a flow"):
+    for _ in passes("a flow"):
         before = values.withColumnRenamed("value", "before")
         for _ in range(_HOPS_PER_STEP):
             values = hop(values)

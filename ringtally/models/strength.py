@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ringtally.analytics.bookings import booked_rows
 from ringtally.functions.numbers import logistic
-from ringtally.models.solving import TASK_LIMIT, solve_each, steps
+from ringtally.models.solving import TASK_LIMIT, passes, solve_each, steps
 from ringtally.operators.joins import with_group_aggregates
 from ringtally.operators.ranking import value_ranks
 from ringtally.operators.scraped import DASHBOARD
@@ -88,7 +88,7 @@ def _rate_by_joins(entries: DataFrame, tolerance: float = 5e-4) -> DataFrame:
     shift = F.greatest(F.least(F.sum(0.5 - anchor) / F.sum(anchor * (1 - anchor)), F.lit(1.0)), F.lit(-1.0))
     rating = F.col("moved") + F.col("shift")
     folders, lowest, highest = alternating_folders(entries.sparkSession), 0.0, 0.0
-    for _ in steps("the strength ratings"):
+    for _ in passes("the strength ratings"):
         scored = players.join(_expected_scores(entries, players, _times(lowest, highest)), _PLAYER)
         stepped = materialize(scored.withColumn("moved", moved).drop("expected"), next(folders))
         players = (

@@ -1,5 +1,6 @@
 """The views of the call log that reports start from, and the keys they group it by."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,11 @@ def filter_report_date(calls: DataFrame, start: date | None = None, end: date |
     return calls if end is None else calls.where(day <= end)
 
 
+def on_dates(calls: DataFrame, days: Iterable[date | str]) -> DataFrame:
+    """The calls of the listed dates. The filter prunes the scan."""
+    return calls.where(F.col("call_date").isin([F.lit(str(day)).cast("date") for day in days]))
+
+
 def keyed_calls(calls: DataFrame) -> DataFrame:
     """Every call with `agent_key` (the lower-cased login), `is_contact` and, if so, its `contacted_lead`."""
     return calls.withColumns(

@@ -11,9 +11,9 @@ from ringtally.functions.text import as_text
 # Takes the title, then the sections.
 DOCUMENT_TEMPLATE = (
     '<!DOCTYPE html><html><head><meta charset="utf-8"><title>%1$s</title><style>'
-    "table { border-collapse: collapse; width: 100%%; } "
-    "td, th { border: 1px solid black; padding: 8px; text-align: center; } "
-    "th { background: teal; color: white; }"
+    "body { font: 14px system-ui, sans-serif; margin: 2em; } "
+    "h1 { font-size: 1.4em; } h2 { font-size: 1.1em; margin-top: 2em; } "
+    "td, th { border-bottom: 1px solid #d0d4da; padding: 0.3em 0.9em; text-align: left; }"
     "</style></head><body><h1>%1$s</h1>%2$s<p>The export of this report holds the complete table.</p></body></html>"
 )
 

@@ -4,6 +4,7 @@ All its figures but the number of different leads are minima, maxima or sums. Th
 order, so the batch job and the live stream share one definition of them.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ringtally.functions.clock import format_clock_12h, parse_clock_time
 from ringtally.functions.numbers import divide_whole, percent_half_up, percent_label, sums
-from ringtally.functions.outcomes import is_initiated, is_reached
+from ringtally.functions.outcomes import NOT_REACHED_CODES, flag_reached, is_initiated
 from ringtally.operators.brands import attach_brand
 from ringtally.operators.calls import AGENT_DAY, CLIENT_DAY, dated_calls, filter_report_date
 from ringtally.operators.sequences import number_rows
@@ -40,7 +41,7 @@ _MINIMA = ("agent", "brand", "least_time_text", "first_second")
 _COUNTS = ("total_calls", "initiated_calls", "contacts", "reached_calls", "identified_calls")
 
 
-def call_figures(calls: DataFrame, brand_model: DataFrame) -> DataFrame:
+def call_figures(calls: DataFrame, brand_model: DataFrame, excluded: Sequence[int] = NOT_REACHED_CODES) -> DataFrame:
     """What each dated call adds to its agent's day.
 
     A call counts once per lookup row of its model. It carries that number as a weight instead of
@@ -61,7 +62,7 @@ def call_figures(calls: DataFrame, brand_model: DataFrame) -> DataFrame:
             weight.alias("total_calls"),
             counted(is_initiated()).alias("initiated_calls"),
             counted(F.col("is_contact")).alias("contacts"),
-            counted(is_reached()).alias("reached_calls"),
+            counted(flag_reached(F.col("disposition_id"), excluded)).alias("reached_calls"),
             counted(F.col("call_id").isNotNull()).alias("identified_calls"),
         )
     )
@@ -100,16 +101,20 @@ def sort_by_first_call(days: DataFrame) -> DataFrame:
 
 
 def agent_daily_scorecard(
-    calls: DataFrame, brand_model: DataFrame, start: date | None = None, end: date | None = None
+    calls: DataFrame,
+    brand_model: DataFrame,
+    start: date | None = None,
+    end: date | None = None,
+    excluded: Sequence[int] = NOT_REACHED_CODES,
 ) -> DataFrame:
     """One scorecard row per client, date and agent, for all dates or those from `start` through `end`.
 
     Logins that differ only in case are one agent, shown by the smallest spelling. `contacts` goes by
-    the outcome label, while `contact_pct` goes by the outcome code and divides by the calls with an id.
+    the outcome label, while `contact_pct` counts the codes outside `excluded`, per hundred calls with an id.
     """
     require_columns(calls, ["call_id", "client", *CALL_DETAILS], "the call log")
     require_columns(brand_model, ["model", "brand"], "the brand lookup")
-    days = agent_days(call_figures(filter_report_date(calls, start, end), brand_model))
+    days = agent_days(call_figures(filter_report_date(calls, start, end), brand_model, excluded))
     return sort_by_first_call(days).select(
         "client",
         F.col("call_date").alias("report_date"),

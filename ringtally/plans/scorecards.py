@@ -1,18 +1,21 @@
 """The published scorecard table: writing it, backfilling it and refreshing it when calls arrive late."""
 
+import logging
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtally.functions.numbers import sums
-from ringtally.operators.calls import CLIENT_DAY, filter_report_date
+from ringtally.operators.calls import CLIENT_DAY, filter_report_date, on_dates
 from ringtally.operators.joins import join_null_safe, join_splittable
 from ringtally.operators.scorecard import SCORECARD_SCHEMA, agent_daily_scorecard
 from ringtally.scratch import materialize, new_folder
 from ringtally.sources.stored import StoredTable
 from ringtally.sources.tables import read_tables
 
+log = logging.getLogger(__name__)
+
 
 def scorecard_table(spark: SparkSession, output_dir: str) -> StoredTable:
     """The published scorecard, by report date."""
@@ -61,14 +64,15 @@ def backfill_scorecard(
     pending = [day for day in _call_dates(calls) if day not in finished]
     due = [day for day in pending if stop_after is None or day <= stop_after]
 
-    def note(days: list[date | None], step: int) -> None:
+    def note(days: list[str | None], step: int) -> None:
         done = spark.range(1).select(F.explode(F.lit(days).cast("array<date>")).alias("report_date"))
         record.add_batch(done.withColumn("attempt", F.lit(attempt)), step)
 
     for step, first in enumerate(range(0, len(due), dates_per_step)):
         days = due[first : first + dates_per_step]
-        publish_scorecard(calls.where(F.col("call_date").isin(days)), brand_model, output_dir)
-        note(days, step)
+        publish_scorecard(on_dates(calls, days), brand_model, output_dir)
+        note([str(day) for day in days], step)
+        log.info("backfill attempt %d has finished %s through %s", attempt, days[0], days[-1])
     if pending and not due:
         # An attempt that is stopped before its first date has still been made.
         note([None], 0)
@@ -82,7 +86,7 @@ def refresh_scorecard(calls: DataFrame, brand_model: DataFrame, output_dir: str,
     """
     late = filter_report_date(calls.where(~_recorded_before(since)))
     days = materialize(late.select(*CLIENT_DAY).distinct())
-    affected = join_splittable(calls.where(F.col("call_date").isin(_call_dates(days))), days, CLIENT_DAY, "semi")
+    affected = join_splittable(on_dates(calls, _call_dates(days)), days, CLIENT_DAY, "semi")
     redone = days.withColumnRenamed("call_date", "report_date")
     table = scorecard_table(calls.sparkSession, output_dir)
     table.upsert(agent_daily_scorecard(affected, brand_model), redone.columns, scope=redone)

@@ -24,11 +24,18 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# On a mounted file system, Hadoop would put a hidden checksum file beside every export. That takes over
+# a third of the time, and makes the export unreadable to Spark once somebody has saved it again.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
 
 def _one_file_each(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrameWriter:
     ordered = spread(rows, *keys).sortWithinPartitions(*keys, order).drop(order)
-    return ordered.write.partitionBy(*keys).option("partitionOverwriteMode", "dynamic").mode("overwrite")
+    writer = ordered.write.partitionBy(*keys).options(**_WITHOUT_CHECKSUM_FILES)
+    return writer.option("partitionOverwriteMode", "dynamic").mode("overwrite")
 
 
 def export_report(

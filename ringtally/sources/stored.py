@@ -1,5 +1,7 @@
 """Partitioned Parquet tables that jobs replace or update piece by piece."""
 
+import logging
+import secrets
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,8 @@ from pyspark.sql.types import DateType, IntegralType, StructType
 from ringtally import filesystem
 from ringtally.operators.joins import join_null_safe
 
+log = logging.getLogger(__name__)
+
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # The last line of a complete list of pending partitions.
@@ -105,6 +109,7 @@ class StoredTable:
         """Finish a rewrite that reached the journal but perhaps not the table."""
         lines = filesystem.read_text(self.spark, self._pending).split("\n")
         if lines.pop() == _END_OF_LIST:
+            log.info("%s: swapping in %d partition(s)", self.path, len(lines))
             self._overwrite(self.spark.read.schema(self.schema).parquet(self._journal), set(lines))
             filesystem.write_text(self.spark, self._pending, "")
 
@@ -124,4 +129,6 @@ class StoredTable:
             rows, folders = rows.withColumn("batch", F.lit(batch)), [*folders, "batch"]
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
         writer = rows.hint("rebalance", self.partition).write.partitionBy(*folders)
+        # Hadoop commits whatever lies under the job's attempt number, so a killed job's must not be reused.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.option("partitionOverwriteMode", "dynamic").mode(mode).parquet(self.path)

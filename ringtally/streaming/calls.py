@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ringtally.operators.calls import AGENT_DAY, calls_and_contacts, dated_calls, having
+from ringtally.operators.calls import AGENT_DAY, calls_and_contacts, dated_calls, having, on_dates
 from ringtally.operators.changes import CALL, apply_changes, deciding_changes, rejection_reason, rows_of_calls
 from ringtally.operators.joins import join_null_safe
 from ringtally.scratch import materialize, new_folder
@@ -82,8 +82,7 @@ class LiveCorrectedTotals(LiveTable):
         touched = rows_of_calls(versions, self.accepted.read([str(batch_id)])).select(*AGENT_DAY).distinct()
         touched = materialize(touched, self.workspace)
         dates = self.table.partitions_of(touched)
-        nearby = self.base.where(F.col("call_date").isin(*(F.lit(day).cast("date") for day in dates)))
-        corrected = dated_calls(apply_changes(nearby, deciding_changes(changes)))
+        corrected = dated_calls(apply_changes(on_dates(self.base, dates), deciding_changes(changes)))
         totals = daily_totals(join_null_safe(corrected, touched, AGENT_DAY, "semi"))
         self.table.upsert(totals, AGENT_DAY, touched, dates)
 

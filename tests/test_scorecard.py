@@ -55,6 +55,11 @@ def test_date_bounds_are_inclusive_and_optional(calls, lookup, bounds, dates):
     assert sorted({row.report_date for row in agent_daily_scorecard(calls, lookup, **bounds).collect()}) == dates
 
 
+def test_other_codes_can_be_excluded(calls, lookup):
+    scorecard = agent_daily_scorecard(calls, lookup, end=DAY_BEFORE, excluded=[1])
+    assert tuples(scorecard, "contacts", "contact_pct") == [(1, "0%")]
+
+
 def test_a_missing_column_is_named(calls, lookup):
     with pytest.raises(MissingColumnError, match="call log lacks the column.s. call_time, model"):
         agent_daily_scorecard(calls.drop("call_time", "model"), lookup)

@@ -4,7 +4,6 @@ from collections import Counter
 from datetime import date
 from itertools import pairwise, permutations
 from random import Random
-from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -138,5 +137,5 @@ def test_a_flow_with_many_nodes_is_solved_without_a_matrix(spark):
 
 
 def test_an_iteration_that_does_not_converge_fails():
-    with patch.object(solving, "MOST_STEPS", 3), pytest.raises(solving.NotConverged):
-        list(solving.steps("a test"))
+    with pytest.raises(solving.NotConverged):
+        list(solving.steps("a test", most=3))

@@ -63,6 +63,15 @@ def test_a_failed_computation_changes_nothing(table):
     assert values(table.read()) == [0, 1, 2, 3]
 
 
+def test_new_rows_are_inserted_once_even_after_a_killed_insert(table, rows):
+    incoming = rows((MONDAY, None, 8), (MONDAY, "b", 9))
+    finished_task = f"{table.path}/_temporary/0/task_202401150000_0000_m_000000"
+    incoming.where("key = 'b'").write.partitionBy("day").parquet(finished_task)
+    for _ in range(2):
+        table.insert_new(incoming, ["day", "key"])
+    assert values(table.read()) == [0, 1, 2, 3, 9]
+
+
 def test_adding_a_batch_again_replaces_it(spark, rows, output_dir):
     ledger = StoredTable(spark, output_dir, SCHEMA, "day")
     for batch in (0, 1, 1):
