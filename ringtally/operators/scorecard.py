@@ -14,7 +14,7 @@ from ringtally.functions.clock import format_clock_12h, parse_clock_time
 from ringtally.functions.numbers import divide_whole, percent_half_up, percent_label, sums
 from ringtally.functions.outcomes import NOT_REACHED_CODES, flag_reached, is_initiated
 from ringtally.operators.brands import attach_brand
-from ringtally.operators.calls import AGENT_DAY, CLIENT_DAY, dated_calls, filter_report_date
+from ringtally.operators.calls import AGENT_DAY, CLIENT_DAY, dated_calls, filter_report_date, having
 from ringtally.operators.sequences import number_rows
 from ringtally.sources.tables import CALL_DETAILS, require_columns
 
@@ -77,12 +77,16 @@ def merged_figures() -> list[Column]:
 def agent_days(figures: DataFrame) -> DataFrame:
     """The figures of each agent's day, with `unique_contacts` and the numeric `contact_pct`.
 
-    The distinct count shuffles by agent and lead first, which spreads even an auto dialler's calls.
+    Leads are made distinct by themselves, as narrow rows. That spreads even an auto dialler's, and
+    shuffles half as much as a distinct count that drags all the other figures along with every lead.
     Minima of text make Spark aggregate by sorting, which is quicker with a hash as the first key.
     """
+    leads = having(figures, "contacted_lead").select(*AGENT_DAY, "contacted_lead").distinct()
     return (
-        figures.groupBy(F.xxhash64(*AGENT_DAY).alias("key_hash"), *AGENT_DAY)
-        .agg(*merged_figures(), F.count_distinct("contacted_lead").alias("unique_contacts"))
+        figures.drop("contacted_lead")
+        .unionByName(leads, allowMissingColumns=True)
+        .groupBy(F.xxhash64(*AGENT_DAY).alias("key_hash"), *AGENT_DAY)
+        .agg(*merged_figures(), F.count("contacted_lead").alias("unique_contacts"))
         .withColumn("contact_pct", percent_half_up(F.col("reached_calls"), F.col("identified_calls")))
         .drop("key_hash")
     )

@@ -5,18 +5,22 @@ from pyspark.sql import functions as F
 
 from ringtally.analytics.attempts import LEAD_DAY, lead_calls
 from ringtally.functions.clock import DAY, seconds_between, wall_time
-from ringtally.functions.numbers import sums
+from ringtally.functions.numbers import divide_whole, sums
 from ringtally.operators.calls import LEAD, having
 from ringtally.scratch import new_folder
 from ringtally.streaming.live import LedgerTable
 from ringtally.streaming.replay import replay
 
+# From this many misses in a row, a lead is no longer worth ringing.
+EXHAUSTED_FROM = 5
+
 
 class LiveRetryQueue(LedgerTable):
     """The leads that were rung in vain since their last contact. A late contact shortens or ends that run.
 
-    A lead has no date to be filed under, so ledger and queue are divided into `buckets`, whose number
-    must stay the same for a folder. A batch reads and rewrites only the buckets of its own leads.
+    A lead has no date to be filed under. Instead, each run of `leads_per_range` ids goes to the next of
+    the `buckets`; both numbers must stay the same for a folder. A batch reads and rewrites only the
+    buckets of its own leads, which are few where ids are issued in order and old leads are left alone.
     """
 
     schema = (
@@ -27,17 +31,18 @@ class LiveRetryQueue(LedgerTable):
     shows_partition = False
     keys = (*LEAD, "bucket")
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8, exhausted_from: int = 5):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 64, leads_per_range: int = 1_000_000):
         super().__init__(spark, folder)
         self.buckets = buckets
-        self.exhausted_from = exhausted_from
+        self.leads_per_range = leads_per_range
 
     def reduce(self, batch: DataFrame) -> DataFrame:
+        id_range = divide_whole(F.col("interaction_id"), self.leads_per_range)
         return (
             lead_calls(batch)
             .groupBy(*LEAD_DAY, wall_time(F.col("moment")).alias("rung_at"))
             .agg(F.max("is_contact").alias("is_contact"))
-            .withColumn("bucket", F.pmod(F.xxhash64(*LEAD), F.lit(self.buckets)).cast("int"))
+            .withColumn("bucket", F.pmod(id_range, F.lit(self.buckets)).cast("int"))
         )
 
     def summarise(self, entries: DataFrame) -> DataFrame:
@@ -59,7 +64,7 @@ class LiveRetryQueue(LedgerTable):
             .where(contact.isNull() | (F.col("first") > contact))
             .groupBy(*self.keys, "last_contact_at")
             .agg(*sums("misses"), F.min("first").alias("first_miss_at"), F.max("last").alias("last_miss_at"))
-            .withColumn("status", F.when(F.col("misses") >= self.exhausted_from, "exhausted").otherwise("retry"))
+            .withColumn("status", F.when(F.col("misses") >= EXHAUSTED_FROM, "exhausted").otherwise("retry"))
         )
 
 
