@@ -1,4 +1,4 @@
-"""Call-centre reports on Spark. Every command that writes can be run again after a stop."""
+"""Call-centre reports on Spark. Every command but 'query' can be repeated after a stop."""
 
 import argparse
 import inspect
@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from ringtally import catalog
 from ringtally.plans.landing import load_calls_from_database
 from ringtally.plans.merge import merge_call_changes, store_calls
+from ringtally.plans.page_files import load_page_files
 from ringtally.plans.reports import run_daily_report_run
 from ringtally.plans.scorecards import backfill_scorecard, publish_scorecard, refresh_scorecard
 from ringtally.session import build_session
@@ -65,6 +66,11 @@ def _load_database(spark: SparkSession, args: argparse.Namespace) -> None:
     load_calls_from_database(spark, args.url, args.output, options, *tables, args.split_by, args.connections)
 
 
+def _load_pages(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add newly saved HTML files to the table of captured pages."""
+    load_page_files(spark, args.files, args.output)
+
+
 def _merge_changes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge inserts, updates and deletes into the stored call table."""
     if args.load_calls:
@@ -120,6 +126,8 @@ def _parser() -> argparse.ArgumentParser:
     database.add_argument("--split-by", default="call_id", help="an integer column to divide the reading by")
     database.add_argument("--connections", type=int, default=8)
 
+    pages = command("load-pages", _load_pages, reads=False)
+    pages.add_argument("--files", required=True, help="the folder that holds client=*/kind=*/report_date=*/*.html")
     merge = command("merge-changes", _merge_changes)
     merge.add_argument("--load-calls", action="store_true", help="first store the calls; for the first merge only")
     stream = command("stream", _stream)

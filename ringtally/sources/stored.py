@@ -63,12 +63,17 @@ class StoredTable:
         self.recover()
         self._overwrite(rows, set(covering))
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows that the caller has found not to be stored yet."""
+        self.recover()
+        self._write(rows, mode="append")
+
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys, which include the partition, are not stored yet. Nothing is rewritten."""
         self.recover()
         if self.partitions():
             rows = join_null_safe(rows, self.read(self.partitions_of(rows)).select(*keys), keys, "anti")
-        self._write(rows, mode="append")
+        self.append(rows)
 
     def add_batch(self, rows: DataFrame, batch: int) -> None:
         """Append rows under a batch number. Adding that batch again replaces it."""

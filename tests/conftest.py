@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": (
                 f"-Dderby.system.home={folder} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
             ),
+            "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.ui.showConsoleProgress": "false",
             # A zone whose clocks skip an hour within the test data, which must not affect any result.
             "spark.sql.session.timeZone": "America/New_York",

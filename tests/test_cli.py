@@ -2,6 +2,8 @@ import pytest
 
 from ringtally import catalog
 from ringtally.cli import main
+from ringtally.sources.pages import run_extract_table_rows
+from ringtally.sources.tables import read_pages
 from tests.support.pages import dashboard_page
 from tests.support.tables import frame, tuples, write_tables
 
@@ -31,6 +33,31 @@ def test_scorecard_commands(spark, folders, output_dir, command):
     assert tuples(spark.read.parquet(f"{output_dir}/scorecard"), "position", "agent") == [(1, "Ana"), (2, "Bo")]
 
 
+def test_saved_pages_are_loaded_once_each(spark, tmp_path, output_dir):
+    def save_and_load(client, name, content):
+        folder = tmp_path / "saved" / f"client={client}" / "kind=booking" / "report_date=2024-01-15"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+        main(["load-pages", "--files", str(tmp_path / "saved"), "--output", output_dir])
+
+    html = dashboard_page([["Zoé", 1, 1]])["html"]
+    save_and_load("007", "evening.html", html.encode())
+    save_and_load("007", "notes.txt", b"no page")
+    # A wrong encoding, made up for the test, must cost only the characters concerned.
+    save_and_load("North", "evening.html", html.encode("latin-1"))
+    assert tuples(read_pages(spark, output_dir), "report_id", "client") == [(1, "007"), (2, "North")]
+    names = [cells[0] for _, cells in tuples(run_extract_table_rows(spark, output_dir), "report_id", "cells")]
+    assert names == ["Zoé", "Zo\ufffd"]
+
+
+def test_no_pages_are_no_error_but_misfiled_ones_are(spark, tmp_path, output_dir):
+    command = ["load-pages", "--files", str(tmp_path), "--output", output_dir]
+    main(command)
+    (tmp_path / "stray.html").write_text("<p>")
+    with pytest.raises(ValueError, match="folder layout .* client, kind, report_date"):
+        main(command)
+
+
 def test_merge_changes(spark, folders, output_dir):
     main(["merge-changes", "--load-calls", *folders])
     assert tuples(spark.read.parquet(f"{output_dir}/merged_calls"), "call_id") == [(2,)]

@@ -5,6 +5,7 @@ from unittest.mock import patch
 
 import pytest
 
+from ringtally.cli import main
 from ringtally.plans import landing
 from ringtally.sources.database import scan_jdbc
 from ringtally.sources.tables import read_tables
@@ -43,6 +44,13 @@ def test_a_short_copy_does_not_replace_the_earlier_one(spark, small_database, ou
     assert data_files(output_dir) == before
 
 
+def test_the_command_takes_its_connection_settings_from_a_file(spark, small_database, tmp_path, output_dir):
+    options = tmp_path / "options.json"
+    options.write_text('{"fetchsize": "2"}')
+    main(["load-database", "--url", small_database, "--options-file", str(options), "--output", output_dir])
+    assert [table.count() for table in read_tables(spark, output_dir, "calls", "brand_model")] == [3, 2]
+
+
 def test_the_crms_own_column_names_are_understood(spark, output_dir):
     calls = frame(spark, "calls", [{"call_id": 7, "agent": "Ana"}])
     url = database(

@@ -1,6 +1,7 @@
 """Models that have one exact solution, against dense brute-force versions, both within a task and by joins."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from itertools import pairwise, permutations
 from random import Random
@@ -121,12 +122,20 @@ def uneven_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("uneven"), calls=calls, scraped_reports=runs, scraped_rows=rows)
 
 
+@pytest.fixture(scope="module")
+def solved_by_joins(spark, uneven_dir):
+    with ThreadPoolExecutor(len(MODELS)) as pool:
+        yield {
+            model: pool.submit(solve, *read_tables(spark, uneven_dir, *tables), task_limit=10)
+            for model, (solve, tables, _) in MODELS.items()
+        }
+
+
 @pytest.mark.parametrize("model", MODELS)
-def test_solution_by_joins_for_systems_beyond_the_task_limit(spark, uneven_dir, model):
-    solve, tables, brute_force = MODELS[model]
+def test_solution_by_joins_for_systems_beyond_the_task_limit(solved_by_joins, uneven_dir, model):
+    *_, brute_force = MODELS[model]
     tolerance = 2e-3 if model in ("strength", "adjusted rates") else 1e-7
-    result = solve(*read_tables(spark, uneven_dir, *tables), task_limit=10)
-    assert_same_rows(result, list(brute_force(uneven_dir)), tolerance)
+    assert_same_rows(solved_by_joins[model].result(), list(brute_force(uneven_dir)), tolerance)
 
 
 def test_a_flow_with_many_nodes_is_solved_without_a_matrix(spark):
