@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT *,
            (agent, call_time, dial_status, primary_disposition, interaction_id, disposition_id, model) AS content,
            count(DISTINCT content) OVER (PARTITION BY client, call_date, call_id) AS versions,
@@ -14,5 +14,5 @@ SELECT client, call_date, count(*) AS row_count,
        count(*) FILTER (disposition_id IS NULL) AS null_codes,
        count(*) FILTER (coalesce(lower(primary_disposition), '') NOT IN ('contacts', 'noncontacts')) AS odd_labels,
        count(interaction_id) FILTER (NOT is_known) AS unknown_leads
-FROM judged
+FROM classified
 GROUP BY client, call_date

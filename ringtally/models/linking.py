@@ -42,7 +42,7 @@ def misspelling_links(names: DataFrame) -> DataFrame:
     return links_within(eligible.select(*NAME, F.explode(F.concat(cut(0), cut(1))).alias("bucket")))
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _towards_stars(links: DataFrame) -> DataFrame:
     """One large-star and one small-star step (Kiveris et al., 2014). Neither adds to the number of links."""
     smallest = F.min("linked").alias("smallest")
     onward = links.groupBy(*NAME).agg(smallest).withColumnRenamed("name", "linked")
@@ -65,4 +65,4 @@ def with_groups(names: DataFrame, links: DataFrame) -> DataFrame:
         links = materialize(links.distinct(), next(folders))
         if _are_stars(links):
             return names.join(links, NAME, "left").withColumn("group", F.coalesce("linked", "name")).drop("linked")
-        links = _contract(links)
+        links = _towards_stars(links)

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT *,
            CASE WHEN data_avail IS NULL OR longest_row <> len(headers) THEN 'bad_page'
                 WHEN NOT list_has_all(headers, ['creName', 'Calls', 'Contacts', 'Fresh Appt', 'Cancel', 'Re-Appt'])
@@ -12,4 +12,4 @@ WITH judged AS (
 )
 SELECT report_id, j.status, ok.agents, ok.data_avail, ok.calls, ok.calls_per_agent, ok.contacts, ok.contacts_pct,
        ok.fresh_bookings, ok.cancelled, ok.rescheduled
-FROM judged j LEFT JOIN (FROM judged WHERE status = 'ok') ok USING (report_id)
+FROM classified j LEFT JOIN (FROM classified WHERE status = 'ok') ok USING (report_id)

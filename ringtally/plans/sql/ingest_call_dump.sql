@@ -1,7 +1,7 @@
 WITH fields AS (
     SELECT *, [nullif(field, '\N') FOR field IN string_split(line, chr(9))] AS f
     FROM call_dump
-), judged AS (
+), classified AS (
     SELECT *,
            CASE WHEN line = '' THEN 'blank'
                 WHEN f[1] = 'call_id' THEN 'header'
@@ -18,4 +18,4 @@ WITH fields AS (
 SELECT line_id, client, status, v[1]::BIGINT AS call_id, v[2] AS agent, v[3]::DATE AS call_date, v[4] AS call_time,
        v[5] AS dial_status, v[6] AS primary_disposition, v[7]::BIGINT AS interaction_id,
        v[8]::INT AS disposition_id, v[9] AS model
-FROM judged
+FROM classified
