@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from html import unescape
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
+# Text, an element whose content is no markup, a tag, a comment or a declaration. Any may be cut off.
 _TOKEN = re.compile(
     rf"""(?P<text>[^<]++|<(?![a-z!?/])|</\Z)
       | <(?P<raw>script|style|title|textarea)(?=[\s/>]){_ATTRIBUTES}>?
