@@ -10,6 +10,18 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with the scheme of its file system, as tasks need it."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder of that name."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.exists(location)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern."""
     filesystem, location = _resolve(spark, pattern)
@@ -45,3 +57,12 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
     return path
+
+
+def claim_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder, or accept an empty one, and return its qualified path."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.mkdirs(location)
+    if filesystem.listStatusIterator(location).hasNext():
+        raise FileExistsError(f"{path} is not empty")
+    return qualified(spark, path)
