@@ -6,9 +6,8 @@ A set of links has the columns `client`, `name` and `linked`, where `linked` is
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringtally.models.solving import passes
-from ringtally.operators.joins import join_splittable, with_group_aggregates
-from ringtally.scratch import alternating_folders, materialize
+from ringtally.operators.components import smallest_linked
+from ringtally.operators.joins import join_splittable
 
 NAME = ["client", "name"]
 
@@ -42,27 +41,7 @@ def misspelling_links(names: DataFrame) -> DataFrame:
     return links_within(eligible.select(*NAME, F.explode(F.concat(cut(0), cut(1))).alias("bucket")))
 
 
-def _towards_stars(links: DataFrame) -> DataFrame:
-    """One large-star and one small-star step (Kiveris et al., 2014). Neither adds to the number of links."""
-    smallest = F.min("linked").alias("smallest")
-    onward = links.groupBy(*NAME).agg(smallest).withColumnRenamed("name", "linked")
-    lifted = join_splittable(links, onward, ["client", "linked"], "left")
-    lifted = lifted.select(*NAME, F.coalesce("smallest", "linked").alias("linked"))
-    moved = F.when(F.col("linked") == F.col("smallest"), F.col("name")).otherwise(F.col("linked"))
-    return with_group_aggregates(lifted, NAME, smallest).select("client", moved, "smallest").toDF(*NAME, "linked")
-
-
-def _are_stars(links: DataFrame) -> bool:
-    ends = links.select("client", F.posexplode(F.array("name", "linked")).alias("is_hub", "name"))
-    degrees = ends.groupBy(*NAME).agg(F.count("*").alias("links"), F.min("is_hub").alias("only_hub"))
-    return degrees.where((F.col("links") > 1) & (F.col("only_hub") == 0)).isEmpty()
-
-
 def with_groups(names: DataFrame, links: DataFrame) -> DataFrame:
     """Add `group`: the smallest name that any chain of links leads to, or the name itself."""
-    folders = alternating_folders(names.sparkSession)
-    for _ in passes("linking names"):
-        links = materialize(links.distinct(), next(folders))
-        if _are_stars(links):
-            return names.join(links, NAME, "left").withColumn("group", F.coalesce("linked", "name")).drop("linked")
-        links = _towards_stars(links)
+    stars = smallest_linked(links.withColumnRenamed("name", "node"), ["client"]).withColumnRenamed("node", "name")
+    return names.join(stars, NAME, "left").withColumn("group", F.coalesce("linked", "name")).drop("linked")
