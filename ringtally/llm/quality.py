@@ -1,11 +1,11 @@
 """Rejecting documents whose characters or common words are not distributed as in their language.
 
 Two histograms of a document are compared with its language's reference by Jensen-Shannon distance: the classes of its
-characters, and how often it uses each of the language's commonest words. Both are cheap to fake one at a time, but
-menus, keyword lists, shouting and symbol noise miss at least one.
+characters, and how often it uses each of the language's commonest words. Menus, keyword lists, shouting and symbol
+noise miss at least one of them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,9 +16,9 @@ from ringtally.llm.arrays import let, total
 from ringtally.llm.corpus import WORD, whole_row, whole_text, words
 
 SYMBOL = "[#*$%&|<>]"
-# A character is of the first class that it fits: small, capital and caseless letters, digits, symbols, punctuation.
+# A character is of the first class that it fits: small, capital and other letters, digits, symbols, punctuation.
 # White space and all that is left are two more classes.
-_CLASSES = (r"[\p{Ll}\p{M}]", r"[\p{Lu}\p{Lt}]", r"\p{L}", r"\p{N}", SYMBOL, r"\p{P}")
+_CLASSES = (r"\p{Ll}", r"\p{Lu}", r"[\p{L}\p{M}]", r"\p{N}", SYMBOL, r"\p{P}")
 _SHARE_STEPS = 1000
 
 
@@ -42,10 +42,10 @@ class Limits:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    class_distance: float = 0.13
-    class_slack: float = 2.0
-    word_distance: float = 0.33
-    word_slack: float = 6.0
+    class_distance: float = 0.15
+    class_slack: float = 4.0
+    word_distance: float = 0.3
+    word_slack: float = 4.5
 
 
 def _class_counts(text: Column, visible: Column) -> Column:
@@ -67,22 +67,39 @@ def _repeated_lines(text: Column) -> Column:
     return let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
+def _twins(items: Column, are_equal: Callable[[Column, Column], Column]) -> Column:
+    """The items that, once sorted, have an equal neighbour. One with two such neighbours comes twice."""
+
+    def paired(in_order: Column) -> Column:
+        following = F.slice(in_order, 2, F.size(in_order))
+        pairs = F.zip_with(in_order, following, lambda one, other: F.when(are_equal(one, other), F.array(one, other)))
+        return F.flatten(F.filter(pairs, F.isnotnull))
+
+    return let(F.sort_array(items), paired)
+
+
 def _repeated_words(tokens: Column, width: int = 3) -> Column:
-    """How many words lie in a window that occurs more than once. Sorting brings equal windows together."""
+    """How many words lie in a window that occurs more than once.
 
-    def window(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(tokens[start + step] for step in range(width)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    Windows are first sorted as numbers, a hash in the upper half and the start in the lower. Only those whose hashes
+    meet are then compared as text.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [tokens[start], *(tokens[start + step] for step in range(1, width))]
 
-    def covered(windows: Column) -> Column:
-        def has_twin(own: Column, place: Column) -> Column:
-            return (own.phrase == F.get(windows, place - 1).phrase) | (own.phrase == F.get(windows, place + 1).phrase)
+    def as_number(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32) + start
 
-        places = F.transform(F.filter(windows, has_twin), lambda own: F.sequence(own.start, own.start + (width - 1)))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def as_text(number: Column) -> Column:
+        start = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(tokens) - width), window))
-    return F.when(F.size(tokens) > width, let(windows, covered)).otherwise(0)
+    numbers = F.transform(F.sequence(F.lit(0), F.size(tokens) - width), as_number)
+    suspects = F.array_distinct(_twins(numbers, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0))
+    repeated = _twins(F.transform(suspects, as_text), lambda one, other: one.phrase == other.phrase)
+    places = F.transform(repeated, lambda one: F.sequence(one.start, one.start + (width - 1)))
+    return F.when(F.size(tokens) > width, F.size(F.array_distinct(F.flatten(places)))).otherwise(0)
 
 
 def jensen_shannon(first: Column, second: Column) -> Column:
@@ -119,13 +136,20 @@ def _median_class_shares(rows: DataFrame) -> DataFrame:
 
 
 def fit_references(
-    docs: DataFrame, common_words: int = 20, min_words: int = 50, min_documents: int = 10, max_languages: int = 500
+    docs: DataFrame,
+    common_words: int = 20,
+    longest_word: int = 6,
+    min_words: int = 50,
+    min_documents: int = 10,
+    max_languages: int = 500,
 ) -> list[Reference]:
     """Learn a reference for each `lang` from all its documents of at least `min_words` words.
 
-    Class shares are medians over documents, so the corpus may be the very one to be filtered. A language needs
-    `min_documents` such documents, and null is no language. References are held in the query plan, so more than
-    `max_languages` is an error.
+    Class shares are medians over documents, so the corpus may be the very one to be filtered. The common words are
+    meant to be function words, whatever the topic: the most frequent ones of up to `longest_word` characters.
+
+    A language needs `min_documents` such documents, and null is no language. References are held in the query plan,
+    so more than `max_languages` is an error.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").where(F.col("lang").isNotNull())
 
@@ -140,7 +164,7 @@ def fit_references(
     word = F.explode(let(words(whole_text()), lambda tokens: F.when(is_evidence(tokens), tokens)))
     used = labelled.where(F.col("lang").isin([row.lang for row in languages])).select("lang", word.alias("word"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    ranked = used.groupBy("lang", "word").count().withColumn("rank", rank)
+    ranked = used.where(F.length("word") <= longest_word).groupBy("lang", "word").count().withColumn("rank", rank)
     counts = {row.lang: {} for row in languages}
     for row in sorted(ranked.where(F.col("rank") <= common_words).collect(), key=lambda row: row.rank):
         counts[row.lang][row.word] = row["count"]
