@@ -1,4 +1,4 @@
-"""A lookup and a running total in which no key, however common, gathers in one task."""
+"""Joins and a running total in which no key, however common, gathers in one task."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,6 +7,16 @@ from ringtally.operators.joins import join_null_safe
 from ringtally.scratch import materialize
 
 SALTS = 1024
+BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_few(numbers: DataFrame) -> DataFrame:
+    """Store a table of one or two numbers per row, and have it broadcast if it counts at most `BROADCAST_ROWS`.
+
+    That spares the other side of a join its shuffle. A larger table is joined by shuffling both.
+    """
+    stored = materialize(numbers)
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
