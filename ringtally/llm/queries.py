@@ -10,14 +10,18 @@ from ringtally.llm import (
     archive_reader,
     archive_writer,
     byte_bpe,
+    graph_search,
     mixing,
+    near_duplicates,
     quality,
     secret_scan,
     token_counts,
     token_files,
+    toxicity,
 )
 from ringtally.scratch import materialize, temporary_folder
 
+TOXIC_SCORE = 0.3
 COUNTING_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -53,6 +57,15 @@ def run_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, by a model that never sees the labels of the held-out quarter."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    scores = toxicity.score_documents(docs, toxicity.fit_model(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def run_secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """The secrets in every document. Given a ledger folder, a later run scans only what is new."""
     ledger = secret_scan.Ledger(spark, ledger_dir or f"{temporary_folder(spark)}/ledger")
@@ -72,6 +85,18 @@ def run_secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | No
     )
 
 
+def run_near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, where documents that share 80% of their word pairs are linked."""
+    similarity = near_duplicates.Similarity(shingle_words=2)
+    return near_duplicates.near_duplicate_groups(read_corpus_table(spark, data_dir), similarity)
+
+
+def run_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and search the five nearest others for every fiftieth."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return graph_search.search(graph_search.build_index(embeddings), embeddings.where("vec_id % 50 = 0"), nearest=5)
+
+
 def standard_rates(docs: DataFrame, size: Column) -> DataFrame:
     """The standard recipe: sources weigh 5, 2 and 1 in turn and fill 150% of the corpus, none more than twice over."""
     weighted = mixing.cyclic_weights(mixing.source_sizes(docs, size), (5, 2, 1))

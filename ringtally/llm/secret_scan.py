@@ -6,7 +6,7 @@ places, never the secrets. Each of its rows is complete in itself, so a stopped
 """
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -166,13 +166,25 @@ def _masked(text: Column, findings: Column, mask: str) -> Column:
     return F.array_join(let(F.encode(text, "UTF-32"), gaps), mask)
 
 
-def redact_secrets(docs: DataFrame, ledger: Ledger, mask: str = "[REDACTED]") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame,
+    ledger: Ledger,
+    mask: str = "[REDACTED]",
+    derived: Mapping[str, Callable[[Column], Column]] | None = None,
+) -> DataFrame:
     """Every row with all its columns, and with `mask` in place of what `find_secrets` finds in its text.
 
-    A text without findings, null and empty ones included, stays as it is.
+    Those columns of `derived` that the rows have, such as a length, are computed anew from a masked text. A row without
+    findings, as with a null or empty text, stays as it is.
     """
     found = _scan(docs, ledger, ["doc_id"]).where(F.size("findings") > 0).select(*_ADDRESS, "findings").distinct()
     rows = docs.select(whole_row(), *_address(["doc_id"])).join(materialize(found), _ADDRESS, "left")
-    text, findings = F.col("row.text"), F.col("findings")
-    redacted = F.when(findings.isNull(), text).otherwise(_masked(F.make_valid_utf8(text), findings, mask))
-    return rows.select(F.col("row").withField("text", redacted).alias("row")).select("row.*")
+
+    def changed(text: Column) -> Column:
+        row = F.col("row").withField("text", text)
+        for name in set(derived or ()) & set(docs.columns):
+            row = row.withField(name, derived[name](text).cast(docs.schema[name].dataType))
+        return row
+
+    masked = let(_masked(F.make_valid_utf8("row.text"), F.col("findings"), mask), changed)
+    return rows.select(F.when(F.col("findings").isNull(), F.col("row")).otherwise(masked).alias("row")).select("row.*")
