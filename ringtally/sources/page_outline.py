@@ -1,6 +1,7 @@
-"""Finds the elements and text of one HTML page, closing omitted end tags the way browsers do."""
+"""Finds the elements and text of one HTML page, mending omitted and misnested end tags the way browsers do."""
 
 import re
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -10,7 +11,7 @@ _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 # Text, an element whose content is no markup, a tag, a comment or a declaration. Any may be cut off.
 _TOKEN = re.compile(
     rf"""(?P<text>[^<]++|<(?![a-z!?/])|</\Z)
-      | <(?P<raw>script|style|title|textarea)(?=[\s/>]){_ATTRIBUTES}>?
+      | <(?P<raw>script|style|title|textarea|xmp|iframe|noembed|noframes|noscript)(?=[\s/>]){_ATTRIBUTES}>?
         (?P<content>.*?)(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z)
       | <(?P<slash>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})(?P<complete>>?)
       | <!--(?:-?>|.*?(?:--!?>|\Z))
@@ -23,18 +24,26 @@ _LONG_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_BLOCKS = """address article aside blockquote center dd details div dl dt fieldset figure footer form
-    h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section table ul""".split()
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+_BLOCKS = """address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer
+    form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table ul""".split()
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+# No tag within one of these ends an element outside it.
+_SCOPES = ("table", "template", "object", "marquee")
 # For each start tag, the open elements that it ends, and the containers that shield them from it.
 _ENDS = {tag: [(("p",), ("button",))] for tag in _BLOCKS}
 _ENDS["li"].append((("li",), ("ul", "ol", "menu")))
 _ENDS["dd"].append((("dd", "dt"), ("dl",)))
 _ENDS["dt"].append((("dd", "dt"), ("dl",)))
+_ENDS["button"] = [(("button",), ())]
 _ENDS["option"] = [(("option",), ("select",))]
 # For each part of a table, what must be open between it and the table. The first choice is implied.
 _SECTIONS = ("tbody", "thead", "tfoot")
 _PARENTS = {"td": (_SECTIONS, ("tr",)), "th": (_SECTIONS, ("tr",)), "tr": (_SECTIONS,)}
 _PARENTS |= dict.fromkeys((*_SECTIONS, "caption", "colgroup"), ())
+# The elements that the end tag of an inline element cannot close.
+_STRUCTURAL = frozenset([*_BLOCKS, *_PARENTS, *_SCOPES, "button", "select"])
+_END_SHIELDS = {"p": ("button",), "li": ("ul", "ol")}
 
 
 def _decode(text: str) -> str:
@@ -71,6 +80,7 @@ class PageOutline:
         self._texts: list[str] = []
         self._open: list[Element] = []
         self._depths: dict[str, list[int]] = defaultdict(lambda: [-1])
+        self._structural_depths = [-1]
         for token in _TOKEN.finditer(html):
             text, raw, content, slash, tag, attributes, complete = token.groups("")
             if text:
@@ -83,6 +93,8 @@ class PageOutline:
                 self._start(tag.lower(), attributes)
             elif raw.lower() in ("title", "textarea"):
                 self._texts.append(_decode(content))
+            elif raw.lower() == "xmp":
+                self._texts.append(content)
 
     def within(self, parent: Element, *path: str) -> list[Element]:
         """The descendants that a path of tags leads to, each step at any depth, in document order."""
@@ -99,26 +111,47 @@ class PageOutline:
     def _start(self, tag: str, attributes: str) -> None:
         table = self._depths["table"][-1]
         if tag in _PARENTS:
-            if table < 0:
+            if table <= self._depths["template"][-1]:
                 return
             self._open_parents(tag, table)
         elif tag == "table" and table > self._innermost("td", "th", "caption"):
             self._close_from(table)
+        elif tag in ("a", "nobr"):
+            self._end(tag)
         else:
             for ended, shields in _ENDS.get(tag, ()):
-                if self._innermost(*ended) > self._innermost("table", *shields):
-                    self._close_from(self._innermost(*ended))
+                self._close_unless_shielded(self._innermost(*ended), shields)
+            if tag in _HEADINGS and self._open and self._open[-1].tag in _HEADINGS:
+                self._close_from(len(self._open) - 1)
         element = self._push(tag)
-        if attributes and self._unseen and (element_id := _id_among(attributes)) in self._unseen:
+        may_be_wanted = attributes and self._unseen and self._depths["template"][-1] < 0
+        if may_be_wanted and (element_id := _id_among(attributes)) in self._unseen:
             self._unseen.remove(element_id)
             self.by_id[element_id] = element
         if tag in _VOID:
             self._close_from(len(self._open) - 1)
 
     def _end(self, tag: str) -> None:
-        depth = self._depths[tag][-1]
-        if depth >= 0 and depth >= self._depths["table"][-1] and tag not in ("body", "html"):
+        depth = self._innermost(*_HEADINGS) if tag in _HEADINGS else self._depths[tag][-1]
+        if depth < 0 or tag in ("body", "html"):
+            return
+        if depth >= self._structural_depths[-1] or tag == "template":
             self._close_from(depth)
+        elif tag in _STRUCTURAL:
+            self._close_unless_shielded(depth, _END_SHIELDS.get(tag, ()))
+        elif tag in _FORMATTING and depth > self._innermost(*_SCOPES):
+            self._end_before_block(depth)
+
+    def _close_unless_shielded(self, depth: int, shields: tuple[str, ...]) -> None:
+        if depth >= 0 and depth >= self._innermost(*_SCOPES, *shields):
+            self._close_from(depth)
+
+    def _end_before_block(self, depth: int) -> None:
+        """End a formatting element where the first block within it began. The blocks stay open."""
+        self._close_from(self._structural_depths[-1] + 1)
+        element, block = self._open[depth], self._open[self._structural_depths[bisect(self._structural_depths, depth)]]
+        element.end_element, element.end_text = block.first_element - 1, block.first_text
+        self._depths[element.tag].pop()
 
     def _open_parents(self, tag: str, depth: int) -> None:
         for choices in _PARENTS[tag]:
@@ -134,6 +167,8 @@ class PageOutline:
     def _push(self, tag: str) -> Element:
         element = Element(tag, len(self._elements) + 1, len(self._texts))
         self._depths[tag].append(len(self._open))
+        if tag in _STRUCTURAL:
+            self._structural_depths.append(len(self._open))
         self._elements.append(element)
         self._open.append(element)
         return element
@@ -141,5 +176,11 @@ class PageOutline:
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
             element = self._open.pop()
+            if element.end_element:
+                continue
+            if element.tag in _STRUCTURAL:
+                self._structural_depths.pop()
+            if element.tag == "template":
+                del self._elements[element.first_element :], self._texts[element.first_text :]
             element.end_element, element.end_text = len(self._elements), len(self._texts)
             self._depths[element.tag].pop()

@@ -11,7 +11,10 @@ from ringtally.sources.pages import read_page
 from tests.support.pages import read_pages
 from tests.support.tables import assert_same_rows, frame, tuples
 
-FRAGMENTS = '<table id=t>|</table>|<tr>|<td>|</td>|<th>|<thead>|<div id=k>|</div>|<|>|"|<!--|<a b=|&#|x'
+FRAGMENTS = (
+    '<table id=t>|</table>|<tr>|<td>|</td>|<th>|<thead>|<div id=k>|</div>|<|>|"|<!--|<a b=|&#|x'
+    "|<a>|<b>|</b>|<span>|</span>|<h1>|</h2>|<template>|</template>|<button>"
+)
 
 
 def test_a_typical_page():
@@ -52,6 +55,9 @@ def test_a_typical_page():
         ("<table id=t><tr><td>first</table><table id=t><tr><td>second</table>", [["first"]]),
         ("<table id=t><tr><td>cut<td class='x", [["cut"]]),
         ("<table id=t><tr><td>cut<!-- <td>", [["cut"]]),
+        ("<font><div id=t></font><table><tr><td>a</table></div>", [["a"]]),
+        ("<b><table id=t><tr><td>a</b>b<td>c", [["ab", "c"]]),
+        ("<table id=t><tbody><template><tr><td>pattern</td></tr></table></template><tr><td>a", [["a"]]),
         ("<table data-id=t title='id=t' id=u><tr><td>x", None),
         ("<table id=T><tr><td>x", None),
         ("<!-- <table id=t> --><textarea><table id=t></textarea>", None),
@@ -71,6 +77,17 @@ def test_rows_are_read_as_a_browser_shows_them(html, rows):
         ("<dl><dt id=k>1<dd>2", "1"),
         ("<table><tr><td id=k>1<td>2", "1"),
         ("<div><span id=k>1</div>2", "1"),
+        ("<span><div id=k>1</span>2</div>3", "12"),
+        ("<b><div><span id=k>1</b>2</div>", "1"),
+        ("<b id=k>1<div>2</b>3</div>", "1"),
+        ("<h1 id=k>12<h2>x</h2>", "12"),
+        ("<a id=k>12<a>x</a>", "12"),
+        ("<button id=k>12<button>x</button>", "12"),
+        ("<h3 id=k>12</h2>tail", "12"),
+        ("<li id=k>1<ul></li>2</ul></li>3", "12"),
+        ("<template><b id=k>9</b></template><b id=k>1</b>", "1"),
+        ("<iframe><b id=k>9</b></iframe><b id=k>1</b>", "1"),
+        ("<div id=k>1<template>9</div></template>2</div>3", "12"),
         ("<input id=k value=1>2", ""),
         ("<span id=kLabel>1</span>", None),
     ],
@@ -79,6 +96,10 @@ def test_a_tile_ends_where_a_browser_ends_it(html, text):
     assert read_page(html, None, "k").get("data_avail") == text
 
 
+def test_an_inline_end_tag_does_not_cut_a_header_short():
+    assert read_page("<table id=t><thead><tr><th><b><div>Fresh</b> Appt</div>", "t", None)["headers"] == ["Fresh Appt"]
+
+
 def test_a_header_without_a_label_spoils_the_headers_but_not_the_rows():
     page = read_page("<table id=t><thead><tr><th><div>A</div><th>B<tbody><tr><td>1", "t", None)
     assert page == {"header_status": "no_header_div", "table_rows": [["1"]]}
@@ -90,7 +111,7 @@ def test_no_markup_fails(pieces):
     assert read_page("".join(pieces), "t", "k")["header_status"] in ("ok", "no_table", "no_header_div")
 
 
-@pytest.mark.parametrize("piece", ["<b>", "<b></i>", "<a b='", "<!--", "<script ", "<", "<li><p>", "9"])
+@pytest.mark.parametrize("piece", ["<b>", "<b></i>", "<a b='", "<!--", "<script ", "<", "<li><p>", "<a><div>", "9"])
 def test_pathological_markup_is_read_quickly(piece):
     started = time.perf_counter()
     read_page("<table id=t><tr><td>&#" + piece * 50_000, "t", "k")
