@@ -61,9 +61,9 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the call log and the brand lookup out of a database."""
-    options = json.loads(args.options_file.read_text()) if args.options_file else None
-    tables = (args.calls_table, args.lookup_table)
-    load_calls_from_database(spark, args.url, args.output, options, *tables, args.split_by, args.connections)
+    options, columns = (file and json.loads(file.read_text()) for file in (args.options_file, args.columns_file))
+    source = (args.calls_table, args.lookup_table, args.split_by, args.connections)
+    load_calls_from_database(spark, args.url, args.output, options, *source, columns, args.start, args.end)
 
 
 def _load_pages(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -125,6 +125,9 @@ def _parser() -> argparse.ArgumentParser:
     database.add_argument("--lookup-table", default="brand_model")
     database.add_argument("--split-by", default="call_id", help="an integer column to divide the reading by")
     database.add_argument("--connections", type=int, default=8)
+    database.add_argument("--columns-file", type=Path, help="a JSON object from the database's column names to ours")
+    database.add_argument("--start", type=date.fromisoformat, help="the first call date to load")
+    database.add_argument("--end", type=date.fromisoformat, help="the last call date to load")
 
     pages = command("load-pages", _load_pages, reads=False)
     pages.add_argument("--files", required=True, help="the folder that holds client=*/kind=*/report_date=*/*.html")

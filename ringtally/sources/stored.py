@@ -3,6 +3,7 @@
 import logging
 import secrets
 from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,13 @@ class StoredTable:
         folders = filesystem.glob(self.spark, self._folder("*") + suffix)
         return {folder.removesuffix(suffix).rpartition("=")[2] for folder in folders}
 
+    def partitions_between(self, start: date | None, end: date | None) -> set[str]:
+        """The stored dates from `start` through `end`. A missing bound is open; without either, null is included."""
+        if start is None and end is None:
+            return self.partitions()
+        dated = self.partitions() - {NULL_PARTITION}
+        return {day for day in dated if str(start or date.min) <= day <= str(end or date.max)}
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong to. Only their names are collected: dates, or a few numbers."""
         names = rows.select(F.coalesce(F.col(self.partition).cast("string"), F.lit(NULL_PARTITION)))

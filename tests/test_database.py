@@ -1,6 +1,7 @@
 """Loading over JDBC, from an embedded in-memory Derby database that needs no server."""
 
 import uuid
+from datetime import date
 from unittest.mock import patch
 
 import pytest
@@ -9,7 +10,7 @@ from ringtally.cli import main
 from ringtally.plans import landing
 from ringtally.sources.database import scan_jdbc
 from ringtally.sources.tables import read_tables
-from tests.support.tables import assert_same_rows, data_files, frame, plan, tuples
+from tests.support.tables import DAY, assert_same_rows, data_files, frame, plan, tuples
 
 
 def database(**tables) -> str:
@@ -51,19 +52,33 @@ def test_the_command_takes_its_connection_settings_from_a_file(spark, small_data
     assert [table.count() for table in read_tables(spark, output_dir, "calls", "brand_model")] == [3, 2]
 
 
-def test_the_crms_own_column_names_are_understood(spark, output_dir):
+def test_the_databases_own_column_names_can_be_mapped(spark, output_dir):
     calls = frame(spark, "calls", [{"call_id": 7, "agent": "Ana"}])
+    columns = {"CallNo": "call_id", "Caller": "agent", "CalledOn": "call_date", "Vehicle": "model", "Maker": "brand"}
     url = database(
-        history=calls.withColumnsRenamed({"call_id": "cicallinteraction_id", "agent": "CreName"}),
-        models=spark.createDataFrame([("Alto", "Suzu")], "modelname string, brandName string"),
-    )
-    calls, lookup = landing.load_calls_from_database(
-        spark, url, output_dir, calls_table="history", lookup_table="models", split_by="cicallinteraction_id"
+        history=calls.withColumnsRenamed({ours: theirs for theirs, ours in columns.items()}),
+        models=spark.createDataFrame([("Alto", "Suzu")], "Vehicle string, Maker string"),
     )
+    source = {"calls_table": "history", "lookup_table": "models", "split_by": "CallNo"}
+    calls, lookup = landing.load_calls_from_database(spark, url, output_dir, **source, columns=columns, start=DAY)
     assert tuples(calls, "call_id", "agent") == [(7, "Ana")]
     assert tuples(lookup, "model", "brand") == [("Alto", "Suzu")]
 
 
+def test_a_range_of_dates_is_selected_by_the_database_and_replaces_no_other(spark, output_dir):
+    def source(agent, days):
+        calls = [{"call_id": day, "agent": agent, "call_date": day and date(2024, 1, day)} for day in days]
+        return database(calls=frame(spark, "calls", calls), brand_model=frame(spark, "brand_model", [{}]))
+
+    landing.load_calls_from_database(spark, source("old", [None, 14, 15, 16, 17]), output_dir)
+    command = ["load-database", "--url", source("new", [None, 14, 15, 17]), "--output", output_dir]
+    with patch.object(landing, "scan_jdbc", wraps=scan_jdbc) as scan:
+        main([*command, "--start", "2024-01-15", "--end", "2024-01-16"])
+    assert "WHERE call_date >= {d '2024-01-15'}" in scan.call_args_list[0].args[2]
+    (landed,) = read_tables(spark, output_dir, "calls")
+    assert tuples(landed, "call_id", "agent") == [(None, "old"), (14, "old"), (15, "new"), (17, "old")]
+
+
 def test_a_query_is_read_in_parallel_with_filters_pushed_down(spark):
     url = database(numbers=spark.range(100))
     rows = scan_jdbc(spark, url, "(SELECT id FROM numbers WHERE id >= 10) later", split_by="id", connections=4)
