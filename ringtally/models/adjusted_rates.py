@@ -3,52 +3,29 @@
 Per client, a call's outcome is modelled as the client's contact share plus an effect each of its
 agent, its hour and its lead, fitted by ridge regression. The normal equations are solved by
 conjugate gradients with a diagonal preconditioner, which never forms a matrix. No eigenvalue lies
-below the penalty, so a residual of `penalty * tolerance` proves every effect right to `tolerance`.
+below the penalty, so a residual of `penalty * error` proves every effect right to within `error`.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtally.functions.numbers import sums
-from ringtally.models.solving import TASK_LIMIT, passes, solve_each, steps
+from ringtally.models.solving import passes
 from ringtally.operators.calls import AGENT, calls_and_contacts, having, timed_calls
 from ringtally.operators.joins import join_null_safe, join_splittable, with_group_aggregates
-from ringtally.scratch import materialize, temporary_folder
+from ringtally.scratch import alternating_folders, materialize
 from ringtally.sources.tables import read_calls
 
 _TERMS = ["agent_key", "call_hour"]
 _FACTORS = [*_TERMS, "interaction_id"]
-_RESULT = "client string, agent_key string, calls bigint, contacts bigint, adjusted_rate double"
-
-
-def _fit_in_task(cells: pd.DataFrame, penalty: float, tolerance: float = 1e-9) -> pd.DataFrame:
-    cells = cells.sort_values(_FACTORS)
-    calls, contacts = cells["calls"].to_numpy(float), cells["contacts"].to_numpy(float)
-    share = contacts.sum() / calls.sum()
-    levels = [pd.factorize(cells[factor])[0] for factor in _FACTORS]
-    offsets = np.cumsum([0, *(level.max() + 1 for level in levels)])
-    terms = np.stack([level + offset for level, offset in zip(levels, offsets)])
-
-    def per_term(values: np.ndarray) -> np.ndarray:
-        return np.concatenate([np.bincount(level, values) for level in levels])
-
-    diagonal, residual = per_term(calls) + penalty, per_term(contacts - share * calls)
-    effect, direction, energy = np.zeros_like(residual), np.zeros_like(residual), 1.0
-    for _ in steps("the adjusted contact rates"):
-        if np.square(residual).sum() <= (penalty * tolerance) ** 2:
-            break
-        energy, energy_before = (np.square(residual) / diagonal).sum(), energy
-        direction = residual / diagonal + energy / energy_before * direction
-        image = per_term(calls * direction[terms].sum(axis=0)) + penalty * direction
-        length = energy / (direction * image).sum()
-        effect, residual = effect + length * direction, residual - length * image
-    agents = cells.groupby(AGENT, as_index=False, sort=False)[["calls", "contacts"]].sum()
-    return agents.assign(adjusted_rate=share + effect[: len(agents)])
+# A rate nearer to 0 than this is only proven right to the same absolute error as this one.
+_SMALLEST_RATE = 1e-9
+
+
+def _rate() -> Column:
+    return F.when(F.col("agent_key").isNotNull(), F.col("share") + F.col("effect"))
 
 
 def _per_term(cells: DataFrame, *measures: Column, also: Sequence[str] = ()) -> DataFrame:
@@ -94,14 +71,15 @@ def _step_sizes(state: DataFrame, penalty: float, tolerance: float) -> DataFrame
     length = F.try_divide(energy, F.sum(F.col("probe") * F.col("probe_image")) - overlap)
     residual, probe_image, image = (F.avg(F.col("side") * F.col(name)) for name in ("residual", "probe_image", "image"))
     tilt = (residual - length * (probe_image + carry * image)) / penalty
-    unsettled = F.sum(F.col("residual") ** 2) > (penalty * tolerance) ** 2
+    error = tolerance * F.greatest(F.min(F.abs(_rate())), F.lit(_SMALLEST_RATE))
+    unsettled = F.sum(F.col("residual") ** 2) > (penalty * error) ** 2
     sizes = {"energy": energy, "carry": carry, "length": length, "tilt": tilt}
     until_settled = (F.when(unsettled, size).otherwise(0.0).alias(name) for name, size in sizes.items())
     return state.groupBy("client").agg(*until_settled)
 
 
-def _fit_by_joins(cells: DataFrame, penalty: float, tolerance: float = 1e-4) -> DataFrame:
-    """The same fit in about a dozen passes over the cells, however many there are.
+def _fit(cells: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+    """Fit all clients in about a dozen passes over the cells, each with one write and one check.
 
     Given the other effects, a lead's is known in closed form, so only agents and hours are unknowns.
     Raising all agents and lowering all hours changes no call, which makes that direction slow, so
@@ -109,15 +87,13 @@ def _fit_by_joins(cells: DataFrame, penalty: float, tolerance: float = 1e-4) ->
     in which one aggregation gives all scalars of a step.
     """
     probe = F.col("residual") / F.col("diagonal") + F.col("side") * F.col("tilt")
-    probed_folder, state_folder, size_folder = (temporary_folder(cells.sparkSession) for _ in range(3))
-    state = _first_state(cells, penalty)
+    state, folders = _first_state(cells, penalty), alternating_folders(cells.sparkSession)
+    state = materialize(state, next(folders))
     for _ in passes("the adjusted contact rates"):
-        probed = materialize(state.withColumn("probe", probe), probed_folder)
-        state = materialize(_with_probe_image(probed, cells, penalty), state_folder)
-        sizes = materialize(_step_sizes(state, penalty, tolerance), size_folder)
+        state = materialize(_with_probe_image(state.withColumn("probe", probe), cells, penalty), next(folders))
+        sizes = _step_sizes(state, penalty, tolerance)
         if sizes.where(F.col("energy") > 0).isEmpty():
-            rate = (F.col("share") + F.col("effect")).alias("adjusted_rate")
-            return having(state, "agent_key").select(*AGENT, "calls", "contacts", rate)
+            return having(state, "agent_key").select(*AGENT, "calls", "contacts", _rate().alias("adjusted_rate"))
         state = (
             join_splittable(state.drop(*sizes.drop("client").columns), sizes, ["client"])
             .withColumn("direction", F.col("probe") + F.col("carry") * F.col("direction"))
@@ -127,12 +103,13 @@ def _fit_by_joins(cells: DataFrame, penalty: float, tolerance: float = 1e-4) ->
         )
 
 
-def adjusted_contact_rate(calls: DataFrame, penalty: float = 5.0, task_limit: int = TASK_LIMIT) -> DataFrame:
-    """Each agent's calls, contacts and `adjusted_rate`: the client's contact share plus the agent's own effect."""
+def adjusted_contact_rate(calls: DataFrame, penalty: float = 5.0, tolerance: float = 5e-3) -> DataFrame:
+    """Each agent's calls, contacts and `adjusted_rate`: the client's contact share plus the agent's own effect.
+
+    Every rate is proven to lie within the relative `tolerance` of its exact value, and is usually much nearer.
+    """
     timed = timed_calls(having(calls, "agent", "interaction_id"))
-    cells = materialize(timed.groupBy("client", *_FACTORS).agg(*calls_and_contacts()))
-    by_joins = partial(_fit_by_joins, penalty=penalty)
-    return solve_each(cells, ["client"], lambda client: _fit_in_task(client, penalty), by_joins, _RESULT, task_limit)
+    return _fit(materialize(timed.groupBy("client", *_FACTORS).agg(*calls_and_contacts())), penalty, tolerance)
 
 
 def run_adjusted_contact_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,22 @@
 """Where leads end up: with which agent, and whether they are reached at all."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringtally.analytics.attempts import LEAD_DAY, code_transitions, coded_steps, lead_calls
 from ringtally.functions.numbers import sum_if, sums
-from ringtally.models.solving import TASK_LIMIT, solve_flows
+from ringtally.models.solving import solve_flows
 from ringtally.operators.calls import LEAD, having
 from ringtally.operators.joins import join_splittable, with_group_aggregates
 from ringtally.operators.sequences import with_neighbours
 from ringtally.scratch import materialize
+from ringtally.session import spread
 from ringtally.sources.tables import read_calls
 
 
-def agent_handoff_rank(calls: DataFrame, damping: float = 0.85, task_limit: int = TASK_LIMIT) -> DataFrame:
+def agent_handoff_rank(calls: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each agent's handoffs `given` and `received`, and their PageRank `score` among the client's agents.
 
     A handoff is a call on a lead followed by a colleague's call on it. Agents who give none pass
@@ -33,8 +36,8 @@ def agent_handoff_rank(calls: DataFrame, damping: float = 0.85, task_limit: int
     agents = ends.groupBy("client", "node").agg(*sums("given", "received"))
     givers = agents.withColumnRenamed("node", "source")
     handoffs = join_splittable(successions.where(F.col("handoffs") > 0), givers, ["client", "source"])
-    shares = handoffs.withColumn("share", damping * F.col("handoffs") / F.col("given"))
-    values = materialize(solve_flows(agents.withColumn("base", F.lit(1.0)), shares, task_limit))
+    shares = handoffs.withColumn("share", F.col("handoffs") / F.col("given"))
+    values = solve_flows(agents, shares, damping)
     return (
         with_group_aggregates(values, ["client"], F.sum("value").alias("total"))
         .join(agents, ["client", "node"])
@@ -63,33 +66,32 @@ def _misses(calls: DataFrame) -> DataFrame:
     )
 
 
-def eventual_contact_probability(calls: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
+def solve_chain(moves: pd.DataFrame) -> pd.DataFrame:
+    """One client's chances, from its `transitions` and `successes` per `from_code` and `to_code` (null at the end)."""
+    codes = moves.groupby("from_code")[["transitions", "successes"]].sum()
+    misses, onward = codes["transitions"].to_numpy(), moves.dropna(subset="to_code")
+    system = np.diag(misses.astype(float))
+    system[tuple(codes.index.get_indexer(onward[end]) for end in ("from_code", "to_code"))] -= onward["transitions"]
+    direct = codes["successes"].to_numpy() / misses
+    chances = {"direct_share": direct, "probability": np.linalg.solve(system, codes["successes"]).clip(direct, 1)}
+    return pd.DataFrame({"client": moves["client"].iloc[0], "disposition_id": codes.index, "misses": misses, **chances})
+
+
+def eventual_contact_probability(calls: DataFrame) -> DataFrame:
     """For each code of a failed call, the chance that the lead is reached next (`direct_share`) and in the end.
 
     The codes are the states of a Markov chain per client, which ends in a contact or in giving up.
+    Spark reduces the calls to counts per pair of codes, and each chain is then solved exactly. Its size
+    depends on the CRM's list of codes, not on the number of calls.
     """
     succeeded = F.col("to_code").isNull() & F.col("is_reached")
-    moves = materialize(
+    moves = (
         code_transitions(_misses(calls), "is_reached")
-        .groupBy("client", F.col("from_code").alias("node"), "to_code")
+        .groupBy("client", "from_code", "to_code")
         .agg(*sums("transitions"), sum_if(succeeded, "transitions").alias("successes"))
     )
-    codes = moves.groupBy("client", "node").agg(
-        F.sum("transitions").alias("misses"), (F.sum("successes") / F.sum("transitions")).alias("base")
-    )
-    shares = (
-        having(moves, "to_code")
-        .join(codes, ["client", "node"])
-        .withColumnsRenamed({"to_code": "source", "node": "target"})
-        .withColumn("share", F.col("transitions") / F.col("misses"))
-    )
-    return codes.join(solve_flows(codes, shares, task_limit), ["client", "node"]).select(
-        "client",
-        F.col("node").alias("disposition_id"),
-        "misses",
-        F.col("base").alias("direct_share"),
-        F.least(F.greatest("value", "base"), F.lit(1.0)).alias("probability"),
-    )
+    schema = "client string, disposition_id int, misses bigint, direct_share double, probability double"
+    return spread(moves, "client").groupBy("client").applyInPandas(solve_chain, schema)
 
 
 def run_agent_handoff_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,111 +1,49 @@
-"""Many independent systems of equations, such as one per client, of very different sizes.
-
-Nearly all are small, and solving each inside one task costs a single shuffle. A system whose
-counted rows pass `TASK_LIMIT` never goes to one task: it is solved by repeated joins instead.
-"""
+"""Solving many independent systems of equations, such as one per client, together by repeated joins."""
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringtally.scratch import alternating_folders, materialize
-from ringtally.session import spread
 
 log = logging.getLogger(__name__)
 
-TASK_LIMIT = 1_000_000
-
-_DENSE_UNKNOWNS = 1_000
-_HOPS_PER_STEP = 4
+_HOPS_PER_PASS = 12
 
 
 class NotConverged(RuntimeError):
     """An iteration did not reach its tolerance. No approximate result is passed off in its place."""
 
 
-def steps(problem: str, most: int = 100_000) -> Iterator[int]:
-    """Step numbers for a loop that returns when it has converged, and fails if it never does."""
-    yield from range(most)
-    raise NotConverged(f"{problem} did not converge in {most} steps")
-
-
-def passes(problem: str) -> Iterator[int]:
-    """Like `steps`, for a loop in which every step is a pass over a table."""
-    for number in steps(problem, most=2_000):
+def passes(problem: str, most: int = 2_000) -> Iterator[int]:
+    """Pass numbers for a loop that returns when it has converged, and fails if it never does."""
+    for number in range(most):
         log.info("%s: pass %d", problem, number + 1)
         yield number
+    raise NotConverged(f"{problem} did not converge in {most} passes")
 
 
-def solve_each(
-    rows: DataFrame,
-    keys: Sequence[str],
-    in_task: Callable[[pd.DataFrame], pd.DataFrame],
-    by_joins: Callable[[DataFrame], DataFrame],
-    schema: str,
-    task_limit: int = TASK_LIMIT,
-) -> DataFrame:
-    """Solve the system of each key: `in_task` up to `task_limit` rows, and `by_joins` beyond.
+def solve_flows(nodes: DataFrame, shares: DataFrame, damping: float, tolerance: float = 1e-9) -> DataFrame:
+    """Per client, the `value` of each `node` that equals 1 plus `damping` times its shares of the others' values.
 
-    `rows` is read more than once, so it should be cheap to compute.
+    `shares` holds `client`, `source`, `target` and `share`, and those of a source add up to at most 1, so every hop
+    shrinks the error by `damping`. The values are what a 1 at every node adds up to, and their errors are what the
+    residuals add up to. Hence the largest residual bounds every value's relative error, whatever the graph's size.
     """
-    large = rows.groupBy(*keys).count().where(F.col("count") > task_limit).select(*keys)
-    if large.isEmpty():
-        return spread(rows, *keys).groupBy(*keys).applyInPandas(in_task, schema)
-    large = materialize(large)
-    solved = spread(rows.join(large, list(keys), "anti"), *keys).groupBy(*keys).applyInPandas(in_task, schema)
-    return solved.unionByName(by_joins(materialize(rows.join(large, list(keys), "semi"))))
-
-
-def _flows_in_task(flows: pd.DataFrame) -> pd.DataFrame:
-    flows = flows.sort_values(["target", "source", "is_base"])
-    target, nodes = pd.factorize(flows["target"])
-    source = nodes.get_indexer(flows["source"])
-    amount, is_base = flows["amount"].to_numpy(), flows["is_base"].to_numpy()
-    base, share = np.bincount(target, amount * is_base), amount * ~is_base
-    if len(nodes) <= _DENSE_UNKNOWNS:
-        system = np.identity(len(nodes))
-        np.subtract.at(system, (target, source), share)
-        values = np.linalg.solve(system, base)
-    else:
-        values = base
-        for _ in steps("a flow"):
-            values, before = base + np.bincount(target, share * values[source]), values
-            if np.allclose(values, before, rtol=1e-13, atol=0):
-                break
-    return pd.DataFrame({"client": flows["client"].iloc[0], "node": nodes, "value": values})
-
-
-def _flows_by_joins(flows: DataFrame, tolerance: float = 1e-9) -> DataFrame:
-    def hop(values: DataFrame) -> DataFrame:
-        inflow = F.col("amount") * F.when(F.col("is_base"), 1).otherwise(F.col("value"))
-        sources = values.select("client", F.col("node").alias("source"), "value")
-        arriving = flows.join(sources, ["client", "source"])
-        return arriving.groupBy("client", F.col("target").alias("node")).agg(F.sum(inflow).alias("value"))
-
+    passed_on = shares.select("client", "source", "target", damping * F.col("share"))
+    # A share of 0 in itself keeps a node that receives nothing, and shows every node its value before a hop.
+    own = nodes.select("client", "node", "node", F.lit(0.0))
+    flows = materialize(passed_on.union(own).toDF("client", "node", "target", "share"))
+    inflow = (1 + F.sum(F.col("share") * F.col("value"))).alias("value")
+    before = F.max(F.when(F.col("node") == F.col("target"), F.col("value"))).alias("before")
+    values = flows.select("client", "node").distinct().withColumn("value", F.lit(1 / (1 - damping)))
     folders = alternating_folders(flows.sparkSession)
-    values = flows.where("is_base").select("client", F.col("target").alias("node"), F.col("amount").alias("value"))
     for _ in passes("a flow"):
-        before = values.withColumnRenamed("value", "before")
-        for _ in range(_HOPS_PER_STEP):
-            values = hop(values)
+        for _ in range(_HOPS_PER_PASS):
+            values = values.join(flows, ["client", "node"]).groupBy("client", "target").agg(inflow, before)
+            values = values.withColumnRenamed("target", "node")
         values = materialize(values, next(folders))
-        moved = F.col("value") - F.col("before") > tolerance * F.col("value")
-        if values.join(before, ["client", "node"]).where(moved).isEmpty():
-            return values
-
-
-def solve_flows(bases: DataFrame, shares: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
-    """Per client, the `value` of each `node` that equals its base plus its shares of the other nodes' values.
-
-    `bases` holds `client`, `node` and `base` for every node, and `shares` holds `client`, `source`,
-    `target` and `share`. Neither is negative, and what goes round a cycle must come back smaller.
-    """
-    passed_on = shares.select("client", "source", "target", "share", F.lit(False))
-    own = bases.select("client", "node", "node", "base", F.lit(True))
-    flows = passed_on.union(own).toDF("client", "source", "target", "amount", "is_base")
-    schema = f"client string, node {bases.schema['node'].dataType.simpleString()}, value double"
-    return solve_each(materialize(flows), ["client"], _flows_in_task, _flows_by_joins, schema, task_limit)
+        if values.where(F.abs(F.col("value") - F.col("before")) > tolerance).isEmpty():
+            return values.drop("before")

@@ -12,13 +12,12 @@ to about seven digits from a few dozen points, so the work is linear in the size
 """
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringtally.analytics.bookings import booked_rows
 from ringtally.functions.numbers import logistic
-from ringtally.models.solving import TASK_LIMIT, passes, solve_each, steps
+from ringtally.models.solving import passes
 from ringtally.operators.joins import with_group_aggregates
 from ringtally.operators.ranking import value_ranks
 from ringtally.operators.scraped import DASHBOARD
@@ -28,12 +27,9 @@ from ringtally.sources.tables import read_scraped
 ANCHOR_WEIGHT = 4.0
 
 _PLAYER = [*DASHBOARD, "agent_key"]
-_RESULT = "client string, kind string, agent_key string, reports bigint, strength double"
 _LOG_STEP = 0.55
 # Two players who only meet each other would overshoot in turn if both took full steps.
 _DAMPING = 0.8
-# Every entry is widened to a few dozen points, so fewer fit into one task than of other systems.
-_ENTRY_LIMIT = TASK_LIMIT // 5
 
 
 def _times(lowest_rating: float, highest_rating: float) -> np.ndarray:
@@ -41,71 +37,52 @@ def _times(lowest_rating: float, highest_rating: float) -> np.ndarray:
     return np.exp(_LOG_STEP * np.arange((-highest_rating - 18) // _LOG_STEP, (4 - lowest_rating) // _LOG_STEP))
 
 
-def _rate_in_task(entries: pd.DataFrame, *, tolerance: float = 1e-7) -> pd.DataFrame:
-    entries = entries.sort_values(["report_id", "agent_key"])
-    player, names = pd.factorize(entries["agent_key"])
-    _, run_starts, run = np.unique(entries["report_id"], return_index=True, return_inverse=True)
-    weight = entries["weight"].to_numpy()
-    played = np.bincount(player, weight > 0) + ANCHOR_WEIGHT
-    won = np.bincount(player, entries["score"]) + ANCHOR_WEIGHT / 2
-    rating = np.zeros(len(names))
-    for _ in steps("the strength ratings"):
-        rate = np.outer(np.exp(rating), _times(rating.min(), rating.max()))
-        curve = np.exp(-rate)
-        field = np.add.reduceat(curve[player], run_starts)
-        against_field = _LOG_STEP * np.einsum("ij,ij->i", (rate * curve)[player], field[run]) - 0.5
-        expected = np.bincount(player, weight * against_field) + ANCHOR_WEIGHT / (1 + np.exp(-rating))
-        moved = rating + _DAMPING * np.log(won / expected * (played - expected) / (played - won))
-        anchor = 1 / (1 + np.exp(-moved))
-        moved += np.clip((0.5 - anchor).sum() / (anchor * (1 - anchor)).sum(), -1, 1)
-        rating, change = moved, np.abs(moved - rating)
-        if (change * played).max() <= tolerance * ANCHOR_WEIGHT:
-            break
-    ratings = pd.DataFrame({"agent_key": names, "reports": np.bincount(player), "strength": np.exp(rating)})
-    return ratings.assign(**entries[DASHBOARD].iloc[0])
-
-
 def _expected_scores(entries: DataFrame, players: DataFrame, times: np.ndarray) -> DataFrame:
     rated = entries.join(players.select(*_PLAYER, F.exp("rating").alias("strength")), _PLAYER)
-    rates = [F.col("strength") * float(time) for time in times]
-    curves = F.array(*(F.sum(F.exp(-rate)) for rate in rates)).alias("field")
-    terms = F.zip_with(F.array(*rates), "field", lambda rate, field: rate * F.exp(-rate) * field)
-    against_field = _LOG_STEP * F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) - 0.5
-    scores = with_group_aggregates(rated, ["report_id"], curves).groupBy(*_PLAYER)
+    points = rated.withColumn("time", F.explode(F.lit(times))).withColumn("rate", F.col("strength") * F.col("time"))
+    curve = F.exp(-F.col("rate"))
+    # The field includes the player, who scores a half against themselves.
+    against_field = _LOG_STEP * F.col("rate") * curve * F.col("field") - 0.5 / len(times)
+    scores = with_group_aggregates(points, ["report_id", "time"], F.sum(curve).alias("field")).groupBy(*_PLAYER)
     return scores.agg(F.sum(F.col("weight") * against_field).alias("expected"))
 
 
-def _rate_by_joins(entries: DataFrame, tolerance: float = 5e-4) -> DataFrame:
+def _rate(entries: DataFrame, tolerance: float) -> DataFrame:
+    """Rate all dashboards together, with one write and one check per pass.
+
+    Games only pull ratings towards each other, so to first order no rating is further from its solution than the
+    largest gap between two scores, measured in the anchor's pull on that player.
+    """
     players = entries.groupBy(*_PLAYER).agg(
         F.count("*").alias("reports"),
         (F.count_if(F.col("weight") > 0) + ANCHOR_WEIGHT).alias("played"),
         (F.sum("score") + ANCHOR_WEIGHT / 2).alias("won"),
         F.lit(0.0).alias("rating"),
     )
-    won, played, anchor = F.col("won"), F.col("played"), logistic(F.col("moved"))
-    expected = F.col("expected") + ANCHOR_WEIGHT * logistic(F.col("rating"))
-    moved = F.col("rating") + _DAMPING * F.log(won / expected * (played - expected) / (played - won))
+    won, played, chance, anchor = F.col("won"), F.col("played"), logistic(F.col("rating")), logistic(F.col("moved"))
+    expected = F.col("expected") + ANCHOR_WEIGHT * chance
+    step = {
+        "moved": F.col("rating") + _DAMPING * F.log(won / expected * (played - expected) / (played - won)),
+        "error": F.abs(won - expected) / (ANCHOR_WEIGHT * chance * (1 - chance)),
+    }
     shift = F.greatest(F.least(F.sum(0.5 - anchor) / F.sum(anchor * (1 - anchor)), F.lit(1.0)), F.lit(-1.0))
-    rating = F.col("moved") + F.col("shift")
     folders, lowest, highest = alternating_folders(entries.sparkSession), 0.0, 0.0
     for _ in passes("the strength ratings"):
-        scored = players.join(_expected_scores(entries, players, _times(lowest, highest)), _PLAYER)
-        stepped = materialize(scored.withColumn("moved", moved).drop("expected"), next(folders))
-        players = (
-            with_group_aggregates(stepped, DASHBOARD, shift.alias("shift"))
-            .withColumns({"change": F.abs(rating - F.col("rating")) * played, "rating": rating})
-            .drop("shift")
-        )
-        lowest, highest, change = players.agg(F.min("rating"), F.max("rating"), F.max("change")).first()
-        if change <= tolerance * ANCHOR_WEIGHT:
-            return players.select(*_PLAYER, "reports", F.exp("rating").alias("strength"))
-
-
-def agent_strength_ratings(runs: DataFrame, rows: DataFrame, task_limit: int = _ENTRY_LIMIT) -> DataFrame:
+        scored = players.join(_expected_scores(entries, players, _times(lowest - 1, highest + 1)), _PLAYER)
+        stepped = materialize(scored.withColumns(step).drop("expected"), next(folders))
+        lowest, highest, error = stepped.agg(F.min("moved"), F.max("moved"), F.max("error")).first()
+        if (error or 0) <= tolerance:
+            return stepped.select(*_PLAYER, "reports", F.exp("rating").alias("strength"))
+        shifted = with_group_aggregates(stepped, DASHBOARD, shift.alias("shift"))
+        players = shifted.withColumn("rating", F.col("moved") + F.col("shift")).drop("shift")
+
+
+def agent_strength_ratings(runs: DataFrame, rows: DataFrame, tolerance: float = 2e-3) -> DataFrame:
     """Each agent's number of `reports` and `strength`, at which their expected score equals their actual one.
 
     Each step moves a rating by the difference between those two scores in log-odds, and then moves
-    all of a dashboard's ratings together until they balance against the anchor.
+    all of a dashboard's ratings together until they balance against the anchor. `tolerance` is the
+    relative error allowed in a strength.
     """
     bookings = F.sum(F.col("fresh_bookings").cast("decimal(28, 0)")).alias("bookings")
     results = materialize(booked_rows(runs, rows).groupBy("report_id", *_PLAYER).agg(bookings))
@@ -116,7 +93,7 @@ def agent_strength_ratings(runs: DataFrame, rows: DataFrame, task_limit: int = _
         .withColumn("score", F.col("weight") * (field - F.col("rank") - (F.col("holders") - 1) / 2))
     )
     entries = results.join(places, ["report_id", "bookings"]).select("report_id", *_PLAYER, "weight", "score")
-    return solve_each(materialize(entries), DASHBOARD, _rate_in_task, _rate_by_joins, _RESULT, task_limit)
+    return _rate(materialize(entries), tolerance)
 
 
 def run_agent_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Models that have one exact solution, against dense brute-force versions, both within a task and by joins."""
+"""Models that have one exact solution, against dense brute-force versions."""
 
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -90,16 +90,9 @@ MODELS = {
 }
 
 
-@pytest.mark.parametrize("model", MODELS)
-def test_solution_within_a_task(spark, data_dir, model):
-    solve, tables, brute_force = MODELS[model]
-    tolerance = 1e-5 if model == "strength" else 1e-7
-    assert_same_rows(solve(*read_tables(spark, data_dir, *tables)), list(brute_force(data_dir)), tolerance)
-
-
 @pytest.fixture(scope="module")
 def uneven_dir(tmp_path_factory):
-    """Two clients with systems of over ten rows, and one with a smaller system."""
+    """Three clients with systems of different sizes."""
     random, clients = Random(3), ["Large"] * 60 + ["Medium"] * 40 + ["Small"] * 3
     calls = [
         {"client": client, "agent": random.choice("abcd"), "interaction_id": random.randrange(14)}
@@ -123,28 +116,57 @@ def uneven_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def solved_by_joins(spark, uneven_dir):
+def solved(spark, data_dir):
     with ThreadPoolExecutor(len(MODELS)) as pool:
         yield {
-            model: pool.submit(solve, *read_tables(spark, uneven_dir, *tables), task_limit=10)
+            model: pool.submit(solve, *read_tables(spark, data_dir, *tables))
             for model, (solve, tables, _) in MODELS.items()
         }
 
 
 @pytest.mark.parametrize("model", MODELS)
-def test_solution_by_joins_for_systems_beyond_the_task_limit(solved_by_joins, uneven_dir, model):
+def test_solution_equals_brute_force(solved, data_dir, model):
     *_, brute_force = MODELS[model]
     tolerance = 2e-3 if model in ("strength", "adjusted rates") else 1e-7
-    assert_same_rows(solved_by_joins[model].result(), list(brute_force(uneven_dir)), tolerance)
+    assert_same_rows(solved[model].result(), list(brute_force(data_dir)), tolerance)
 
 
-def test_a_flow_with_many_nodes_is_solved_without_a_matrix(spark):
-    ring = spark.range(1_500).selectExpr("'North' AS client", "id AS node", "id AS source", "(id + 1) % 1500 AS target")
-    bases, shares = ring.selectExpr("*", "double(node = 0) AS base"), ring.selectExpr("*", "0.5D AS share")
-    values = solving.solve_flows(bases, shares).where("node < 20")
-    assert_same_rows(values, [{"client": "North", "node": node, "value": 0.5**node} for node in range(20)])
+@pytest.mark.parametrize(("model", "tolerance"), [("adjusted rates", 1e-7), ("strength", 1e-5)])
+def test_a_tighter_tolerance_is_met_too(spark, uneven_dir, model, tolerance):
+    solve, tables, brute_force = MODELS[model]
+    solution = solve(*read_tables(spark, uneven_dir, *tables), tolerance=tolerance / 2)
+    assert_same_rows(solution, list(brute_force(uneven_dir)), tolerance)
+
+
+def test_rates_under_one_percent_are_as_exact_as_others(spark, tmp_path):
+    random = Random(5)
+    calls = [
+        {"agent": random.choice("abcdef"), "interaction_id": random.randrange(300)}
+        | {"call_time": f"{random.randrange(9, 17)}:0:0", "primary_disposition": "Contacts" * (number < 4)}
+        for number in range(4_000)
+    ]
+    data_dir = write_tables(tmp_path, calls=calls)
+    rates = adjusted_contact_rate(*read_tables(spark, data_dir, "calls"))
+    assert_same_rows(rates, list(adjusted_rates(data_dir)), 2e-3)
+
+
+def test_a_long_chain_with_a_code_that_nearly_always_follows_itself_is_exact(spark, tmp_path):
+    codes = [*range(1, 1_001), *[0] * 10_000, None]
+    calls = [
+        {"interaction_id": 1, "call_time": f"{at // 3_600}:{at // 60 % 60}:{at % 60}", "disposition_id": code}
+        | {"primary_disposition": "Contacts" * (code is None)}
+        for at, code in enumerate(codes)
+    ]
+    chances = eventual_contact_probability(*read_tables(spark, write_tables(tmp_path, calls=calls), "calls"))
+    assert [row.probability for row in chances.collect()] == pytest.approx([1.0] * 1_001)
 
 
 def test_an_iteration_that_does_not_converge_fails():
     with pytest.raises(solving.NotConverged):
-        list(solving.steps("a test", most=3))
+        list(solving.passes("a test", most=3))
+
+
+def test_a_flow_with_many_nodes_is_solved_without_a_matrix(spark):
+    line = spark.range(1_500).selectExpr("'North' AS client", "id AS node", "id AS source", "id + 1 AS target")
+    values = solving.solve_flows(line, line.where("target < 1500").selectExpr("*", "1D AS share"), damping=0.5)
+    assert_same_rows(values, [{"client": "North", "node": node, "value": 2 - 0.5**node} for node in range(1_500)], 1e-8)
