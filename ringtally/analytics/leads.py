@@ -1,5 +1,7 @@
 """What becomes of assigned leads: whether they are called, how long they wait, and who gets them next."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +41,14 @@ def lead_coverage(interactions: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
+def open_leads(interactions: DataFrame, calls: DataFrame, day: date | None) -> DataFrame:
+    """The leads that the backlog of one day counts: assigned by then, not overdue and not yet reached."""
+    day = F.lit(day).cast("date")
+    reached = dated_calls(having(calls, "interaction_id")).where(F.col("is_contact") & (F.col("call_date") <= day))
+    is_current = (F.col("assigned_at").cast("date") <= day) & (F.coalesce("due_date", day) >= day)
+    return interactions.where(is_current).join(reached.select(*LEAD).distinct(), LEAD, "anti")
+
+
 def lead_backlog_daily(interactions: DataFrame, calls: DataFrame) -> DataFrame:
     """For each of a client's calling days, the leads that were assigned, not overdue and not yet reached.
 

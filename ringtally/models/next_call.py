@@ -1,19 +1,25 @@
 """When to ring a waiting lead next, and who should, by the model of the chance that a call gets through."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringtally.functions.outcomes import is_contact
+from ringtally.analytics.leads import open_leads
+from ringtally.functions.numbers import divide_whole
 from ringtally.models.effects import Level, apply_effects, saved_effects
 from ringtally.models.propensity import LEAD_LEVEL, SLOT_LEVELS, chance, fit_log_odds, training_calls, weekly_slots
-from ringtally.operators.calls import AGENT, LEAD, having
+from ringtally.operators.calls import AGENT, LEAD, filter_report_date
 from ringtally.operators.joins import join_splittable, with_group_aggregates
+from ringtally.operators.sequences import number_rows, running_totals
 from ringtally.scratch import materialize, new_folder
 from ringtally.sources.tables import read_tables
 
 WEEKLY_LEVELS = (*SLOT_LEVELS, Level("client_weekday", ["client", "weekday"], 2_000))
 LEAD_HOUR_LEVEL = Level("lead_hour", [*LEAD, "call_hour"], 30)
 
+_PAGE_SEATS = 32
+
 
 def _staffed(slots: DataFrame, recent_days: int) -> DataFrame:
     """The hours of the week that named agents have worked within their client's last `recent_days`."""
@@ -22,23 +28,45 @@ def _staffed(slots: DataFrame, recent_days: int) -> DataFrame:
     return dated.where(F.datediff("latest", "last_worked") < recent_days)
 
 
-def _with_best_slot(leads: DataFrame, offered: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Add a struct with the lead's best slot among those offered under its `keys`.
+def _for_lead(slot: Column) -> Column:
+    """A slot with the score that it has for the row's lead."""
+    own_hour = F.coalesce(F.try_element_at("by_hour", slot["call_hour"]), F.lit(0.0))
+    return slot.withField("score", slot["score"] + F.col("score") + own_hour)
+
+
+def _with_owners_best(leads: DataFrame, offered: DataFrame) -> DataFrame:
+    """Add the struct `own`: the best slot of the lead's own agent.
 
     A lead's own history bears only on the hour, so the best slot of each hour is an exact shortlist.
-    That history is all misses, so nothing below the best hour that it has yet to try can win.
     """
-    best = F.max(F.struct("score", "calls", "agent_key", "weekday", "call_hour")).alias("best")
-    best_first = F.sort_array(F.collect_list("best"), asc=False).alias(name)
-    shortlists = offered.groupBy(*keys, "call_hour").agg(best).groupBy(*keys).agg(best_first)
+    best = F.max(F.struct("score", "calls", "weekday", "call_hour")).alias("best")
+    shortlists = offered.groupBy(*AGENT, "call_hour").agg(best).groupBy(*AGENT).agg(F.collect_list("best").alias("own"))
+    with_shortlist = join_splittable(leads, shortlists, AGENT, "left")
+    return with_shortlist.withColumn("own", F.array_max(F.transform("own", _for_lead)))
 
-    def for_lead(slot: Column) -> Column:
-        own_hour = F.coalesce(F.try_element_at("by_hour", slot["call_hour"]), F.lit(0.0))
-        return slot.withField("score", slot["score"] + F.col("score") + own_hour)
 
-    contenders = F.slice(name, 1, F.greatest(F.size("by_hour"), F.lit(0)) + 1)
-    with_shortlist = join_splittable(leads, shortlists, keys, "left")
-    return with_shortlist.withColumn(name, F.array_max(F.transform(contenders, for_lead)))
+def _with_booking(leads: DataFrame, offered: DataFrame) -> DataFrame:
+    """Add the struct `booked`. A client's leads, soonest due first, take the seats of its slots, best first.
+
+    Both are numbered, so that lead n has seat n. They meet in pages of seats, however large a client or a slot is.
+    """
+    due = F.coalesce("due_date", F.lit(date.max))
+    # Leads that are due on the same day go by lot, which spreads them over many blocks.
+    queue = number_rows(leads, ["client"], F.struct(due, F.hash("interaction_id") % 64), ["interaction_id"], "seat")
+    best_first = [F.desc("score"), "agent_key", "weekday", "call_hour"]
+    seated = running_totals(offered, ["client"], F.floor(F.col("score") * -100), best_first, F.col("capacity"), "last")
+    first, last = F.col("last") - F.col("capacity") + 1, F.col("last")
+    pages = seated.select(
+        F.col("client").alias("slot_client"),
+        F.explode(F.sequence(divide_whole(first, _PAGE_SEATS), divide_whole(last, _PAGE_SEATS))).alias("page"),
+        F.struct("score", "agent_key", "weekday", "call_hour", "capacity", first.alias("first"), last).alias("booked"),
+    )
+    has_seat = [
+        F.col("client") == F.col("slot_client"),
+        divide_whole(F.col("seat"), _PAGE_SEATS) == F.col("page"),
+        F.col("seat").between(F.col("booked.first"), F.col("booked.last")),
+    ]
+    return queue.join(pages, has_seat, "left").withColumn("booked", _for_lead(F.col("booked")))
 
 
 def _described(slot: str, prefix: str = "") -> list[Column]:
@@ -46,20 +74,27 @@ def _described(slot: str, prefix: str = "") -> list[Column]:
     return [*(F.col(f"{slot}.{name}").alias(f"{prefix}{name}") for name in ("weekday", "call_hour")), probability]
 
 
-def next_call_slot(calls: DataFrame, interactions: DataFrame, model_dir: str, recent_days: int = 14) -> DataFrame:
-    """For every lead that was never reached, the agent, weekday (Monday is 1) and hour with the best chance.
+def next_call_slot(
+    calls: DataFrame, interactions: DataFrame, model_dir: str, as_of: date | None = None, recent_days: int = 14
+) -> DataFrame:
+    """A week's plan: an agent, weekday (Monday is 1) and hour for every lead that is open on the day `as_of`.
+
+    That day defaults to the last of the log. Only hours that an agent has lately worked are offered, each up to its
+    `capacity`: the calls that the agent usually makes in it. The likeliest hours fill first, with the leads that are
+    due first. `status` is 'booked', or says why a lead has no slot: 'no_capacity' or 'no_staff'.
 
-    Only hours that the agent has lately worked are offered, but their capacity is not considered.
-    The best slot of the lead's own agent stands beside it, to show whether a handover is worth it.
-    Where there is no slot to offer, the columns are null.
+    The best slot of the lead's own agent stands beside it, unbooked, to show whether the handover is worth it.
     """
-    slots = weekly_slots(calls)
+    as_of = as_of or calls.agg(F.max("call_date")).first()[0]
+    as_of = as_of or interactions.agg(F.max("assigned_at").cast("date")).first()[0]
+    calls = filter_report_date(calls, end=as_of)
+    capacity = divide_whole(F.count("*"), F.count_distinct("call_date")).alias("capacity")
+    slots = weekly_slots(calls, F.max("call_date").alias("last_worked"), capacity)
     fit_log_odds(slots, WEEKLY_LEVELS, model_dir)
     offered = materialize(apply_effects(_staffed(slots, recent_days), WEEKLY_LEVELS, model_dir))
 
-    reached = having(calls, "interaction_id").where(is_contact()).select(*LEAD).distinct()
-    leads = interactions.select(*LEAD, "due_date", F.lower("agent").alias("agent_key"))
-    waiting = materialize(leads.join(reached, LEAD, "anti"))
+    waiting = open_leads(interactions, calls, as_of).select(*LEAD, "due_date", F.lower("agent").alias("agent_key"))
+    waiting = materialize(waiting)
     misses = apply_effects(join_splittable(training_calls(calls), waiting, LEAD, "semi"), WEEKLY_LEVELS, model_dir)
     misses = materialize(misses.select(*LEAD_HOUR_LEVEL.keys, "calls", "contacts", "score"))
     fit_log_odds(misses, [LEAD_LEVEL, LEAD_HOUR_LEVEL], model_dir)
@@ -67,9 +102,13 @@ def next_call_slot(calls: DataFrame, interactions: DataFrame, model_dir: str, re
     by_hour = F.map_from_entries(F.collect_list(F.struct("call_hour", "effect"))).alias("by_hour")
     hour_effects = saved_effects(misses, LEAD_HOUR_LEVEL, model_dir).groupBy(*LEAD).agg(by_hour)
     leads = apply_effects(waiting, [LEAD_LEVEL], model_dir).join(hour_effects, LEAD, "left")
-    leads = _with_best_slot(_with_best_slot(leads, offered, AGENT, "own"), offered, ["client"], "team")
+    staffed = offered.select("client", F.lit(True).alias("is_staffed")).distinct()
+    leads = join_splittable(_with_owners_best(_with_booking(leads, offered), offered), staffed, ["client"], "left")
+    reason = F.when(F.col("is_staffed"), "no_capacity").otherwise("no_staff")
+    status = F.when(F.col("booked").isNotNull(), "booked").otherwise(reason)
+    booking = [status.alias("status"), "booked.agent_key", *_described("booked"), "booked.capacity"]
     owner = [F.col("agent_key").alias("owner_key"), *_described("own", "owner_")]
-    return leads.select(*LEAD, "due_date", "team.agent_key", *_described("team"), *owner)
+    return leads.select(*LEAD, "due_date", *booking, *owner)
 
 
 def run_next_call_slot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -53,10 +53,10 @@ def training_calls(calls: DataFrame) -> DataFrame:
     )
 
 
-def weekly_slots(calls: DataFrame) -> DataFrame:
+def weekly_slots(calls: DataFrame, *further: Column) -> DataFrame:
     """Each agent's totals per hour of the week. All levels but those of leads are fitted on these few rows."""
     slots = training_calls(calls).groupBy(*AGENT, "weekday", "call_hour")
-    return materialize(slots.agg(*calls_and_contacts(), F.max("call_date").alias("last_worked")))
+    return materialize(slots.agg(*calls_and_contacts(), *further))
 
 
 def train_contact_model(calls: DataFrame, model_dir: str) -> None:

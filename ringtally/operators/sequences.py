@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[Column | str], name: str
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[Column | str], amount: Column, name: str
 ) -> DataFrame:
-    """Add each row's place within its key, from 1, like `row_number`."""
+    """Add the sum of `amount` over each row and all before it within its key."""
     in_block = Window.partitionBy(*keys, "_block")
+    so_far = in_block.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     heads_block = F.col("_place") == 1
     earlier_heads = (
         Window.partitionBy(*keys, F.when(~heads_block, F.col("_block")))
@@ -25,13 +26,21 @@ def number_rows(
     )
     return (
         rows.withColumn("_block", block)
-        .withColumns({"_place": F.row_number().over(in_block.orderBy(*order)), "_size": F.count("*").over(in_block)})
+        .withColumns({"_place": F.row_number().over(so_far), name: F.sum(amount).over(so_far)})
+        .withColumn("_size", F.sum(amount).over(in_block))
         .withColumn("_before", F.when(heads_block, F.sum("_size").over(earlier_heads)))
-        .withColumn(name, F.col("_place") + F.coalesce(F.max("_before").over(in_block), F.lit(0)))
+        .withColumn(name, F.col(name) + F.coalesce(F.max("_before").over(in_block), F.lit(0)))
         .drop("_block", "_place", "_size", "_before")
     )
 
 
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """Add each row's place within its key, from 1, like `row_number`."""
+    return running_totals(rows, keys, block, order, F.lit(1), name)
+
+
 def with_neighbours(
     rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str], values: Sequence[str]
 ) -> DataFrame:

@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringtally.models import forecast, next_call, propensity, segments, targets
-from ringtally.operators.calls import timed_calls
+from ringtally.operators.calls import AGENT, timed_calls
 from ringtally.sources.tables import read_calls, read_scraped, read_tables
-from tests.support.tables import assert_same_rows, frame, records, sql_rows, tuples
+from tests.support.tables import DAY, EVENING, assert_same_rows, frame, grouped, records, sql_rows, tuples
 
 CUTOFF = date(2024, 2, 5)
 
@@ -68,19 +68,37 @@ def test_next_call_slot_finds_the_planted_best_slot(spark, output_dir):
     ]
     calls += [{"agent": "Ana", "call_date": tuesday, "call_time": "9:0:0", "interaction_id": 2}] * 6
     leads = [{"interaction_id": lead, "agent": "ANA"} for lead in (1, 2, 9)] + [{"interaction_id": 3, "client": "New"}]
+    leads = [lead | {"assigned_at": EVENING} for lead in leads]
     slots = next_call.next_call_slot(frame(spark, "calls", calls), frame(spark, "interactions", leads), output_dir)
     fresh, tried, unstaffed = records(slots.orderBy("interaction_id"))
     assert [fresh[name] for name in ("agent_key", "weekday", "call_hour", "owner_call_hour")] == ["bo", 2, 17, 17]
     assert fresh["probability"] > fresh["owner_probability"]
     assert fresh["probability"] > tried["probability"]
     assert unstaffed["agent_key"] is unstaffed["probability"] is None
+    assert unstaffed["status"] == "no_staff"
 
 
-def test_next_call_slot_covers_exactly_the_leads_never_reached(spark, awkward_dir):
+def test_next_call_slot_covers_exactly_the_open_leads_within_capacity(spark, awkward_dir):
     waiting = """SELECT client, interaction_id FROM interactions
-                 ANTI JOIN (FROM keyed WHERE is_contact) USING (client, interaction_id)"""
-    slots = next_call.run_next_call_slot(spark, awkward_dir).dropna(subset="probability")
-    assert_same_rows(slots.select("client", "interaction_id"), sql_rows(awkward_dir, waiting))
+                 ANTI JOIN (FROM keyed WHERE is_contact AND call_date NOT NULL) USING (client, interaction_id),
+                 (SELECT max(call_date) AS today FROM calls)
+                 WHERE assigned_at::DATE <= today AND coalesce(due_date >= today, true)"""
+    volumes = """SELECT client, agent_key, isodow(call_date) AS weekday, call_hour, count(*) / count(DISTINCT call_date)
+                 FROM timed GROUP BY ALL"""
+    slots = next_call.run_next_call_slot(spark, awkward_dir).toArrow()
+    assert_same_rows(slots.select(["client", "interaction_id"]), sql_rows(awkward_dir, waiting))
+    usual = {tuple(slot): calls for *slot, calls in map(dict.values, sql_rows(awkward_dir, volumes))}
+    booked = grouped([row for row in records(slots) if row["status"] == "booked"], *AGENT, "weekday", "call_hour")
+    assert booked and all(len(leads) <= usual[slot] for slot, leads in booked.items())
+
+
+def test_the_best_slots_go_to_the_leads_due_first_and_the_rest_get_a_reason(spark, output_dir):
+    calls = [{"agent": "Ana", "call_time": "9:0:0"}] * 30
+    calls += [{"agent": "Ana", "call_time": "17:0:0", "primary_disposition": "Contacts"}] * 50
+    leads = [{"interaction_id": n, "assigned_at": EVENING, "due_date": DAY + timedelta(n)} for n in range(-5, 90)]
+    slots = next_call.next_call_slot(frame(spark, "calls", calls), frame(spark, "interactions", leads), output_dir)
+    expected = [("booked", 17)] * 50 + [("booked", 9)] * 30 + [("no_capacity", None)] * 10
+    assert tuples(slots, "interaction_id", "status", "call_hour") == [(n, *slot) for n, slot in enumerate(expected)]
 
 
 def test_recommended_agents_and_hours_do_better_in_the_following_week(spark, sample_dir, output_dir):
@@ -145,6 +163,18 @@ def test_every_later_row_gets_the_same_target_on_every_run(spark, awkward_dir, t
     assert_same_rows(targets.expected_bookings(runs, rows.repartition(5), CUTOFF, str(tmp_path / "second")), scored)
 
 
+def test_targets_are_set_without_seeing_the_bookings_they_are_for(spark, tmp_path):
+    def target(later_bookings):
+        days, headers = [CUTOFF - timedelta(1), CUTOFF], ["creName", "Contacts", "Fresh Appt"]
+        runs = [{"report_id": number, "report_date": day, "headers": headers} for number, day in enumerate(days)]
+        cells = [["Ana", "40", "4"], ["Ana", "40", str(later_bookings)]]
+        rows = [{"report_id": number, "row_pos": 0, "cells": shown} for number, shown in enumerate(cells)]
+        scraped = frame(spark, "scraped_reports", runs), frame(spark, "scraped_rows", rows)
+        return targets.expected_bookings(*scraped, CUTOFF, f"{tmp_path}/{later_bookings}").first().expected_bookings
+
+    assert target(0) == target(40) == pytest.approx(4)
+
+
 def test_segments_are_tight_and_repeatable(spark, sample_dir):
     calls = read_calls(spark, sample_dir)
     result = segments.agent_segments(calls)
