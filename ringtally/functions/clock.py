@@ -36,6 +36,14 @@ def format_clock_12h(second: Column) -> Column:
     return F.concat(hours, F.lit(":"), minutes, F.when(second < DAY // 2, " AM").otherwise(" PM"))
 
 
+def format_clock_24h(second: Column) -> Column:
+    """Seconds since midnight as HH:MM:SS."""
+    hours, minutes, seconds = (
+        F.lpad(part.cast("string"), 2, "0") for part in (hour_of(second), divide_whole(second % HOUR, 60), second % 60)
+    )
+    return F.concat(hours, F.lit(":"), minutes, F.lit(":"), seconds)
+
+
 def moment_of(day: Column, second: Column) -> Column:
     """A date and a time of day as wall-clock seconds since 1970, which are cheap to order and subtract."""
     return F.unix_date(day).cast("long") * DAY + second

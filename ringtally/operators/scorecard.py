@@ -7,15 +7,14 @@ order, so the batch job and the live stream share one definition of them.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringtally.functions.clock import format_clock_12h, parse_clock_time
-from ringtally.functions.numbers import divide_whole, percent_half_up, percent_label, sums
+from ringtally.functions.clock import format_clock_12h, format_clock_24h, parse_clock_time
+from ringtally.functions.numbers import percent_half_up, percent_label, sums
 from ringtally.functions.outcomes import NOT_REACHED_CODES, flag_reached, is_initiated
 from ringtally.operators.brands import attach_brand
 from ringtally.operators.calls import AGENT_DAY, CLIENT_DAY, dated_calls, filter_report_date, having
-from ringtally.operators.sequences import number_rows
 from ringtally.sources.tables import CALL_DETAILS, require_columns
 
 SCORECARD_SCHEMA = (
@@ -37,7 +36,7 @@ SCORECARD_LABELS = {
     "contact_pct": "Contact%",
 }
 
-_MINIMA = ("agent", "brand", "least_time_text", "first_second")
+_TEXT_MINIMA = ("agent", "brand", "least_time_text")
 _COUNTS = ("total_calls", "initiated_calls", "contacts", "reached_calls", "identified_calls")
 
 
@@ -56,7 +55,7 @@ def call_figures(calls: DataFrame, brand_model: DataFrame, excluded: Sequence[in
         attach_brand(dated_calls(calls), brand_model)
         .withColumn("first_second", parse_clock_time(F.col("call_time")))
         .select(
-            *(*AGENT_DAY, "contacted_lead", "agent", "brand", "first_second"),
+            *(*AGENT_DAY, "agent", "brand", "first_second"),
             F.col("first_second").alias("last_second"),
             F.col("call_time").alias("least_time_text"),
             weight.alias("total_calls"),
@@ -68,27 +67,44 @@ def call_figures(calls: DataFrame, brand_model: DataFrame, excluded: Sequence[in
     )
 
 
-def merged_figures() -> list[Column]:
-    """Aggregates that merge rows of `call_figures` into one row of the same columns."""
-    minima = [F.min(column).alias(column) for column in _MINIMA]
-    return [*minima, F.max("last_second").alias("last_second"), *sums(*_COUNTS)]
+def merged_figures(minima: Sequence[str] = _TEXT_MINIMA) -> list[Column]:
+    """Aggregates that merge rows of `call_figures` into one row of the same columns, but for other text minima."""
+    least = [F.min(column).alias(column) for column in (*minima, "first_second")]
+    return [*least, F.max("last_second").alias("last_second"), *sums(*_COUNTS)]
 
 
-def agent_days(figures: DataFrame) -> DataFrame:
-    """The figures of each agent's day, with `unique_contacts` and the numeric `contact_pct`.
+def _reduced_by_hashing(figures: DataFrame) -> DataFrame:
+    """Merge `call_figures` into a few rows per agent day.
+
+    A minimum of text makes Spark sort all rows, so here the texts are part of the key instead. Times written
+    as HH:MM:SS are in the same order as their seconds, which leaves only the other ones in the key.
+    """
+    text, second = F.col("least_time_text"), F.col("first_second")
+    is_padded = second.isNotNull() & (F.octet_length(text) == len("HH:MM:SS"))
+    return (
+        figures.groupBy(*AGENT_DAY, "agent", "brand", F.when(~is_padded, text).alias("other_text"))
+        .agg(*merged_figures(minima=()), F.min(F.when(is_padded, second)).alias("padded_second"))
+        .withColumn("least_time_text", F.least("other_text", format_clock_24h(F.col("padded_second"))))
+    )
+
+
+def contacted_leads(calls: DataFrame) -> DataFrame:
+    """A row for every different lead that an agent contacted on a day, as one of `unique_contacts`.
 
     Leads are made distinct by themselves, as narrow rows. That spreads even an auto dialler's, and
     shuffles half as much as a distinct count that drags all the other figures along with every lead.
-    Minima of text make Spark aggregate by sorting, which is quicker with a hash as the first key.
     """
-    leads = having(figures, "contacted_lead").select(*AGENT_DAY, "contacted_lead").distinct()
+    leads = having(dated_calls(calls), "contacted_lead").select(*AGENT_DAY, "contacted_lead").distinct()
+    return leads.select(*AGENT_DAY, F.lit(1).alias("unique_contacts"))
+
+
+def agent_days(figures: DataFrame, leads: DataFrame) -> DataFrame:
+    """Rows of `call_figures` and of `contacted_leads` merged per agent day, with the numeric `contact_pct`."""
     return (
-        figures.drop("contacted_lead")
-        .unionByName(leads, allowMissingColumns=True)
-        .groupBy(F.xxhash64(*AGENT_DAY).alias("key_hash"), *AGENT_DAY)
-        .agg(*merged_figures(), F.count("contacted_lead").alias("unique_contacts"))
+        figures.unionByName(leads, allowMissingColumns=True)
+        .groupBy(*AGENT_DAY)
+        .agg(*merged_figures(), F.coalesce(F.sum("unique_contacts"), F.lit(0)).alias("unique_contacts"))
         .withColumn("contact_pct", percent_half_up(F.col("reached_calls"), F.col("identified_calls")))
-        .drop("key_hash")
     )
 
 
@@ -98,10 +114,8 @@ def sort_by_first_call(days: DataFrame) -> DataFrame:
     "First" is the smallest time *text*, parsed afterwards, so '10:00:00' comes before '8:15:00'.
     That is the order readers know, although the first call shown is the earliest parsed time.
     """
-    start = F.coalesce(parse_clock_time(F.col("least_time_text")), F.lit(-1))
-    minute = divide_whole(F.col("start"), 60)
-    numbered = number_rows(days.withColumn("start", start), CLIENT_DAY, minute, ["start", "agent"], "position")
-    return numbered.withColumn("position", F.col("position").cast("int")).drop("start")
+    in_order = Window.partitionBy(*CLIENT_DAY).orderBy(parse_clock_time(F.col("least_time_text")), "agent")
+    return days.withColumn("position", F.row_number().over(in_order))
 
 
 def agent_daily_scorecard(
@@ -118,7 +132,9 @@ def agent_daily_scorecard(
     """
     require_columns(calls, ["call_id", "client", *CALL_DETAILS], "the call log")
     require_columns(brand_model, ["model", "brand"], "the brand lookup")
-    days = agent_days(call_figures(filter_report_date(calls, start, end), brand_model, excluded))
+    calls = filter_report_date(calls, start, end)
+    leads = contacted_leads(calls).groupBy(*AGENT_DAY).agg(*sums("unique_contacts"))
+    days = agent_days(_reduced_by_hashing(call_figures(calls, brand_model, excluded)), leads)
     return sort_by_first_call(days).select(
         "client",
         F.col("call_date").alias("report_date"),

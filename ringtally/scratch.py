@@ -19,8 +19,7 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ringtally-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}/ringtally-{context.applicationId}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -4,15 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ringtally.operators.calls import AGENT_DAY, calls_and_contacts, dated_calls, having, on_dates
-from ringtally.operators.changes import CALL, apply_changes, deciding_changes, rejection_reason, rows_of_calls
+from ringtally.operators.calls import AGENT_DAY, calls_and_contacts, dated_calls, having, keyed_calls, on_dates
+from ringtally.operators.changes import CALL, rejection_reason, rows_of_calls
 from ringtally.operators.joins import join_null_safe
 from ringtally.scratch import materialize, new_folder
+from ringtally.sources.change_log import ChangeLog
 from ringtally.sources.tables import CALL_DETAILS, CALL_RECORD, SCHEMAS, read_calls
-from ringtally.streaming.live import LiveTable
+from ringtally.streaming.live import LiveTable, StatefulTable
 from ringtally.streaming.replay import replay
 
 _RECORD = [*CALL, *CALL_DETAILS]
+_PLACED = ["call_id", *AGENT_DAY]
+_OUTCOME = ["is_contact", "contacted_lead"]
+_DECISION = (
+    "call_id bigint, client string, agent_key string, call_date date, is_here boolean, is_contact boolean, "
+    "contacted_lead bigint"
+)
 
 
 class LiveCallLanding(LiveTable):
@@ -50,41 +57,59 @@ def daily_totals(dated: DataFrame) -> DataFrame:
     return dated.groupBy(*AGENT_DAY).agg(*calls_and_contacts(), unique_contacts)
 
 
-class LiveCorrectedTotals(LiveTable):
+class LiveCorrectedTotals(StatefulTable):
     """Each agent day's totals over a fixed call log, `base`, as a stream of changes inserts, moves and deletes calls.
 
-    Accepted changes are kept, and the last in the source's order decides each call, so an old or
-    repeated change undoes nothing. A batch redoes only the agent days that its calls have ever been in.
+    A call's state is its deciding change, the last in the source's order, so an old or repeated change undoes nothing.
+    That decision is stored under every agent day that the call has ever been in, and a batch redoes only those days.
     """
 
     sources = ("call_changes",)
     schema = "client string, call_date date, agent_key string, calls bigint, contacts bigint, unique_contacts bigint"
     partition = "call_date"
+    keys = (*AGENT_DAY,)
 
     def __init__(self, spark: SparkSession, folder: str, base: DataFrame):
         super().__init__(spark, folder)
-        self.base = base
-        self.accepted = self.side_table("changes", SCHEMAS["call_changes"])
+        self.base = dated_calls(base).select(*_PLACED, *_OUTCOME)
+        self.decisions = ChangeLog(spark, f"{folder}/decisions", _DECISION, "call_date", _PLACED)
 
     def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
-        if not self.accepted.partitions():
-            self.table.replace(daily_totals(dated_calls(self.base)))
+        if not self.table.batches():
+            self.table.add(daily_totals(self.base), 0)
         return super().start(inbox, every)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(rejection_reason().isNull())
+        place = F.struct("agent_key", "call_date")
+        version = F.struct(F.when(F.lower("op") != "delete", place).alias("place"), *_OUTCOME)
+        calls = keyed_calls(stream.where(rejection_reason().isNull())).groupBy(*CALL)
+        return calls.agg(F.max_by(version, "change_id").alias("deciding"), F.collect_set(place).alias("places"))
+
+    def _decided(self, batch: DataFrame) -> DataFrame:
+        changed = materialize(batch, f"{self.workspace}/changed")
+        entered = having(changed.select(*CALL, F.inline("places")), "call_date")
+        places = rows_of_calls(self.base, changed).select(*_PLACED).unionByName(entered).distinct()
+        is_here = F.struct("agent_key", "call_date").eqNullSafe(F.col("deciding.place")).alias("is_here")
+        decided = places.join(changed, CALL).select(*_PLACED, is_here, *(f"deciding.{name}" for name in _OUTCOME))
+        return materialize(decided, f"{self.workspace}/decided")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.accepted.replace(batch.withColumn("batch_id", F.lit(batch_id)))
-        changes = self.accepted.read()
-        where = ["call_id", *AGENT_DAY]
-        versions = dated_calls(self.base).select(*where).union(dated_calls(changes).select(*where))
-        touched = rows_of_calls(versions, self.accepted.read([str(batch_id)])).select(*AGENT_DAY).distinct()
-        touched = materialize(touched, self.workspace)
-        dates = self.table.partitions_of(touched)
-        corrected = dated_calls(apply_changes(on_dates(self.base, dates), deciding_changes(changes)))
-        totals = daily_totals(join_null_safe(corrected, touched, AGENT_DAY, "semi"))
-        self.table.upsert(totals, AGENT_DAY, touched, dates)
+        decided = self._decided(batch)
+        self.decisions.add(decided, batch_id)
+        days = decided.select(*AGENT_DAY).distinct()
+        dates = [day for (day,) in days.select("call_date").distinct().collect()]
+
+        def of_those_days(rows: DataFrame) -> DataFrame:
+            return join_null_safe(on_dates(rows, dates), days, AGENT_DAY, "semi")
+
+        decisions = self.decisions.read(of_those_days)
+        unchanged = join_null_safe(of_those_days(self.base), decisions, _PLACED, "anti")
+        totals = daily_totals(unchanged.unionByName(decisions.where("is_here").drop("is_here")))
+        # A day that has lost all its calls gets null totals, which override its earlier ones.
+        self.table.add(join_null_safe(days, totals, AGENT_DAY, "left"), batch_id + 1)
+
+    def result(self) -> DataFrame:
+        return having(self.table.read(), "calls")
 
 
 def run_stream_call_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

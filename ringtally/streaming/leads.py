@@ -1,78 +1,70 @@
 """Live views of leads: whom to ring again, and whether new assignments are rung in time."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringtally.analytics.attempts import LEAD_DAY, lead_calls
-from ringtally.functions.clock import DAY, seconds_between, wall_time
-from ringtally.functions.numbers import divide_whole, sums
+from ringtally.functions.clock import DAY, moment_of, seconds_between, wall_time
+from ringtally.functions.numbers import sums
 from ringtally.operators.calls import LEAD, having
 from ringtally.scratch import new_folder
-from ringtally.streaming.live import LedgerTable
+from ringtally.streaming.live import StatefulTable
 from ringtally.streaming.replay import replay
 
 # From this many misses in a row, a lead is no longer worth ringing.
 EXHAUSTED_FROM = 5
 
 
-class LiveRetryQueue(LedgerTable):
+class LiveRetryQueue(StatefulTable):
     """The leads that were rung in vain since their last contact. A late contact shortens or ends that run.
 
-    A lead has no date to be filed under. Instead, each run of `leads_per_range` ids goes to the next of
-    the `buckets`; both numbers must stay the same for a folder. A batch reads and rewrites only the
-    buckets of its own leads, which are few where ids are issued in order and old leads are left alone.
+    State and storage are per lead and day, so even a catch-all lead has at most a day's seconds in one place, and a
+    call changes one stored row. A lead's entry is the sum of its days since its last contact; earlier ones are dropped.
     """
 
     schema = (
-        "client string, interaction_id bigint, misses bigint, first_miss_at timestamp_ntz, "
-        "last_miss_at timestamp_ntz, last_contact_at timestamp_ntz, status string, bucket int"
+        "client string, interaction_id bigint, call_date date, misses int, first_miss_at timestamp_ntz, "
+        "last_miss_at timestamp_ntz, last_contact_at timestamp_ntz"
     )
-    partition = "bucket"
-    shows_partition = False
-    keys = (*LEAD, "bucket")
-
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 64, leads_per_range: int = 1_000_000):
-        super().__init__(spark, folder)
-        self.buckets = buckets
-        self.leads_per_range = leads_per_range
-
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        id_range = divide_whole(F.col("interaction_id"), self.leads_per_range)
-        return (
-            lead_calls(batch)
-            .groupBy(*LEAD_DAY, wall_time(F.col("moment")).alias("rung_at"))
-            .agg(F.max("is_contact").alias("is_contact"))
-            .withColumn("bucket", F.pmod(id_range, F.lit(self.buckets)).cast("int"))
+    partition = "call_date"
+    keys = (*LEAD_DAY,)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        def at(second: Column) -> Column:
+            return wall_time(moment_of(F.col("call_date"), second))
+
+        contact = F.max(F.when(F.col("is_contact"), F.col("call_second"))).alias("contact")
+        days = lead_calls(stream).groupBy(*LEAD_DAY).agg(contact, F.collect_set("call_second").alias("seconds"))
+        missed = F.filter("seconds", lambda second: second > F.coalesce("contact", F.lit(-1)))
+        return days.select(
+            *LEAD_DAY,
+            F.size(missed).alias("misses"),
+            at(F.array_min(missed)).alias("first_miss_at"),
+            at(F.array_max(missed)).alias("last_miss_at"),
+            at(F.col("contact")).alias("last_contact_at"),
         )
 
-    def summarise(self, entries: DataFrame) -> DataFrame:
-        # Each day of a lead is settled by itself first, which bounds the groups of a catch-all lead.
-        rung_at, contact = F.col("rung_at"), F.col("last_contact_at")
-        contacted_at = F.when(F.col("is_contact"), rung_at)
-        missed_at = F.when(contact.isNull() | (rung_at > contact), rung_at)
-        days = (
-            entries.withColumn("last_contact_at", F.max(contacted_at).over(Window.partitionBy(*LEAD_DAY)))
-            .groupBy(*LEAD_DAY, "bucket", "last_contact_at")
-            .agg(
-                F.count_distinct(missed_at).alias("misses"),
-                F.min(missed_at).alias("first"),
-                F.max(missed_at).alias("last"),
-            )
-        )
+    def still_needed(self, rows: DataFrame) -> DataFrame:
+        contacted_on = F.max("last_contact_at").over(Window.partitionBy(*LEAD)).cast("date")
+        is_over = F.coalesce(F.col("call_date") < contacted_on, F.lit(False))
+        return rows.withColumn("is_over", is_over).where(~F.col("is_over")).drop("is_over")
+
+    def result(self) -> DataFrame:
+        latest = (F.max(column).alias(column) for column in ("last_miss_at", "last_contact_at"))
         return (
-            days.withColumn("last_contact_at", F.max(contact).over(Window.partitionBy(*LEAD)))
-            .where(contact.isNull() | (F.col("first") > contact))
-            .groupBy(*self.keys, "last_contact_at")
-            .agg(*sums("misses"), F.min("first").alias("first_miss_at"), F.max("last").alias("last_miss_at"))
+            self.still_needed(self.table.read())
+            .groupBy(*LEAD)
+            .agg(*sums("misses"), F.min("first_miss_at").alias("first_miss_at"), *latest)
+            .where(F.col("misses") > 0)
             .withColumn("status", F.when(F.col("misses") >= EXHAUSTED_FROM, "exhausted").otherwise("retry"))
         )
 
 
-class LiveAssignmentResponse(LedgerTable):
+class LiveAssignmentResponse(StatefulTable):
     """Every assigned lead with its first call within 24 hours. Calls may arrive before their assignment.
 
     A call can only answer an assignment of its own day or the day before, so it is filed under both.
-    The two streams then meet within single date partitions, however far apart their rows arrive.
+    The two streams then meet in the state of one lead and day, however far apart their rows arrive.
     """
 
     sources = ("interactions", "calls")
@@ -89,20 +81,15 @@ class LiveAssignmentResponse(LedgerTable):
         assignments = having(interactions, "assigned_at").select(*LEAD, assigned_on, "assigned_at")
         either_day = F.explode(F.array("call_date", F.date_sub("call_date", 1))).alias("assigned_on")
         rings = lead_calls(calls).select(*LEAD, either_day, wall_time(F.col("moment")).alias("rung_at"))
-        return assignments.unionByName(rings, allowMissingColumns=True)
-
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        return batch.distinct()
-
-    def summarise(self, entries: DataFrame) -> DataFrame:
-        assignments = having(entries, "assigned_at").drop("rung_at")
-        rings = having(entries, "rung_at").drop("assigned_at")
-        in_time = seconds_between(F.col("assigned_at"), F.col("rung_at")).between(0, DAY - 1)
+        assigned_at = F.col("assigned_at")
+        in_time = F.filter("rings", lambda rung_at: seconds_between(assigned_at, rung_at).between(0, DAY - 1))
         return (
-            assignments.join(rings, list(self.keys), "left")
-            .groupBy(*self.keys, "assigned_at")
-            .agg(F.min(F.when(in_time, F.col("rung_at"))).alias("first_call_at"))
-            .withColumn("wait_seconds", seconds_between(F.col("assigned_at"), F.col("first_call_at")))
+            assignments.unionByName(rings, allowMissingColumns=True)
+            .groupBy(*self.keys)
+            .agg(F.min(assigned_at).alias("assigned_at"), F.collect_set("rung_at").alias("rings"))
+            .where(assigned_at.isNotNull())
+            .withColumn("first_call_at", F.array_min(in_time))
+            .withColumn("wait_seconds", seconds_between(assigned_at, F.col("first_call_at")))
             .withColumn("status", F.when(F.col("first_call_at").isNull(), "not_called").otherwise("called"))
         )
 

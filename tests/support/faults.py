@@ -3,6 +3,7 @@
 from contextlib import contextmanager
 from unittest.mock import patch
 
+from ringtally.sources.change_log import ChangeLog
 from ringtally.sources.stored import StoredTable
 
 
@@ -23,3 +24,8 @@ def stopping_while_swapping(path: str):
 
     with patch.object(StoredTable, "_overwrite", interrupted):
         yield
+
+
+def stopping_before_commit():
+    """Stop the next batch of a change log when its rows are written but do not count yet."""
+    return patch.object(ChangeLog, "_commit", side_effect=Stopped)

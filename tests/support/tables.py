@@ -105,5 +105,5 @@ def plan(rows: DataFrame) -> str:
 
 def data_files(folder) -> dict[str, int]:
     """Every data file under a folder with its modification time, to show what a job touched."""
-    files = (path for path in Path(folder).rglob("part-*") if "_journal" not in path.parts)
+    files = (path for path in Path(folder).rglob("[!._]*") if path.is_file() and "_journal" not in path.parts)
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}

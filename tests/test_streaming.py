@@ -17,7 +17,7 @@ from ringtally.streaming.calls import LiveCallLanding, LiveCorrectedTotals
 from ringtally.streaming.leads import LiveRetryQueue
 from ringtally.streaming.pages import run_stream_page_leaderboards
 from ringtally.streaming.replay import replay
-from tests.support.faults import Stopped, stopping_while_swapping
+from tests.support.faults import Stopped, stopping_before_commit
 from tests.support.pages import latest_pages, read_pages
 from tests.support.tables import arrow_table, assert_same_rows, data_files, frame, sql_result, tuples, write_tables
 
@@ -129,12 +129,34 @@ def test_a_late_contact_takes_a_lead_off_the_queue_even_across_a_stop(spark, out
     deliver(live, "calls", arrow_table("calls", [ring(lead, hour) for lead in (1, 2, 3) for hour in range(9, 14)]))
     catch_up(live)
     deliver(live, "calls", arrow_table("calls", [ring(1, 13, "Contacts"), ring(2, 11, "Contacts")]))
-    with stopping_while_swapping(live.table.path), pytest.raises(StreamingQueryException):
+    with stopping_before_commit(), pytest.raises(StreamingQueryException):
         catch_up(live)
+    assert tuples(live.result(), "misses") == [(5,)] * 3
     catch_up(live)
     assert tuples(live.result(), "interaction_id", "misses", "status") == [(2, 2, "retry"), (3, 5, "exhausted")]
 
 
+def test_after_many_batches_a_small_one_costs_only_its_own_rows(spark, output_dir):
+    def ring(leads, minute):
+        calls = [{"interaction_id": lead, "call_time": f"9:{minute}:0"} for lead in leads]
+        deliver(live, "calls", arrow_table("calls", calls))
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    live = LiveRetryQueue(session, output_dir)
+    live.files_per_batch = 1
+    for batch in range(20):
+        ring(range(batch * 50, batch * 50 + 100), batch)
+    catch_up(live)
+    before = data_files(live.table.path)
+    ring([0, 500, 5000], 30)
+    catch_up(live)
+    written = dict(data_files(live.table.path).items() - before.items())
+    assert sum(pq.read_metadata(f"{live.table.path}/{name}").num_rows for name in written) == 3
+    assert len(before) <= 2 * 5
+    assert tuples(live.result().groupBy("misses").count(), "misses", "count") == [(1, 100), (2, 950), (3, 1)]
+
+
 def test_landing_appends_unless_an_earlier_delivery_turns_up(spark, output_dir):
     def land(*deliveries):
         rows = [{"call_id": call_id, "recorded_at": datetime(2024, 1, 15, hour)} for call_id, hour in deliveries]
