@@ -20,6 +20,11 @@ def page_metric(column: str, cells: Column) -> Column:
     return parse_metric(page_cell(column, cells))
 
 
+def longest_row() -> Column:
+    """The most cells that any row of the page has; null without rows."""
+    return F.array_max(F.transform("table_rows", lambda cells: F.size(cells)))
+
+
 def page_status(*metrics: str) -> Column:
     """Whether a page can serve a report that needs these metrics: 'ok', or else its first fault.
 
@@ -31,9 +36,8 @@ def page_status(*metrics: str) -> Column:
     def unreadable(cells: Column) -> Column:
         return F.exists(F.array(*(page_metric(metric, cells) for metric in metrics)), lambda number: number.isNull())
 
-    longest_row = F.array_max(F.transform("table_rows", lambda cells: F.size(cells)))
     return (
-        F.when((F.col("header_status") != "ok") | (longest_row != F.size("headers")), "bad_page")
+        F.when((F.col("header_status") != "ok") | (longest_row() != F.size("headers")), "bad_page")
         .when(lacks_header(*metrics), "missing_column")
         .when(F.exists("table_rows", unreadable), "bad_metric")
         .otherwise("ok")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ringtally.functions.numbers import round_half_even
 from ringtally.layouts import METRICS
+from ringtally.operators.captures import longest_row, page_cell, page_metric
 from ringtally.operators.scraped import lacks_header
 
 # The nine KPIs, with their display labels.
@@ -43,12 +44,29 @@ def scorecard_totals(scorecard: DataFrame, keys: Sequence[str] = ("report_id",))
 
     The sums skip unreadable cells; `all_readable` tells whether there were none and no sum overflowed.
     """
-    totals = scorecard.groupBy(*keys).agg(
+    sums = scorecard.groupBy(*keys).agg(
         agent_headcount().alias("agents"),
         *(F.try_sum(metric).alias(metric) for metric in METRICS),
         (F.least(*(F.count(metric) for metric in METRICS)) == F.count("*")).alias("all_readable"),
         F.max(F.size("cells")).alias("longest_row"),
     )
+    return _with_ratios(sums)
+
+
+def page_totals(captures: DataFrame) -> DataFrame:
+    """Add the columns of `scorecard_totals` to parsed pages. A page's table is one value, so nothing is shuffled."""
+
+    def column_sum(metric: str) -> Column:
+        zero = F.lit(0).cast("long")
+        return F.aggregate("table_rows", zero, lambda so_far, cells: F.try_add(so_far, page_metric(metric, cells)))
+
+    named = F.filter("table_rows", lambda cells: page_cell("agent", cells).isNotNull())
+    # An unreadable cell makes its sum null, which is noticed along with overflows.
+    shape = {"agents": F.size(named).cast("long"), "all_readable": F.lit(True), "longest_row": longest_row()}
+    return _with_ratios(captures.withColumns(shape | {metric: column_sum(metric) for metric in METRICS}))
+
+
+def _with_ratios(totals: DataFrame) -> DataFrame:
     return totals.withColumns(
         {
             "calls_per_agent": calls_per_agent(F.col("calls"), F.col("agents")),
@@ -64,7 +82,12 @@ def attach_kpi_tile(totals: DataFrame, tiles: DataFrame, keys: Sequence[str] = (
 
 
 def kpi_dashboard(runs: DataFrame, scorecard: DataFrame) -> DataFrame:
-    """Add a `status` and the nine KPIs to every run, given the typed rows of all runs.
+    """Add a `status` and the nine KPIs to every run, given the typed rows of all runs."""
+    return with_kpis(attach_kpi_tile(scorecard_totals(scorecard), runs))
+
+
+def with_kpis(totalled: DataFrame) -> DataFrame:
+    """Turn the totals beside each run into a `status` and the nine KPIs.
 
     The KPIs are all or nothing, because a sum over only the readable cells would under-report.
     They are null unless the status is 'ok'; otherwise it names the first fault of 'bad_page',
@@ -80,8 +103,7 @@ def kpi_dashboard(runs: DataFrame, scorecard: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        attach_kpi_tile(scorecard_totals(scorecard), runs)
-        .withColumn("status", status)
+        totalled.withColumn("status", status)
         .withColumns({kpi: F.when(F.col("status") == "ok", F.col(kpi)) for kpi in KPI_LABELS})
         .drop("all_readable", "longest_row")
     )

@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from ringtally.functions.markup import html_table, style_html
 from ringtally.functions.text import dated_label
 from ringtally.operators.captures import page_board, page_status
-from ringtally.operators.dashboard import KPI_LABELS, kpi_dashboard
+from ringtally.operators.dashboard import KPI_LABELS, page_totals, with_kpis
 from ringtally.operators.ranking import BOARD_SIZE, BOARDS
 from ringtally.operators.render import compose_report, gather_rows, shown_cells, shown_headers
 from ringtally.operators.scorecard import SCORECARD_LABELS
-from ringtally.operators.scraped import type_rows
-from ringtally.sources.pages import displayed_rows
 
 # The title of each kind of report, which takes the client and the date, and how it writes the date.
 TITLES = {
@@ -61,10 +59,9 @@ def insurance_report(captures: DataFrame) -> DataFrame:
     A fault that only spoils the KPIs blanks the dashboard, and the boards still go out. There is no
     document when the page itself is bad or its bookings cannot be ranked.
     """
-    scorecard = type_rows(displayed_rows(captures, "report_id", "kind", "headers"))
     rankable = (F.col("status") != "bad_page") & (page_status("fresh_bookings") == "ok")
     dashboard = html_table(shown_headers(KPI_LABELS), F.array(shown_cells(KPI_LABELS)))
-    return _with_boards(kpi_dashboard(captures, scorecard), "insurance", rankable, {"Dashboard": dashboard})
+    return _with_boards(with_kpis(page_totals(captures)), "insurance", rankable, {"Dashboard": dashboard})
 
 
 def booking_report(captures: DataFrame) -> DataFrame:
