@@ -26,19 +26,3 @@ def csv_record(fields: Column) -> Column:
     record = F.array_join(F.transform(fields, quoted), ",")
     # Readers take a blank line for no record at all, rather than for one empty field.
     return F.when((F.size(fields) == 1) & (as_text(F.get(fields, 0)) == ""), '""').otherwise(record)
-
-
-def csv_records(content: Column) -> Column:
-    """The content of a CSV file as an array of records, each an array of unquoted fields."""
-
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
-
-    def pieces(text: Column, end: str) -> Column:
-        return F.regexp_extract_all(text, F.lit(f'((?:"[^"]*+"|[^"{end}]++)*+){end}'), 1)
-
-    def fields(record: Column) -> Column:
-        return F.transform(pieces(F.concat(record, F.lit(",")), ","), unquoted)
-
-    return F.transform(pieces(content, "\n"), fields)

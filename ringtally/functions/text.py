@@ -27,7 +27,8 @@ def file_name(*parts: Column | str) -> Column:
     """
     texts = F.array(*(F.concat_ws("", part) for part in parts))
     hints = F.transform(texts, lambda text: F.left(F.regexp_replace(text, "[^A-Za-z0-9]+", "-"), F.lit(48)))
-    return F.concat_ws("_", hints, F.lower(F.hex(F.xxhash64(texts))))
+    # A leading underscore would hide the file from Hadoop, and a leading dash would look like an option.
+    return F.ltrim(F.concat_ws("_", hints, F.lower(F.hex(F.xxhash64(texts)))), F.lit("_-"))
 
 
 def fingerprint(*values: Column, seed: int = 0) -> Column:

@@ -16,13 +16,15 @@ AGENT_DAY = ["client", "agent_key", "call_date"]
 LEAD = ["client", "interaction_id"]
 
 
-def filter_report_date(calls: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
-    """The dated calls from `start` through `end`. A bound that is not given is open."""
-    day = F.col("call_date")
-    calls = calls.where(day.isNotNull())
+def filter_report_date(
+    rows: DataFrame, start: date | None = None, end: date | None = None, column: str = "call_date"
+) -> DataFrame:
+    """The dated rows from `start` through `end`. A bound that is not given is open."""
+    day = F.col(column)
+    rows = rows.where(day.isNotNull())
     if start is not None:
-        calls = calls.where(day >= start)
-    return calls if end is None else calls.where(day <= end)
+        rows = rows.where(day >= start)
+    return rows if end is None else rows.where(day <= end)
 
 
 def on_dates(calls: DataFrame, days: Iterable[date | str]) -> DataFrame:

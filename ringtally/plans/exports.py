@@ -4,14 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ringtally.functions.text import file_name
 from ringtally.operators.render import project_labels
 from ringtally.operators.scorecard import SCORECARD_LABELS, agent_daily_scorecard
 from ringtally.operators.scraped import REPORT, latest_runs
 from ringtally.scratch import materialize, new_folder
-from ringtally.sources.exports import EXPORT_KEYS, export_report, export_tables, read_exports
+from ringtally.sources.exports import EXPORT_KEYS, export_report, export_tables, read_exports, read_typed_exports
 from ringtally.sources.tables import read_scraped, read_tables
 
 
@@ -43,8 +42,8 @@ def run_export_report(spark: SparkSession, data_dir: str, output_dir: str | None
     path = f"{output_dir or new_folder(spark, 'exports')}/typed_call_scorecards"
     scorecard = materialize(agent_daily_scorecard(*read_tables(spark, data_dir, "calls", "brand_model")))
     files = export_call_scorecards(scorecard, path, "parquet")
-    schema = StructType([*project_labels(scorecard, SCORECARD_LABELS).schema, *files.select(*EXPORT_KEYS).schema])
-    stored = spark.read.schema(schema).parquet(path).join(files, list(EXPORT_KEYS))
+    schema = project_labels(scorecard, SCORECARD_LABELS).schema
+    stored = read_typed_exports(spark, path, schema).join(files, list(EXPORT_KEYS))
     return stored.select("client", "report_date", *SCORECARD_LABELS.values())
 
 

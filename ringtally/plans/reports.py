@@ -7,6 +7,10 @@ Under its output folder, each job keeps
 - `manifest/`: one row per report, failed ones included, with its status.
 
 They are written in that order, so a report that the manifest calls published is complete.
+
+A run stands for all reports of its kinds within its dates, which are all dates unless a bound is given.
+An earlier report in that scope that now fails, or whose input is gone, is withdrawn: it loses its
+document, and its export is emptied. Other kinds and dates stay as they are.
 """
 
 from datetime import date
@@ -15,17 +19,20 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringtally import filesystem
 from ringtally.functions.text import file_name
 from ringtally.layouts import BOOKING, INSURANCE
+from ringtally.operators.calls import filter_report_date
 from ringtally.operators.dashboard import KPI_LABELS
-from ringtally.operators.reports import booking_report, call_report, insurance_report
+from ringtally.operators.reports import TITLES, booking_report, call_report, insurance_report
 from ringtally.operators.scorecard import agent_daily_scorecard
-from ringtally.operators.scraped import latest_runs
+from ringtally.operators.scraped import REPORT, latest_runs
 from ringtally.scratch import materialize, new_folder
-from ringtally.sources.exports import EXPORT_KEYS, export_tables
-from ringtally.sources.pages import displayed_rows, parse_pages
+from ringtally.session import occupy_cores, spread
+from ringtally.sources.exports import EXPORT_KEYS, export_whole_tables, list_exports, withdraw_exports
+from ringtally.sources.pages import parse_pages
 from ringtally.sources.stored import StoredTable
-from ringtally.sources.tables import read_pages, read_tables
+from ringtally.sources.tables import read_table, read_tables
 
 _IDENTITY = "report_date date, client string, report string, report_id bigint, title string, export_name string"
 _PUBLISHED_COLUMNS = (*EXPORT_KEYS, "client", "report", "report_id", "title", "status", "html", "headers", "table_rows")
@@ -42,16 +49,26 @@ def manifest_table(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, f"{output_dir}/manifest", schema, "report_date")
 
 
-def _publish(reports: DataFrame, output_dir: str) -> DataFrame:
-    spark = reports.sparkSession
+def _publish(reports: DataFrame, output_dir: str, kinds: list[str], start: date | None, end: date | None) -> DataFrame:
+    """Make `reports` all that the output holds of these kinds, from `start` through `end`."""
+    spark, exports = reports.sparkSession, f"{output_dir}/exports"
     reports = materialize(reports)
     published = F.col("html").isNotNull()
     sound = reports.where(published)
-    export_tables(sound, displayed_rows(sound, *EXPORT_KEYS, "headers"), f"{output_dir}/exports")
-    document_table(spark, output_dir).upsert(sound, EXPORT_KEYS, scope=reports)
+
+    if filesystem.exists(spark, exports):
+        earlier = list_exports(spark, exports, start, end).where(F.substring_index("export_name", "_", 1).isin(kinds))
+        withdraw_exports(earlier.join(sound, list(EXPORT_KEYS), "anti"), exports)
+    export_whole_tables(sound, exports)
+
+    def replace(table: StoredTable, rows: DataFrame) -> None:
+        rows, is_other = rows.select(*table.schema.names), ~F.col("report").isin(kinds)
+        table.rewrite(table.partitions_between(start, end), lambda stored: stored.where(is_other).union(rows))
+
     export_rows = F.when(published, F.size("table_rows")).otherwise(0).cast("long")
     manifest = reports.withColumns({"published": published, "export_rows": export_rows})
-    manifest_table(spark, output_dir).upsert(manifest, EXPORT_KEYS)
+    replace(document_table(spark, output_dir), sound)
+    replace(manifest_table(spark, output_dir), manifest)
     return reports
 
 
@@ -69,21 +86,38 @@ def _of_kind(pages: DataFrame, kind: str) -> DataFrame:
     return pages.where(F.col("kind") == kind)
 
 
-def publish_call_reports(calls: DataFrame, brand_model: DataFrame, output_dir: str) -> DataFrame:
+def _captures(pages: DataFrame, kind: str, start: date | None, end: date | None) -> DataFrame:
+    wanted = filter_report_date(_of_kind(pages, kind), start, end, "report_date")
+    return parse_pages(occupy_cores(wanted, "report_id"))
+
+
+def latest_captures(pages: DataFrame, report_date: date) -> DataFrame:
+    """The last page of each dashboard on one date. Only those are parsed, spread over all cores."""
+    return parse_pages(latest_runs(spread(pages.where(F.col("report_date") == report_date), *REPORT)))
+
+
+def publish_call_reports(
+    calls: DataFrame, brand_model: DataFrame, output_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """Publish the scorecard document and export of every client and date in the call log."""
-    return _publish(_call_reports(agent_daily_scorecard(calls, brand_model)), output_dir)
+    reports = _call_reports(agent_daily_scorecard(calls, brand_model, start, end))
+    return _publish(reports, output_dir, ["calls"], start, end)
 
 
-def publish_insurance_reports(pages: DataFrame, output_dir: str) -> DataFrame:
+def publish_insurance_reports(
+    pages: DataFrame, output_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """Publish a report for every captured insurance page. A bad page costs only its own report."""
-    captures = materialize(parse_pages(_of_kind(pages, INSURANCE.kind)))
-    return _publish(_named(insurance_report(captures), F.col("kind"), "report_id"), output_dir)
+    reports = _named(insurance_report(_captures(pages, INSURANCE.kind, start, end)), F.col("kind"), "report_id")
+    return _publish(reports, output_dir, [INSURANCE.kind], start, end)
 
 
-def publish_booking_reports(pages: DataFrame, output_dir: str) -> DataFrame:
+def publish_booking_reports(
+    pages: DataFrame, output_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """Publish a report for every captured service-booking page. A bad page costs only its own report."""
-    captures = parse_pages(_of_kind(pages, BOOKING.kind))
-    return _publish(_named(booking_report(captures), F.col("kind"), "report_id"), output_dir)
+    reports = _named(booking_report(_captures(pages, BOOKING.kind, start, end)), F.col("kind"), "report_id")
+    return _publish(reports, output_dir, [BOOKING.kind], start, end)
 
 
 def publish_daily_reports(
@@ -92,16 +126,16 @@ def publish_daily_reports(
     """Publish all three kinds of report for every client on one date, and return that date's manifest.
 
     Of several captures of a dashboard only the latest counts, even if it is faulty. Outputs are named
-    by client, kind and date alone, so another run replaces them and withdraws a document that now fails.
-    Its earlier export stays in place, but the manifest no longer calls it published.
+    by client, kind and date alone, so a later capture takes the place of an earlier one.
     """
-    captures = materialize(latest_runs(parse_pages(pages.where(F.col("report_date") == report_date))))
+    captures = materialize(latest_captures(pages, report_date))
     reports = [
         _call_reports(agent_daily_scorecard(calls, brand_model, report_date, report_date)),
         _named(insurance_report(_of_kind(captures, INSURANCE.kind)), F.col("kind")),
         _named(booking_report(_of_kind(captures, BOOKING.kind)), F.col("kind")),
     ]
-    _publish(reduce(DataFrame.unionByName, (kind.select(*_PUBLISHED_COLUMNS) for kind in reports)), output_dir)
+    together = reduce(DataFrame.unionByName, (kind.select(*_PUBLISHED_COLUMNS) for kind in reports))
+    _publish(together, output_dir, list(TITLES), report_date, report_date)
     return manifest_table(calls.sparkSession, output_dir).read([str(report_date)])
 
 
@@ -114,13 +148,15 @@ def run_call_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def run_insurance_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the dashboard and both leaderboards of every captured insurance page."""
-    reports = publish_insurance_reports(read_pages(spark, data_dir), output_dir or new_folder(spark, "insurance"))
+    pages = read_table(spark, data_dir, "report_pages")
+    reports = publish_insurance_reports(pages, output_dir or new_folder(spark, "insurance"))
     return reports.select("report_id", "status", "title", *KPI_LABELS, "top_rows", "bottom_rows", "html")
 
 
 def run_booking_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish both leaderboards of every captured service-booking page."""
-    reports = publish_booking_reports(read_pages(spark, data_dir), output_dir or new_folder(spark, "booking"))
+    pages = read_table(spark, data_dir, "report_pages")
+    reports = publish_booking_reports(pages, output_dir or new_folder(spark, "booking"))
     return reports.select("report_id", "status", "title", "top_rows", "bottom_rows", "html")
 
 
@@ -128,6 +164,6 @@ def run_daily_report_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, report_date: date = date(2024, 1, 15)
 ) -> DataFrame:
     """Publish all three kinds of report for one date, and return the manifest."""
-    inputs = (*read_tables(spark, data_dir, "calls", "brand_model"), read_pages(spark, data_dir))
+    inputs = read_tables(spark, data_dir, "calls", "brand_model", "report_pages")
     manifest = publish_daily_reports(*inputs, output_dir or new_folder(spark, "daily"), report_date)
     return manifest.select("client", "report", "report_id", "status", "title", "published", "export_rows")

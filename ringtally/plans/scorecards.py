@@ -40,10 +40,10 @@ def publish_scorecard(
 ) -> StoredTable:
     """Write the scorecard of all dates, or of those from `start` through `end`, and touch no other date.
 
-    A closed range is covered completely: a date in it that no longer has calls loses its rows.
+    The range is covered completely, also where it is open: a date in it that no longer has calls loses its rows.
     """
     table = scorecard_table(calls.sparkSession, output_dir)
-    covered = [day for day in table.partitions() if start and end and str(start) <= day <= str(end)]
+    covered = table.partitions_between(start, end)
     scorecard = agent_daily_scorecard(calls, brand_model, start, end)
     table.replace(materialize(scorecard) if covered else scorecard, covered)
     return table
@@ -70,7 +70,7 @@ def backfill_scorecard(
 
     for step, first in enumerate(range(0, len(due), dates_per_step)):
         days = due[first : first + dates_per_step]
-        publish_scorecard(on_dates(calls, days), brand_model, output_dir)
+        scorecard_table(spark, output_dir).replace(agent_daily_scorecard(on_dates(calls, days), brand_model))
         note([str(day) for day in days], step)
         log.info("backfill attempt %d has finished %s through %s", attempt, days[0], days[-1])
     if pending and not due:

@@ -1,67 +1,160 @@
-"""Complete report tables as delimited files, one per report.
+"""Complete report tables as one file per report: `<path>/report_date=<date>/<export_name>.csv` or `.parquet`.
 
-A report's file lies in `<path>/report_date=<date>/export_name=<name>/`. Exporting a report again
-replaces its own file and no other.
+Tasks put their own files in place, and list and read them too, so no step handles all reports in turn.
+A file appears whole or not at all. Exporting a report again replaces its own file and no other.
 """
 
-from collections.abc import Sequence
+import csv
+import io
+from collections.abc import Callable, Iterable, Iterator
+from datetime import date
+from itertools import chain, groupby
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ringtally import filesystem
-from ringtally.functions.cells import csv_record, csv_records, pad_cells
+from ringtally.functions.cells import csv_record, pad_cells
+from ringtally.functions.text import as_text
+from ringtally.operators.calls import filter_report_date
 from ringtally.session import spread
+from ringtally.task_files import file_sizes, open_ranges, publishing
+from ringtally.task_rows import map_rows
 
 EXPORT_KEYS = ("report_date", "export_name")
+_KEYS = "report_date date, export_name string"
 
-# Spark's defaults would trim fields and escape quotes with a backslash, which spreadsheets misread.
-_CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "emptyValue": "",
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-# On a mounted file system, Hadoop would put a hidden checksum file beside every export. That takes over
-# a third of the time, and makes the export unreadable to Spark once somebody has saved it again.
-_WITHOUT_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": True,
-}
-
-
-def _one_file_each(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrameWriter:
-    ordered = spread(rows, *keys).sortWithinPartitions(*keys, order).drop(order)
-    writer = ordered.write.partitionBy(*keys).options(**_WITHOUT_CHECKSUM_FILES)
-    return writer.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-
-
-def export_report(
-    rows: DataFrame, path: str, order: str, keys: Sequence[str] = EXPORT_KEYS, file_format: str = "csv"
-) -> None:
-    """Write one file per value of `keys`, holding the other columns under their names, sorted by `order`."""
-    options = _CSV_OPTIONS if file_format == "csv" else {}
-    _one_file_each(rows, keys, order).format(file_format).options(**options).save(path)
+
+def _as_lines(pieces: Iterable[pa.RecordBatch], stream: pa.NativeFile) -> None:
+    for piece in pieces:
+        stream.write("".join(f"{record}\n" for record in piece["record"].drop_null().to_pylist()).encode())
+
+
+def _as_parquet(pieces: Iterator[pa.RecordBatch], stream: pa.NativeFile) -> None:
+    first = next(pieces)
+    with pq.ParquetWriter(stream, first.schema) as writer:
+        for piece in chain([first], pieces):
+            writer.write_batch(piece)
+
+
+def _pieces_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    for batch in batches:
+        runs, content, start = pc.run_end_encode(batch["file"]), batch.drop_columns("file"), 0
+        for file, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+            yield file, content[start:end]
+            start = end
+
+
+def _file(spark: SparkSession, path: str, suffix: str) -> Column:
+    folder = F.lit(f"{filesystem.qualified(spark, path)}/report_date=")
+    return F.concat(folder, "report_date", F.lit("/"), "export_name", F.lit(f".{suffix}")).alias("file")
+
+
+def _write_files(rows: DataFrame, path: str, suffix: str = "csv", encode: Callable = _as_lines) -> None:
+    """Write rows that are in order, with those of one export next to each other in one task."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, pieces in groupby(_pieces_by_file(batches), itemgetter(0)):
+            with publishing(file) as stream:
+                encode((piece for _, piece in pieces), stream)
+        yield from ()
+
+    addressed = rows.select("*", _file(rows.sparkSession, path, suffix)).drop(*EXPORT_KEYS)
+    addressed.mapInArrow(write, "file string").write.format("noop").mode("append").save()
+
+
+def _in_order(rows: DataFrame, order: str) -> DataFrame:
+    return spread(rows, *EXPORT_KEYS).sortWithinPartitions(*EXPORT_KEYS, order).drop(order)
+
+
+def _padded_record(cells: Column) -> Column:
+    return csv_record(pad_cells(cells, F.size("headers")))
+
+
+def export_report(rows: DataFrame, path: str, order: str, file_format: str = "csv") -> None:
+    """Write a 'csv' or 'parquet' file per export key, holding the other columns by name, sorted by `order`."""
+    ordered = _in_order(rows, order)
+    if file_format == "parquet":
+        return _write_files(ordered, path, file_format, _as_parquet)
+    if file_format != "csv":
+        raise ValueError(f"exports are 'csv' or 'parquet', not {file_format!r}")
+    names = ordered.drop(*EXPORT_KEYS).columns
+    csv.writer(header := io.StringIO(), lineterminator="\n").writerow(names)
+
+    def under_header(pieces: Iterator[pa.RecordBatch], stream: pa.NativeFile) -> None:
+        stream.write(header.getvalue().encode())
+        _as_lines(pieces, stream)
+
+    record = csv_record(F.array(*(as_text(F.col(f"`{name}`")) for name in names)))
+    _write_files(ordered.select(*EXPORT_KEYS, record.alias("record")), path, file_format, under_header)
 
 
 def export_tables(tables: DataFrame, rows: DataFrame, path: str) -> None:
-    """Write tables that each have their own columns as CSV text, with short rows padded.
+    """Write tables that each have their own columns as CSV files, with short rows padded.
 
     `tables` holds the export keys and `headers`; `rows` holds those and `row_pos` and `cells`.
     """
     headers = tables.select(*EXPORT_KEYS, F.lit(None).alias("row_pos"), csv_record(F.col("headers")).alias("record"))
-    padded = pad_cells(F.col("cells"), F.size("headers"))
-    records = rows.select(*EXPORT_KEYS, "row_pos", csv_record(padded).alias("record")).unionByName(headers)
-    _one_file_each(records, EXPORT_KEYS, "row_pos").text(path)
+    records = rows.select(*EXPORT_KEYS, "row_pos", _padded_record(F.col("cells")).alias("record"))
+    _write_files(_in_order(records.unionByName(headers), "row_pos"), path)
+
+
+def export_whole_tables(tables: DataFrame, path: str) -> None:
+    """Like `export_tables`, but without a shuffle, for tables that already hold their `table_rows`."""
+    rows = tables.withColumn("cells", F.explode(F.array_prepend("table_rows", F.col("headers"))))
+    _write_files(rows.select(*EXPORT_KEYS, _padded_record(F.col("cells")).alias("record")), path)
+
+
+def withdraw_exports(exports: DataFrame, path: str) -> None:
+    """Replace CSV exports by empty files, which count as no export. Nothing that an earlier run wrote is deleted."""
+    _write_files(exports.select(*EXPORT_KEYS, F.lit(None).cast("string").alias("record")), path)
+
+
+def list_exports(
+    spark: SparkSession, path: str, start: date | None = None, end: date | None = None, suffix: str = "csv"
+) -> DataFrame:
+    """The keys of the exports from `start` through `end`, by default of all."""
+
+    def list_folders(folders: Iterator[tuple]) -> Iterator[tuple]:
+        for folder, day in folders:
+            names = (name for name, size in file_sizes(folder).items() if size and name.endswith(f".{suffix}"))
+            yield from ((day, name.removesuffix(f".{suffix}")) for name in names)
+
+    found = pa.array(filesystem.glob(spark, f"{path}/report_date=*"), pa.string())
+    day = F.substring_index("folder", "=", -1).cast("date")
+    dated = spark.createDataFrame(pa.table({"folder": found})).withColumn("report_date", day)
+    return map_rows(filter_report_date(dated, start, end, "report_date"), list_folders, _KEYS)
+
+
+def _files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
+    return spread(list_exports(spark, path, suffix=suffix), *EXPORT_KEYS).select("*", _file(spark, path, suffix))
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
-    """What the exported files hold: the export keys, `record_no` (the header is 0) and `fields`."""
-    schema = "value string, report_date date, export_name string"
-    if filesystem.glob(spark, f"{path}/report_date=*"):
-        files = spark.read.schema(schema).text(path, wholetext=True)
-    else:
-        files = spark.createDataFrame([], schema)
-    return files.select(*EXPORT_KEYS, F.posexplode(csv_records(F.col("value"))).alias("record_no", "fields"))
+    """What the CSV exports hold, read record by record: the export keys, `record_no` (the header is 0) and `fields`."""
+
+    def read(files: Iterator[tuple]) -> Iterator[tuple]:
+        csv.field_size_limit(2**31 - 1)
+        for day, name, file in files:
+            with io.TextIOWrapper(open_ranges(file), "utf-8", newline="") as lines:
+                yield from ((day, name, *record) for record in enumerate(csv.reader(lines)))
+
+    return map_rows(_files(spark, path, "csv"), read, f"{_KEYS}, record_no int, fields array<string>")
+
+
+def read_typed_exports(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What the Parquet exports hold: the export keys, and the columns of `schema`."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for *keys, file in chain.from_iterable(zip(*batch.columns) for batch in batches):
+            with open_ranges(file.as_py()) as source:
+                for rows in pq.ParquetFile(source).iter_batches(columns=schema.names, use_threads=False):
+                    repeated = [pa.repeat(key, len(rows)) for key in keys]
+                    yield pa.record_batch([*repeated, *rows.columns], names=[*EXPORT_KEYS, *schema.names])
+
+    return _files(spark, path, "parquet").mapInArrow(read, StructType([*StructType.fromDDL(_KEYS), *schema]))

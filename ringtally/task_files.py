@@ -8,20 +8,30 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 
 _PATH = re.compile(r"(?:(?P<scheme>\w+):(?://(?P<authority>[^/]*))?)?(?P<path>/.*)", re.DOTALL)
 # Hadoop's schemes that PyArrow knows by another name.
 _SCHEMES = {None: "file", "s3a": "s3", "s3n": "s3"}
+_connected: dict[str, tuple[FileSystem, str]] = {}
 
 
 def locate(path: str) -> tuple[FileSystem, str]:
     """The file system of a path, and the path within it."""
     scheme, authority, rest = _PATH.fullmatch(path).groups()
-    return FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}://{authority or ''}{quote(rest)}")
+    store = f"{_SCHEMES.get(scheme, scheme)}://{authority or ''}/"
+    if store not in _connected:
+        _connected[store] = FileSystem.from_uri(store)
+    filesystem, root = _connected[store]
+    return filesystem, root.rstrip("/") + rest
+
+
+def file_sizes(folder: str) -> dict[str, int]:
+    """The size of every file directly within a folder, by name."""
+    filesystem, location = locate(folder)
+    return {entry.base_name: entry.size for entry in filesystem.get_file_info(FileSelector(location)) if entry.is_file}
 
 
 def open_ranges(path: str) -> pa.NativeFile:

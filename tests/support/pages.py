@@ -110,9 +110,9 @@ def latest_pages(pages) -> list[Page]:
     return list({tuple(page.day().values()): page for page in in_order}.values())
 
 
-def dashboard_page(rows: list[list], headers=("creName", "Calls", "FreshBookings"), **run) -> dict:
-    """A row of `report_pages` with a well-formed service-booking page."""
+def dashboard_page(rows: list[list], headers=("creName", "Calls", "FreshBookings"), kind="booking", **run) -> dict:
+    """A row of `report_pages` with a well-formed page."""
     head = "".join(f"<th><div>{header}</div></th>" for header in headers)
     body = "".join("<tr>" + "".join(f"<td>{cell}</td>" for cell in cells) + "</tr>" for cells in rows)
-    html = f"<table id={_LAYOUTS['booking'].table_id}><thead><tr>{head}</tr></thead><tbody>{body}</tbody></table>"
-    return {"kind": "booking", "html": html, **run}
+    table = f"<table id={_LAYOUTS[kind].table_id}><thead><tr>{head}</tr></thead><tbody>{body}</tbody></table>"
+    return {"kind": kind, "html": f"<b id={_LAYOUTS[kind].tile_id}>7</b>{table}", **run}

@@ -7,12 +7,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ringtally.functions.cells import cell_under, csv_record, csv_records
+from ringtally.functions.cells import cell_under, csv_record
 from ringtally.functions.clock import format_clock_12h, parse_clock_time
 from ringtally.functions.markup import html_table, style_html
 from ringtally.functions.numbers import parse_metric, percent_half_up, percent_label, round_half_even
 from ringtally.functions.outcomes import flag_reached, flag_status
 from ringtally.functions.text import file_name, fingerprint, strip_text
+from ringtally.sources.exports import read_exports
 
 
 def evaluate(spark, function, values, data_type="string"):
@@ -95,7 +96,10 @@ def test_fingerprint_notices_which_value_is_null(spark):
 
 @settings(max_examples=10, deadline=None, database=None)
 @given(st.lists(st.lists(st.text(',"\r\n a\\é😀'), min_size=1, max_size=4), min_size=20, max_size=40))
-def test_csv_text_round_trips_and_agrees_with_the_standard_reader(spark, table):
+def test_csv_text_round_trips_and_agrees_with_the_standard_reader(spark, tmp_path_factory, table):
     content = "".join(f"{record}\n" for record in evaluate(spark, csv_record, table, "array<string>"))
     assert list(csv.reader(io.StringIO(content, newline=""))) == table
-    assert evaluate(spark, csv_records, [content]) == [table]
+    folder = tmp_path_factory.mktemp("exports")
+    (folder / "report_date=2024-01-15").mkdir()
+    (folder / "report_date=2024-01-15" / "table.csv").write_bytes(content.encode())
+    assert [row.fields for row in sorted(read_exports(spark, str(folder)).collect())] == table

@@ -42,6 +42,14 @@ def test_a_rerun_of_the_scorecard_replaces_only_the_dates_it_covers(inputs, outp
     assert table.read([str(DAY)]).isEmpty()
 
 
+@pytest.mark.parametrize("bounds", [{}, {"start": DAY}, {"end": NEXT_DAY}])
+def test_a_rerun_with_an_open_bound_empties_the_date_that_a_call_has_left(spark, output_dir, bounds):
+    lookup = frame(spark, "brand_model", [])
+    scorecards.publish_scorecard(frame(spark, "calls", [{}, {"call_date": NEXT_DAY}]), lookup, output_dir)
+    table = scorecards.publish_scorecard(frame(spark, "calls", [{}, {}]), lookup, output_dir, **bounds)
+    assert tuples(table.read(), "report_date", "total_calls") == [(DAY, 2)]
+
+
 def test_a_backfill_resumes_after_a_stop_between_writing_and_recording(spark, inputs, output_dir, full_scorecard):
     first = scorecards.backfill_scorecard(*inputs, output_dir, stop_after=DAY)
     finished = data_files(output_dir)
@@ -90,15 +98,16 @@ def test_exported_scorecards_open_in_a_standard_csv_reader(inputs, output_dir, f
     for client, day, name in files:
         rows = grouped(full_scorecard.sort_by("position"), "client", "report_date")[client, day]
         expected = [["" if row[column] is None else str(row[column]) for column in SCORECARD_LABELS] for row in rows]
-        (path,) = Path(output_dir, f"report_date={day}", f"export_name={name}").glob("*.csv")
-        with path.open(newline="", encoding="utf-8") as lines:
+        assert str(day) in name
+        with Path(output_dir, f"report_date={day}", f"{name}.csv").open(newline="", encoding="utf-8") as lines:
             assert list(csv.reader(lines)) == [list(SCORECARD_LABELS.values()), *expected]
 
 
 def test_a_report_can_be_exported_as_parquet(spark, output_dir):
-    rows = spark.createDataFrame([(1, 2, "b"), (1, 1, "a")], "report int, position int, `CRE Name` string")
-    export_report(rows, output_dir, "position", keys=["report"], file_format="parquet")
-    assert [tuple(row) for row in spark.read.parquet(output_dir).collect()] == [("a", 1), ("b", 1)]
+    schema = "report_date date, export_name string, position int, `CRE Name` string"
+    rows = spark.createDataFrame([(DAY, "one", 2, "b"), (DAY, "one", 1, "a")], schema)
+    export_report(rows, output_dir, "position", file_format="parquet")
+    assert [tuple(row) for row in spark.read.parquet(output_dir).collect()] == [("a", DAY), ("b", DAY)]
 
 
 def test_a_new_scraped_export_replaces_its_earlier_copy_and_no_other_file(spark, output_dir):

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from ringtally import catalog
 from ringtally.operators.brands import attach_brand
 from ringtally.operators.joins import with_group_aggregates
-from ringtally.operators.reports import booking_report
+from ringtally.operators.reports import booking_report, insurance_report
 from ringtally.operators.scorecard import agent_daily_scorecard
+from ringtally.plans.reports import latest_captures
 from ringtally.sources.pages import parse_pages
 from ringtally.sources.tables import read_table, read_tables
 from tests.support.tables import DAY, frame, plan
@@ -31,8 +32,23 @@ def test_a_log_partitioned_by_date_is_pruned(spark, tmp_path):
     assert re.search(f"PartitionFilters: .*>= {DAY}", plan(agent_daily_scorecard(calls, lookup, DAY, DAY)))
 
 
-def test_a_page_becomes_its_report_without_a_shuffle(spark, sample_dir):
-    text = plan(booking_report(parse_pages(read_table(spark, sample_dir, "report_pages"))))
+def test_the_scorecard_sorts_nothing_until_the_calls_are_aggregated(spark, sample_dir):
+    tree = plan(agent_daily_scorecard(*read_tables(spark, sample_dir, "calls", "brand_model"))).partition("\n\n")[0]
+    from_the_scan_up = re.findall(r"- (\w+)", tree.partition("Scan parquet")[0])[::-1]
+    assert not any("Sort" in step for step in from_the_scan_up[: from_the_scan_up.index("Exchange") + 2])
+
+
+def test_the_daily_run_parses_only_the_latest_pages_and_on_all_cores(spark, tmp_path):
+    pages = [{"report_id": number, "client": f"Client {number % 40}"} for number in range(80)]
+    frame(spark, "report_pages", pages).coalesce(1).write.partitionBy("report_date").parquet(f"{tmp_path}/pages")
+    captures = latest_captures(spark.read.parquet(f"{tmp_path}/pages"), DAY)
+    assert re.search(r"(?s)MapInArrow.*Window.*Scan parquet", plan(captures).partition("\n\n")[0])
+    assert captures.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("report", [booking_report, insurance_report])
+def test_a_page_becomes_its_report_without_a_shuffle(spark, sample_dir, report):
+    text = plan(report(parse_pages(read_table(spark, sample_dir, "report_pages"))))
     assert "Exchange" not in text
     assert len(re.findall(r"\) MapInArrow", text)) == 1
 

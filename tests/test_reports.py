@@ -5,19 +5,20 @@ from collections import defaultdict
 from datetime import date, datetime
 from pathlib import Path
 
+import pytest
+
 from ringtally import catalog
 from ringtally.operators import scraped_queries
 from ringtally.operators.dashboard import KPI_LABELS
 from ringtally.plans import reports
 from tests.support.pages import Tree, dashboard_page, latest_pages, read_pages, shown_tables
-from tests.support.tables import DAY, assert_same_rows, data_files, frame, records, sql_result, tuples
+from tests.support.tables import DAY, assert_same_rows, data_files, frame, records, sql_result, tuples, write_tables
 
 METRIC_HEADERS = ["Calls", "Contacts", "Fresh Appt", "Cancel", "Re-Appt"]
 
 
 def exported(output_dir: str, report: dict) -> list[list[str]]:
-    folder = Path(output_dir, "exports", f"report_date={report['report_date']}", f"export_name={report['export_name']}")
-    (path,) = folder.glob("part-*")
+    path = Path(output_dir, "exports", f"report_date={report['report_date']}", f"{report['export_name']}.csv")
     with path.open(newline="", encoding="utf-8") as lines:
         return list(csv.reader(lines))
 
@@ -136,9 +137,55 @@ def test_another_daily_run_replaces_its_own_date_and_withdraws_what_now_fails(sp
     documents = reports.document_table(spark, output_dir).read([str(DAY)])
     assert tuples(documents, "report_id") == [(None,), (4,)]
     assert exported(output_dir, records(documents.where("report_id = 4"))[0])[1:] == [["Bo", "2", "2"]]
+    assert exported(output_dir, records(manifest.where("report_id = 3"))[0]) == []
     assert {name: at for name, at in before.items() if str(next_day) in name}.items() <= data_files(output_dir).items()
 
 
+@pytest.fixture(scope="module")
+def changing_input(tmp_path_factory):
+    """Tables before and after a call moves, a client vanishes, a page turns bad and a date loses all its input."""
+
+    def pages(report_id, bookings, **run):
+        insurance = dashboard_page([["Ana", 2, 1, bookings, 0, 0]], ["creName", *METRIC_HEADERS], "insurance", **run)
+        booking = dashboard_page([["Ana", 2, bookings]], **run)
+        return [insurance | {"report_id": report_id}, booking | {"report_id": report_id + 10}]
+
+    folder, next_day = tmp_path_factory.mktemp("changing"), date(2024, 1, 16)
+    steady = pages(4, 1, client="West")
+    before = {
+        "calls": [{}, {"call_date": next_day}, {"client": "South"}],
+        "report_pages": pages(1, 1) + pages(2, 1, client="South") + pages(3, 1, report_date=next_day) + steady,
+    }
+    after = {"calls": [{}, {}], "report_pages": pages(1, "n/a") + steady}
+    return write_tables(folder / "before", **before), write_tables(folder / "after", **after)
+
+
+@pytest.mark.parametrize("job", ["call_report", "insurance_report", "booking_report", "daily_report_run"])
+def test_a_rerun_on_changed_input_equals_a_fresh_run(spark, changing_input, tmp_path, job):
+    def outcome(data_dir, name):
+        folder = str(tmp_path / name)
+        returned = catalog.queries()[job](spark, data_dir, folder)
+        tables = [returned, reports.manifest_table(spark, folder).read(), reports.document_table(spark, folder).read()]
+        exports = {path.name: content for path in Path(folder).rglob("*.csv") if (content := path.read_text())}
+        return exports, [sorted(map(repr, table.collect())) for table in tables]
+
+    before, after = changing_input
+    first, rerun, fresh = outcome(before, "reused"), outcome(after, "reused"), outcome(after, "fresh")
+    assert rerun == fresh
+    assert len(first[0]) > len(fresh[0]) > 0
+
+
+def test_a_run_leaves_other_kinds_and_dates_alone(spark, changing_input, output_dir):
+    before, _ = changing_input
+    reports.run_booking_report(spark, before, output_dir)
+    no_pages, exports = frame(spark, "report_pages", []), data_files(f"{output_dir}/exports")
+    reports.publish_insurance_reports(no_pages, output_dir)
+    assert data_files(f"{output_dir}/exports") == exports
+    reports.publish_booking_reports(no_pages, output_dir, end=DAY)
+    (left,) = records(reports.manifest_table(spark, output_dir).read())
+    assert left["report_id"] == 13 and exported(output_dir, left)
+
+
 def test_documents_of_scraped_runs_show_their_leaderboards(spark, awkward_dir):
     boards = defaultdict(list)
     for row in records(sql_result(awkward_dir, catalog.specifications()["leaderboards"]).sort_by("position")):
