@@ -13,7 +13,7 @@ from ringtally.models.cleaned_scorecard import cleaned_agent_scorecard
 from ringtally.models.linking import with_groups
 from ringtally.operators.scraped_queries import run_kpi_dashboard
 from ringtally.sources.tables import read_scraped
-from tests.support.tables import assert_same_rows, frame, grouped, records, sql_rows, tuples
+from tests.support.tables import assert_same_rows, frame, grouped, records, sql_rows, tuples, write_tables
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -175,3 +175,18 @@ def test_restored_headers_only_ever_rescue_a_dashboard(spark, data_dir):
     for row in restored:
         before = plain[row["report_id"]]
         assert before["status"] in ("missing_column", "bad_page") if row.pop("restored") else row == before
+
+
+def test_a_restored_dashboard_has_the_kpis_of_the_renamed_columns(spark, tmp_path):
+    usual = ["creName", "Calls", "Contacts", "Fresh Appt", "Cancel", "Re-Appt"]
+    shown = [usual] * 3 + [["creName", "CALLS", "Contacts", "New Appts", "Cancel", "Re-Appt"]]
+    runs = [
+        {"report_id": number, "report_date": date(2024, 1, number + 1), "data_avail": "7", "headers": names}
+        for number, names in enumerate(shown)
+    ]
+    table = [["Ana", "80", "30", "5", "1", "2"], ["Bo", "120", "20", "6", "0", "1"]]
+    rows = [{"report_id": run, "row_pos": at, "cells": cells} for run in range(4) for at, cells in enumerate(table)]
+    data_dir = write_tables(tmp_path, scraped_reports=runs, scraped_rows=rows)
+    restored = headers.run_restored_kpi_dashboard(spark, data_dir)
+    kpis = (2, "7", 200, 100, 50, 25, 11, 1, 3)
+    assert tuple(restored.where("report_id = 3").first()) == (3, "ok", *kpis, ["calls", "fresh_bookings"])
