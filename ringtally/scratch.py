@@ -2,7 +2,6 @@
 
 import re
 import tempfile
-import uuid
 from collections.abc import Iterator
 from itertools import cycle
 
@@ -23,8 +22,8 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for a job that was given no output location."""
-    return f"{shared_root(spark)}/ringtally-{purpose}-{uuid.uuid4().hex}"
+    """An unused path for a job that was given no output location. It lasts until the application exits."""
+    return f"{temporary_folder(spark)}/{purpose}"
 
 
 def temporary_folder(spark: SparkSession) -> str:
