@@ -20,6 +20,11 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
 
 
+def utf8_texts(docs: DataFrame) -> DataFrame:
+    """Like `texts`, for tasks that work on bytes."""
+    return texts(docs).withColumn("text", F.col("text").cast("binary"))
+
+
 def words(text: Column) -> Column:
     """The words of a text, in order."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

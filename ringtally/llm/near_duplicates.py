@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ringtally.llm import hamming, minhash
 from ringtally.llm.batches import map_rows
-from ringtally.llm.corpus import texts, whole_row
+from ringtally.llm.corpus import utf8_texts, whole_row
 from ringtally.llm.skew import broadcast_if_few, lookup
 from ringtally.operators.components import smallest_linked
 from ringtally.operators.joins import join_splittable
@@ -153,7 +153,7 @@ def _one_row_per_id(docs: DataFrame) -> DataFrame:
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     if not 50 <= similarity.percent <= 100:
         raise ValueError("the similarity must be between 50 and 100 percent")
-    rows = texts(docs).withColumn("text", F.col("text").cast("binary"))
+    rows = utf8_texts(docs)
     summaries = materialize(_summaries(rows, similarity))
     copies = summaries.where(F.col("digest").isNotNull()).groupBy("digest")
     nodes = materialize(copies.agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")))

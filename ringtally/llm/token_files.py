@@ -12,14 +12,13 @@ from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtally import filesystem
-from ringtally.llm.batches import map_rows, slices
-from ringtally.llm.corpus import read_vocabulary, texts
+from ringtally.llm.batches import map_rows
+from ringtally.llm.corpus import read_vocabulary, utf8_texts
 from ringtally.llm.seekable import FrameReader, FrameWriter
 from ringtally.llm.skew import with_totals_before
 from ringtally.llm.word_encoder import WordEncoder
@@ -40,31 +39,27 @@ def write_token_files(
     A null or empty text is just the end id. Every row is a document: null ids come last, and rows with equal ids
     are ordered by text. Other columns are ignored, and an empty table gives a store without files.
     """
-    spark, rows = docs.sparkSession, texts(docs)
+    spark, rows = docs.sparkSession, utf8_texts(docs)
     definition = spark.sparkContext.broadcast(read_vocabulary(tokenizer_file).decode())
-    id_bytes = 2 if max(WordEncoder(definition.value).largest_id(), end_id) < 1 << 16 else 4
     folder = filesystem.claim_folder(spark, folder)
 
-    def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = slices(batches, "text")
-        if (first := next(pieces, None)) is None:
+    def write_file(documents: Iterator[tuple]) -> Iterator[tuple]:
+        if not (first := next(documents, None)):
             return
-        name, doc_ids, n_tokens = f"tokens-{TaskContext.get().partitionId():08d}.zst", [], 0
-        encoder, end = WordEncoder(definition.value), end_id.to_bytes(id_bytes, "little")
+        name, encoder = f"tokens-{TaskContext.get().partitionId():08d}.zst", WordEncoder(definition.value, end_id)
         with publishing(f"{folder}/{name}") as stream:
-            frames = FrameWriter(stream)
-            for piece in chain([first], pieces):
-                doc_ids += piece["doc_id"].to_pylist()
-                for ids in encoder.encode(piece["text"]):
-                    frames.add(ids.astype(f"<u{id_bytes}").tobytes() + end)
-                    n_tokens += len(ids) + 1
-            frames.finish(json.dumps({"id_bytes": id_bytes, "doc_ids": doc_ids}).encode())
-        yield pa.record_batch({"file": [name], "n_documents": [len(doc_ids)], "n_tokens": [n_tokens]})
+            frames, doc_ids, n_tokens = FrameWriter(stream), [], 0
+            for doc_id, text in chain([first], documents):
+                frames.add(ids := encoder.encode(text))
+                doc_ids.append(doc_id)
+                n_tokens += len(ids) // encoder.id_bytes
+            frames.finish(json.dumps({"id_bytes": encoder.id_bytes, "doc_ids": doc_ids}).encode())
+        yield name, len(doc_ids), n_tokens
 
     (text_bytes,) = docs.agg(F.sum(F.octet_length("text"))).first()
     files = max(spark.sparkContext.defaultParallelism, math.ceil((text_bytes or 0) / text_bytes_per_file))
     order = F.asc_nulls_last("doc_id")
-    written = rows.repartitionByRange(files, order).sortWithinPartitions(order, "text").mapInArrow(write_file, _FILES)
+    written = map_rows(rows.repartitionByRange(files, order).sortWithinPartitions(order, "text"), write_file, _FILES)
     manifest = with_totals_before(materialize(written), [F.col("file")], start=F.col("n_tokens"))
     manifest.write.parquet(f"{folder}/manifest")
 

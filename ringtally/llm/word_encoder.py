@@ -1,65 +1,56 @@
 """Encoding texts with a `tokenizers` model, asking it about each different word only once where that is sound."""
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+import re
+import struct
+
 from tokenizers import Tokenizer
 
-_IDS = pa.list_(pa.int32())
-_PROBE = " It's  one\tTEXT,\x0b\x0cwith 12 kinds\r\nof e\u0301 \u0301space.\n\n(Yes) "
-_MARK = "~"
-_WORDS_PER_CALL = 256
+from ringtally.llm.batches import Memo
+
+# Latin or Cyrillic letters, then ASCII signs other than the apostrophe.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿЀ-џ]*)([!-&(-/:-@\[-`{-~]*)")
+_PLAIN = "".join(sorted(filter(_PLAIN_WORD.fullmatch, map(chr, range(0x460))), key=str.isalpha, reverse=True))
+_PROBE = f" It's  one\tTEXT,\x0b\x0cwith 12 kinds\r\nof e\u0301 \u0301space.\n\n(Yes) {_PLAIN} "
 
 
 class WordEncoder:
-    """Gives exactly the library's ids, without special tokens, truncation or padding.
+    """Gives the library's ids, without special tokens, truncation or padding, as little-endian unsigned integers.
 
-    A tokenizer that drops white space encodes a text as the sum of its words. Their ids are then remembered, up to
-    `limit` words, and looked up by Arrow. Any other tokenizer is given the whole texts.
+    A tokenizer that drops white space, lower-cases and parts letters from signs encodes a text as the sum of its words.
+    Their ids are then remembered, and the parts of a plain word go straight to its model. Any other tokenizer, as a
+    probe tells, is given the whole texts.
     """
 
-    def __init__(self, definition: str, limit: int = 3_000_000):
-        self._tokenizer, self._limit = Tokenizer.from_str(definition), limit
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._mark = self._ask(_MARK)
-        self._by_words = self._ask(_PROBE) == [token for word in _PROBE.split() for token in self._ask(word)]
-        self._forget()
-
-    def largest_id(self) -> int:
-        return max(self._tokenizer.get_vocab().values())
-
-    def _ask(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
-
-    def _ask_words(self, words: list[str]) -> pa.ListArray:
-        """Encode words in one call, with a mark after each; or singly, if one of them holds the mark itself."""
-        ids = np.array(self._ask("".join(f"{word} {_MARK} " for word in words)), np.int32)
-        marks = np.flatnonzero(np.isin(ids, self._mark))
-        if len(marks) != len(words):
-            return pa.array(map(self._ask, words), _IDS)
-        offsets = np.concatenate([[0], marks - np.arange(len(words))], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.delete(ids, marks))
-
-    def _places(self, words: pa.StringArray) -> pa.Array:
-        """The place of each word among those remembered, after learning the new ones."""
-        if len(self._words) > self._limit:
-            self._forget()
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        calls = (self._words[at : at + _WORDS_PER_CALL] for at in range(known, len(self._words), _WORDS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *(self._ask_words(new.to_pylist()) for new in calls)])
-        return coded.indices[known:]
-
-    def encode(self, texts: pa.StringArray) -> list[np.ndarray]:
-        """The ids of each text."""
-        if not self._by_words:
-            return [np.array(self._ask(text), np.int32) for text in texts.to_pylist()]
-        words = pc.ascii_split_whitespace(texts)
-        places = self._places(words.flatten())
-        ids = self._ids.take(places)
-        return np.split(ids.flatten().to_numpy(), ids.offsets.take(words.offsets[1:-1]).to_numpy())
+    def __init__(self, definition: str, end_id: int):
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self.id_bytes = 2 if max(*tokenizer.get_vocab().values(), end_id) < 1 << 16 else 4
+        self._tokenize, self._words, self._end = tokenizer.model.tokenize, Memo(self._word), self._packed([end_id])
+        self._spelling = {ord(character): self._as_the_model_sees(character) for character in _PLAIN}
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        is_sum_of_words = b"".join(map(self._word, _PROBE.encode().split())) == self._whole(_PROBE)
+        self.by_words = is_sum_of_words and not any(map(_PLAIN_WORD.fullmatch, added))
+
+    def _as_the_model_sees(self, character: str) -> str:
+        splitter = self._tokenizer.pre_tokenizer
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(character)) if splitter else character
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{'H' if self.id_bytes == 2 else 'I'}", *ids)
+
+    def _whole(self, text: str) -> bytes:
+        return self._packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _word(self, word: bytes) -> bytes:
+        if not (plain := _PLAIN_WORD.fullmatch(text := word.decode())):
+            return self._whole(text)
+        letters, signs = plain[1].lower(), plain[2]
+        if text in (letters, signs):
+            return self._packed([token.id for token in self._tokenize(text.translate(self._spelling))])
+        return self._words[letters.encode()] + self._words[signs.encode()]
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a UTF-8 text, and then the end id."""
+        ids = b"".join(map(self._words.__getitem__, text.split())) if self.by_words else self._whole(text.decode())
+        return ids + self._end

@@ -8,7 +8,6 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -124,13 +123,14 @@ def test_the_digests_of_the_sample_are_those_of_tiktoken(spark, sample_dir, byte
 @pytest.mark.parametrize("file", [queries.STORE_TOKENIZER, "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(file):
     definition = read_vocabulary(file).decode()
-    encoder, tokenizer = WordEncoder(definition, limit=20), Tokenizer.from_str(definition)
-
-    @given(st.lists(TRICKY_TEXT | st.text() | st.sampled_from(ODD_TEXTS[1:]), min_size=1, max_size=4))
-    @settings(deadline=None)
-    def agrees(texts):
-        found = encoder.encode(pa.array(["skipped", *texts])[1:])
-        assert [ids.tolist() for ids in found] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    encoder, tokenizer = WordEncoder(definition, end_id=70_000), Tokenizer.from_str(definition)
+    assert encoder.by_words == (file == queries.STORE_TOKENIZER)
+
+    @given(TRICKY_TEXT | st.text() | st.text(st.characters(max_codepoint=0x460)) | st.sampled_from(ODD_TEXTS[1:]))
+    @settings(max_examples=500, deadline=None)
+    def agrees(text):
+        expected = [*tokenizer.encode(text, add_special_tokens=False).ids, 70_000]
+        assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == expected
 
     agrees()
 
