@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtally.llm import warc
-from ringtally.llm.batches import SLICE_BYTES, map_rows
 from ringtally.llm.skew import lookup
 from ringtally.llm.zip_directory import DEFLATED, STORED, BadArchiveError, inflate, read_blocks, read_members
 from ringtally.scratch import materialize
 from ringtally.session import spread
 from ringtally.task_files import open_ranges
+from ringtally.task_rows import SLICE_BYTES, map_rows
 
 SPLIT_BYTES = 32 << 20
 # Records this close together are fetched in one read.
@@ -147,7 +147,8 @@ def read_records(index: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
 
     entries = index.select("archive", "offset", "length", F.floor(F.col("offset") / split_bytes).alias("split"))
     entries = spread(entries, "archive", "split").drop("split").sortWithinPartitions("archive", "offset")
-    return map_rows(entries, fetch, ", ".join(f"{name} string" for name in warc.Record._fields[:-1]) + ", payload binary")
+    headers = ", ".join(f"{name} string" for name in warc.Record._fields if name != "payload")
+    return map_rows(entries, fetch, f"{headers}, payload binary")
 
 
 def with_revisited(records: DataFrame, *columns: str) -> DataFrame:

@@ -6,12 +6,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-SLICE_BYTES = 4 << 20
-_SLICE_ROWS = 4096
+from ringtally.task_rows import SLICE_BYTES
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
@@ -26,30 +22,6 @@ def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Record
             yield batch[start:stop]
 
 
-def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        for start in range(0, len(batch), 256):
-            yield from zip(*(column.to_pylist() for column in batch[start : start + 256].columns))
-
-
-def _batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
-    for row in rows:
-        held.append(row)
-        size += sum(len(value) for value in row if isinstance(value, str | bytes))
-        if size >= SLICE_BYTES or len(held) >= _SLICE_ROWS:
-            yield pa.record_batch(list(zip(*held)), schema=schema)
-            held, size = [], 0
-    if held:
-        yield pa.record_batch(list(zip(*held)), schema=schema)
-
-
-def map_rows(rows: DataFrame, task: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
-    """`mapInArrow` for a task that is more naturally written from a stream of tuples to a stream of tuples."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(lambda batches: _batches_of(task(_rows_of(batches)), arrow_schema), schema)
-
-
 class Memo(dict):
     """The results of a function by argument, forgotten whenever there are `limit` of them."""
 

@@ -55,7 +55,8 @@ def tiles(members: DataFrame, is_probe: Column, weight: Column, block_weight: in
 
     is_probe, probing, probed, block = map(F.col, ("is_probe", "probing", "probed", "block"))
     counts = members.groupBy("leader").agg(blocks(is_probe).alias("probing"), blocks(~is_probe).alias("probed"))
-    dealt = F.when(is_probe, F.pmod(F.xxhash64("node"), probing)).otherwise(probing + F.pmod(F.xxhash64("node"), probed))
+    draw = F.xxhash64("node")
+    dealt = F.when(is_probe, F.pmod(draw, probing)).otherwise(probing + F.pmod(draw, probed))
     partners = F.sequence(F.lit(0), probing + F.when(is_probe, probed).otherwise(0) - 1)
     placed = join_splittable(members, counts.where(probing > 0), ["leader"]).withColumn("block", dealt)
     tile = F.concat_ws(" ", "leader", F.least(block, "partner"), F.greatest(block, "partner"))

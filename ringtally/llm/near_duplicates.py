@@ -20,12 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringtally.llm import hamming, minhash
-from ringtally.llm.batches import map_rows
 from ringtally.llm.corpus import utf8_texts, whole_row
 from ringtally.llm.skew import broadcast_if_few, lookup
 from ringtally.operators.components import smallest_linked
 from ringtally.operators.joins import join_splittable
 from ringtally.scratch import materialize
+from ringtally.task_rows import map_rows
 
 _LINKS = "node long, linked long"
 
@@ -133,10 +133,10 @@ def _components(rows: DataFrame, signatures: DataFrame, similarity: Similarity)
     alone = members.withColumn("component", F.col("node"))
     stars = smallest_linked(_links(alone, F.col("node") == F.col("leader"), candidates, similarity))
 
-    placed = members.join(stars, "node", "left").select("leader", "node", F.coalesce("linked", "node").alias("component"))
-    parts = placed.groupBy("leader", "component").count()
-    split = parts.groupBy("leader").agg(F.max(F.struct("count", "component")).component.alias("largest"), F.count("*"))
-    unsettled = join_splittable(placed, split.where(F.col("count(1)") > 1).select("leader", "largest"), ["leader"])
+    placed = members.join(stars, "node", "left").withColumn("component", F.coalesce("linked", "node")).drop("linked")
+    parts = placed.groupBy("leader", "component").count().groupBy("leader")
+    largest = parts.agg(F.max(F.struct("count", "component")).component.alias("largest"), F.count("*").alias("parts"))
+    unsettled = join_splittable(placed, largest.where("parts > 1").drop("parts"), ["leader"])
     further = _links(unsettled, F.col("component") != F.col("largest"), candidates, similarity)
     return smallest_linked(stars.unionByName(further))
 

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringtally.scratch import alternating_folders, materialize
-from ringtally.session import spread
 
 _PROPOSALS = "node long, neighbours array<long>, distances array<float>"
 _GRAPH = f"{_PROPOSALS}, are_new array<boolean>"
@@ -154,7 +153,8 @@ def _neighbour_circles(graph: DataFrame, degree: int, seed: int) -> DataFrame:
 
 
 def _next_graph(graph: DataFrame, circles: DataFrame, nodes: DataFrame, blocks: Blocks, descent: Descent) -> DataFrame:
-    seats = circles.groupBy(blocks.holding("circle"), "node").agg(F.collect_set(F.struct("circle", "is_new")).alias("in"))
+    in_circles = F.collect_set(F.struct("circle", "is_new")).alias("in")
+    seats = circles.groupBy(blocks.holding("circle"), "node").agg(in_circles)
     farthest = graph.select("node", F.get("distances", descent.degree - 1).alias("farthest"))
     members = seats.join(nodes, "node").join(farthest, "node", "left").fillna(math.inf, "farthest")
     members = members.withColumns({"circles": F.col("in.circle"), "are_new": F.col("in.is_new")}).drop("in")
@@ -177,7 +177,8 @@ def build_graph(nodes: DataFrame, blocks: Blocks, descent: Descent) -> DataFrame
         (replaced,) = graph.agg(F.sum(F.size(F.array_remove("are_new", False)))).first()
         if (replaced or 0) <= descent.settled_share * descent.degree * blocks.nodes:
             break
-    strangers = random_circles(nodes, blocks, _STRANGERS, draws=1).groupBy("circle").agg(F.collect_list("node").alias("all"))
-    shortcuts = strangers.select(F.explode("all").alias("circle"), "all").select("circle", F.explode("all"))
+    strangers = random_circles(nodes, blocks, _STRANGERS, draws=1)
+    groups = strangers.groupBy("circle").agg(F.collect_list("node").alias("all"))
+    shortcuts = groups.select(F.explode("all").alias("circle"), "all").select("circle", F.explode("all"))
     edges = circles.drop("is_new").union(shortcuts).toDF("node", "neighbour")
     return materialize(edges.groupBy("node").agg(F.collect_set("neighbour").alias("neighbours")))

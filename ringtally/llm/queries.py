@@ -1,5 +1,6 @@
 """Each operator applied to a folder of tables with its production settings, and its result summed up per row."""
 
+from collections.abc import Callable
 from datetime import datetime
 from importlib.resources import files
 
@@ -34,6 +35,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """Every query of this module, by what follows `run_` in its name."""
+    return {name.removeprefix("run_"): query for name, query in globals().items() if name.startswith("run_")}
+
+
 def specification(name: str) -> str:
     """What `run_<name>` returns, in DuckDB's dialect and without regard to speed. Tests run it; no job does."""
     return (files("ringtally.llm") / "sql" / f"{name}.sql").read_text("utf-8")
@@ -105,7 +111,8 @@ def standard_rates(docs: DataFrame, size: Column) -> DataFrame:
 
 def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from every document."""
-    sized = materialize(read_corpus_table(spark, data_dir).select("doc_id", "source", mixing.word_count().alias("size")))
+    docs = read_corpus_table(spark, data_dir)
+    sized = materialize(docs.select("doc_id", "source", mixing.word_count().alias("size")))
     plan = mixing.plan_copies(sized, standard_rates(sized, F.col("size")))
     taken = (F.col("row.size") * F.col("copies")).alias("taken")
     return plan.select("row.doc_id", "row.size", "source_size", "target", taken, "source", "copies")

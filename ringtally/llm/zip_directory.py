@@ -85,7 +85,8 @@ def read_members(file: pa.NativeFile) -> Iterator[Member]:
     entries, size, offset = _central_directory(file)
     directory, at = file.read_at(size, min(offset, file.size())), 0
     for _ in range(entries):
-        flags, method, stored, content, name_size, extra_size, comment_size, header = _CENTRAL_HEADER.unpack(directory, at)
+        entry = _CENTRAL_HEADER.unpack(directory, at)
+        flags, method, stored, content, name_size, extra_size, comment_size, header = entry
         name_at = at + _CENTRAL_HEADER.size
         extra_at = name_at + name_size
         at = extra_at + extra_size + comment_size
