@@ -107,14 +107,16 @@ def test_odd_documents_are_encoded_as_by_tiktoken_and_decode_to_their_bytes(spar
 def test_decoding_gives_raw_bytes_and_null_for_unknown_ids(spark, byte_encoding):
     part = byte_encoding.encode_ordinary("😀")[:1]
     rows = [(1, part), (2, []), (3, None), (4, [5, 50256]), (5, [-1]), (6, [5, None])]
-    decoded = decode_documents(spark.createDataFrame(rows, "doc_id long, ids array<int>").coalesce(1), queries.BYTE_RANKS)
+    encoded = spark.createDataFrame(rows, "doc_id long, ids array<int>").coalesce(1)
+    decoded = decode_documents(encoded, queries.BYTE_RANKS)
     assert dict(decoded.collect()) == {1: byte_encoding.decode_bytes(part), 2: b"", 3: None, 4: None, 5: None, 6: None}
 
 
 def test_the_digests_of_the_sample_are_those_of_tiktoken(spark, sample_dir, byte_encoding):
     def summed_up(doc_id, text, **_):
         ids = byte_encoding.encode_ordinary(text)
-        return doc_id, len(ids), *(hashlib.sha256(part.encode()).hexdigest() for part in (" ".join(map(str, ids)), text))
+        digests = (hashlib.sha256(part.encode()).hexdigest() for part in (" ".join(map(str, ids)), text))
+        return doc_id, len(ids), *digests
 
     expected = [summed_up(**row) for row in table_rows(sample_dir, "documents")]
     assert as_bag(queries.run_byte_bpe_round_trip(spark, sample_dir)) == as_bag(expected)

@@ -52,13 +52,13 @@ def test_archives_are_ordinary_zip_files_and_a_revisit_holds_no_payload(spark, t
     assert as_bag(records.select("page_id", "record_type", "payload")) == as_bag(expected)
 
 
-def foreign_archive(path, pages: range, index_name: str, index_method=zipfile.ZIP_STORED, warc_method=zipfile.ZIP_STORED):
+def foreign_archive(path, pages, index_name, index_method=zipfile.ZIP_STORED, warc_method=zipfile.ZIP_STORED):
     """An archive as another tool might write it: two plain WARC files of resources, and a misleading comment."""
     lines, files = ["!meta 0 {}"], {"one.warc": b"", "zwö.warc": b""}
     for page in pages:
         name, body = list(files)[page % 2], b"page %d" % page
         record = b"WARC/1.0\r\nwarc-type:\r\n resource\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(body), body)
-        entry = {"url": f"http://example.com/{page}", "filename": name, "offset": len(files[name]), "length": len(record)}
+        entry = dict(url=f"http://example.com/{page}", filename=name, offset=len(files[name]), length=len(record))
         lines.append(f"com,example)/{page} 20240115120000 {json.dumps(entry)}")
         files[name] += record
     pack = gzip.compress if index_name.endswith(".gz") else bytes
