@@ -1,6 +1,6 @@
 """Keeping the memory of Python tasks bounded, however long the texts are."""
 
-from collections.abc import Callable, Hashable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 
 from ringtally.task_rows import SLICE_BYTES
 
+_LONGEST_KEPT = 64
+
 
 def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Cut batches into pieces with about `SLICE_BYTES` of a text, binary or integer list column. Rows stay whole."""
@@ -23,14 +25,16 @@ def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Record
 
 
 class Memo(dict):
-    """The results of a function by argument, forgotten whenever there are `limit` of them."""
+    """The results of a function of words. Long words are not kept, and all are forgotten when there are `limit`."""
 
     def __init__(self, compute: Callable, limit: int = 600_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 
-    def __missing__(self, key: Hashable):
-        if len(self) >= self.limit:
-            self.clear()
-        self[key] = value = self.compute(key)
+    def __missing__(self, word: str | bytes):
+        value = self.compute(word)
+        if len(word) <= _LONGEST_KEPT:
+            if len(self) >= self.limit:
+                self.clear()
+            self[word] = value
         return value

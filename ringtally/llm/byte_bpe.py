@@ -6,7 +6,8 @@ a chunk shares one boundary with the right parse, it shares all later ones. The
 
 import base64
 from array import array
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -93,11 +94,11 @@ class Codec:
         return pc.binary_join(pa.ListArray.from_arrays(offsets, self._tokens.take(known), mask=ids.is_null()), b"")
 
 
-def _shared_codec(spark: SparkSession, ranks_file: str):
+def _shared_codec(spark: SparkSession, ranks_file: str) -> Callable[[], Codec]:
     """A function that gives a task its own codec, made on first use. Only the vocabulary is broadcast."""
     lines = map(bytes.split, read_vocabulary(ranks_file).splitlines())
     ranks = spark.sparkContext.broadcast({base64.b64decode(token): int(rank) for token, rank in lines})
-    made = Memo(lambda _: Codec(ranks.value))
+    made = defaultdict(lambda: Codec(ranks.value))
     return lambda: made[ranks_file]
 
 

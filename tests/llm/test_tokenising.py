@@ -61,9 +61,9 @@ def test_heap_merging_equals_searching_all_pairs_at_every_step(piece, ranks):
 
 
 def test_a_memo_stays_within_its_limit():
-    memo = Memo(str, limit=3)
-    assert [memo[number] for number in range(10)] == list("0123456789")
-    assert len(memo) <= 3
+    memo = Memo(len, limit=3)
+    assert [memo["x" * length] for length in range(100)] == list(range(100))
+    assert len(memo) <= 3 and max(map(len, memo)) <= 64
 
 
 @given(TRICKY_TEXT | st.text())
