@@ -95,9 +95,13 @@ def _measured(index: Index, probes: DataFrame, queries: DataFrame, beam: int) ->
 
 
 def _walk(index: Index, queries: DataFrame, beam: int) -> DataFrame:
-    """Each query's final beam: `query`, `node`, `distance` and `place`. Half a beam is followed per step."""
+    """Each query's final beam: `query`, `node`, `distance` and `place`. Half a beam is followed per step.
+
+    A query starts from a few random nodes and, if its vector is indexed, from that node.
+    """
     starts = queries.select("query", index.blocks.random_circle("query", _ENTRY_NODES, 0).alias("circle"))
-    probes = starts.join(random_circles(index.nodes, index.blocks, _ENTRY_NODES, draws=1), "circle")
+    probes = starts.join(random_circles(index.nodes, index.blocks, _ENTRY_NODES, draws=1), "circle").drop("circle")
+    probes = probes.union(queries.select("query", F.col("query").alias("node")).join(index.nodes, "node", "semi"))
     by_distance, followed, beams = Window.partitionBy("query").orderBy("distance", "node"), F.col("followed"), None
     for folder in alternating_folders(queries.sparkSession):
         seen = _measured(index, probes, queries, beam).withColumn("followed", F.lit(False))

@@ -37,7 +37,7 @@ class Descent:
 
 @dataclass(frozen=True)
 class Blocks:
-    """A division of so many `nodes` into `count` parts. It decides where work is done, not what comes of it."""
+    """A division of so many `nodes` into `count` parts."""
 
     nodes: int
     count: int
@@ -64,7 +64,7 @@ def flat(lists: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 
 
-def owners(lists: pa.ChunkedArray) -> np.ndarray:
+def _owners(lists: pa.ChunkedArray) -> np.ndarray:
     """The row of each value of `flat`."""
     return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
 
@@ -78,7 +78,7 @@ def _run_starts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([np.ones(min(len(keys[0]), 1), bool), changes]))
 
 
-def nearest_each(nodes: np.ndarray, others: np.ndarray, distances: np.ndarray, limit: int) -> np.ndarray:
+def _nearest_each(nodes: np.ndarray, others: np.ndarray, distances: np.ndarray, limit: int) -> np.ndarray:
     """The places of each node's `limit` shortest edges, by node and distance. Of equal edges, the first counts."""
     order = np.lexsort((others, nodes))
     order = order[_run_starts(nodes[order], others[order])]
@@ -87,7 +87,7 @@ def nearest_each(nodes: np.ndarray, others: np.ndarray, distances: np.ndarray, l
     return order[np.arange(len(order)) - np.repeat(starts, np.diff(starts, append=len(order))) < limit]
 
 
-def as_lists(key: str, keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
+def _as_lists(key: str, keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
     """One row for each run of equal keys, with its values of every column as a list."""
     starts = _run_starts(keys)
     offsets = np.append(starts, len(keys)).astype(np.int32)
@@ -99,10 +99,11 @@ def _introduce(members: pa.Table, descent: Descent) -> pa.Table:
 
     Two members that were both in a circle before have met already.
     """
+    members = members.sort_by("node")
     nodes, vectors, farthest = members["node"].to_numpy(), matrix(members["vector"]), members["farthest"].to_numpy()
-    circles = flat(members["circles"])
-    order = np.argsort(circles)
-    rows, are_new = owners(members["circles"])[order], flat(members["are_new"])[order]
+    circles, are_new = flat(members["circles"]), flat(members["are_new"])
+    order = np.lexsort((are_new, circles))
+    rows, are_new = _owners(members["circles"])[order], are_new[order]
     starts = _run_starts(circles[order])
     sizes = np.diff(starts, append=len(rows))
     found = []
@@ -115,7 +116,7 @@ def _introduce(members: pa.Table, descent: Descent) -> pa.Table:
         centred = vectors[seated] - vectors[seated[:, :1]]
         squares = np.einsum("csd,csd->cs", centred, centred) + np.where(is_taken, 0, np.inf).astype(np.float32)
         distances = squares[:, :, None] + squares[:, None, :] - 2 * centred @ centred.transpose(0, 2, 1)
-        distances[~(is_new[:, :, None] | is_new[:, None, :]) | np.eye(len(seats), dtype=bool)] = np.inf
+        distances[~(is_new[:, :, None] | is_new[:, None, :]) | (seated[:, :, None] == seated[:, None, :])] = np.inf
         for _ in range(descent.introductions):
             best = distances.argmin(axis=2)[:, :, None]
             distance = np.take_along_axis(distances, best, 2)[:, :, 0]
@@ -123,18 +124,20 @@ def _introduce(members: pa.Table, descent: Descent) -> pa.Table:
             helps = distance < farthest[seated]
             found.append((seated[helps], np.take_along_axis(seated, best[:, :, 0], 1)[helps], distance[helps]))
     own, other, distance = map(np.concatenate, zip(*found))
-    kept = nearest_each(own, nodes[other], distance, descent.degree)
-    return as_lists("node", nodes[own[kept]], neighbours=nodes[other[kept]], distances=distance[kept])
+    kept = _nearest_each(own, nodes[other], distance, descent.degree)
+    return _as_lists("node", nodes[own[kept]], neighbours=nodes[other[kept]], distances=distance[kept])
 
 
 def _improve(graph: pa.Table, proposals: pa.Table, degree: int) -> pa.Table:
     """Merge one block's edges with those proposed for it."""
     both = pa.concat_tables([graph.select(proposals.column_names), proposals], promote_options="permissive")
-    nodes = both["node"].to_numpy()[owners(both["neighbours"])]
+    nodes = both["node"].to_numpy()[_owners(both["neighbours"])]
     others, distances = flat(both["neighbours"]), flat(both["distances"])
-    kept = nearest_each(nodes, others, distances, degree)
-    are_new = kept >= len(flat(graph["neighbours"]))
-    return as_lists("node", nodes[kept], neighbours=others[kept], distances=distances[kept], are_new=are_new)
+    are_new = np.arange(len(nodes)) >= len(flat(graph["neighbours"]))
+    # Two circles may round one distance differently, and which arrives first must not matter.
+    order = np.lexsort((distances, are_new))
+    kept = order[_nearest_each(nodes[order], others[order], distances[order], degree)]
+    return _as_lists("node", nodes[kept], neighbours=others[kept], distances=distances[kept], are_new=are_new[kept])
 
 
 def random_circles(nodes: DataFrame, blocks: Blocks, size: int, draws: int) -> DataFrame:

@@ -47,6 +47,15 @@ def test_a_narrow_beam_finds_the_neighbours_of_new_vectors_in_tight_clusters(spa
     assert recall(search(index, rows.where("vec_id >= 3000"), 5, beam=24), expected) >= 0.95
 
 
+def test_an_indexed_query_finds_its_own_among_many_closed_clusters(spark):
+    rng = np.random.default_rng(1)
+    points = rng.normal(size=(150, 64)).repeat(20, axis=0) + 0.1 * rng.normal(size=(3_000, 64))
+    vectors = dict(enumerate(points.tolist()))
+    rows = spark.createDataFrame(list(vectors.items()), VECTORS)
+    found = search(build_index(rows, Descent(degree=12)), rows.where("vec_id % 50 = 0"), 5, beam=16)
+    assert recall(found, brute_force(vectors, range(0, 3_000, 50), 5)) >= 0.95
+
+
 @pytest.mark.parametrize("copies", [1, 300])
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, copies):
     usable = {-3: [1.0, 2.0], 2: [2.0, 4.0], 4: [-1.0, 0.5]} | {1_000 - n: [3.0, 0.25] for n in range(copies)}
