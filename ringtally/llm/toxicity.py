@@ -26,6 +26,14 @@ class Model:
     weights: np.ndarray
 
 
+def _sampled_labels(labels: DataFrame, limit: int) -> DataFrame:
+    """`doc_id` and `label` of at most `limit` documents. They are thinned out first, so that few meet to be cut off."""
+    known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
+    marked = materialize(known.agg(F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("label")))
+    chance = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    return materialize(marked.where(chance * marked.count() <= 2 * limit).orderBy(chance, "doc_id").limit(limit))
+
+
 def fit_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -42,17 +50,14 @@ def fit_model(
     Labels that are null or have no document are ignored, and a document labelled both ways is toxic. A repeated
     document is a repeated example. The model does not depend on how the input is partitioned.
     """
-    known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
-    marked = known.agg(F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("label"))
-    draw = F.xxhash64("doc_id")
-    sample = materialize(marked.orderBy(draw, "doc_id").limit(max_examples))
-    examples = texts(docs).join(F.broadcast(sample), "doc_id")
+    examples = texts(docs).join(F.broadcast(_sampled_labels(labels, max_examples)), "doc_id")
     shards = math.ceil((examples.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / shard_bytes)
 
     def train(rows: Iterator[tuple]) -> Iterator[tuple]:
         shard = [(hashing.features(text), label) for _, text, label in rows]
         return zip(*learner.fit(shard, hashing.bits, _PRIOR))
 
+    draw = F.xxhash64("doc_id")
     sharded = examples.repartitionById(shards, F.pmod(draw, shards).cast("int")).sortWithinPartitions(draw, "text")
     learned = map_rows(sharded, train, "slot long, weight float")
     mean = learned.groupBy("slot").agg((F.sum("weight") / shards).cast("float").alias("weight")).toArrow()
