@@ -1,6 +1,7 @@
 """From raw documents to the token ids of a training mix, in five stages.
 
-Every stage works on all that the one before it kept. All but the last return the columns that they were given.
+Every stage works on all that the one before it kept. All but the last return the columns that they were given,
+further ones of any name included, and an empty table stays empty.
 """
 
 import argparse
@@ -16,28 +17,40 @@ from ringtally.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short, too repetitive or unlike the prose of its language."""
+    """Drop what is too short, too repetitive or unlike the prose of its language.
+
+    Null and empty texts go. A null `lang` is judged by the nearest language, and repeated rows stay or go together.
+    """
     return quality.filter_quality(docs, quality.fit_references(docs))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of every group of documents that share 80% of their five-word shingles."""
+    """Keep the smallest id of every group of documents that share 80% of their five-word shingles.
+
+    Of rows that share an id, one stays. Rows without an id or without words are like no other, and stay.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret, and correct `n_chars` where that changes a text."""
+    """Mask every secret, and correct `n_chars` where that changes a text. Every row stays, and a null text stays null."""
     ledger = secret_scan.Ledger(spark, f"{temporary_folder(spark)}/ledger")
     return secret_scan.redact_secrets(docs, ledger, derived={"n_chars": F.length})
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out each source by the standard recipe. The copies of a document keep its id."""
+    """Repeat or thin out each source by the standard recipe. The copies of a document keep its id.
+
+    Null is a source of its own, a null text has no words, and rows with equal ids get equally many copies per source.
+    """
     return mixing.mix_sources(docs, queries.standard_rates(docs, mixing.word_count()))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The byte-level token ids of every row, with digests of them and of what they decode to."""
+    """The byte-level token ids of every row, with digests of them and of what they decode to.
+
+    A null or empty text has no ids, and every copy of a document gets its own row.
+    """
     return queries.encoded_with_digests(docs)
 
 
