@@ -29,23 +29,25 @@ def _checksum(content: bytes) -> int:
     return xxhash.xxh64_intdigest(content) & 0xFFFFFFFF
 
 
+def as_frame(content: bytes, compressor: zstandard.ZstdCompressor) -> tuple[bytes, int, int]:
+    """A frame of its own, with the size and the checksum of its content that the seek table will list."""
+    return compressor.compress(content), len(content), _checksum(content)
+
+
 class FrameWriter:
     """Writes frames to a stream, holding only their entries in the seek table."""
 
-    def __init__(self, stream: BinaryIO, level: int = 3):
-        self._stream, self._compressor, self._entries = stream, zstandard.ZstdCompressor(level), []
+    def __init__(self, stream: BinaryIO):
+        self._stream, self._entries = stream, []
 
-    def _put(self, frame: bytes, content: bytes) -> None:
+    def add(self, frame: bytes, content_bytes: int, checksum: int) -> None:
         self._stream.write(frame)
-        self._entries.append((len(frame), len(content), _checksum(content)))
-
-    def add(self, content: bytes) -> None:
-        self._put(self._compressor.compress(content), content)
+        self._entries.append((len(frame), content_bytes, checksum))
 
     def finish(self, note: bytes) -> None:
         """End the file with the seek table, after a checksummed `note` in a frame that decoders skip."""
         note = zstandard.ZstdCompressor(write_checksum=True).compress(note)
-        self._put(struct.pack(_HEADER, _SKIPPABLE_FRAME, len(note)) + note, b"")
+        self.add(struct.pack(_HEADER, _SKIPPABLE_FRAME, len(note)) + note, 0, _checksum(b""))
         footer = struct.pack(_FOOTER, len(self._entries), _HAS_CHECKSUMS, _SEEKABLE)
         table = np.array(self._entries, _ENTRY).tobytes() + footer
         self._stream.write(struct.pack(_HEADER, _SEEK_TABLE_FRAME, len(table)) + table)

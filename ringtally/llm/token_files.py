@@ -8,17 +8,17 @@ bytes each if the vocabulary allows, else four. A file's note holds that width a
 import json
 import math
 from collections.abc import Iterator
-from itertools import chain, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-from pyspark import TaskContext
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtally import filesystem
 from ringtally.llm.corpus import read_vocabulary, utf8_texts
-from ringtally.llm.seekable import FrameReader, FrameWriter
+from ringtally.llm.seekable import FrameReader, FrameWriter, as_frame
 from ringtally.llm.skew import with_totals_before
 from ringtally.llm.word_encoder import WordEncoder
 from ringtally.scratch import materialize
@@ -31,35 +31,52 @@ _DOCUMENT = "doc_id long, start long, n_tokens long"
 _FRAME = "path string, offset long, frame_bytes long, checksum long, id_bytes long"
 
 
+def _file_starts(rows: DataFrame, documents_per_file: int) -> np.ndarray:
+    """The `doc_id` at which each file but the first starts: one number per file, found from the ids alone."""
+    ids = rows.select("doc_id").dropna()
+    files = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(ids.count() / documents_per_file))
+    starts = ids.repartitionByRange(files, "doc_id").groupBy(F.spark_partition_id()).agg(F.min("doc_id").alias("start"))
+    return np.sort(starts.toArrow()["start"].to_numpy())[1:]
+
+
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, text_bytes_per_file: int = 256 << 20
+    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, documents_per_file: int = 50_000
 ) -> None:
     """Encode every whole text, append `end_id`, and write a store into a new or empty folder.
 
-    A null or empty text is just the end id. Every row is a document: null ids come last, and rows with equal ids
-    are ordered by text. Other columns are ignored, and an empty table gives a store without files.
+    Texts become frames where they are read, so only compressed ids are shuffled into order.
+
+    A null or empty text is just the end id. Every row is a document: null ids come last, and of rows with equal ids
+    the shorter comes first. Other columns are ignored, and an empty table gives a store without files.
     """
     spark, rows = docs.sparkSession, utf8_texts(docs)
-    definition = spark.sparkContext.broadcast(read_vocabulary(tokenizer_file).decode())
     folder = filesystem.claim_folder(spark, folder)
-
-    def write_file(documents: Iterator[tuple]) -> Iterator[tuple]:
-        if not (first := next(documents, None)):
-            return
-        name, encoder = f"tokens-{TaskContext.get().partitionId():08d}.zst", WordEncoder(definition.value, end_id)
-        with publishing(f"{folder}/{name}") as stream:
-            frames, doc_ids, n_tokens = FrameWriter(stream), [], 0
-            for doc_id, text in chain([first], documents):
-                frames.add(ids := encoder.encode(text))
-                doc_ids.append(doc_id)
-                n_tokens += len(ids) // encoder.id_bytes
-            frames.finish(json.dumps({"id_bytes": encoder.id_bytes, "doc_ids": doc_ids}).encode())
-        yield name, len(doc_ids), n_tokens
-
-    (text_bytes,) = docs.agg(F.sum(F.octet_length("text"))).first()
-    files = max(spark.sparkContext.defaultParallelism, math.ceil((text_bytes or 0) / text_bytes_per_file))
-    order = F.asc_nulls_last("doc_id")
-    written = map_rows(rows.repartitionByRange(files, order).sortWithinPartitions(order, "text"), write_file, _FILES)
+    definition = spark.sparkContext.broadcast(read_vocabulary(tokenizer_file).decode())
+    starts = spark.sparkContext.broadcast(_file_starts(rows, documents_per_file))
+    id_bytes, last_file = WordEncoder(definition.value, end_id).id_bytes, len(starts.value)
+
+    def encode(documents: Iterator[tuple]) -> Iterator[tuple]:
+        encoder, compressor = None, zstandard.ZstdCompressor()
+        for doc_id, text in documents:
+            encoder = encoder or WordEncoder(definition.value, end_id)
+            file = last_file if doc_id is None else starts.value.searchsorted(doc_id, "right")
+            yield file, doc_id, *as_frame(encoder.encode(text), compressor)
+
+    def write(frames: Iterator[tuple]) -> Iterator[tuple]:
+        for file, own in groupby(frames, itemgetter(0)):
+            name, doc_ids, n_tokens = f"tokens-{file:08d}.zst", [], 0
+            with publishing(f"{folder}/{name}") as stream:
+                writer = FrameWriter(stream)
+                for _, doc_id, frame, content_bytes, checksum in own:
+                    writer.add(frame, content_bytes, checksum)
+                    doc_ids.append(doc_id)
+                    n_tokens += content_bytes // id_bytes
+                writer.finish(json.dumps({"id_bytes": id_bytes, "doc_ids": doc_ids}).encode())
+            yield name, len(doc_ids), n_tokens
+
+    encoded = map_rows(rows, encode, "file int, doc_id long, frame binary, content_bytes long, checksum long")
+    order = [F.asc_nulls_last("doc_id"), "content_bytes", "frame"]
+    written = map_rows(encoded.repartitionById(last_file + 1, "file").sortWithinPartitions(order), write, _FILES)
     manifest = with_totals_before(materialize(written), [F.col("file")], start=F.col("n_tokens"))
     manifest.write.parquet(f"{folder}/manifest")
 

@@ -138,11 +138,11 @@ def test_remembering_words_changes_no_id(file):
 
 
 @pytest.fixture
-def store(spark, tmp_path):
+def store(spark, tmp_path, stored_ids):
     rows, folder = odd_documents(prose(3, 200)), tmp_path / "a store"
     docs = with_clashing_columns(documents(spark, rows[::-1]))
     write_token_files(docs, str(folder), queries.STORE_TOKENIZER, queries.END_ID)
-    return folder, sorted(rows, key=lambda row: (row[0] is None, row[0], row[1] or ""))
+    return folder, sorted(rows, key=lambda row: (row[0] is None, row[0], len(stored_ids(row[1]))))
 
 
 def test_a_store_holds_all_documents_in_order_and_any_decoder_reads_it(spark, store, stored_ids):
