@@ -33,7 +33,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret, and correct `n_chars` where that changes a text. Every row stays, and a null text stays null."""
+    """Mask every secret, and correct `n_chars` where that changes a text.
+
+    Every row stays, also a repeated one, and a null text stays null.
+    """
     ledger = secret_scan.Ledger(spark, f"{temporary_folder(spark)}/ledger")
     return secret_scan.redact_secrets(docs, ledger, derived={"n_chars": F.length})
 
