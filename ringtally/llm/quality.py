@@ -12,13 +12,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ringtally.functions.numbers import sums
 from ringtally.llm.arrays import let, total
 from ringtally.llm.corpus import WORD, whole_row, whole_text, words
+from ringtally.scratch import materialize
 
 SYMBOL = "[#*$%&|<>]"
 # A character is of the first class that it fits: small, capital and other letters, digits, symbols, punctuation.
 # White space and all that is left are two more classes.
 _CLASSES = (r"\p{Ll}", r"\p{Lu}", r"[\p{L}\p{M}]", r"\p{N}", SYMBOL, r"\p{P}")
+_WORD_CLASS = len(_CLASSES) + 2
 _SHARE_STEPS = 1000
 
 
@@ -119,17 +122,34 @@ def _with_words(docs: DataFrame, *carried: Column) -> DataFrame:
     return rows.withColumn("class_counts", F.explode(F.array(counts)))
 
 
-def _median_class_shares(rows: DataFrame) -> DataFrame:
+def _tallies(docs: DataFrame, min_words: int, min_variety: float, longest_word: int) -> DataFrame:
+    """Per `lang`, `class` and `value`, how often it occurs (`count`), and the words of the documents in which it does.
+
+    The values of a class are its shares of documents, in thousandths. One further class holds the short words.
+    """
+    is_varied = F.size(F.array_distinct("tokens")) >= min_variety * F.size("tokens")
+    rows = _with_words(docs).where(F.col("lang").isNotNull() & (F.size("tokens") >= max(min_words, 1)) & is_varied)
+    steps = let(F.length("text"), lambda n: F.transform("class_counts", lambda c: F.round(c / n * _SHARE_STEPS)))
+    short_words = F.filter("tokens", lambda word: F.length(word) <= longest_word)
+    values = F.concat(steps.cast("array<int>").cast("array<string>"), short_words).alias("values")
+    return (
+        rows.select("lang", F.size("tokens").alias("n_words"), values)
+        .select("lang", "n_words", F.posexplode_outer("values").alias("at", "value"))
+        .groupBy("lang", F.least("at", F.lit(_WORD_CLASS)).alias("class"), "value")
+        .agg(F.count("*").alias("count"), F.sum("n_words").alias("n_words"))
+    )
+
+
+def _median_class_shares(tallies: DataFrame) -> DataFrame:
     """Per `lang`: its `documents`, its `n_words` and the median share of each class, exact to a thousandth."""
-    shares = let(F.length("text"), lambda n: F.transform("class_counts", lambda c: F.round(c / n * _SHARE_STEPS)))
-    steps = rows.select("lang", F.size("tokens").alias("n_words"), F.posexplode(shares).alias("class", "step"))
-    histogram = steps.groupBy("lang", "class", "step").agg(F.count("*").alias("documents"), F.sum("n_words").alias("n"))
+    shares = tallies.where(F.col("class") < _WORD_CLASS).withColumn("step", F.col("value").try_cast("int"))
+    histogram = shares.withColumnRenamed("count", "documents")
     bins = Window.partitionBy("lang", "class")
     is_upper_half = 2 * F.sum("documents").over(bins.orderBy("step")) >= F.sum("documents").over(bins)
     medians = (
         histogram.withColumn("upper_step", F.when(is_upper_half, F.col("step")))
         .groupBy("lang", "class")
-        .agg(F.min("upper_step").alias("step"), F.sum("documents").alias("documents"), F.sum("n").alias("n_words"))
+        .agg(F.min("upper_step").alias("step"), *sums("documents", "n_words"))
     )
     in_order = F.sort_array(F.collect_list(F.struct("class", "step")))["step"]
     return medians.groupBy("lang", "documents", "n_words").agg(in_order.alias("steps"))
@@ -140,34 +160,30 @@ def fit_references(
     common_words: int = 20,
     longest_word: int = 6,
     min_words: int = 50,
+    min_variety: float = 0.3,
     min_documents: int = 10,
     max_languages: int = 500,
 ) -> list[Reference]:
-    """Learn a reference for each `lang` from all its documents of at least `min_words` words.
+    """Learn a reference for each `lang` from all its documents that can be prose, in one scan.
 
-    Class shares are medians over documents, so the corpus may be the very one to be filtered. The common words are
-    meant to be function words, whatever the topic: the most frequent ones of up to `longest_word` characters.
+    Those have at least `min_words` words, and at least `min_variety` times as many different ones, so that a phrase
+    repeated a million times sets no standard. Class shares are medians. Hence the corpus may be the very one to be
+    filtered. The common words are meant to be function words: the most frequent of up to `longest_word` characters.
 
     A language needs `min_documents` such documents, and null is no language. References are held in the query plan,
     so more than `max_languages` is an error.
     """
-    labelled = docs.select(F.col("lang").cast("string"), "text").where(F.col("lang").isNotNull())
-
-    def is_evidence(tokens: Column) -> Column:
-        return F.size(tokens) >= max(min_words, 1)
-
-    medians = _median_class_shares(_with_words(labelled).where(is_evidence(F.col("tokens"))))
+    tallies = materialize(_tallies(docs, min_words, min_variety, longest_word))
+    medians = _median_class_shares(tallies)
     languages = medians.where(F.col("documents") >= min_documents).orderBy("lang").take(max_languages + 1)
     if len(languages) > max_languages:
         raise ValueError(f"the documents name more than {max_languages} languages")
 
-    word = F.explode(let(words(whole_text()), lambda tokens: F.when(is_evidence(tokens), tokens)))
-    used = labelled.where(F.col("lang").isin([row.lang for row in languages])).select("lang", word.alias("word"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    ranked = used.where(F.length("word") <= longest_word).groupBy("lang", "word").count().withColumn("rank", rank)
+    used = tallies.where((F.col("class") == _WORD_CLASS) & F.col("lang").isin([row.lang for row in languages]))
+    ranked = used.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "value")))
     counts = {row.lang: {} for row in languages}
     for row in sorted(ranked.where(F.col("rank") <= common_words).collect(), key=lambda row: row.rank):
-        counts[row.lang][row.word] = row["count"]
+        counts[row.lang][row.value] = row["count"]
     return [
         Reference(
             row.lang,
@@ -240,8 +256,9 @@ def assess_quality(docs: DataFrame, references: Sequence[Reference], limits: Lim
     `word_distance` and `class_distance`.
 
     Null and empty texts have no words, and fail. Distances are null for a text that is too short and for a language
-    without a reference, where the base rules alone decide. A null `lang` is judged by the nearest reference. Every row
-    gives one row, also a repeated one or one with a null id; other columns are ignored.
+    without a reference, where the base rules alone decide. A null `lang` is judged by the nearest reference, but a
+    wrong one can get a text rejected. Every row gives one row, also a repeated one or one with a null id; other columns
+    are ignored.
     """
     return _assess(docs, F.col("doc_id"), references, limits).withColumnRenamed("carried", "doc_id")
 

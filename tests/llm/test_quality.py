@@ -64,12 +64,13 @@ def test_spoilt_prose_is_rejected_where_there_is_a_reference(spark, references,
 
 
 def test_references_need_enough_documents_and_are_not_swayed_by_junk(spark, references):
-    rows = [(number, prose(number, 300)) for number in range(40)] + [(50, "### " * 5000)] * 4
+    rows = [(number, prose(number, 300)) for number in range(40)] + [(50, "buy now " * 5000)] * 20
+    rows += [(number, prose(number, 300).upper()) for number in range(60, 64)]
     docs = documents(spark, rows).union(documents(spark, rows[:9], "rare")).union(documents(spark, rows, None))
     (learned,) = fit_references(with_clashing_columns(docs))
     assert learned.language == "en"
     assert learned.class_shares == pytest.approx(references[0].class_shares, abs=0.003)
-    assert references[0].common_words[:2] == ["the", "of"]
+    assert learned.common_words[:2] == references[0].common_words[:2] == ["the", "of"]
 
 
 def test_verdicts_on_the_sample_agree_with_its_labels(spark, sample_dir):
