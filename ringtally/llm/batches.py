@@ -12,13 +12,13 @@ from ringtally.task_rows import SLICE_BYTES
 _LONGEST_KEPT = 64
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches into pieces with about `SLICE_BYTES` of a text, binary or integer list column. Rows stay whole."""
+def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into pieces with about `limit` bytes of a text, binary or integer list column. Rows stay whole."""
     for batch in batches:
         values = batch[column]
         is_list = pa.types.is_list(values.type)
         sizes = (pc.list_value_length if is_list else pc.binary_length)(values).fill_null(0).to_numpy()
-        piece = np.cumsum(sizes, dtype=np.int64) * (4 if is_list else 1) // SLICE_BYTES
+        piece = np.cumsum(sizes, dtype=np.int64) * (4 if is_list else 1) // limit
         starts = np.flatnonzero(np.diff(piece, prepend=-1))
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch[start:stop]

@@ -12,12 +12,14 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtally import filesystem
-from ringtally.llm.corpus import read_vocabulary, utf8_texts
+from ringtally.llm.batches import slices
+from ringtally.llm.corpus import read_vocabulary, texts
 from ringtally.llm.seekable import FrameReader, FrameWriter, as_frame
 from ringtally.llm.skew import with_totals_before
 from ringtally.llm.word_encoder import WordEncoder
@@ -26,6 +28,7 @@ from ringtally.session import spread
 from ringtally.task_files import open_ranges, publishing
 from ringtally.task_rows import map_rows
 
+_TEXT_BYTES_AT_ONCE = 16 << 20
 _FILES = "file string, n_documents long, n_tokens long"
 _DOCUMENT = "doc_id long, start long, n_tokens long"
 _FRAME = "path string, offset long, frame_bytes long, checksum long, id_bytes long"
@@ -49,18 +52,19 @@ def write_token_files(
     A null or empty text is just the end id. Every row is a document: null ids come last, and of rows with equal ids
     the shorter comes first. Other columns are ignored, and an empty table gives a store without files.
     """
-    spark, rows = docs.sparkSession, utf8_texts(docs)
+    spark, rows = docs.sparkSession, texts(docs)
     folder = filesystem.claim_folder(spark, folder)
     definition = spark.sparkContext.broadcast(read_vocabulary(tokenizer_file).decode())
     starts = spark.sparkContext.broadcast(_file_starts(rows, documents_per_file))
     id_bytes, last_file = WordEncoder(definition.value, end_id).id_bytes, len(starts.value)
 
-    def encode(documents: Iterator[tuple]) -> Iterator[tuple]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, compressor = None, zstandard.ZstdCompressor()
-        for doc_id, text in documents:
-            encoder = encoder or WordEncoder(definition.value, end_id)
-            file = last_file if doc_id is None else starts.value.searchsorted(doc_id, "right")
-            yield file, doc_id, *as_frame(encoder.encode(text), compressor)
+        for batch in slices(batches, "text", _TEXT_BYTES_AT_ONCE):
+            encoder, doc_ids = encoder or WordEncoder(definition.value, end_id), batch["doc_id"]
+            files = starts.value.searchsorted(doc_ids.fill_null(np.iinfo(np.int64).max), "right").astype(np.int32)
+            frames = zip(*(as_frame(ids, compressor) for ids in encoder.encode(batch["text"])))
+            yield pa.record_batch([files, doc_ids, *frames], ["file", "doc_id", "frame", "content_bytes", "checksum"])
 
     def write(frames: Iterator[tuple]) -> Iterator[tuple]:
         for file, own in groupby(frames, itemgetter(0)):
@@ -74,7 +78,7 @@ def write_token_files(
                 writer.finish(json.dumps({"id_bytes": id_bytes, "doc_ids": doc_ids}).encode())
             yield name, len(doc_ids), n_tokens
 
-    encoded = map_rows(rows, encode, "file int, doc_id long, frame binary, content_bytes long, checksum long")
+    encoded = rows.mapInArrow(encode, "file int, doc_id long, frame binary, content_bytes long, checksum long")
     order = [F.asc_nulls_last("doc_id"), "content_bytes", "frame"]
     written = map_rows(encoded.repartitionById(last_file + 1, "file").sortWithinPartitions(order), write, _FILES)
     manifest = with_totals_before(materialize(written), [F.col("file")], start=F.col("n_tokens"))

@@ -3,54 +3,71 @@
 import re
 import struct
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from ringtally.llm.batches import Memo
-
-# Latin or Cyrillic letters, then ASCII signs other than the apostrophe.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿЀ-џ]*)([!-&(-/:-@\[-`{-~]*)")
-_PLAIN = "".join(sorted(filter(_PLAIN_WORD.fullmatch, map(chr, range(0x460))), key=str.isalpha, reverse=True))
-_PROBE = f" It's  one\tTEXT,\x0b\x0cwith 12 kinds\r\nof e\u0301 \u0301space.\n\n(Yes) {_PLAIN} "
+# A plain word is Latin or Cyrillic letters, then ASCII signs other than the apostrophe.
+_LETTER, _SIGN = "[A-Za-zÀ-ÖØ-öø-ÿЀ-џ]", r"[!-&(-/:-@\[-`{-~]"
+_PLAIN_WORD = f"^{_LETTER}*{_SIGN}*$"
+_LETTERS, _SIGNS = ("".join(re.findall(kind, "".join(map(chr, range(0x500))))) for kind in (_LETTER, _SIGN))
+_PROBE = f" It's  one\tTEXT,\x0b\x0cwith 12 kinds\r\nof é \u0301space.\n\n(Yes) {_LETTERS}{_SIGNS} "
 
 
 class WordEncoder:
     """Gives the library's ids, without special tokens, truncation or padding, as little-endian unsigned integers.
 
     A tokenizer that drops white space, lower-cases and parts letters from signs encodes a text as the sum of its words.
-    Their ids are then remembered, and the parts of a plain word go straight to its model. Any other tokenizer, as a
-    probe tells, is given the whole texts.
+    Arrow then finds the different words among many texts, and the two parts of a plain word go straight to the
+    tokenizer's model. Any other tokenizer, as a probe tells, is given the whole texts.
     """
 
     def __init__(self, definition: str, end_id: int):
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.id_bytes = 2 if max(*tokenizer.get_vocab().values(), end_id) < 1 << 16 else 4
-        self._tokenize, self._words, self._end = tokenizer.model.tokenize, Memo(self._word), self._packed([end_id])
-        self._spelling = {ord(character): self._as_the_model_sees(character) for character in _PLAIN}
+        self.id_bytes, self._code = (2, "H") if max(*tokenizer.get_vocab().values(), end_id) < 1 << 16 else (4, "I")
+        self._tokenize, self._end = tokenizer.model.tokenize, self._packed([end_id])
+        self._spelling = {ord(character): self._as_the_model_sees(character) for character in _LETTERS}
         added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-        is_sum_of_words = b"".join(map(self._word, _PROBE.encode().split())) == self._whole(_PROBE)
-        self.by_words = is_sum_of_words and not any(map(_PLAIN_WORD.fullmatch, added))
+        is_sum_of_words = self._by_words(pa.array([_PROBE])) == [self._whole(_PROBE)]
+        self.by_words = is_sum_of_words and not any(re.match(_PLAIN_WORD, token) for token in added)
 
     def _as_the_model_sees(self, character: str) -> str:
         splitter = self._tokenizer.pre_tokenizer
         return "".join(piece for piece, _ in splitter.pre_tokenize_str(character)) if splitter else character
 
     def _packed(self, ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}{'H' if self.id_bytes == 2 else 'I'}", *ids)
+        return struct.pack(f"<{len(ids)}{self._code}", *ids)
 
     def _whole(self, text: str) -> bytes:
         return self._packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _word(self, word: bytes) -> bytes:
-        if not (plain := _PLAIN_WORD.fullmatch(text := word.decode())):
-            return self._whole(text)
-        letters, signs = plain[1].lower(), plain[2]
-        if text in (letters, signs):
-            return self._packed([token.id for token in self._tokenize(text.translate(self._spelling))])
-        return self._words[letters.encode()] + self._words[signs.encode()]
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text, and then the end id."""
-        ids = b"".join(map(self._words.__getitem__, text.split())) if self.by_words else self._whole(text.decode())
-        return ids + self._end
+    def _part(self, part: str, is_plain: bool) -> bytes:
+        if not is_plain:
+            return self._whole(part)
+        spelt = part if part.isascii() else part.translate(self._spelling)
+        return self._packed([token.id for token in self._tokenize(spelt)])
+
+    def _parts(self, parts: pa.StringArray) -> pa.BinaryArray:
+        coded = parts.dictionary_encode()
+        are_plain = pc.match_substring_regex(coded.dictionary, _PLAIN_WORD)
+        described = (column.to_numpy(zero_copy_only=False) for column in (coded.dictionary, are_plain))
+        return pa.array(map(self._part, *described), pa.binary()).take(coded.indices)
+
+    def _words(self, words: pa.StringArray) -> pa.BinaryArray:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        letters = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _SIGNS)), words)
+        signs = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), "")
+        return pc.binary_join_element_wise(self._parts(letters), self._parts(signs), b"")
+
+    def _by_words(self, texts: pa.StringArray) -> list[bytes]:
+        words = pc.ascii_split_whitespace(texts)
+        offsets, words = words.offsets, words.flatten().dictionary_encode()
+        ids = pa.ListArray.from_arrays(offsets, self._words(words.dictionary).take(words.indices))
+        return pc.binary_join(ids, b"").to_pylist()
+
+    def encode(self, texts: pa.StringArray) -> list[bytes]:
+        """The ids of each text, and then the end id. The more texts, the more words they share."""
+        encoded = self._by_words(texts) if self.by_words else map(self._whole, texts.to_pylist())
+        return [ids + self._end for ids in encoded]

@@ -8,6 +8,7 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -123,16 +124,18 @@ def test_the_digests_of_the_sample_are_those_of_tiktoken(spark, sample_dir, byte
 
 
 @pytest.mark.parametrize("file", [queries.STORE_TOKENIZER, "byte_bpe_50k.json"])
-def test_remembering_words_changes_no_id(file):
+def test_encoding_each_word_once_changes_no_id(file):
     definition = read_vocabulary(file).decode()
     encoder, tokenizer = WordEncoder(definition, end_id=70_000), Tokenizer.from_str(definition)
     assert encoder.by_words == (file == queries.STORE_TOKENIZER)
 
-    @given(TRICKY_TEXT | st.text() | st.text(st.characters(max_codepoint=0x460)) | st.sampled_from(ODD_TEXTS[1:]))
+    any_text = TRICKY_TEXT | st.text() | st.text(st.characters(max_codepoint=0x460)) | st.sampled_from(ODD_TEXTS[1:])
+
+    @given(st.lists(any_text, min_size=1, max_size=4))
     @settings(max_examples=500, deadline=None)
-    def agrees(text):
-        expected = [*tokenizer.encode(text, add_special_tokens=False).ids, 70_000]
-        assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == expected
+    def agrees(texts):
+        expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 70_000] for text in texts]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(["cut", *texts])[1:])] == expected
 
     agrees()
 
