@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ringtally import filesystem
 from ringtally.operators.calls import AGENT_DAY, calls_and_contacts, dated_calls, having, keyed_calls, on_dates
-from ringtally.operators.changes import CALL, rejection_reason, rows_of_calls
-from ringtally.operators.joins import join_null_safe
+from ringtally.operators.changes import CALL, rejection_reason
+from ringtally.operators.joins import join_null_safe, join_splittable
 from ringtally.scratch import materialize, new_folder
 from ringtally.sources.change_log import ChangeLog
+from ringtally.sources.stored import StoredTable
 from ringtally.sources.tables import CALL_DETAILS, CALL_RECORD, SCHEMAS, read_calls
 from ringtally.streaming.live import LiveTable, StatefulTable
 from ringtally.streaming.replay import replay
@@ -16,10 +18,10 @@ from ringtally.streaming.replay import replay
 _RECORD = [*CALL, *CALL_DETAILS]
 _PLACED = ["call_id", *AGENT_DAY]
 _OUTCOME = ["is_contact", "contacted_lead"]
-_DECISION = (
-    "call_id bigint, client string, agent_key string, call_date date, is_here boolean, is_contact boolean, "
-    "contacted_lead bigint"
+_COUNTED_CALL = (
+    "call_id bigint, client string, agent_key string, call_date date, is_contact boolean, contacted_lead bigint"
 )
+_DECISION = f"{_COUNTED_CALL}, is_here boolean"
 
 
 class LiveCallLanding(LiveTable):
@@ -62,6 +64,7 @@ class LiveCorrectedTotals(StatefulTable):
 
     A call's state is its deciding change, the last in the source's order, so an old or repeated change undoes nothing.
     That decision is stored under every agent day that the call has ever been in, and a batch redoes only those days.
+    The first start stores the log's few needed columns by date, so that a batch reads no other dates.
     """
 
     sources = ("call_changes",)
@@ -71,14 +74,27 @@ class LiveCorrectedTotals(StatefulTable):
 
     def __init__(self, spark: SparkSession, folder: str, base: DataFrame):
         super().__init__(spark, folder)
-        self.base = dated_calls(base).select(*_PLACED, *_OUTCOME)
+        self.base = base
+        self.by_date = StoredTable(spark, f"{folder}/base", _COUNTED_CALL, "call_date")
         self.decisions = ChangeLog(spark, f"{folder}/decisions", _DECISION, "call_date", _PLACED)
+        self._id_spans = f"{folder}/id_spans.json"
 
     def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
         if not self.table.batches():
-            self.table.add(daily_totals(self.base), 0)
+            self.by_date.replace(dated_calls(self.base))
+            ends = F.min("call_id").alias("lowest"), F.max("call_id").alias("highest")
+            spans = self.by_date.read().groupBy("call_date").agg(*ends).agg(F.to_json(F.collect_list(F.struct("*"))))
+            filesystem.write_text(self.spark, self._id_spans, spans.first()[0])
+            self.table.add(daily_totals(self.by_date.read()), 0)
         return super().start(inbox, every)
 
+    def _base_around(self, calls: DataFrame) -> DataFrame:
+        """The log's rows on the dates whose span of ids holds one of the calls. Ids are mostly issued in order."""
+        listed = F.lit(filesystem.read_text(self.spark, self._id_spans))
+        spans = F.from_json(listed, "array<struct<call_date: date, lowest: bigint, highest: bigint>>")
+        holding = F.filter(spans, lambda span: F.col("call_id").between(span.lowest, span.highest))
+        return self.by_date.read(self.by_date.partitions_of(calls.select(F.inline(holding))))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         place = F.struct("agent_key", "call_date")
         version = F.struct(F.when(F.lower("op") != "delete", place).alias("place"), *_OUTCOME)
@@ -88,7 +104,8 @@ class LiveCorrectedTotals(StatefulTable):
     def _decided(self, batch: DataFrame) -> DataFrame:
         changed = materialize(batch, f"{self.workspace}/changed")
         entered = having(changed.select(*CALL, F.inline("places")), "call_date")
-        places = rows_of_calls(self.base, changed).select(*_PLACED).unionByName(entered).distinct()
+        logged = join_splittable(self._base_around(changed), changed.select(*CALL), CALL, "semi")
+        places = logged.select(*_PLACED).unionByName(entered).distinct()
         is_here = F.struct("agent_key", "call_date").eqNullSafe(F.col("deciding.place")).alias("is_here")
         decided = places.join(changed, CALL).select(*_PLACED, is_here, *(f"deciding.{name}" for name in _OUTCOME))
         return materialize(decided, f"{self.workspace}/decided")
@@ -97,13 +114,13 @@ class LiveCorrectedTotals(StatefulTable):
         decided = self._decided(batch)
         self.decisions.add(decided, batch_id)
         days = decided.select(*AGENT_DAY).distinct()
-        dates = [day for (day,) in days.select("call_date").distinct().collect()]
+        dates = self.by_date.partitions_of(days)
 
         def of_those_days(rows: DataFrame) -> DataFrame:
             return join_null_safe(on_dates(rows, dates), days, AGENT_DAY, "semi")
 
         decisions = self.decisions.read(of_those_days)
-        unchanged = join_null_safe(of_those_days(self.base), decisions, _PLACED, "anti")
+        unchanged = join_null_safe(of_those_days(self.by_date.read(dates)), decisions, _PLACED, "anti")
         totals = daily_totals(unchanged.unionByName(decisions.where("is_here").drop("is_here")))
         # A day that has lost all its calls gets null totals, which override its earlier ones.
         self.table.add(join_null_safe(days, totals, AGENT_DAY, "left"), batch_id + 1)

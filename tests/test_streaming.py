@@ -1,7 +1,7 @@
 """Live tables end up the same whatever the order of arrival, and whenever they are stopped."""
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 from random import Random
 
@@ -181,6 +181,20 @@ def test_an_older_change_does_not_bring_back_a_deleted_call(spark, output_dir):
         assert tuples(live.result(), "agent_key") == agents
 
 
+def test_a_correction_reads_only_the_dates_of_its_calls(spark, output_dir):
+    calls = frame(spark, "calls", [{"call_id": day, "call_date": date(2024, 1, day)} for day in (1, 2, 3)])
+    live = LiveCorrectedTotals(spark, output_dir, calls)
+    deliver(live, "call_changes", arrow_table("call_changes", []))
+    catch_up(live)
+    # Spoilt on purpose: a batch that read this date would fail.
+    for path in Path(live.by_date.path, "call_date=2024-01-02").glob("part-*"):
+        path.write_text("spoilt")
+    deletes = [{"change_id": call_id, "op": "delete", "call_id": call_id} for call_id in (1, 99)]
+    deliver(live, "call_changes", arrow_table("call_changes", deletes))
+    catch_up(live)
+    assert [day.day for (day,) in tuples(live.result(), "call_date")] == [2, 3]
+
+
 def test_history_cannot_be_replayed_into_the_same_table_twice(spark, tmp_path, output_dir):
     data_dir = write_tables(tmp_path / "input", calls=[{}])
     replay(LiveRetryQueue(spark, output_dir), data_dir, deliveries=1)
