@@ -128,11 +128,10 @@ def publish_daily_reports(
     Of several captures of a dashboard only the latest counts, even if it is faulty. Outputs are named
     by client, kind and date alone, so a later capture takes the place of an earlier one.
     """
-    captures = materialize(latest_captures(pages, report_date))
     reports = [
         _call_reports(agent_daily_scorecard(calls, brand_model, report_date, report_date)),
-        _named(insurance_report(_of_kind(captures, INSURANCE.kind)), F.col("kind")),
-        _named(booking_report(_of_kind(captures, BOOKING.kind)), F.col("kind")),
+        _named(insurance_report(latest_captures(_of_kind(pages, INSURANCE.kind), report_date)), F.col("kind")),
+        _named(booking_report(latest_captures(_of_kind(pages, BOOKING.kind), report_date)), F.col("kind")),
     ]
     together = reduce(DataFrame.unionByName, (kind.select(*_PUBLISHED_COLUMNS) for kind in reports))
     _publish(together, output_dir, list(TITLES), report_date, report_date)
