@@ -28,7 +28,7 @@ from ringtally.session import spread
 from ringtally.task_files import open_ranges, publishing
 from ringtally.task_rows import map_rows
 
-_TEXT_BYTES_AT_ONCE = 16 << 20
+_TEXT_BYTES_AT_ONCE = 8 << 20
 _FILES = "file string, n_documents long, n_tokens long"
 _DOCUMENT = "doc_id long, start long, n_tokens long"
 _FRAME = "path string, offset long, frame_bytes long, checksum long, id_bytes long"
@@ -65,6 +65,8 @@ def write_token_files(
             files = starts.value.searchsorted(doc_ids.fill_null(np.iinfo(np.int64).max), "right").astype(np.int32)
             frames = zip(*(as_frame(ids, compressor) for ids in encoder.encode(batch["text"])))
             yield pa.record_batch([files, doc_ids, *frames], ["file", "doc_id", "frame", "content_bytes", "checksum"])
+        # A worker outlives its task, and would otherwise hold this memory while it idles.
+        pa.default_memory_pool().release_unused()
 
     def write(frames: Iterator[tuple]) -> Iterator[tuple]:
         for file, own in groupby(frames, itemgetter(0)):
