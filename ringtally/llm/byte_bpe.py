@@ -33,7 +33,7 @@ _LOOKAHEAD = 2
 class Chunking:
     """A chunk starts every `stride` characters and reaches `overlap` characters into the next."""
 
-    stride: int = 32_768
+    stride: int = 16_384
     overlap: int = 256
 
     def __post_init__(self):

@@ -2,7 +2,8 @@
 
 1. Exact copies become one node, and the join sorts the nodes into neighbourhoods of close signatures.
 2. Every member is compared with its neighbourhood's leader, which connects most of any group of copies.
-3. Members still outside their neighbourhood's largest component are compared with all its members, tile by tile.
+3. Members still outside their neighbourhood's largest component are compared with all its members, tile by tile:
+   a few at first, then ever more, and in the last pass all. What one pass connects, the next need not compare.
 
 So no pair that the join finds is skipped unless it is connected anyway, yet only likely links ever become rows.
 Each of those is confirmed on the full sets of shingles.
@@ -11,7 +12,7 @@ Each of those is confirmed on the full sets of shingles.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
-from itertools import groupby
+from itertools import count, groupby
 from math import comb
 from operator import itemgetter
 
@@ -28,6 +29,7 @@ from ringtally.scratch import materialize
 from ringtally.task_rows import map_rows
 
 _LINKS = "node long, linked long"
+_PROBE_GROWTH = 64
 
 
 @dataclass(frozen=True)
@@ -35,13 +37,13 @@ class Similarity:
     """Two documents are linked if their sets of `shingle_words`-word shingles share `percent` of their union.
 
     With one chunk error, the join is certain to find signatures within 31 of 128 symbols, and it misses about one pair
-    in 70,000 at exactly 80%, far fewer above. Below 75%, allow two. `block_bytes` bounds the memory of a comparison.
+    in 70,000 at exactly 80%, far fewer above. Lower thresholds need more errors. `block_bytes` bounds a tile.
     """
 
     shingle_words: int = 5
     percent: int = 80
     chunk_errors: int = 1
-    block_bytes: int = 1 << 20
+    block_bytes: int = 128 << 10
 
     def shingles(self, text: bytes) -> set[bytes]:
         return minhash.shingles(minhash.folded_words(text), self.shingle_words)
@@ -124,6 +126,15 @@ def _links(members: DataFrame, is_probe: Column, candidates: DataFrame, similari
     return map_rows(pairs.select("node", "linked", "node_text", "linked_text"), confirm, _LINKS)
 
 
+def _unsettled(members: DataFrame, stars: DataFrame) -> DataFrame:
+    """The neighbourhoods that span several components, with their number of `outsiders`: members not in the largest."""
+    placed = members.join(stars, "node", "left").withColumn("component", F.coalesce("linked", "node")).drop("linked")
+    largest = F.max(F.struct("count", "component")).component.alias("largest")
+    parts = placed.groupBy("leader", "component").count().groupBy("leader")
+    split = parts.agg(largest, (F.sum("count") - F.max("count")).alias("outsiders")).where("outsiders > 0")
+    return join_splittable(placed, split, ["leader"]).withColumn("is_outside", F.col("component") != F.col("largest"))
+
+
 def _components(rows: DataFrame, signatures: DataFrame, similarity: Similarity) -> DataFrame:
     """`node` and `linked`, the smallest node that it reaches, for all that reach a smaller one."""
     members = materialize(hamming.neighbourhoods(signatures, similarity.chunk_errors))
@@ -132,13 +143,15 @@ def _components(rows: DataFrame, signatures: DataFrame, similarity: Similarity)
 
     alone = members.withColumn("component", F.col("node"))
     stars = smallest_linked(_links(alone, F.col("node") == F.col("leader"), candidates, similarity))
-
-    placed = members.join(stars, "node", "left").withColumn("component", F.coalesce("linked", "node")).drop("linked")
-    parts = placed.groupBy("leader", "component").count().groupBy("leader")
-    largest = parts.agg(F.max(F.struct("count", "component")).component.alias("largest"), F.count("*").alias("parts"))
-    unsettled = join_splittable(placed, largest.where("parts > 1").drop("parts"), ["leader"])
-    further = _links(unsettled, F.col("component") != F.col("largest"), candidates, similarity)
-    return smallest_linked(stars.unionByName(further))
+    for step in count(1):
+        probes, unsettled = _PROBE_GROWTH**step, materialize(_unsettled(members, stars))
+        (most,) = unsettled.agg(F.coalesce(F.max("outsiders"), F.lit(0))).first()
+        if most:
+            is_drawn = F.pmod(F.xxhash64("node", F.lit(step)), "outsiders") < probes
+            further = _links(unsettled, F.col("is_outside") & is_drawn, candidates, similarity)
+            stars = smallest_linked(stars.union(further))
+        if most <= probes:
+            return stars
 
 
 def _one_row_per_id(docs: DataFrame) -> DataFrame:
