@@ -79,6 +79,21 @@ def test_a_range_of_dates_is_selected_by_the_database_and_replaces_no_other(spar
     assert tuples(landed, "call_id", "agent") == [(None, "old"), (14, "old"), (15, "new"), (17, "old")]
 
 
+def test_a_day_is_reloaded_without_the_lookup_and_a_second_load_changes_nothing(spark, output_dir):
+    landing.landed_calls(spark, output_dir).replace(frame(spark, "calls", [{"call_id": 9}, {"call_date": None}]))
+    contact = {"call_id": 1, "agent": "Ana", "primary_disposition": "CONTACTS"}
+    url = database(calls=frame(spark, "calls", [contact, contact, {"agent": "ana"}, {"call_date": date(2024, 1, 16)}]))
+    figures = ["call_date", "reloaded", "row_count", "call_ids", "agent_spellings", "contacts"]
+    for _ in range(2):
+        totals = landing.reload_totals(landing.reload_calls(spark, url, output_dir, DAY, DAY), DAY, DAY)
+        assert tuples(totals, *figures) == [(None, False, 1, 0, 0, 0), (DAY, True, 3, 1, 2, 2)]
+
+
+def test_rows_that_do_not_land_are_noticed(spark, small_database, output_dir):
+    with patch.object(landing.StoredTable, "replace"), pytest.raises(landing.RowCountMismatch, match="0 have landed"):
+        landing.reload_calls(spark, small_database, output_dir, DAY, DAY)
+
+
 def test_a_query_is_read_in_parallel_with_filters_pushed_down(spark):
     url = database(numbers=spark.range(100))
     rows = scan_jdbc(spark, url, "(SELECT id FROM numbers WHERE id >= 10) later", split_by="id", connections=4)
