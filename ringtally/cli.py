@@ -14,6 +14,7 @@ from ringtally import catalog
 from ringtally.plans.landing import load_calls_from_database
 from ringtally.plans.merge import merge_call_changes, store_calls
 from ringtally.plans.page_files import load_page_files
+from ringtally.plans.report_files import write_report_files
 from ringtally.plans.reports import run_daily_report_run
 from ringtally.plans.scorecards import backfill_scorecard, publish_scorecard, refresh_scorecard
 from ringtally.session import build_session
@@ -42,6 +43,12 @@ def _daily_run(spark: SparkSession, args: argparse.Namespace) -> None:
     manifest.groupBy("report", "published", "status").count().orderBy("report", "published", "status").show(100, False)
 
 
+def _report_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write every report of a range of dates, by default of all, as a dated HTML file and a dated CSV file."""
+    inputs = read_tables(spark, args.input, "calls", "brand_model", "report_pages")
+    print(f"wrote {write_report_files(*inputs, args.output, args.start, args.end).count()} report(s)")
+
+
 def _scorecard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the scorecard table for a range of dates, by default for all."""
     publish_scorecard(*read_tables(spark, args.input, "calls", "brand_model"), args.output, args.start, args.end)
@@ -111,9 +118,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("daily-run", _daily_run).add_argument("--date", required=True, type=date.fromisoformat)
-    scorecard = command("scorecard", _scorecard)
-    scorecard.add_argument("--start", type=date.fromisoformat, help="the first date")
-    scorecard.add_argument("--end", type=date.fromisoformat, help="the last date")
+    for ranged in (command("report-files", _report_files), command("scorecard", _scorecard)):
+        ranged.add_argument("--start", type=date.fromisoformat, help="the first date")
+        ranged.add_argument("--end", type=date.fromisoformat, help="the last date")
     command("backfill", _backfill).add_argument("--stop-after", type=date.fromisoformat, help="the last date to do now")
     refresh = command("refresh", _refresh)
     refresh.add_argument("--since", required=True, type=datetime.fromisoformat, help="the earliest new recorded_at")

@@ -20,6 +20,16 @@ def page_metric(column: str, cells: Column) -> Column:
     return parse_metric(page_cell(column, cells))
 
 
+def with_plain_integers(*metrics: str) -> Column:
+    """The rows of a sound page, with the cells of these metrics as plain integers: '+007' becomes '7'."""
+    places = [F.array_position("headers", header) - 1 for header in scorecard_headers(*metrics).values()]
+
+    def plain(cell: Column, place: Column) -> Column:
+        return F.when(place.isin(*places), parse_metric(cell).cast("string")).otherwise(cell)
+
+    return F.transform("table_rows", lambda cells: F.transform(cells, plain))
+
+
 def longest_row() -> Column:
     """The most cells that any row of the page has; null without rows."""
     return F.array_max(F.transform("table_rows", lambda cells: F.size(cells)))

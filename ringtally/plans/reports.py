@@ -91,9 +91,22 @@ def _captures(pages: DataFrame, kind: str, start: date | None, end: date | None)
     return parse_pages(occupy_cores(wanted, "report_id"))
 
 
-def latest_captures(pages: DataFrame, report_date: date) -> DataFrame:
-    """The last page of each dashboard on one date. Only those are parsed, spread over all cores."""
-    return parse_pages(latest_runs(spread(pages.where(F.col("report_date") == report_date), *REPORT)))
+def latest_captures(pages: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    """The last page of each dashboard and date, from `start` through `end`. Only those are parsed, on all cores."""
+    return parse_pages(latest_runs(spread(filter_report_date(pages, start, end, "report_date"), *REPORT)))
+
+
+def daily_reports(
+    calls: DataFrame, brand_model: DataFrame, pages: DataFrame, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """One report per client, kind and date, with its status, its complete table and, unless it failed, its `html`."""
+    insurance, booking = (latest_captures(_of_kind(pages, layout.kind), start, end) for layout in (INSURANCE, BOOKING))
+    reports = [
+        _call_reports(agent_daily_scorecard(calls, brand_model, start, end)),
+        _named(insurance_report(insurance), F.col("kind")),
+        _named(booking_report(booking), F.col("kind")),
+    ]
+    return reduce(DataFrame.unionByName, (kind.select(*_PUBLISHED_COLUMNS) for kind in reports))
 
 
 def publish_call_reports(
@@ -128,13 +141,8 @@ def publish_daily_reports(
     Of several captures of a dashboard only the latest counts, even if it is faulty. Outputs are named
     by client, kind and date alone, so a later capture takes the place of an earlier one.
     """
-    reports = [
-        _call_reports(agent_daily_scorecard(calls, brand_model, report_date, report_date)),
-        _named(insurance_report(latest_captures(_of_kind(pages, INSURANCE.kind), report_date)), F.col("kind")),
-        _named(booking_report(latest_captures(_of_kind(pages, BOOKING.kind), report_date)), F.col("kind")),
-    ]
-    together = reduce(DataFrame.unionByName, (kind.select(*_PUBLISHED_COLUMNS) for kind in reports))
-    _publish(together, output_dir, list(TITLES), report_date, report_date)
+    reports = daily_reports(calls, brand_model, pages, report_date, report_date)
+    _publish(reports, output_dir, list(TITLES), report_date, report_date)
     return manifest_table(calls.sparkSession, output_dir).read([str(report_date)])
 
 

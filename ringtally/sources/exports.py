@@ -1,4 +1,4 @@
-"""Complete report tables as one file per report: `<path>/report_date=<date>/<export_name>.csv` or `.parquet`.
+"""One file per report: `<path>/report_date=<date>/<export_name>.csv`, `.parquet` or `.html`. Names may hold folders.
 
 Tasks put their own files in place, and list and read them too, so no step handles all reports in turn.
 A file appears whole or not at all. Exporting a report again replaces its own file and no other.
@@ -35,6 +35,11 @@ def _as_lines(pieces: Iterable[pa.RecordBatch], stream: pa.NativeFile) -> None:
         stream.write("".join(f"{record}\n" for record in piece["record"].drop_null().to_pylist()).encode())
 
 
+def _as_document(pieces: Iterable[pa.RecordBatch], stream: pa.NativeFile) -> None:
+    for piece in pieces:
+        stream.write("".join(piece["html"].to_pylist()).encode())
+
+
 def _as_parquet(pieces: Iterator[pa.RecordBatch], stream: pa.NativeFile) -> None:
     first = next(pieces)
     with pq.ParquetWriter(stream, first.schema) as writer:
@@ -110,9 +115,14 @@ def export_whole_tables(tables: DataFrame, path: str) -> None:
     _write_files(rows.select(*EXPORT_KEYS, _padded_record(F.col("cells")).alias("record")), path)
 
 
-def withdraw_exports(exports: DataFrame, path: str) -> None:
-    """Replace CSV exports by empty files, which count as no export. Nothing that an earlier run wrote is deleted."""
-    _write_files(exports.select(*EXPORT_KEYS, F.lit(None).cast("string").alias("record")), path)
+def export_documents(reports: DataFrame, path: str) -> None:
+    """Write the `html` of each export key as a file."""
+    _write_files(reports.select(*EXPORT_KEYS, "html"), path, "html", _as_document)
+
+
+def withdraw_exports(exports: DataFrame, path: str, suffix: str = "csv") -> None:
+    """Replace exports by empty files, which count as no export. Nothing that an earlier run wrote is deleted."""
+    _write_files(exports.select(*EXPORT_KEYS, F.lit(None).cast("string").alias("record")), path, suffix)
 
 
 def list_exports(

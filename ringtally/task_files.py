@@ -29,9 +29,10 @@ def locate(path: str) -> tuple[FileSystem, str]:
 
 
 def file_sizes(folder: str) -> dict[str, int]:
-    """The size of every file directly within a folder, by name."""
+    """The size of every file under a folder, by its path from there."""
     filesystem, location = locate(folder)
-    return {entry.base_name: entry.size for entry in filesystem.get_file_info(FileSelector(location)) if entry.is_file}
+    entries = filesystem.get_file_info(FileSelector(location, recursive=True))
+    return {posixpath.relpath(entry.path, location): entry.size for entry in entries if entry.is_file}
 
 
 def open_ranges(path: str) -> pa.NativeFile:

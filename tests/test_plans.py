@@ -41,7 +41,7 @@ def test_the_scorecard_sorts_nothing_until_the_calls_are_aggregated(spark, sampl
 def test_the_daily_run_parses_only_the_latest_pages_and_on_all_cores(spark, tmp_path):
     pages = [{"report_id": number, "client": f"Client {number % 40}"} for number in range(80)]
     frame(spark, "report_pages", pages).coalesce(1).write.partitionBy("report_date").parquet(f"{tmp_path}/pages")
-    captures = latest_captures(spark.read.parquet(f"{tmp_path}/pages"), DAY)
+    captures = latest_captures(spark.read.parquet(f"{tmp_path}/pages"), DAY, DAY)
     assert re.search(r"(?s)MapInArrow.*Window.*Scan parquet", plan(captures).partition("\n\n")[0])
     assert captures.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
 

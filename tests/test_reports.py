@@ -8,9 +8,10 @@ from pathlib import Path
 import pytest
 
 from ringtally import catalog
+from ringtally.cli import main
 from ringtally.operators import scraped_queries
 from ringtally.operators.dashboard import KPI_LABELS
-from ringtally.plans import reports
+from ringtally.plans import report_files, reports
 from tests.support.pages import Tree, dashboard_page, latest_pages, read_pages, shown_tables
 from tests.support.tables import DAY, assert_same_rows, data_files, frame, records, sql_result, tuples, write_tables
 
@@ -186,6 +187,43 @@ def test_a_run_leaves_other_kinds_and_dates_alone(spark, changing_input, output_
     assert left["report_id"] == 13 and exported(output_dir, left)
 
 
+def test_every_published_report_is_a_dated_document_and_table_in_its_clients_folder(spark, data_dir, output_dir):
+    tables = {(client, "calls", day): table for (client, day), table in scorecard_tables(data_dir).items()}
+    for page in latest_pages(page for page in read_pages(data_dir) if page.layout):
+        if expected_report(page)["top_rows"] is not None:
+            table = [list(cells) for cells in page.padded(range(len(page.rows)))]
+            for header in ["Fresh Appt"] if page["kind"] == "insurance" else ["FreshBookings", "Calls"]:
+                for cells, number in zip(table[1:], page.numbers(header)):
+                    cells[page.headers.index(header)] = str(number)
+            tables[page["client"], page["kind"], page["report_date"]] = table
+    result = report_files.run_dated_report_files(spark, data_dir, output_dir)
+    expected = [
+        dict(zip(result.columns, (client, report, day, record_no, f"{report}-{day}.csv", fields)))
+        for (client, report, day), table in tables.items()
+        for record_no, fields in enumerate(table)
+    ]
+    assert_same_rows(result, expected)
+
+    documents = list(Path(output_dir).rglob("*.html"))
+    assert len(data_files(output_dir)) == 2 * len(documents) == 2 * len(tables)
+    assert len({path.parent for path in documents}) == len({(client, day) for client, _, day in tables})
+    for path in Path(output_dir).rglob("calls-*.html"):
+        with path.with_suffix(".csv").open(newline="", encoding="utf-8") as lines:
+            assert shown_tables(path.read_bytes().decode()) == [list(csv.reader(lines))]
+
+
+def test_report_files_are_replaced_and_withdrawn_within_the_dates_of_a_run(spark, changing_input, tmp_path):
+    def files_after(data_dir, name, *dates):
+        main(["report-files", "--input", data_dir, "--output", str(tmp_path / name), *dates])
+        return {file: text for file in data_files(tmp_path / name) if (text := (tmp_path / name / file).read_text())}
+
+    before, after = changing_input
+    first, fresh = files_after(before, "reused"), files_after(after, "fresh")
+    next_day = {file: text for file, text in first.items() if "2024-01-16" in file}
+    assert (len(first), len(fresh), len(next_day)) == (22, 6, 6)
+    assert files_after(after, "reused", "--end", str(DAY)) == fresh | next_day
+
+
 def test_documents_of_scraped_runs_show_their_leaderboards(spark, awkward_dir):
     boards = defaultdict(list)
     for row in records(sql_result(awkward_dir, catalog.specifications()["leaderboards"]).sort_by("position")):
