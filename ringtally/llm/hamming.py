@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringtally.llm.skew import broadcast_if_few
-from ringtally.operators.joins import join_splittable
 from ringtally.session import spread
 
 CHUNK_SYMBOLS = 8
@@ -58,7 +57,7 @@ def tiles(members: DataFrame, is_probe: Column, weight: Column, block_weight: in
     draw = F.xxhash64("node")
     dealt = F.when(is_probe, F.pmod(draw, probing)).otherwise(probing + F.pmod(draw, probed))
     partners = F.sequence(F.lit(0), probing + F.when(is_probe, probed).otherwise(0) - 1)
-    placed = join_splittable(members, counts.where(probing > 0), ["leader"]).withColumn("block", dealt)
+    placed = members.join(broadcast_if_few(counts.where(probing > 0)), "leader").withColumn("block", dealt)
     tile = F.concat_ws(" ", "leader", F.least(block, "partner"), F.greatest(block, "partner"))
     copies = placed.withColumn("partner", F.explode(partners)).withColumn("tile", tile)
     copies = copies.drop("is_probe", "weight", "probing", "probed", "partner")

@@ -3,7 +3,8 @@
 1. Exact copies become one node, and the join sorts the nodes into neighbourhoods of close signatures.
 2. Every member is compared with its neighbourhood's leader, which connects most of any group of copies.
 3. Members still outside their neighbourhood's largest component are compared with all its members, tile by tile:
-   a few at first, then ever more, and in the last pass all. What one pass connects, the next need not compare.
+   a few at first, then ever more, and in the last pass all. What one pass connects, the next need not compare,
+   and a neighbourhood whose outsiders have all been compared takes no part in later passes.
 
 So no pair that the join finds is skipped unless it is connected anyway, yet only likely links ever become rows.
 Each of those is confirmed on the full sets of shingles.
@@ -22,9 +23,8 @@ from pyspark.sql import functions as F
 
 from ringtally.llm import hamming, minhash
 from ringtally.llm.corpus import utf8_texts, whole_row
-from ringtally.llm.skew import broadcast_if_few, lookup
+from ringtally.llm.skew import broadcast_if_few, hint_if_few, lookup
 from ringtally.operators.components import smallest_linked
-from ringtally.operators.joins import join_splittable
 from ringtally.scratch import materialize
 from ringtally.task_rows import map_rows
 
@@ -117,7 +117,7 @@ def _links(members: DataFrame, is_probe: Column, candidates: DataFrame, similari
             if similarity.allows(len(first) + len(second), len(first ^ second)):
                 yield node, linked
 
-    summaries = join_splittable(members, candidates.drop("text"), ["node"])
+    summaries = candidates.drop("text").join(hint_if_few(members), "node")
     tiles = hamming.tiles(summaries, is_probe, F.length("signature") + F.length("bitmap"), similarity.block_bytes)
     tiles = tiles.select("tile", "block", "node", "component", "size", "signature", "bitmap")
     pairs = materialize(map_rows(tiles, screen, _LINKS).distinct())
@@ -128,11 +128,13 @@ def _links(members: DataFrame, is_probe: Column, candidates: DataFrame, similari
 
 def _unsettled(members: DataFrame, stars: DataFrame) -> DataFrame:
     """The neighbourhoods that span several components, with their number of `outsiders`: members not in the largest."""
-    placed = members.join(stars, "node", "left").withColumn("component", F.coalesce("linked", "node")).drop("linked")
+    component = F.coalesce("linked", "node").alias("component")
+    placed = members.join(hint_if_few(stars), "node", "left").select("leader", "node", component)
     largest = F.max(F.struct("count", "component")).component.alias("largest")
     parts = placed.groupBy("leader", "component").count().groupBy("leader")
     split = parts.agg(largest, (F.sum("count") - F.max("count")).alias("outsiders")).where("outsiders > 0")
-    return join_splittable(placed, split, ["leader"]).withColumn("is_outside", F.col("component") != F.col("largest"))
+    is_outside = F.col("component") != F.col("largest")
+    return placed.join(broadcast_if_few(split), "leader").withColumn("is_outside", is_outside).drop("largest")
 
 
 def _components(rows: DataFrame, signatures: DataFrame, similarity: Similarity) -> DataFrame:
@@ -152,6 +154,7 @@ def _components(rows: DataFrame, signatures: DataFrame, similarity: Similarity)
             stars = smallest_linked(stars.union(further))
         if most <= probes:
             return stars
+        members = unsettled.where(F.col("outsiders") > probes)
 
 
 def _one_row_per_id(docs: DataFrame) -> DataFrame:

@@ -10,15 +10,19 @@ SALTS = 1024
 BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_few(numbers: DataFrame) -> DataFrame:
-    """Store a table of one or two numbers per row, and have it broadcast if it counts at most `BROADCAST_ROWS`.
+def hint_if_few(stored: DataFrame) -> DataFrame:
+    """Have a stored table of a few numbers per row broadcast if it counts at most `BROADCAST_ROWS`.
 
     That spares the other side of a join its shuffle. A larger table is joined by shuffling both.
     """
-    stored = materialize(numbers)
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
+def broadcast_if_few(numbers: DataFrame) -> DataFrame:
+    """Like `hint_if_few`, for a table that has yet to be computed and stored."""
+    return hint_if_few(materialize(numbers))
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
     """A left join to a `table` with one row per `key`, salted by a column that varies within a key.
 
