@@ -2,8 +2,12 @@
 
 All queries advance together. In each step a query follows the edges of the nearest nodes that it has not followed yet,
 and keeps the nearest of all that it has seen. Neither the graph nor the queries are ever collected or broadcast.
+
+The beam that is wide enough depends on the size and the shape of the table. So some of the queries are also compared
+with every node, and the beam is doubled until the walk finds their true neighbours.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,7 +21,11 @@ from ringtally.llm.neighbour_graph import Blocks, Descent, build_graph, flat, ma
 from ringtally.operators.joins import join_splittable
 from ringtally.scratch import alternating_folders, materialize
 
+_log = logging.getLogger(__name__)
+
 _ENTRY_NODES = 32
+# How well a sample tells the recall depends on its size, not on the number of queries that it stands for.
+_TRIAL_QUERIES = 256
 # More than single precision can have put a distance off by.
 _ROUNDING = 1e-5
 
@@ -65,12 +73,15 @@ def build_index(embeddings: DataFrame, descent: Descent = Descent()) -> Index:
 
 
 def _measure(batches: Iterator[pa.RecordBatch], beam: int) -> Iterator[pa.RecordBatch]:
-    """Hold a block's vectors, which come first, and answer the queries that stream by with their nearest `nodes`."""
+    """Hold a block's vectors, which come first, and answer the queries that stream by with their nearest `nodes`.
+
+    A query whose `nodes` are null asks for the whole block.
+    """
     held, nodes = [], None
     for batch in batches:
         own = batch["query"].null_count
         held += [batch[:own]] if own else []
-        if not len(asked := batch[own:]):
+        if not held or not len(asked := batch[own:]):
             continue
         if nodes is None:
             block = pa.Table.from_batches(held)
@@ -78,22 +89,34 @@ def _measure(batches: Iterator[pa.RecordBatch], beam: int) -> Iterator[pa.Record
             nodes, vectors = flat(block["nodes"])[order], matrix(block["vector"])[order]
         found = []
         for query, vector, wanted in zip(asked["query"].to_numpy(), matrix(asked["vector"]), asked["nodes"]):
-            places = np.sort(np.searchsorted(nodes, wanted.values.to_numpy()))
+            places = np.sort(np.searchsorted(nodes, wanted.values.to_numpy())) if wanted.is_valid else slice(None)
             distances = np.square(vectors[places] - vector).sum(axis=1)
             best = np.argsort(distances, kind="stable")[:beam]
-            found.append((np.full(len(best), query), nodes[places[best]], distances[best]))
+            found.append((np.full(len(best), query), nodes[places][best], distances[best]))
         yield pa.record_batch(list(map(np.concatenate, zip(*found))), names=["query", "node", "distance"])
 
 
-def _measured(index: Index, probes: DataFrame, queries: DataFrame, beam: int) -> DataFrame:
-    """The `distance` of pairs of `query` and `node`. A query's vector goes once to each block that it probes."""
-    asked = probes.groupBy(index.blocks.holding("node"), "query").agg(F.collect_set("node").alias("nodes"))
+def _answered(index: Index, asked: DataFrame, beam: int) -> DataFrame:
+    """`query`, `node` and `distance` for rows of a `block`, a `query`, its `vector` and the `nodes` that it wants."""
     stored = index.nodes.select(index.blocks.holding("node"), F.array("node").alias("nodes"), "vector")
-    rows = index.blocks.dealt(asked.join(queries, "query").unionByName(stored, allowMissingColumns=True))
+    rows = index.blocks.dealt(asked.unionByName(stored, allowMissingColumns=True))
     in_order = rows.sortWithinPartitions(F.asc_nulls_first("query"))
     return in_order.mapInArrow(lambda batches: _measure(batches, beam), "query long, node long, distance float")
 
 
+def _measured(index: Index, probes: DataFrame, queries: DataFrame, beam: int) -> DataFrame:
+    """The `distance` of pairs of `query` and `node`. A query's vector goes once to each block that it probes."""
+    asked = probes.groupBy(index.blocks.holding("node"), "query").agg(F.collect_set("node").alias("nodes"))
+    return _answered(index, asked.join(queries, "query"), beam)
+
+
+def _scan(index: Index, queries: DataFrame, nearest: int) -> DataFrame:
+    """Each query's truly `nearest` nodes, by comparing it with all of every block. The columns are those of a beam."""
+    asked = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(index.blocks.count - 1))))
+    place = F.row_number().over(Window.partitionBy("query").orderBy("distance", "node"))
+    return materialize(_answered(index, asked, nearest).withColumn("place", place).where(F.col("place") <= nearest))
+
+
 def _walk(index: Index, queries: DataFrame, beam: int) -> DataFrame:
     """Each query's final beam: `query`, `node`, `distance` and `place`. Half a beam is followed per step.
 
@@ -118,17 +141,54 @@ def _walk(index: Index, queries: DataFrame, beam: int) -> DataFrame:
         probes = join_splittable(frontier, index.graph, ["node"]).select("query", F.explode("neighbours").alias("node"))
 
 
-def search(index: Index, queries: DataFrame, nearest: int, beam: int = 192) -> DataFrame:
+def _assured_recall(beams: DataFrame, truth: DataFrame) -> float:
+    """The share of the neighbours in `truth` that the beams hold, less two standard errors.
+
+    A node as near as a true neighbour counts as one. A query's own node does not, since its walk starts there.
+    """
+    wanted = truth.where("query != node").groupBy("query")
+    wanted = wanted.agg(F.count("*").alias("wanted"), F.max("distance").alias("reach"))
+    held = wanted.join(beams.where("query != node"), "query", "left").groupBy("query", "wanted")
+    shares = held.agg((F.least(F.count_if(F.expr("distance <= reach")), "wanted") / F.col("wanted")).alias("share"))
+    recall, error = shares.agg(F.avg("share"), F.try_divide(F.stddev_pop("share"), F.sqrt(F.count("*")))).first()
+    return 1.0 if recall is None else max(recall - 2 * error, 0.0)
+
+
+def _walk_widely_enough(index: Index, queries: DataFrame, nearest: int, beam: int, min_recall: float) -> DataFrame:
+    """Each query's final beam, doubled until the trial queries reach `min_recall`. Only they try the widths between."""
+    trial = materialize(queries.orderBy(F.xxhash64("query"), "query").limit(_TRIAL_QUERIES))
+    truth = _scan(index, trial, nearest + 1)
+
+    def suffices(beams: DataFrame, width: int) -> bool:
+        recall = _assured_recall(beams, truth)
+        _log.info("a beam of %d over %d nodes has an assured recall of %.4f", width, index.blocks.nodes, recall)
+        return recall >= min_recall
+
+    if suffices(beams := _walk(index, queries, beam), beam):
+        return beams
+    while beam < index.blocks.nodes:
+        beam *= 2
+        if suffices(_walk(index, trial, beam), beam):
+            return _walk(index, queries, beam)
+    # The beam had room for every node, so no edge leads to those that it missed.
+    return _scan(index, queries, beam)
+
+
+def search(index: Index, queries: DataFrame, nearest: int, beam: int = 192, min_recall: float = 0.95) -> DataFrame:
     """The `nearest` indexed rows found for each query, other than those with its own `vec_id`.
 
     Returns `query_id`, `rank` (from 1), `vec_id` and `score`, the cosine of the original vectors in double precision.
-    Ties go to the smaller id, and a query gets fewer rows if the index has no more. A wider `beam` misses less.
+    Ties go to the smaller id, and a query gets fewer rows if the index has no more.
+
+    `beam` is only the first width tried. It grows without bound until a sample of the queries, checked against all
+    rows, shows that at least `min_recall` of the true neighbours are found. That is a mean, not a promise per query.
 
     Queries take part by the rules of `build_index`. Rows that share an id are one query or one candidate, with the
     best score of any of their vectors.
     """
     asking = materialize(_usable(queries).where(F.size("embedding") == index.dimensions).distinct())
-    beams = _walk(index, _unit_vectors(asking).withColumnRenamed("node", "query"), max(beam, nearest + 1))
+    vectors = _unit_vectors(asking).withColumnRenamed("node", "query")
+    beams = _walk_widely_enough(index, vectors, nearest, max(beam, nearest + 1), min_recall)
     # One more than wanted, since a query may find itself.
     cutoff = F.max(F.when(F.col("place") <= nearest + 1, F.col("distance"))).over(Window.partitionBy("query"))
     finalists = beams.withColumn("cutoff", cutoff).where(F.col("distance") <= F.col("cutoff") + _ROUNDING)

@@ -1,5 +1,7 @@
 """The graph search against brute force."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -44,7 +46,7 @@ def test_a_narrow_beam_finds_the_neighbours_of_new_vectors_in_tight_clusters(spa
     assert index.graph.count() == 3_000
     indexed = {vec_id: vectors[vec_id] for vec_id in range(3_000)}
     expected = [row for new in range(3_000, 3_060) for row in brute_force(indexed | {new: vectors[new]}, [new], 5)]
-    assert recall(search(index, rows.where("vec_id >= 3000"), 5, beam=24), expected) >= 0.95
+    assert recall(search(index, rows.where("vec_id >= 3000"), 5, beam=24, min_recall=0), expected) >= 0.95
 
 
 def test_an_indexed_query_finds_its_own_among_many_closed_clusters(spark):
@@ -52,10 +54,28 @@ def test_an_indexed_query_finds_its_own_among_many_closed_clusters(spark):
     points = rng.normal(size=(150, 64)).repeat(20, axis=0) + 0.1 * rng.normal(size=(3_000, 64))
     vectors = dict(enumerate(points.tolist()))
     rows = spark.createDataFrame(list(vectors.items()), VECTORS)
-    found = search(build_index(rows, Descent(degree=12)), rows.where("vec_id % 50 = 0"), 5, beam=16)
+    found = search(build_index(rows, Descent(degree=12)), rows.where("vec_id % 50 = 0"), 5, beam=16, min_recall=0)
     assert recall(found, brute_force(vectors, range(0, 3_000, 50), 5)) >= 0.95
 
 
+@pytest.fixture(scope="module")
+def unstructured(spark):
+    """A sparse index of vectors without structure, more queries than are tried out, and their true neighbours."""
+    vectors = dict(enumerate(np.random.default_rng(1).normal(size=(2_000, 48)).tolist()))
+    rows = spark.createDataFrame(list(vectors.items()), VECTORS)
+    return build_index(rows, Descent(degree=8)), rows.where("vec_id < 400"), brute_force(vectors, range(400), 5)
+
+
+def test_a_beam_too_narrow_for_the_table_is_widened(unstructured):
+    index, asking, expected = unstructured
+    assert recall(search(index, asking, 5, beam=24), expected) >= 0.95
+
+
+def test_neighbours_that_no_edge_leads_to_are_found(unstructured):
+    index, asking, expected = unstructured
+    assert_same_rows(search(replace(index, graph=index.graph.limit(0)), asking, 5, beam=2_000), expected, 1e-12)
+
+
 @pytest.mark.parametrize("copies", [1, 300])
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, copies):
     usable = {-3: [1.0, 2.0], 2: [2.0, 4.0], 4: [-1.0, 0.5]} | {1_000 - n: [3.0, 0.25] for n in range(copies)}
