@@ -41,6 +41,9 @@ class Limits:
     The base rules reject fewer than `min_words` words, or more than `max_repeat_percent` of them in repeated windows.
     The distance limits are those for a very long text. A short one strays by chance, so for n words the square of a
     limit grows by its slack over n.
+
+    That slack would excuse a short text with no common word at all. So a text also fails if its share of common words
+    is under `min_common_ratio` times its reference's, and more than `common_spreads` standard errors below it.
     """
 
     min_words: int = 50
@@ -49,6 +52,8 @@ class Limits:
     class_slack: float = 4.0
     word_distance: float = 0.3
     word_slack: float = 4.5
+    min_common_ratio: float = 0.05
+    common_spreads: float = 3.0
 
 
 def _class_counts(text: Column, visible: Column) -> Column:
@@ -195,10 +200,19 @@ def fit_references(
     ]
 
 
-def _distances(references: Sequence[Reference]) -> Column:
-    """`word_distance` and `class_distance` to the reference of `lang`, or for a null `lang` to the nearest by words."""
+def _lacks_common_words(share: Column, expected: Column, limits: Limits) -> Column:
+    """Whether a text has hardly any common words, and too many `tokens` for that to be chance."""
+    spread = F.sqrt(F.greatest(expected * (1 - expected), F.lit(0.0)) / F.size("tokens"))
+    return (share < limits.min_common_ratio * expected) & (share < expected - limits.common_spreads * spread)
+
+
+def _distances(references: Sequence[Reference], limits: Limits) -> Column:
+    """`lacks_words`, `word_distance` and `class_distance` by the reference of `lang`.
+
+    A null `lang` takes the nearest by words, and one whose common words it lacks only if it lacks those of all.
+    """
     if not references:
-        return F.lit(None).cast("struct<word_distance: double, class_distance: double>")
+        return F.lit(None).cast("struct<lacks_words: boolean, word_distance: double, class_distance: double>")
     known = F.array(*(F.struct(*map(F.lit, reference)) for reference in references)).cast(
         "array<struct<language: string, class_shares: array<double>, words: array<string>, shares: array<double>>>"
     )
@@ -213,10 +227,14 @@ def _distances(references: Sequence[Reference]) -> Column:
         def share(word: Column) -> Column:
             return (F.size(common) - F.size(F.array_remove(common, word))) / F.size("tokens")
 
-        def compare(reference: Column) -> Column:
-            by_words = jensen_shannon(with_rest(F.transform(reference.words, share)), with_rest(reference.shares))
+        def judge(reference: Column, shares: Column) -> Column:
+            lacks = _lacks_common_words(total(shares), total(reference.shares), limits).alias("lacks_words")
+            by_words = jensen_shannon(with_rest(shares), with_rest(reference.shares))
             by_classes = jensen_shannon(class_shares, reference.class_shares)
-            return F.struct(by_words.alias("word_distance"), by_classes.alias("class_distance"))
+            return F.struct(lacks, by_words.alias("word_distance"), by_classes.alias("class_distance"))
+
+        def compare(reference: Column) -> Column:
+            return let(F.transform(reference.words, share), lambda shares: judge(reference, shares))
 
         return F.array_min(F.transform(applicable, compare))
 
@@ -232,7 +250,7 @@ def _assess(docs: DataFrame, carried: Column, references: Sequence[Reference], l
         "n_dup_lines": _repeated_lines(text),
         "n_repeat_words": _repeated_words(tokens),
     }
-    distances = F.when(F.size(tokens) >= max(limits.min_words, 1), _distances(references)).alias("distances")
+    distances = F.when(F.size(tokens) >= max(limits.min_words, 1), _distances(references, limits)).alias("distances")
     measures = F.struct(*(figure.cast("long").alias(name) for name, figure in figures.items()), distances)
     rows = _with_words(docs, carried.alias("carried")).select("carried", F.inline(F.array(measures)))
 
@@ -243,9 +261,10 @@ def _assess(docs: DataFrame, carried: Column, references: Sequence[Reference], l
         return F.col("distances")[name] > F.sqrt(limit**2 + F.try_divide(F.lit(slack), n_words))
 
     by_classes = strays("class_distance", limits.class_distance, limits.class_slack)
-    diverges = F.coalesce(by_classes | strays("word_distance", limits.word_distance, limits.word_slack), F.lit(False))
-    kept = ~base_failed & ~diverges
-    return rows.select("carried", *figures, base_failed.alias("base_failed"), kept.alias("kept"), "distances.*")
+    by_words = strays("word_distance", limits.word_distance, limits.word_slack) | F.col("distances.lacks_words")
+    kept = ~base_failed & ~F.coalesce(by_classes | by_words, F.lit(False))
+    verdicts = base_failed.alias("base_failed"), kept.alias("kept")
+    return rows.select("carried", *figures, *verdicts, "distances.word_distance", "distances.class_distance")
 
 
 def assess_quality(docs: DataFrame, references: Sequence[Reference], limits: Limits = Limits()) -> DataFrame:

@@ -63,6 +63,19 @@ def test_spoilt_prose_is_rejected_where_there_is_a_reference(spark, references,
     assert as_bag(filtered) == as_bag(docs.where(F.col("doc_id").isin(kept)))
 
 
+@pytest.mark.parametrize("lang", ["en", None])
+def test_short_keyword_lists_are_rejected_and_short_prose_stays(spark, references, lang):
+    # Made up for the test: keyword lists, and two languages whose common words are only a fifth of their prose.
+    shares = references[0].word_shares
+    english = references[0]._replace(word_shares=[0.21 * share / sum(shares) for share in shares])
+    other = english._replace(language="other", common_words=[f"{word}x" for word in english.common_words])
+    keywords = [word for word in prose(101, 2000).lower().replace(".", "").split() if len(word) > 5]
+    lists = [(-length, " ".join(keywords[:length])) for length in (50, 100, 150)]
+    clean = [(seed, prose(seed, (50, 100, 150)[seed % 3])) for seed in range(200, 260)]
+    filtered = filter_quality(documents(spark, lists + clean, lang), [english, other])
+    assert as_bag(filtered.select("doc_id", "text")) == as_bag(clean)
+
+
 def test_references_need_enough_documents_and_are_not_swayed_by_junk(spark, references):
     rows = [(number, prose(number, 300)) for number in range(40)] + [(50, "buy now " * 5000)] * 20
     rows += [(number, prose(number, 300).upper()) for number in range(60, 64)]
