@@ -26,9 +26,9 @@ _SHARE_STEPS = 1000
 
 
 class Reference(NamedTuple):
-    """What prose in one language looks like."""
+    """What prose in one language looks like. Without a `language`, it stands for all prose and has no words."""
 
-    language: str
+    language: str | None
     class_shares: list[float]
     common_words: list[str]
     word_shares: list[float]
@@ -133,9 +133,9 @@ def _tallies(docs: DataFrame, min_words: int, min_variety: float, longest_word:
     The values of a class are its shares of documents, in thousandths. One further class holds the short words.
     """
     is_varied = F.size(F.array_distinct("tokens")) >= min_variety * F.size("tokens")
-    rows = _with_words(docs).where(F.col("lang").isNotNull() & (F.size("tokens") >= max(min_words, 1)) & is_varied)
+    rows = _with_words(docs).where((F.size("tokens") >= max(min_words, 1)) & is_varied)
     steps = let(F.length("text"), lambda n: F.transform("class_counts", lambda c: F.round(c / n * _SHARE_STEPS)))
-    short_words = F.filter("tokens", lambda word: F.length(word) <= longest_word)
+    short_words = F.filter("tokens", lambda word: F.col("lang").isNotNull() & (F.length(word) <= longest_word))
     values = F.concat(steps.cast("array<int>").cast("array<string>"), short_words).alias("values")
     return (
         rows.select("lang", F.size("tokens").alias("n_words"), values)
@@ -146,9 +146,14 @@ def _tallies(docs: DataFrame, min_words: int, min_variety: float, longest_word:
 
 
 def _median_class_shares(tallies: DataFrame) -> DataFrame:
-    """Per `lang`: its `documents`, its `n_words` and the median share of each class, exact to a thousandth."""
+    """Per `lang`: its `documents`, its `n_words` and the median share of each class, exact to a thousandth.
+
+    The row of the null `lang` covers all documents.
+    """
     shares = tallies.where(F.col("class") < _WORD_CLASS).withColumn("step", F.col("value").try_cast("int"))
-    histogram = shares.withColumnRenamed("count", "documents")
+    own_and_all = F.explode(F.array_distinct(F.array("lang", F.lit(None))))
+    shares = shares.withColumnRenamed("count", "documents").withColumn("lang", own_and_all)
+    histogram = shares.groupBy("lang", "class", "step").agg(*sums("documents", "n_words"))
     bins = Window.partitionBy("lang", "class")
     is_upper_half = 2 * F.sum("documents").over(bins.orderBy("step")) >= F.sum("documents").over(bins)
     medians = (
@@ -176,15 +181,18 @@ def fit_references(
     filtered. The common words are meant to be function words: the most frequent of up to `longest_word` characters.
 
     A language needs `min_documents` such documents, and null is no language. References are held in the query plan,
-    so more than `max_languages` is an error.
+    so more than `max_languages` is an error. The last reference has no language: it holds the class shares of all such
+    documents together, if there are `min_documents`.
     """
     tallies = materialize(_tallies(docs, min_words, min_variety, longest_word))
     medians = _median_class_shares(tallies)
-    languages = medians.where(F.col("documents") >= min_documents).orderBy("lang").take(max_languages + 1)
-    if len(languages) > max_languages:
+    attested = medians.where(F.col("documents") >= min_documents)
+    languages = attested.orderBy(F.asc_nulls_last("lang")).take(max_languages + 1)
+    names = [row.lang for row in languages if row.lang is not None]
+    if len(names) > max_languages:
         raise ValueError(f"the documents name more than {max_languages} languages")
 
-    used = tallies.where((F.col("class") == _WORD_CLASS) & F.col("lang").isin([row.lang for row in languages]))
+    used = tallies.where((F.col("class") == _WORD_CLASS) & F.col("lang").isin(names))
     ranked = used.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "value")))
     counts = {row.lang: {} for row in languages}
     for row in sorted(ranked.where(F.col("rank") <= common_words).collect(), key=lambda row: row.rank):
@@ -206,7 +214,7 @@ def _lacks_common_words(share: Column, expected: Column, limits: Limits) -> Colu
     return (share < limits.min_common_ratio * expected) & (share < expected - limits.common_spreads * spread)
 
 
-def _distances(references: Sequence[Reference], limits: Limits) -> Column:
+def _language_distances(references: Sequence[Reference], limits: Limits) -> Column:
     """`lacks_words`, `word_distance` and `class_distance` by the reference of `lang`.
 
     A null `lang` takes the nearest by words, and one whose common words it lacks only if it lacks those of all.
@@ -241,6 +249,24 @@ def _distances(references: Sequence[Reference], limits: Limits) -> Column:
     return let(F.filter("tokens", lambda word: word.isin(vocabulary)), nearest)
 
 
+def _corpus_distances(reference: Reference) -> Column:
+    """Like `_language_distances`, by classes alone. Letters without case count as small, so a rare script may stay."""
+
+    def of_any_script(shares: Column) -> Column:
+        return F.concat(F.array(shares[0], shares[1] + shares[3], shares[2]), F.slice(shares, 5, _WORD_CLASS))
+
+    own = let(F.length("text"), lambda n: F.transform(of_any_script(F.col("class_counts")), lambda count: count / n))
+    by_classes = jensen_shannon(own, of_any_script(F.lit(reference.class_shares))).alias("class_distance")
+    return F.struct(F.lit(False).alias("lacks_words"), F.lit(None).cast("double").alias("word_distance"), by_classes)
+
+
+def _distances(references: Sequence[Reference], limits: Limits) -> Column:
+    """The distances to a language's reference or, if none applies, to that of the whole corpus."""
+    named = [reference for reference in references if reference.language is not None]
+    general = [_corpus_distances(reference) for reference in references if reference.language is None]
+    return F.coalesce(_language_distances(named, limits), *general)
+
+
 def _assess(docs: DataFrame, carried: Column, references: Sequence[Reference], limits: Limits) -> DataFrame:
     tokens, text, counts = F.col("tokens"), F.col("text"), F.col("class_counts")
     figures = {
@@ -274,8 +300,9 @@ def assess_quality(docs: DataFrame, references: Sequence[Reference], limits: Lim
     line), `n_repeat_words` (words in three-word windows that occur more than once), `base_failed`, `kept`,
     `word_distance` and `class_distance`.
 
-    Null and empty texts have no words, and fail. Distances are null for a text that is too short and for a language
-    without a reference, where the base rules alone decide. A null `lang` is judged by the nearest reference, but a
+    Null and empty texts have no words, and fail. A language without a reference is judged by the character classes of
+    the whole corpus; its common words are unknown, so its `word_distance` is null. Both distances are null for a text
+    that is too short, and if no reference applies at all. A null `lang` is judged by the nearest reference, but a
     wrong one can get a text rejected. Every row gives one row, also a repeated one or one with a null id; other columns
     are ignored.
     """

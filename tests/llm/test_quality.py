@@ -51,8 +51,9 @@ def test_the_distance_is_the_root_of_the_entropy_gained_by_mixing(spark, shares)
     assert spark.range(1).select(distance).first()[0] == pytest.approx(expected)
 
 
-@pytest.mark.parametrize(("lang", "kept"), [("en", [0, 1]), (None, [0, 1]), ("unknown", [0, 1, 2, 3, 4, 5])])
+@pytest.mark.parametrize(("lang", "kept"), [("en", [0, 1]), (None, [0, 1]), ("unknown", [0, 1, 4])])
 def test_spoilt_prose_is_rejected_where_there_is_a_reference(spark, references, lang, kept):
+    # The spoilt texts are made up for the test.
     text = prose(100, 600)
     keywords = " ".join(word for word in prose(101, 2000).split() if len(word) > 5)
     spoilt = [text.upper(), text.replace(" ", " ## "), keywords, re.sub("[klm]", "7", text)]
@@ -76,11 +77,24 @@ def test_short_keyword_lists_are_rejected_and_short_prose_stays(spark, reference
     assert as_bag(filtered.select("doc_id", "text")) == as_bag(clean)
 
 
+@pytest.mark.parametrize("tag", ["concat('rare', doc_id)", "cast(null as string)"])
+def test_the_corpus_sets_the_standard_where_no_language_has_enough_documents(spark, tag):
+    # Made up for the test: prose in a script without case, shouting and symbol noise.
+    text = prose(100, 600)
+    caseless = text.lower().translate({ord("a") + place: 0x05D0 + place for place in range(26)})
+    clean = [(number, prose(number, 300)) for number in range(12)] + [(12, caseless)]
+    spoilt = [(13, text.upper()), (14, text.replace(" ", " ## "))]
+    docs = documents(spark, clean + spoilt).withColumn("lang", F.expr(tag))
+    assert as_bag(filter_quality(docs, fit_references(docs)).select("doc_id", "text")) == as_bag(clean)
+
+
 def test_references_need_enough_documents_and_are_not_swayed_by_junk(spark, references):
     rows = [(number, prose(number, 300)) for number in range(40)] + [(50, "buy now " * 5000)] * 20
     rows += [(number, prose(number, 300).upper()) for number in range(60, 64)]
     docs = documents(spark, rows).union(documents(spark, rows[:9], "rare")).union(documents(spark, rows, None))
-    (learned,) = fit_references(with_clashing_columns(docs))
+    learned, general = fit_references(with_clashing_columns(docs))
+    assert (general.language, general.common_words) == (None, [])
+    assert general.class_shares == pytest.approx(references[0].class_shares, abs=0.003)
     assert learned.language == "en"
     assert learned.class_shares == pytest.approx(references[0].class_shares, abs=0.003)
     assert learned.common_words[:2] == references[0].common_words[:2] == ["the", "of"]
