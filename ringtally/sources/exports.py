@@ -135,9 +135,10 @@ def list_exports(
             names = (name for name, size in file_sizes(folder).items() if size and name.endswith(f".{suffix}"))
             yield from ((day, name.removesuffix(f".{suffix}")) for name in names)
 
-    found = pa.array(filesystem.glob(spark, f"{path}/report_date=*"), pa.string())
+    found = [(folder,) for folder in filesystem.glob(spark, f"{path}/report_date=*")]
     day = F.substring_index("folder", "=", -1).cast("date")
-    dated = spark.createDataFrame(pa.table({"folder": found})).withColumn("report_date", day)
+    # An RDD has no known size. Spark would take a local table's for that of all the files hold, and broadcast them.
+    dated = spark.createDataFrame(spark.sparkContext.parallelize(found), "folder string").withColumn("report_date", day)
     return map_rows(filter_report_date(dated, start, end, "report_date"), list_folders, _KEYS)
 
 
