@@ -1,23 +1,35 @@
-"""Solving many independent systems of equations, such as one per client, together by repeated joins."""
+"""Solving many independent systems of equations, such as one per client.
+
+Each is solved within one task, where a pass costs no shuffle. One too large for that is solved by repeated joins.
+"""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringtally.operators.joins import join_splittable
 from ringtally.scratch import alternating_folders, materialize
+from ringtally.session import spread
 
 log = logging.getLogger(__name__)
 
+# The most rows of one system that a task is given to hold.
+TASK_LIMIT = 2_000_000
+# Passes within a task are cheap, so it may go on until only this share of the allowed error is left.
+MARGIN = 0.01
 _HOPS_PER_PASS = 12
+_MOST_PASSES = 2_000
 
 
 class NotConverged(RuntimeError):
     """An iteration did not reach its tolerance. No approximate result is passed off in its place."""
 
 
-def passes(problem: str, most: int = 2_000) -> Iterator[int]:
+def passes(problem: str, most: int = _MOST_PASSES) -> Iterator[int]:
     """Pass numbers for a loop that returns when it has converged, and fails if it never does."""
     for number in range(most):
         log.info("%s: pass %d", problem, number + 1)
@@ -25,6 +37,28 @@ def passes(problem: str, most: int = 2_000) -> Iterator[int]:
     raise NotConverged(f"{problem} did not converge in {most} passes")
 
 
+def numbered(*columns: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The different values of some columns of one table, and for each column the place of its values among them."""
+    encoded = pa.concat_arrays([chunk for column in columns for chunk in column.chunks]).dictionary_encode()
+    return encoded.dictionary, encoded.indices.to_numpy().astype(np.int64).reshape(len(columns), -1)
+
+
+def solve_each(
+    rows: DataFrame,
+    keys: Sequence[str],
+    in_task: Callable[[pa.Table], pa.Table],
+    by_joins: Callable[[DataFrame], DataFrame],
+    schema: str,
+) -> DataFrame:
+    """The solution of each key's system: by `in_task` up to `TASK_LIMIT` rows, and for all larger ones `by_joins`."""
+    large = materialize(rows.groupBy(*keys).count().where(F.col("count") > TASK_LIMIT).drop("count"))
+    small = spread(join_splittable(rows, large, keys, "anti"), *keys)
+    solved = materialize(small.groupBy(*keys).applyInArrow(in_task, schema))
+    if large.isEmpty():
+        return solved
+    return solved.unionByName(by_joins(materialize(join_splittable(rows, large, keys, "semi"))))
+
+
 def solve_flows(nodes: DataFrame, shares: DataFrame, damping: float, tolerance: float = 1e-9) -> DataFrame:
     """Per client, the `value` of each `node` that equals 1 plus `damping` times its shares of the others' values.
 

@@ -12,12 +12,13 @@ to about seven digits from a few dozen points, so the work is linear in the size
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringtally.analytics.bookings import booked_rows
 from ringtally.functions.numbers import logistic
-from ringtally.models.solving import passes
+from ringtally.models.solving import MARGIN, numbered, passes, solve_each
 from ringtally.operators.joins import with_group_aggregates
 from ringtally.operators.ranking import value_ranks
 from ringtally.operators.scraped import DASHBOARD
@@ -30,6 +31,8 @@ _PLAYER = [*DASHBOARD, "agent_key"]
 _LOG_STEP = 0.55
 # Two players who only meet each other would overshoot in turn if both took full steps.
 _DAMPING = 0.8
+# The most pairs of an entry and a point of the integral that a task holds at once.
+_POINTS_HELD = 1 << 20
 
 
 def _times(lowest_rating: float, highest_rating: float) -> np.ndarray:
@@ -47,7 +50,7 @@ def _expected_scores(entries: DataFrame, players: DataFrame, times: np.ndarray)
     return scores.agg(F.sum(F.col("weight") * against_field).alias("expected"))
 
 
-def _rate(entries: DataFrame, tolerance: float) -> DataFrame:
+def _rate_by_joins(entries: DataFrame, tolerance: float) -> DataFrame:
     """Rate all dashboards together, with one write and one check per pass.
 
     Games only pull ratings towards each other, so to first order no rating is further from its solution than the
@@ -77,6 +80,38 @@ def _rate(entries: DataFrame, tolerance: float) -> DataFrame:
         players = shifted.withColumn("rating", F.col("moved") + F.col("shift")).drop("shift")
 
 
+def _scores_against_fields(rating: np.ndarray, player: np.ndarray, run: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """What `_expected_scores` gives, for entries in ascending order of their `run`, which counts from 0."""
+    times, step = _times(rating.min() - 1, rating.max() + 1), max(_POINTS_HELD // len(run), 1)
+    run_starts, scores = np.flatnonzero(np.diff(run, prepend=-1)), np.full(len(run), -0.5)
+    for first in range(0, len(times), step):
+        rate = np.outer(np.exp(rating), times[first : first + step])
+        curve = np.exp(-rate)
+        field = np.add.reduceat(curve[player], run_starts)
+        scores += _LOG_STEP * np.einsum("ij,ij->i", (rate * curve)[player], field[run])
+    return np.bincount(player, weight * scores)
+
+
+def _rate_in_task(entries: pa.Table, tolerance: float) -> pa.Table:
+    """Rate one dashboard, with the steps and the bound of `_rate_by_joins`."""
+    entries = entries.sort_by([("report_id", "ascending"), ("agent_key", "ascending")])
+    agents, (player,) = numbered(entries["agent_key"])
+    _, (run,) = numbered(entries["report_id"])
+    weight, rating = entries["weight"].to_numpy(), np.zeros(len(agents))
+    played = np.bincount(player, weight > 0) + ANCHOR_WEIGHT
+    won = np.bincount(player, entries["score"].to_numpy()) + ANCHOR_WEIGHT / 2
+    for _ in passes("the strength ratings"):
+        chance = 1 / (1 + np.exp(-rating))
+        expected = _scores_against_fields(rating, player, run, weight) + ANCHOR_WEIGHT * chance
+        if np.max(np.abs(won - expected) / (ANCHOR_WEIGHT * chance * (1 - chance))) <= tolerance * MARGIN:
+            dashboard = {key: pa.repeat(entries[key][0], len(agents)) for key in DASHBOARD}
+            figures = {"agent_key": agents, "reports": np.bincount(player), "strength": np.exp(rating)}
+            return pa.table(dashboard | figures)
+        rating += _DAMPING * np.log(won / expected * (played - expected) / (played - won))
+        anchor = 1 / (1 + np.exp(-rating))
+        rating += np.clip(np.sum(0.5 - anchor) / np.sum(anchor * (1 - anchor)), -1, 1)
+
+
 def agent_strength_ratings(runs: DataFrame, rows: DataFrame, tolerance: float = 2e-3) -> DataFrame:
     """Each agent's number of `reports` and `strength`, at which their expected score equals their actual one.
 
@@ -93,7 +128,13 @@ def agent_strength_ratings(runs: DataFrame, rows: DataFrame, tolerance: float =
         .withColumn("score", F.col("weight") * (field - F.col("rank") - (F.col("holders") - 1) / 2))
     )
     entries = results.join(places, ["report_id", "bookings"]).select("report_id", *_PLAYER, "weight", "score")
-    return _rate(materialize(entries), tolerance)
+    return solve_each(
+        materialize(entries),
+        DASHBOARD,
+        lambda rows: _rate_in_task(rows, tolerance),
+        lambda rows: _rate_by_joins(rows, tolerance),
+        "client string, kind string, agent_key string, reports bigint, strength double",
+    )
 
 
 def run_agent_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
