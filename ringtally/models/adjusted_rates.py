@@ -1,106 +1,128 @@
 """Contact rates that allow for the hours an agent works and the leads they get.
 
 Per client, a call's outcome is modelled as the client's contact share plus an effect each of its
-agent, its hour and its lead, fitted by ridge regression. The normal equations are solved by
-conjugate gradients with a diagonal preconditioner, which never forms a matrix. No eigenvalue lies
+agent, its hour and its lead, fitted by ridge regression. Given the other effects, a lead's is known
+in closed form, so one pass over blocks of leads sums up sparse normal equations in agents and hours.
+Their size depends on the client's staff, not on the number of calls.
+
+The equations are solved by conjugate gradients with a diagonal preconditioner. No eigenvalue lies
 below the penalty, so a residual of `penalty * error` proves every effect right to within `error`.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtally.functions.numbers import sums
-from ringtally.models.solving import passes
-from ringtally.operators.calls import AGENT, calls_and_contacts, having, timed_calls
-from ringtally.operators.joins import join_null_safe, join_splittable, with_group_aggregates
-from ringtally.scratch import alternating_folders, materialize
+from ringtally.models.solving import MARGIN, numbered, passes
+from ringtally.operators.calls import calls_and_contacts, having, timed_calls
+from ringtally.operators.joins import join_splittable
+from ringtally.scratch import materialize
+from ringtally.session import spread
 from ringtally.sources.tables import read_calls
 
-_TERMS = ["agent_key", "call_hour"]
-_FACTORS = [*_TERMS, "interaction_id"]
+# Each factor with the letter that begins the names of its terms.
+_FACTORS = {"agent_key": "a", "call_hour": "h", "interaction_id": "l"}
+_TOTALS = ("calls", "contacts", "calls_left", "contacts_left")
+_EQUATIONS = "client string, term string, other string, " + ", ".join(f"{name} double" for name in ("weight", *_TOTALS))
+_CELLS_PER_BLOCK = 50_000
+# Eliminating a lead ties every two of its agents and hours together. One with more than these stays an unknown.
+_MOST_TIED = 32
 # A rate nearer to 0 than this is only proven right to the same absolute error as this one.
 _SMALLEST_RATE = 1e-9
 
+_Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-def _rate() -> Column:
-    return F.when(F.col("agent_key").isNotNull(), F.col("share") + F.col("effect"))
-
-
-def _per_term(cells: DataFrame, *measures: Column, also: Sequence[str] = ()) -> DataFrame:
-    """One row per agent and one per hour, each with the other null, and divided further by `also`."""
-    return cells.groupingSets([["client", term, *also] for term in _TERMS], "client", *_TERMS, *also).agg(*measures)
-
-
-def _beyond_leads(cells: DataFrame, amount: Column, penalty: float, name: str) -> DataFrame:
-    """Per agent and per hour, what is left of the cells' `amount` once every lead's effect has taken its part."""
-    lead_effect = (F.sum("amount") / (F.sum("calls") + penalty)).alias("lead_effect")
-    explained = with_group_aggregates(cells.withColumn("amount", amount), ["interaction_id", "client"], lead_effect)
-    return _per_term(explained, F.sum(F.col("amount") - F.col("calls") * F.col("lead_effect")).alias(name))
 
+def _summed(size: int, *parts: _Entries) -> _Entries:
+    """The rows, columns and values of a sparse square matrix that is the sum of some parts, in order of rows."""
+    rows, columns, values = map(np.concatenate, zip(*parts))
+    places, place = np.unique(rows * size + columns, return_inverse=True)
+    return *np.divmod(places, size), np.bincount(place, values)
 
-def _first_state(cells: DataFrame, penalty: float) -> DataFrame:
-    """One row per agent and per hour, with the reduced system's `diagonal` and its right side as `residual`."""
-    cells = with_group_aggregates(cells, ["client"], (F.sum("contacts") / F.sum("calls")).alias("share"))
-    residuals = _beyond_leads(cells, F.col("contacts") - F.col("share") * F.col("calls"), penalty, "residual")
-    cells = with_group_aggregates(cells, ["interaction_id", "client"], F.sum("calls").alias("lead_calls"))
-    on_leads = _per_term(cells, *sums("calls", "contacts"), also=["share", "interaction_id", "lead_calls"])
-    diagonal = F.sum(F.col("calls") - F.col("calls") ** 2 / (F.col("lead_calls") + penalty)) + penalty
-    terms = on_leads.groupBy("client", *_TERMS, "share").agg(*sums("calls", "contacts"), diagonal.alias("diagonal"))
-    zeros = dict.fromkeys(("effect", "direction", "image", "energy", "length", "tilt"), F.lit(0.0))
-    side = F.when(F.col("agent_key").isNull(), -1).otherwise(1)
-    return join_null_safe(terms, residuals, ["client", *_TERMS]).withColumns({"side": side, **zeros})
 
+def _pairs_within(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every two places of a sorted array that hold the same value, in both orders, and each with itself."""
+    starts = np.searchsorted(groups, groups)
+    sizes = np.bincount(starts)[starts]
+    first = np.repeat(np.arange(len(groups)), sizes)
+    return first, np.arange(len(first)) + np.repeat(starts + sizes - np.cumsum(sizes), sizes)
 
-def _with_probe_image(state: DataFrame, cells: DataFrame, penalty: float) -> DataFrame:
-    """Add `probe_image`: the reduced system's matrix times the column `probe`."""
-    for term in _TERMS:
-        probes = having(state, term).select("client", term, F.col("probe").alias(f"{term}_probe"))
-        cells = join_splittable(cells, probes, ["client", term])
-    fitted = _beyond_leads(cells, F.col("calls") * sum(F.col(f"{term}_probe") for term in _TERMS), penalty, "fitted")
-    joined = join_null_safe(state, fitted, ["client", *_TERMS])
-    return joined.withColumn("probe_image", F.col("fitted") + penalty * F.col("probe")).drop("fitted")
 
+def _block_equations(cells: pa.Table, penalty: float) -> pa.Table:
+    """What the cells of some whole leads add to their client's equations: a `weight` per `term` and `other` term.
 
-def _step_sizes(state: DataFrame, penalty: float, tolerance: float) -> DataFrame:
-    """Per client, the scalars of the next step, which are all 0 once its residual is small enough."""
-    energy = F.sum(F.col("residual") * F.col("probe"))
-    carry = F.coalesce(F.try_divide(energy, F.max("energy")), F.lit(0.0))
-    overlap = F.coalesce(F.try_divide(carry * energy, F.max("length")), F.lit(0.0))
-    length = F.try_divide(energy, F.sum(F.col("probe") * F.col("probe_image")) - overlap)
-    residual, probe_image, image = (F.avg(F.col("side") * F.col(name)) for name in ("residual", "probe_image", "image"))
-    tilt = (residual - length * (probe_image + carry * image)) / penalty
-    error = tolerance * F.greatest(F.min(F.abs(_rate())), F.lit(_SMALLEST_RATE))
-    unsettled = F.sum(F.col("residual") ** 2) > (penalty * error) ** 2
-    sizes = {"energy": energy, "carry": carry, "length": length, "tilt": tilt}
-    until_settled = (F.when(unsettled, size).otherwise(0.0).alias(name) for name, size in sizes.items())
-    return state.groupBy("client").agg(*until_settled)
+    The diagonal also holds each term's calls and contacts, and what is left of them once the leads took their part.
+    """
+    names, factors = numbered(*(cells[factor] for factor in _FACTORS))
+    (agent, hour, lead), size, calls = factors, len(names), cells["calls"].to_numpy()
+    totals = {name: np.bincount(factors.ravel(), np.tile(cells[name].to_numpy(), 3)) for name in ("calls", "contacts")}
+    leads, terms, shared = _summed(size, (lead, agent, calls), (lead, hour, calls))
+    stays = np.bincount(leads) > _MOST_TIED
+    kept = stays[lead]
+    parts = [(one, other, calls) for one in (agent, hour) for other in (agent, hour)]
+    parts += [(lead[kept], other[kept], calls[kept]) for other in factors]
+    parts += [(one[kept], lead[kept], calls[kept]) for one in (agent, hour)]
+
+    leads, terms, shared = (values[~stays[leads]] for values in (leads, terms, shared))
+    taken = shared / (totals["calls"][leads] + penalty)
+    totals |= {f"{name}_left": total - np.bincount(terms, taken * total[leads], size) for name, total in totals.items()}
+    first, second = _pairs_within(leads)
+    term, other, weight = _summed(size, *parts, (terms[first], terms[second], -taken[first] * shared[second]))
+    keys = {"client": pa.repeat(cells["client"][0], len(term)), "term": names.take(term), "other": names.take(other)}
+    return pa.table(keys | {"weight": weight} | {name: totals[name][term] * (term == other) for name in _TOTALS})
+
+
+def _equations(cells: DataFrame, penalty: float) -> DataFrame:
+    """The equations of all clients. A large client's leads are divided over as many blocks as its cells need."""
+    blocks = cells.groupBy("client").agg(F.ceil(F.count("*") / _CELLS_PER_BLOCK).alias("blocks"))
+    counted = join_splittable(cells, materialize(blocks.where(F.col("blocks") > 1)), ["client"], "left")
+    block = F.pmod(F.xxhash64("interaction_id"), F.coalesce("blocks", F.lit(1)))
+    return (
+        spread(counted.withColumn("block", block).drop("blocks"), "client", "block", size=cells.count())
+        .withColumns({factor: F.concat(F.lit(letter), factor) for factor, letter in _FACTORS.items()})
+        .groupBy("client", "block")
+        .applyInArrow(lambda rows: _block_equations(rows, penalty), _EQUATIONS)
+        .groupBy("client", "term", "other")
+        .agg(*sums("weight", *_TOTALS))
+    )
+
+
+def _solve(equations: pa.Table, penalty: float, tolerance: float) -> pa.Table:
+    """The rates of one client's agents."""
+    names, (term, other) = numbered(equations["term"], equations["other"])
+    calls, contacts, calls_left, contacts_left = (np.bincount(term, equations[name].to_numpy()) for name in _TOTALS)
+    agents = np.flatnonzero(pc.starts_with(names, _FACTORS["agent_key"]))
+    weight, share = equations["weight"].to_numpy(), contacts[agents].sum() / calls[agents].sum()
+    diagonal = np.bincount(term, weight * (term == other)) + penalty
+    residual, effect, direction, energy = contacts_left - share * calls_left, np.zeros(len(names)), 0.0, 1.0
+    for _ in passes("the adjusted contact rates"):
+        rate = share + effect[agents]
+        if np.linalg.norm(residual) <= penalty * tolerance * MARGIN * max(np.abs(rate).min(), _SMALLEST_RATE):
+            break
+        probe = residual / diagonal
+        energy, before = residual @ probe, energy
+        direction = probe + energy / before * direction
+        image = np.bincount(term, weight * direction[other]) + penalty * direction
+        length = energy / (direction @ image)
+        effect, residual = effect + length * direction, residual - length * image
+    return pa.table(
+        {
+            "client": pa.repeat(equations["client"][0], len(agents)),
+            "agent_key": pc.utf8_slice_codeunits(names.take(agents), 1),
+            "calls": calls[agents].astype(np.int64),
+            "contacts": contacts[agents].astype(np.int64),
+            "adjusted_rate": rate,
+        }
+    )
 
 
 def _fit(cells: DataFrame, penalty: float, tolerance: float) -> DataFrame:
-    """Fit all clients in about a dozen passes over the cells, each with one write and one check.
-
-    Given the other effects, a lead's is known in closed form, so only agents and hours are unknowns.
-    Raising all agents and lowering all hours changes no call, which makes that direction slow, so
-    the preconditioner solves it exactly as `tilt`. The recurrences are those of Chronopoulos and Gear,
-    in which one aggregation gives all scalars of a step.
-    """
-    probe = F.col("residual") / F.col("diagonal") + F.col("side") * F.col("tilt")
-    state, folders = _first_state(cells, penalty), alternating_folders(cells.sparkSession)
-    state = materialize(state, next(folders))
-    for _ in passes("the adjusted contact rates"):
-        state = materialize(_with_probe_image(state.withColumn("probe", probe), cells, penalty), next(folders))
-        sizes = _step_sizes(state, penalty, tolerance)
-        if sizes.where(F.col("energy") > 0).isEmpty():
-            return having(state, "agent_key").select(*AGENT, "calls", "contacts", _rate().alias("adjusted_rate"))
-        state = (
-            join_splittable(state.drop(*sizes.drop("client").columns), sizes, ["client"])
-            .withColumn("direction", F.col("probe") + F.col("carry") * F.col("direction"))
-            .withColumn("image", F.col("probe_image") + F.col("carry") * F.col("image"))
-            .withColumn("effect", F.col("effect") + F.col("length") * F.col("direction"))
-            .withColumn("residual", F.col("residual") - F.col("length") * F.col("image"))
-        )
+    schema = "client string, agent_key string, calls bigint, contacts bigint, adjusted_rate double"
+    clients = spread(_equations(cells, penalty), "client").groupBy("client")
+    return materialize(clients.applyInArrow(lambda rows: _solve(rows, penalty, tolerance), schema))
 
 
 def adjusted_contact_rate(calls: DataFrame, penalty: float = 5.0, tolerance: float = 5e-3) -> DataFrame:

@@ -17,6 +17,7 @@ SETTINGS = {
     # Recording a Python call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+ROWS_PER_TASK = 250_000
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -25,15 +26,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, size: int = 0) -> DataFrame:
     """Deal rows out by key over all cores.
 
     This is for few bytes that stand for much work, such as files to create or systems to solve,
-    which adaptive execution would otherwise gather into a handful of tasks.
+    which adaptive execution would otherwise gather into a handful of tasks. Given the number of rows as `size`,
+    it adds tasks as the rows grow, so that each has about `ROWS_PER_TASK` of them to sort or group at most.
     """
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(max(tasks, size // ROWS_PER_TASK + 1), *keys)
 
 
 def occupy_cores(scan: DataFrame, key: str) -> DataFrame:
