@@ -13,10 +13,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from ringtally.layouts import by_layout
+from ringtally.llm.batches import slices
 from ringtally.sources.page_outline import PageOutline
 from ringtally.sources.tables import read_pages
 
 _INPUTS = ["html", "table_id", "tile_id"]
+# As Python objects, pages and their cells take many times the bytes of their markup.
+_MARKUP_BYTES = 1 << 20
 _EXTRACTED = pa.schema(
     {
         "header_status": pa.string(),
@@ -45,7 +48,7 @@ def read_page(html: str | None, table_id: str | None, tile_id: str | None) -> di
 
 
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches, "html", _MARKUP_BYTES):
         found = [read_page(*page) for page in zip(*(batch[name].to_pylist() for name in _INPUTS))]
         kept, extracted = batch.drop_columns(_INPUTS), pa.RecordBatch.from_pylist(found, schema=_EXTRACTED)
         yield pa.RecordBatch.from_arrays(kept.columns + extracted.columns, kept.schema.names + _EXTRACTED.names)
