@@ -23,7 +23,9 @@ def agent_handoff_rank(calls: DataFrame, damping: float = 0.85) -> DataFrame:
     their score to everybody alike, which only rescales the solution, so it is normalised at the end.
     """
     order = ["moment", "agent_key"]
-    touches = lead_calls(having(calls, "agent")).select(*LEAD_DAY, *order).distinct()
+    # Dropping repeats and ordering each of a lead's days share this one shuffle.
+    rings = lead_calls(having(calls, "agent")).select(*LEAD_DAY, *order)
+    touches = spread(rings, *LEAD_DAY, size=calls.count()).distinct()
     successions = materialize(
         with_neighbours(touches, LEAD, F.col("call_date"), order, ["agent_key"])
         .withColumns({"source": F.col("agent_key"), "target": F.coalesce("next.agent_key", "agent_key")})

@@ -59,17 +59,16 @@ def solve_each(
     return solved.unionByName(by_joins(materialize(join_splittable(rows, large, keys, "semi"))))
 
 
-def solve_flows(nodes: DataFrame, shares: DataFrame, damping: float, tolerance: float = 1e-9) -> DataFrame:
-    """Per client, the `value` of each `node` that equals 1 plus `damping` times its shares of the others' values.
+def _flow_in_task(flows: pa.Table, damping: float, tolerance: float) -> pa.Table:
+    nodes, (source, target) = numbered(flows["node"], flows["target"])
+    share, values = flows["share"].to_numpy(), np.full(len(nodes), 1 / (1 - damping))
+    for _ in passes("a flow", _HOPS_PER_PASS * _MOST_PASSES):
+        values, before = 1 + np.bincount(target, share * values[source], len(nodes)), values
+        if np.abs(values - before).max() <= tolerance:
+            return pa.table({"client": pa.repeat(flows["client"][0], len(nodes)), "node": nodes, "value": values})
 
-    `shares` holds `client`, `source`, `target` and `share`, and those of a source add up to at most 1, so every hop
-    shrinks the error by `damping`. The values are what a 1 at every node adds up to, and their errors are what the
-    residuals add up to. Hence the largest residual bounds every value's relative error, whatever the graph's size.
-    """
-    passed_on = shares.select("client", "source", "target", damping * F.col("share"))
-    # A share of 0 in itself keeps a node that receives nothing, and shows every node its value before a hop.
-    own = nodes.select("client", "node", "node", F.lit(0.0))
-    flows = materialize(passed_on.union(own).toDF("client", "node", "target", "share"))
+
+def _flow_by_joins(flows: DataFrame, damping: float, tolerance: float) -> DataFrame:
     inflow = (1 + F.sum(F.col("share") * F.col("value"))).alias("value")
     before = F.max(F.when(F.col("node") == F.col("target"), F.col("value"))).alias("before")
     values = flows.select("client", "node").distinct().withColumn("value", F.lit(1 / (1 - damping)))
@@ -81,3 +80,23 @@ def solve_flows(nodes: DataFrame, shares: DataFrame, damping: float, tolerance:
         values = materialize(values, next(folders))
         if values.where(F.abs(F.col("value") - F.col("before")) > tolerance).isEmpty():
             return values.drop("before")
+
+
+def solve_flows(nodes: DataFrame, shares: DataFrame, damping: float, tolerance: float = 1e-9) -> DataFrame:
+    """Per client, the `value` of each `node` that equals 1 plus `damping` times its shares of the others' values.
+
+    `shares` holds `client`, `source`, `target` and `share`, and those of a source add up to at most 1, so every hop
+    shrinks the error by `damping`. The values are what a 1 at every node adds up to, and their errors are what the
+    residuals add up to. Hence the largest residual bounds every value's relative error, whatever the graph's size.
+    """
+    passed_on = shares.select("client", "source", "target", damping * F.col("share"))
+    # A share of 0 in itself keeps a node that receives nothing, and shows every node its value before a hop.
+    own = nodes.select("client", "node", "node", F.lit(0.0))
+    flows = materialize(passed_on.union(own).toDF("client", "node", "target", "share"))
+    return solve_each(
+        flows,
+        ["client"],
+        lambda rows: _flow_in_task(rows, damping, tolerance),
+        lambda rows: _flow_by_joins(rows, damping, tolerance),
+        f"client string, node {flows.schema['node'].dataType.simpleString()}, value double",
+    )
