@@ -71,10 +71,13 @@ class StoredTable:
         self.recover()
         self._overwrite(rows, set(covering))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows that the caller has found not to be stored yet."""
+    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add rows that the caller has found not to be stored yet.
+
+        Rows that are already dealt out by partition need no shuffle to `rebalance` them.
+        """
         self.recover()
-        self._write(rows, mode="append")
+        self._write(rows, mode="append", rebalance=rebalance)
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys, which include the partition, are not stored yet. Nothing is rewritten."""
@@ -136,12 +139,14 @@ class StoredTable:
         for partition in sorted(emptied):
             self.read([]).drop(self.partition).write.mode("overwrite").parquet(self._folder(partition))
 
-    def _write(self, rows: DataFrame, mode: str = "overwrite", batch: int | None = None) -> None:
+    def _write(
+        self, rows: DataFrame, mode: str = "overwrite", batch: int | None = None, rebalance: bool = True
+    ) -> None:
         rows, folders = rows.select(*self.schema.names), [self.partition]
         if batch is not None:
             rows, folders = rows.withColumn("batch", F.lit(batch)), [*folders, "batch"]
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-        writer = rows.hint("rebalance", self.partition).write.partitionBy(*folders)
+        writer = (rows.hint("rebalance", self.partition) if rebalance else rows).write.partitionBy(*folders)
         # Hadoop commits whatever lies under the job's attempt number, so a killed job's must not be reused.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.option("partitionOverwriteMode", "dynamic").mode(mode).parquet(self.path)

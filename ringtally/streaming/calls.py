@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ringtally import filesystem
+from ringtally.functions.text import fingerprint
 from ringtally.operators.calls import AGENT_DAY, calls_and_contacts, dated_calls, having, keyed_calls, on_dates
 from ringtally.operators.changes import CALL, rejection_reason
 from ringtally.operators.joins import join_null_safe, join_splittable
 from ringtally.scratch import materialize, new_folder
+from ringtally.session import ROWS_PER_TASK, spread
 from ringtally.sources.change_log import ChangeLog
 from ringtally.sources.stored import StoredTable
 from ringtally.sources.tables import CALL_DETAILS, CALL_RECORD, SCHEMAS, read_calls
@@ -38,19 +40,47 @@ class LiveCallLanding(LiveTable):
         super().__init__(spark, folder)
         self.quarantine = self.side_table("quarantine", SCHEMAS["calls"])
 
+    def _perhaps_redelivered(self, deliveries: DataFrame, dates: set[str]) -> DataFrame:
+        """The landed records of these dates that share their hash with a delivery. Only hashes meet to find them."""
+        landed, digest = self.table.read(dates), fingerprint(*map(F.col, _RECORD)).alias("digest")
+        if not dates:
+            return landed
+        shared = on_dates(deliveries, dates).select(digest).intersect(landed.select(digest))
+        shared = materialize(shared, f"{self.workspace}/digests")
+        candidates = landed.select("*", digest).join(shared, "digest", "semi").drop("digest")
+        return materialize(candidates, f"{self.workspace}/candidates")
+
+    def _move_forward(self, deliveries: DataFrame, landed: DataFrame) -> None:
+        """Give some landed records the time of their first delivery, if that is earlier than their own."""
+        earlier = join_null_safe(deliveries, landed, _RECORD).where(F.col("recorded_at") < F.col("landed_at"))
+        overtaken = earlier.groupBy(*_RECORD).agg(F.min("recorded_at").alias("first_recorded_at"))
+        overtaken = materialize(overtaken, f"{self.workspace}/overtaken")
+        if dates := self.table.partitions_of(overtaken):
+            self.table.upsert(overtaken, _RECORD, partitions=dates)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.replace(batch.where(F.col("call_date").isNull()).withColumn("batch_id", F.lit(batch_id)))
-        records = having(batch, "call_date").groupBy(*_RECORD).agg(F.min("recorded_at").alias("first_recorded_at"))
-        records = materialize(records, self.workspace)
         self.table.recover()
-        # Only a row that was landed out of order can lose its place as the first, and the scan skips all others.
-        (earliest,) = records.agg(F.min("first_recorded_at").cast("string")).first()
-        landed = self.table.read(self.table.partitions_of(records)).withColumnRenamed("first_recorded_at", "landed_at")
-        later = landed.where(F.col("landed_at") > F.lit(earliest).cast("timestamp_ntz"))
-        overtaken = join_null_safe(records, later, _RECORD).where(F.col("first_recorded_at") < F.col("landed_at"))
-        if dates := self.table.partitions_of(overtaken):
-            self.table.upsert(overtaken, _RECORD, partitions=dates)
-        self.table.insert_new(records, _RECORD)
+        deliveries, first = having(batch, "call_date"), F.min("recorded_at")
+        days = deliveries.groupBy("call_date").agg(F.count("*"), first.cast("string"))
+        if not (days := days.withColumn("call_date", F.col("call_date").cast("string")).collect()):
+            return
+        dates, sizes, arrivals = zip(*days)
+        landed = self._perhaps_redelivered(deliveries, self.table.partitions().intersection(dates))
+        landed = landed.withColumnRenamed("first_recorded_at", "landed_at").withColumn("is_landed", F.lit(True))
+        # Only a row that was landed out of order can lose its place as the first.
+        later = landed.where(F.col("landed_at") > F.array_min(F.lit(list(arrivals)).cast("array<timestamp_ntz>")))
+        if not later.isEmpty():
+            self._move_forward(deliveries, later)
+        # One shuffle both brings equal records together and gathers each date into a few files.
+        part = F.pmod(F.xxhash64(*_RECORD), F.lit(max(sizes) // ROWS_PER_TASK + 1))
+        rows = deliveries.unionByName(landed, allowMissingColumns=True).withColumn("part", part)
+        records = (
+            spread(rows, "call_date", "part", size=sum(sizes))
+            .groupBy(*_RECORD, "part")
+            .agg(first.alias("first_recorded_at"), F.count("is_landed").alias("landed_rows"))
+        )
+        self.table.append(records.where(F.col("landed_rows") == 0), rebalance=False)
 
 
 def daily_totals(dated: DataFrame) -> DataFrame:
