@@ -15,6 +15,7 @@ PAGE = (
 PAGES = 30
 QUERIES = [
     "extract_table_headers",
+    "extract_kpi_tile",
 ]
 
 
