@@ -7,8 +7,9 @@ from ringtally.analytics.attempts import LEAD_DAY, lead_calls
 from ringtally.functions.clock import DAY, moment_of, seconds_between, wall_time
 from ringtally.functions.numbers import sums
 from ringtally.operators.calls import LEAD, having
+from ringtally.operators.joins import join_splittable
 from ringtally.scratch import new_folder
-from ringtally.streaming.live import StatefulTable
+from ringtally.streaming.live import RecountedTable, StatefulTable
 from ringtally.streaming.replay import replay
 
 # From this many misses in a row, a lead is no longer worth ringing.
@@ -60,11 +61,11 @@ class LiveRetryQueue(StatefulTable):
         )
 
 
-class LiveAssignmentResponse(StatefulTable):
+class LiveAssignmentResponse(RecountedTable):
     """Every assigned lead with its first call within 24 hours. Calls may arrive before their assignment.
 
-    A call can only answer an assignment of its own day or the day before, so it is filed under both.
-    The two streams then meet in the state of one lead and day, however far apart their rows arrive.
+    A call can only answer an assignment of its own day or the day before. The two streams therefore meet among the
+    stored events of a batch's dates and their neighbours, however far apart their rows arrive.
     """
 
     sources = ("interactions", "calls")
@@ -75,20 +76,37 @@ class LiveAssignmentResponse(StatefulTable):
     partition = "assigned_on"
     shows_partition = False
     keys = (*LEAD, "assigned_on")
+    event_schema = "client string, interaction_id bigint, day date, assigned_at timestamp_ntz, call_second int"
+    event_date = "day"
 
     def prepare(self, interactions: DataFrame, calls: DataFrame) -> DataFrame:
-        assigned_on = F.col("assigned_at").cast("date").alias("assigned_on")
-        assignments = having(interactions, "assigned_at").select(*LEAD, assigned_on, "assigned_at")
-        either_day = F.explode(F.array("call_date", F.date_sub("call_date", 1))).alias("assigned_on")
-        rings = lead_calls(calls).select(*LEAD, either_day, wall_time(F.col("moment")).alias("rung_at"))
-        assigned_at = F.col("assigned_at")
-        in_time = F.filter("rings", lambda rung_at: seconds_between(assigned_at, rung_at).between(0, DAY - 1))
+        day = F.col("assigned_at").cast("date").alias("day")
+        assignments = having(interactions, "assigned_at").select(*LEAD, day, "assigned_at")
+        rings = lead_calls(calls).select(*LEAD, F.col("call_date").alias("day"), "call_second")
+        return assignments.unionByName(rings, allowMissingColumns=True)
+
+    def recount(self, arrived: DataFrame) -> DataFrame:
+        def days_around(day: str, *shifts: int) -> Column:
+            return F.explode(F.array(*(F.date_add(day, shift) for shift in shifts))).alias("day")
+
+        dates = self.events.partitions_of(arrived.select("day").distinct().select(days_around("day", -1, 0, 1)))
+        events, assigned_at, latest = self.events.read(dates), F.col("assigned_at"), F.max("batch_id").alias("batch_id")
+        assignments = (
+            having(events, "assigned_at")
+            .groupBy(*LEAD, F.col("day").alias("assigned_on"))
+            .agg(F.min(assigned_at).alias("assigned_at"), latest)
+        )
+        rings = having(events, "call_second").select(*LEAD, "day", "call_second", F.col("batch_id").alias("rung_in"))
+        responses = (
+            join_splittable(rings, assignments.select("*", days_around("assigned_on", 0, 1)), [*LEAD, "day"])
+            .withColumn("rung_at", wall_time(moment_of(F.col("day"), F.col("call_second"))))
+            .where(seconds_between(assigned_at, F.col("rung_at")).between(0, DAY - 1))
+            .select(*self.keys, assigned_at, "rung_at", F.col("rung_in").alias("batch_id"))
+        )
         return (
-            assignments.unionByName(rings, allowMissingColumns=True)
-            .groupBy(*self.keys)
-            .agg(F.min(assigned_at).alias("assigned_at"), F.collect_set("rung_at").alias("rings"))
-            .where(assigned_at.isNotNull())
-            .withColumn("first_call_at", F.array_min(in_time))
+            assignments.unionByName(responses, allowMissingColumns=True)
+            .groupBy(*self.keys, assigned_at)
+            .agg(F.min("rung_at").alias("first_call_at"), latest)
             .withColumn("wait_seconds", seconds_between(assigned_at, F.col("first_call_at")))
             .withColumn("status", F.when(F.col("first_call_at").isNull(), "not_called").otherwise("called"))
         )
