@@ -16,6 +16,7 @@ PAGES = 30
 QUERIES = [
     "extract_table_headers",
     "extract_table_rows",
+    "insurance_report",
     "extract_kpi_tile",
 ]
 
