@@ -4,6 +4,7 @@ import re
 from unittest.mock import patch
 
 from ringtally import session
+from ringtally.models import cleaned_scorecard
 from ringtally.operators.changes import dedupe_calls
 from tests.support.tables import frame, plan, tuples
 
@@ -21,3 +22,11 @@ def test_more_calls_are_given_more_tasks_before_they_are_sorted(spark):
     assert not sorts_before_shuffling(latest)
     assert latest.rdd.getNumPartitions() >= 30
     assert tuples(latest, "call_id", "copies") == [(number, 3) for number in range(100)]
+
+
+def test_the_cleaned_scorecard_sorts_no_split_of_the_log(spark):
+    inputs = frame(spark, "calls", CALLS), frame(spark, "call_changes", []), frame(spark, "brand_model", [])
+    with patch.object(cleaned_scorecard, "apply_changes", wraps=cleaned_scorecard.apply_changes) as applied:
+        scorecard = cleaned_scorecard.cleaned_agent_scorecard(*inputs)
+    assert not sorts_before_shuffling(applied.call_args.args[0])
+    assert tuples(scorecard, "agent", "total_calls") == [("Ana", 100)]
