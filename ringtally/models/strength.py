@@ -33,6 +33,8 @@ _LOG_STEP = 0.55
 _DAMPING = 0.8
 # The most pairs of an entry and a point of the integral that a task holds at once.
 _POINTS_HELD = 1 << 20
+# The integral has only about seven digits, so a task aims below this error only when it is asked to.
+_FINEST_AIM = 1e-5
 
 
 def _times(lowest_rating: float, highest_rating: float) -> np.ndarray:
@@ -100,10 +102,11 @@ def _rate_in_task(entries: pa.Table, tolerance: float) -> pa.Table:
     weight, rating = entries["weight"].to_numpy(), np.zeros(len(agents))
     played = np.bincount(player, weight > 0) + ANCHOR_WEIGHT
     won = np.bincount(player, entries["score"].to_numpy()) + ANCHOR_WEIGHT / 2
+    aim = min(tolerance, max(tolerance * MARGIN, _FINEST_AIM))
     for _ in passes("the strength ratings"):
         chance = 1 / (1 + np.exp(-rating))
         expected = _scores_against_fields(rating, player, run, weight) + ANCHOR_WEIGHT * chance
-        if np.max(np.abs(won - expected) / (ANCHOR_WEIGHT * chance * (1 - chance))) <= tolerance * MARGIN:
+        if np.max(np.abs(won - expected) / (ANCHOR_WEIGHT * chance * (1 - chance))) <= aim:
             dashboard = {key: pa.repeat(entries[key][0], len(agents)) for key in DASHBOARD}
             figures = {"agent_key": agents, "reports": np.bincount(player), "strength": np.exp(rating)}
             return pa.table(dashboard | figures)
