@@ -1,6 +1,7 @@
 """The Spark session that the command line starts, and its parallelism. The library works with any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,28 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
+    """Run the actions of a block under other SQL settings, and leave the session as it was."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def at_most(spark: SparkSession, limits: Mapping[str, int]) -> dict[str, int]:
+    """Settings of sizes in bytes, each at its limit or at the session's own value if that is smaller."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    return {name: min(limit, as_bytes(spark.conf.get(name))) for name, limit in limits.items()}
+
+
 def spread(rows: DataFrame, *keys: str, size: int = 0) -> DataFrame:
     """Deal rows out by key over all cores.
 

@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from ringtally.layouts import by_layout
 from ringtally.llm.batches import slices
+from ringtally.scratch import materialize
+from ringtally.session import at_most, configured
 from ringtally.sources.page_outline import PageOutline
 from ringtally.sources.tables import read_pages
 
@@ -74,6 +76,17 @@ def parse_pages(
     return pages.withColumns(ids).mapInArrow(_parse_batches, schema)
 
 
+def store_parsed(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """`materialize` for rows that come from `parse_pages`, with little markup in Python at any time.
+
+    Left to itself, Spark hands a worker up to 10,000 pages at once, and the next batch before the last is freed.
+    The size of a batch is a setting of the session, so it can be chosen only while the rows are computed.
+    """
+    spark = rows.sparkSession
+    with configured(spark, at_most(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": _MARKUP_BYTES})):
+        return materialize(rows, folder)
+
+
 def displayed_rows(captures: DataFrame, *columns: str) -> DataFrame:
     """One row per body row of each parsed page: the named columns, `row_pos` from 0 and `cells`."""
     return captures.select(*columns, F.posexplode("table_rows").alias("row_pos", "cells"))
@@ -82,12 +95,13 @@ def displayed_rows(captures: DataFrame, *columns: str) -> DataFrame:
 def extract_table_headers(pages: DataFrame, table_id: str | None = None) -> DataFrame:
     """The column headers of every page's agent table, with a status that says why there are none."""
     captures = parse_pages(pages.select("report_id", "kind", "html"), table_id)
-    return captures.select("report_id", F.col("header_status").alias("status"), "headers")
+    return store_parsed(captures.select("report_id", F.col("header_status").alias("status"), "headers"))
 
 
 def extract_table_rows(pages: DataFrame, table_id: str | None = None) -> DataFrame:
     """Every displayed row of every page's agent table, as a list of cell texts."""
-    return displayed_rows(parse_pages(pages.select("report_id", "kind", "html"), table_id), "report_id")
+    captures = parse_pages(pages.select("report_id", "kind", "html"), table_id)
+    return store_parsed(displayed_rows(captures, "report_id"))
 
 
 def extract_kpi_tile(pages: DataFrame, tile_id: str | None = None) -> DataFrame:

@@ -35,3 +35,26 @@ def test_a_large_batch_of_pages_is_parsed_in_small_pieces(spark, tmp_path, name)
     data_dir = write_tables(tmp_path, report_pages=[{"report_id": number, "html": PAGE} for number in range(count)])
     with patch.object(pages, "_parse_batches", watched):
         assert len(catalog.queries()[name](spark, data_dir).collect()) == count
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "extract_table_headers",
+        "extract_table_rows",
+    ],
+)
+def test_python_is_handed_little_markup_at_a_time(spark, tmp_path, name):
+    parse, limit = pages._parse_batches, 7 * len(PAGE)
+
+    def watched(batch):
+        if batch.nbytes > limit:
+            raise MemoryError(f"{batch.nbytes} bytes were handed over at once")
+        return batch
+
+    count, settings = PAGES * spark.sparkContext.defaultParallelism, spark.conf.getAll
+    rows = [{"report_id": number, "client": f"Client {number}", "html": PAGE} for number in range(count)]
+    data_dir = write_tables(tmp_path, report_pages=rows)
+    with patch.object(pages, "_parse_batches", lambda batches: parse(map(watched, batches))):
+        assert len(catalog.queries()[name](spark, data_dir).collect()) == count
+    assert spark.conf.getAll == settings
