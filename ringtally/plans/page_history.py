@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from ringtally.layouts import is_known_kind
 from ringtally.operators.captures import page_cell, page_metric, page_status
 from ringtally.operators.scraped import REPORT, latest_runs
-from ringtally.scratch import materialize, new_folder
+from ringtally.scratch import new_folder
 from ringtally.sources.deliveries import by_arrival
-from ringtally.sources.pages import parse_pages
+from ringtally.sources.pages import parse_pages, store_parsed
 from ringtally.sources.stored import StoredTable
 from ringtally.sources.tables import RUN, read_pages
 
@@ -47,7 +47,7 @@ def ingest_report_pages(pages: DataFrame, output_dir: str) -> None:
     """
     spark = pages.sparkSession
     parsed = parse_pages(pages.where(is_known_kind()))
-    checked = materialize(parsed.withColumn("reason", page_status("calls", "fresh_bookings")))
+    checked = store_parsed(parsed.withColumn("reason", page_status("calls", "fresh_bookings")))
     bad = checked.where(F.col("reason") != "ok")
     rejected_pages_table(spark, output_dir).insert_new(bad, ["report_date", "report_id"])
     good = checked.where(F.col("reason") == "ok").withColumn("scorecard", F.transform("table_rows", _typed_row))

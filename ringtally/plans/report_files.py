@@ -10,7 +10,7 @@ from ringtally.functions.text import file_name
 from ringtally.layouts import BOOKING, INSURANCE
 from ringtally.operators.captures import with_plain_integers
 from ringtally.plans.reports import daily_reports
-from ringtally.scratch import materialize, new_folder
+from ringtally.scratch import new_folder
 from ringtally.sources.exports import (
     EXPORT_KEYS,
     export_documents,
@@ -19,6 +19,7 @@ from ringtally.sources.exports import (
     read_exports,
     withdraw_exports,
 )
+from ringtally.sources.pages import store_parsed
 from ringtally.sources.tables import read_tables
 
 
@@ -53,7 +54,7 @@ def write_report_files(
     `end`: earlier files of those dates are replaced, or emptied if their report is no longer published.
     """
     spark = calls.sparkSession
-    files = materialize(_as_files(daily_reports(calls, brand_model, pages, start, end)))
+    files = store_parsed(_as_files(daily_reports(calls, brand_model, pages, start, end)))
     if filesystem.exists(spark, path):
         for suffix in ("html", "csv"):
             earlier = list_exports(spark, path, start, end, suffix)

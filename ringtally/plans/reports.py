@@ -27,10 +27,10 @@ from ringtally.operators.dashboard import KPI_LABELS
 from ringtally.operators.reports import TITLES, booking_report, call_report, insurance_report
 from ringtally.operators.scorecard import agent_daily_scorecard
 from ringtally.operators.scraped import REPORT, latest_runs
-from ringtally.scratch import materialize, new_folder
+from ringtally.scratch import new_folder
 from ringtally.session import occupy_cores, spread
 from ringtally.sources.exports import EXPORT_KEYS, export_whole_tables, list_exports, withdraw_exports
-from ringtally.sources.pages import parse_pages
+from ringtally.sources.pages import parse_pages, store_parsed
 from ringtally.sources.stored import StoredTable
 from ringtally.sources.tables import read_table, read_tables
 
@@ -52,7 +52,7 @@ def manifest_table(spark: SparkSession, output_dir: str) -> StoredTable:
 def _publish(reports: DataFrame, output_dir: str, kinds: list[str], start: date | None, end: date | None) -> DataFrame:
     """Make `reports` all that the output holds of these kinds, from `start` through `end`."""
     spark, exports = reports.sparkSession, f"{output_dir}/exports"
-    reports = materialize(reports)
+    reports = store_parsed(reports)
     published = F.col("html").isNotNull()
     sound = reports.where(published)
 

@@ -8,9 +8,9 @@ from ringtally.operators.captures import page_board, page_cell, page_metric, pag
 from ringtally.operators.ranking import BOARDS
 from ringtally.operators.scraped import REPORT
 from ringtally.plans.page_history import keep_latest
-from ringtally.scratch import materialize, new_folder
+from ringtally.scratch import new_folder
 from ringtally.session import occupy_cores
-from ringtally.sources.pages import parse_pages
+from ringtally.sources.pages import parse_pages, store_parsed
 from ringtally.sources.tables import RUN
 from ringtally.streaming.live import LiveTable
 from ringtally.streaming.replay import replay
@@ -51,7 +51,7 @@ class LiveLeaderboards(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         usable = F.col("reason") == "ok"
-        checked = materialize(
+        checked = store_parsed(
             parse_pages(occupy_cores(batch, "report_id"))
             .withColumn("reason", page_status("fresh_bookings"))
             .withColumn("reason", F.when(usable & (F.size("table_rows") == 0), "no_rows").otherwise(F.col("reason")))
