@@ -107,7 +107,7 @@ def extract_table_rows(pages: DataFrame, table_id: str | None = None) -> DataFra
 def extract_kpi_tile(pages: DataFrame, tile_id: str | None = None) -> DataFrame:
     """The text of every page's tile of leads available to call."""
     captures = parse_pages(pages.select("report_id", "kind", "html"), tile_id=tile_id, tile_only=True)
-    return captures.select("report_id", "data_avail")
+    return store_parsed(captures.select("report_id", "data_avail"))
 
 
 def run_extract_table_headers(spark: SparkSession, data_dir: str) -> DataFrame:

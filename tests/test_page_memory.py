@@ -43,6 +43,7 @@ def test_a_large_batch_of_pages_is_parsed_in_small_pieces(spark, tmp_path, name)
         "extract_table_headers",
         "extract_table_rows",
         "insurance_report",
+        "extract_kpi_tile",
     ],
 )
 def test_python_is_handed_little_markup_at_a_time(spark, tmp_path, name):
