@@ -9,6 +9,7 @@ from ringtally.operators.changes import apply_changes, deciding_changes, dedupe_
 from ringtally.operators.joins import join_splittable
 from ringtally.operators.scorecard import agent_daily_scorecard
 from ringtally.scratch import materialize
+from ringtally.session import bounded_tasks
 from ringtally.sources.tables import read_tables
 
 
@@ -17,12 +18,17 @@ def cleaned_agent_scorecard(calls: DataFrame, changes: DataFrame, brand_model: D
 
     Repeated deliveries are dropped, corrections applied and misspelt logins merged, and a model that
     the lookup lists twice no longer doubles its calls.
+
+    The joins with the corrections and the spellings may each sort the whole log, so the scorecard is computed and
+    stored at once, in tasks of bounded size.
     """
-    current = materialize(apply_changes(dedupe_calls(calls), deciding_changes(changes)))
-    spellings = agent_name_clusters(current).where(F.col("agent") != F.col("canonical_agent"))
-    renamed = join_splittable(current, spellings, ["client", "agent"], "left")
-    lookup = listed_models(brand_model).withColumnRenamed("model_key", "model")
-    return agent_daily_scorecard(renamed.withColumn("agent", F.coalesce("canonical_agent", "agent")), lookup)
+    with bounded_tasks(calls.sparkSession, calls.count() + changes.count()):
+        current = materialize(apply_changes(dedupe_calls(calls), deciding_changes(changes)))
+        spellings = agent_name_clusters(current).where(F.col("agent") != F.col("canonical_agent"))
+        renamed = join_splittable(current, spellings, ["client", "agent"], "left")
+        renamed = renamed.withColumn("agent", F.coalesce("canonical_agent", "agent"))
+        lookup = listed_models(brand_model).withColumnRenamed("model_key", "model")
+        return materialize(agent_daily_scorecard(renamed, lookup))
 
 
 def run_cleaned_agent_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The Spark session that the command line starts, and its parallelism. The library works with any session."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +19,12 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 ROWS_PER_TASK = 250_000
+# These count compressed bytes, which take many times as much memory once they are sorted or grouped.
+_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 16 << 20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 32 << 20,
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -49,6 +55,19 @@ def at_most(spark: SparkSession, limits: Mapping[str, int]) -> dict[str, int]:
     return {name: min(limit, as_bytes(spark.conf.get(name))) for name, limit in limits.items()}
 
 
+def _tasks(spark: SparkSession, size: int) -> int:
+    usual = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(usual, size // ROWS_PER_TASK + 1)
+
+
+def bounded_tasks(spark: SparkSession, size: int) -> AbstractContextManager[None]:
+    """Give the actions of a block, which work on `size` rows, more tasks rather than larger ones as the rows grow.
+
+    Unlike `spread`, this reaches scans and the shuffles that joins make themselves, and hot keys can still be split.
+    """
+    return configured(spark, {"spark.sql.shuffle.partitions": _tasks(spark, size), **at_most(spark, _TASK_BYTES)})
+
+
 def spread(rows: DataFrame, *keys: str, size: int = 0) -> DataFrame:
     """Deal rows out by key over all cores.
 
@@ -56,9 +75,7 @@ def spread(rows: DataFrame, *keys: str, size: int = 0) -> DataFrame:
     which adaptive execution would otherwise gather into a handful of tasks. Given the number of rows as `size`,
     it adds tasks as the rows grow, so that each has about `ROWS_PER_TASK` of them to sort or group at most.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(max(tasks, size // ROWS_PER_TASK + 1), *keys)
+    return rows.repartition(_tasks(rows.sparkSession, size), *keys)
 
 
 def occupy_cores(scan: DataFrame, key: str) -> DataFrame:

@@ -3,6 +3,8 @@
 import re
 from unittest.mock import patch
 
+from pyspark.sql import functions as F
+
 from ringtally import session
 from ringtally.models import cleaned_scorecard
 from ringtally.operators.changes import dedupe_calls
@@ -30,3 +32,25 @@ def test_the_cleaned_scorecard_sorts_no_split_of_the_log(spark):
         scorecard = cleaned_scorecard.cleaned_agent_scorecard(*inputs)
     assert not sorts_before_shuffling(applied.call_args.args[0])
     assert tuples(scorecard, "agent", "total_calls") == [("Ana", 100)]
+
+
+def test_the_cleaned_scorecard_joins_more_calls_in_more_tasks(spark):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    tasks, settings = 2 * max(8, spark.sparkContext.defaultParallelism), spark.conf.getAll
+    calls = [{"agent": "desk 0"}, *({"call_id": number, "agent": f"Desk {number}"} for number in range(100 * tasks))]
+    inputs = frame(spark, "calls", calls), frame(spark, "call_changes", []), frame(spark, "brand_model", [])
+    summarise, joined = cleaned_scorecard.agent_daily_scorecard, []
+
+    def watched(renamed, lookup):
+        joined.extend(rows for _, rows in renamed.groupBy(F.spark_partition_id()).agg(F.count("agent")).collect())
+        return summarise(renamed, lookup)
+
+    with patch.object(session, "ROWS_PER_TASK", 100), patch.object(cleaned_scorecard, "agent_daily_scorecard", watched):
+        scorecard = cleaned_scorecard.cleaned_agent_scorecard(*inputs)
+    assert sum(joined) == len(calls)
+    assert max(joined) <= 150
+    assert scorecard.count() == 100 * tasks
+    assert tuples(scorecard.where("total_calls != 1"), "agent", "total_calls") == [("Desk 0", 2)]
+    assert spark.conf.getAll == settings
