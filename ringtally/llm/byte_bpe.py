@@ -18,10 +18,10 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringtally.llm.batches import Memo, slices
+from ringtally.llm.batches import Memo
 from ringtally.llm.corpus import read_vocabulary, texts
 from ringtally.llm.merging import merge_pairs
-from ringtally.task_rows import map_rows
+from ringtally.task_rows import map_rows, slices
 
 # The pre-tokens of the 50k byte-level vocabularies: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

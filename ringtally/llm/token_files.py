@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtally import filesystem
-from ringtally.llm.batches import slices
 from ringtally.llm.corpus import read_vocabulary, texts
 from ringtally.llm.seekable import FrameReader, FrameWriter, as_frame
 from ringtally.llm.skew import with_totals_before
@@ -26,7 +25,7 @@ from ringtally.llm.word_encoder import WordEncoder
 from ringtally.scratch import materialize
 from ringtally.session import spread
 from ringtally.task_files import open_ranges, publishing
-from ringtally.task_rows import map_rows
+from ringtally.task_rows import map_rows, slices
 
 _TEXT_BYTES_AT_ONCE = 8 << 20
 _FILES = "file string, n_documents long, n_tokens long"

@@ -13,11 +13,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from ringtally.layouts import by_layout
-from ringtally.llm.batches import slices
 from ringtally.scratch import materialize
 from ringtally.session import at_most, configured
 from ringtally.sources.page_outline import PageOutline
 from ringtally.sources.tables import read_pages
+from ringtally.task_rows import slices
 
 _INPUTS = ["html", "table_id", "tile_id"]
 # As Python objects, pages and their cells take many times the bytes of their markup.
